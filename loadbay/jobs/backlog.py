@@ -100,11 +100,9 @@ def _apply_latest(
         for month in changes[file].months
         if month not in supplied or supplied[month] <= file.arrival
     }
-    wanted = local_frame(
-        site.spark,
-        [(file.file_id, month, file.delivery_id) for month, file in [*winners.items(), *((NO_MONTH, f) for f in files)]],
-        "file_id bigint, _month string, _load_id string",
-    )
+    parts = [(file.file_id, month, file.delivery_id) for month, file in winners.items()]
+    parts += [(file.file_id, NO_MONTH, file.delivery_id) for file in files]
+    wanted = local_frame(site.spark, parts, "file_id bigint, _month string, _load_id string")
     with_month = staged.withColumn("_month", F.coalesce(month_key(column(mapping.date_column)), F.lit(NO_MONTH)))
     latest = join_lookup(with_month, wanted, ["file_id", "_month"]).drop("file_id", "_month")
     site.base_table(job, mapping).replace_from_loads(latest, "_load_id")
@@ -114,7 +112,8 @@ def _apply_latest(
 def _per_file(rows: DataFrame, mapping: Mapping, *measures: Column) -> dict[int, Row]:
     """The size and the months of each file that has records."""
     months = F.sort_array(F.collect_set(month_key(column(mapping.date_column)))).alias("months")
-    return {row.file_id: row for row in rows.groupBy("file_id").agg(F.count("*").alias("rows"), months, *measures).collect()}
+    files = rows.groupBy("file_id").agg(F.count("*").alias("rows"), months, *measures)
+    return {row.file_id: row for row in files.collect()}
 
 
 def _change(content: Row | None) -> Change:

@@ -54,7 +54,7 @@ def load_fixed_width_typed(
 def load_fixed_width_months(
     job: Job, site: Site, *, mapping: Mapping = SALES, on_missing: str | None = None, at: datetime | None = None
 ) -> Run:
-    """Replace months of the job's base table from a fixed-width file whose fields are named as the mapping's columns."""
+    """Replace months of the job's base table from a fixed-width file whose fields are the mapping's columns."""
 
     def load(file: LandingFile) -> Change:
         layout = site.landing.read_layout(job.layout_path).only(*mapping.sourced_names)

@@ -51,7 +51,9 @@ class JobFailed(Exception):
 FileLoad = Callable[[LandingFile], Change | None]
 
 
-def run_sole_file(job: Job, site: Site, load: FileLoad, on_missing: str | None = None, at: datetime | None = None) -> Run:
+def run_sole_file(
+    job: Job, site: Site, load: FileLoad, on_missing: str | None = None, at: datetime | None = None
+) -> Run:
     """Load the one file that waits for a job, raising :class:`JobFailed` if that goes wrong.
 
     With no file or several, the run is skipped or fails as ``on_missing`` says, or else as usual for the job's kind.

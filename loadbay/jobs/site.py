@@ -42,7 +42,8 @@ class Site:
     def waiting(self, job: Job, files: Iterable[LandingFile] | None = None) -> list[LandingFile]:
         """The job's candidates that were not loaded yet, in arrival order: all in its folder, or among ``files``."""
         files = self.landing.list_files(job) if files is None else files
-        return sorted(file for file in files if job.takes(file.object_key) and not self.ledger.has(job.table_name, file))
+        candidates = (file for file in files if job.takes(file.object_key))
+        return sorted(file for file in candidates if not self.ledger.has(job.table_name, file))
 
     def sole_file(self, job: Job) -> LandingFile:
         """The one file that waits for a job. Raises :class:`FileCountError` if there are none or several."""

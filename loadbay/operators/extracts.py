@@ -20,18 +20,14 @@ ACCEPTED = "accepted"
 TOP_LINES = 100
 
 
-def split_by_header(lines: DataFrame) -> DataFrame:
-    """The records of one file, with a text column for each field of its header, as Spark's CSV reader gives them."""
+def split_by_header(records: DataFrame, header: str) -> DataFrame:
+    """Split the record lines of one file into a text column for each field of its header."""
     text = F.col("line_text")
-    filled = lines.where(~is_blank(text))
-    in_order = filled.orderBy("line_no").select("line_no", text, field_count(text).alias("width"))
-    header = in_order.where(F.col("line_no") <= TOP_LINES).first() or in_order.first()
-    if header is None:
-        return filled.select()
-    fields = parse_fields(text, header.width).alias("fields")
-    names = local_frame(lines.sparkSession, [[header.line_text]], "line_text string").select(fields).first().fields
-    records = filled.where(F.col("line_no") > header.line_no).select(fields).select("fields.*")
-    return records.toDF(*[name or fallback for name, fallback in zip(names, field_names(header.width), strict=True)])
+    header_line = local_frame(records.sparkSession, [[header]], "line_text string")
+    (width,) = header_line.select(field_count(text)).first()
+    fields = parse_fields(text, width).alias("fields")
+    names = zip(header_line.select(fields).first().fields, field_names(width), strict=True)
+    return records.select(fields).select("fields.*").toDF(*[name or fallback for name, fallback in names])
 
 
 def check_headers(lines: DataFrame, mapping: Mapping) -> DataFrame:
@@ -128,7 +124,8 @@ def _assess(first_lines: DataFrame, mapping: Mapping) -> DataFrame:
     )
     return (
         first_lines.withColumn("header", parse_fields(F.lower("line_text"), max(mapping.widths)))
-        .withColumns({"names": F.array("header.*"), "column_count": F.coalesce(field_count(F.col("line_text")), F.lit(0))})
+        .withColumn("names", F.array("header.*"))
+        .withColumn("column_count", F.coalesce(field_count(F.col("line_text")), F.lit(0)))
         .withColumn("positions", F.transform(wanted, position))
         .withColumn("missing_headers", F.array_join(F.filter(wanted, lambda _, at: F.col("positions")[at] < 0), ","))
         .select(

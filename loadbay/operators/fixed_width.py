@@ -28,7 +28,7 @@ BYTE_DECODERS = {
 def cut_lines(
     lines: DataFrame, layout: Layout, keep: Sequence[str] = (), byte_encoding: str | None = None
 ) -> DataFrame:
-    """One row per line: the columns in ``keep``, then one text column per field. This is a single projection.
+    """One row per line: the columns in ``keep``, then one text column per field.
 
     With a ``byte_encoding``, positions count the bytes of that encoding instead of characters.
     """

@@ -1,95 +1,81 @@
 """Proposing the fields of fixed-width files from their lines alone.
 
-Each line is reduced to its *shape*: a character class for every position. Over all lines of a file, the shares of the
-classes at a position and at the one before it show where values begin. Neighbouring fields that are both always full
-and of the same class, such as two numbers, cannot be told apart and are proposed as one.
+One pass counts, for each file and position, which character follows which. Those counts show where values begin: where
+padding ends, dates and yes/no flags stand, digits give way to letters, or a character stops telling anything about the
+next. Neighbouring fields that are both full of random digits cannot be told apart and are proposed as one.
 """
 
-import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The classes of a shape. A date is marked as a whole: its first character, and the rest.
-SPACE, DIGIT, UPPER, LOWER, YES_NO, SIGN, DATE_START, DATE_REST = " ", "9", "A", "a", "Y", ".", "<", "="
-LETTERS = UPPER + LOWER + YES_NO
-ANY_VALUE = DIGIT + LETTERS + SIGN + DATE_START + DATE_REST
+# Shares of lines below this are taken for dirt, such as control lines and shifted records.
+NOISE = 0.02
 
-# Each measure is the share of lines whose classes before and at a position are among the given ones.
+# Each measure is the share of lines in which the characters before and at a position meet the condition.
 PAIR_MEASURES = {
-    "filled": (SPACE + ANY_VALUE, ANY_VALUE),
-    "digits": (SPACE + ANY_VALUE, DIGIT + SIGN),
-    "flags": (SPACE + ANY_VALUE, YES_NO),
-    "dates": (SPACE + ANY_VALUE, DATE_START),
-    "after_date": (DATE_REST, SPACE + DIGIT + LETTERS + SIGN),
-    "after_space": (SPACE, ANY_VALUE),
-    "after_digit": (DIGIT, UPPER + YES_NO),
-    "in_date": (DATE_START + DATE_REST, DATE_REST),
-    "in_word": (LETTERS, LOWER),
+    "reached": "true",
+    "filled": "this != ' '",
+    "numeric": "contains('0123456789+-.,', this)",
+    "flags": "this IN ('Y', 'N')",
+    "after_space": "prior = ' ' AND this != ' '",
+    "dashes": "prior BETWEEN '0' AND '9' AND this = '-'",
+    "in_word": "prior >= 'A' AND this BETWEEN 'a' AND 'z'",
 }
 
-# Shares below this are taken for dirt, such as control lines and shifted records.
-NOISE = 0.02
-
-# Shapes are counted in pieces of this many positions. Pieces repeat far more often than whole lines do.
-PIECE = 16
+# Inside a code with few values, a character explains at least TIED of the entropy of its neighbour; across a boundary
+# it explains at most UNTIED. Positions with less than MIN_ENTROPY (in nats) are as good as constant, and tell nothing.
+TIED, UNTIED, MIN_ENTROPY = 0.5, 0.2, 0.3
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
-    """One row per ``file_id`` and proposed field: its positions, its likely ``kind``, and the evidence for its start.
+    """One row per ``file_id`` and proposed field: its positions, likely ``kind``, and the ``evidence`` for its start.
 
-    Every line counts, in one pass. The windows run over one row per position of a file.
+    Unused positions are padding of a right-aligned field after them, or else of a left-aligned field before them. The
+    windows run over one row per position of a file.
     """
     in_order = Window.partitionBy("file_id").orderBy("position")
-    filled = F.col("filled")
-
-    def before(name: str, steps: int = 1) -> Column:
-        return F.lag(name, steps, 0.0).over(in_order)
-
-    def share_of_values(name: str) -> Column:
-        return F.when(filled > NOISE, F.col(name) / filled)
-
-    padding_ends = (filled > before("filled") + NOISE) & (before("filled") <= before("filled", 2) + NOISE)
-    after_flag = F.when(before("filled") > NOISE, before("flags") / before("filled"))
-    evidence = {
-        "line_start": (F.when(F.col("position") == 1, 1.0), 1.0),
-        "date_start": (share_of_values("dates"), 0.5),
-        "date_end": (F.col("after_date") / F.col("reached"), 0.5),
-        "flag": (F.greatest(share_of_values("flags"), after_flag), 0.95),
-        "padding_end": (F.when(padding_ends, share_of_values("after_space")), NOISE),
-        "digits_end": (share_of_values("after_digit"), 0.8),
-    }
-    found = [
-        F.when(score >= least, F.struct(score.alias("confidence"), F.lit(name).alias("evidence")))
-        for name, (score, least) in evidence.items()
-    ]
-    straddled = F.col("in_word") + F.col("in_date") > F.greatest(filled * 2 * NOISE, F.lit(NOISE))
-    in_use = F.when((F.col("reached") >= 0.5) | (filled > NOISE), F.col("position"))
-    positions = (
-        _position_shares(lines)
-        .withColumn("start", F.when(~straddled, F.greatest(*found)))
+    in_use = F.when((F.col("reached") >= 0.5) | (F.col("filled") > NOISE), F.col("position"))
+    stretches = (
+        _position_statistics(_pair_counts(lines))
+        .withColumn("evidence", _start_evidence())
         .withColumn("record_width", F.max(in_use).over(Window.partitionBy("file_id")))
         .where(F.col("position") <= F.col("record_width"))
-        .withColumn("stretch", F.count("start").over(in_order))
-    )
-    kind = (
-        F.when(F.max("dates") >= 0.5 * F.max(filled), "date")
-        .when(F.sum("flags") >= 0.95 * F.sum(filled), "flag")
-        .when(F.sum("digits") >= 0.95 * F.sum(filled), "number")
-        .otherwise("text")
-    )
-    return (
-        positions.groupBy("file_id", "stretch")
+        .withColumn("stretch", F.count("evidence").over(in_order))
+        .groupBy("file_id", "stretch")
         .agg(
-            F.min("position").alias("field_start"),
-            F.max("position").alias("field_end"),
-            kind.alias("kind"),
-            F.max(filled).alias("filled_share"),
-            F.max("start").alias("start"),
+            F.min("position").alias("position"),
+            F.max("position").alias("last_position"),
+            F.max("evidence").alias("evidence"),
+            F.max("filled").alias("filled_share"),
+            (F.min_by("filled", "position") < 0.9 * F.max("filled")).alias("ragged_left"),
+            (F.max_by("filled", "position") < 0.9 * F.max("filled")).alias("ragged_right"),
+            F.when(F.max("evidence") == "date_start", "date")
+            .when(F.sum("flags") >= 0.95 * F.sum("filled"), "flag")
+            .when(F.sum("numeric") >= 0.95 * F.sum("filled"), "number")
+            .otherwise("text")
+            .alias("kind"),
         )
+    )
+
+    def neighbour(name: str, step: int) -> Column:
+        return F.lead(name, step).over(in_order)
+
+    right_aligned = F.col("ragged_left") | ((F.col("kind") == "number") & ~neighbour("ragged_right", -2))
+    takes_before = F.col("right_aligned") & (neighbour("filled_share", -1) <= NOISE)
+    next_takes_before = neighbour("right_aligned", 2).eqNullSafe(True)
+    takes_after = F.col("ragged_right") & (neighbour("filled_share", 1) <= NOISE) & ~next_takes_before
+    return (
+        stretches.withColumn("right_aligned", right_aligned)
+        .withColumn("field_start", F.coalesce(F.when(takes_before, neighbour("position", -1)), "position"))
+        .withColumn("field_end", F.coalesce(F.when(takes_after, neighbour("last_position", 1)), "last_position"))
         .where(F.col("filled_share") > NOISE)
-        .withColumn("field_no", F.row_number().over(Window.partitionBy("file_id").orderBy("stretch")))
-        .select("file_id", "field_no", "field_start", "field_end", "kind", "filled_share", "start.*")
+        .withColumn("field_no", F.row_number().over(in_order))
+        .select("file_id", "field_no", "field_start", "field_end", "kind", "filled_share", "evidence")
     )
 
 
@@ -99,8 +85,8 @@ def compare_with_layouts(proposed: DataFrame, feeds: DataFrame, declared: DataFr
     ``declared`` comes from :func:`loadbay.operators.layouts.check_fields`, so broken layouts count as far as they go.
     """
     by_start = declared.groupBy("layout_path", "field_start").agg(
-        F.min_by("field_name", "column_no").alias("declared_name"),
-        F.min_by("field_end", "column_no").alias("declared_end"),
+        F.min_by("field_name", "line_no").alias("declared_name"),
+        F.min_by("field_end", "line_no").alias("declared_end"),
     )
     return (
         feeds.select("table_name", "file_id", "layout_path")
@@ -110,45 +96,85 @@ def compare_with_layouts(proposed: DataFrame, feeds: DataFrame, declared: DataFr
     )
 
 
-def _shape(text: Column) -> Column:
-    classes = {
-        **dict.fromkeys(string.digits, DIGIT),
-        **dict.fromkeys(string.ascii_lowercase, LOWER),
-        **dict.fromkeys(string.ascii_uppercase, UPPER),
-        **dict.fromkeys("YN", YES_NO),
-        **dict.fromkeys(string.punctuation.replace("-", ""), SIGN),
-    }
-    shape = F.translate(text, "".join(classes), "".join(classes.values()))
-    shape = F.replace(shape, F.lit("9999-99-99"), F.lit(DATE_START + DATE_REST * 9))
-    shape = F.replace(shape, F.lit("-"), F.lit(SIGN))
-    in_ascii = F.regexp_replace(F.regexp_replace(shape, r"[\p{Ll}\p{M}&&[^ -~]]", LOWER), r"[^ -~]", UPPER)
-    return F.when(F.length(text) == F.octet_length(text), shape).otherwise(in_ascii)
-
-
-def _position_shares(lines: DataFrame) -> DataFrame:
-    """Per file and position, the share of non-blank lines that have ``reached`` it, and the ``PAIR_MEASURES``."""
-    pieces = (
-        lines.where(F.ltrim("line_text") != "")
-        .select("file_id", F.concat(F.lit(SPACE), _shape(F.col("line_text"))).cast("binary").alias("shape"))
-        .selectExpr("*", f"explode(sequence(1, length(shape) - 1, {PIECE})) AS offset")
-        .groupBy("file_id", "offset", F.expr(f"string(substring(shape, offset, {PIECE + 1}))").alias("piece"))
-        .count()
-    )
-    pairs = pieces.selectExpr("*", "explode(sequence(1, length(piece) - 1)) AS at").selectExpr(
-        "file_id",
-        "offset + at - 1 AS position",
-        "substring(piece, at, 1) AS previous",
-        "substring(piece, at + 1, 1) AS current",
-        "count",
+def _start_evidence() -> Column:
+    """Why a field, or a stretch of unused positions, begins at a position; null if none does."""
+    in_order = Window.partitionBy("file_id").orderBy("position")
+
+    def at(name: str, step: int = 0) -> Column:
+        return F.lead(name, step).over(in_order) if step else F.col(name)
+
+    def among_values(name: str, step: int = 0) -> Column:
+        return F.when(at("filled", step) > NOISE, at(name, step) / at("filled", step))
+
+    def date_starts(step: int) -> Column:
+        return (among_values("dashes", step + 4) > 0.5) & (among_values("dashes", step + 7) > 0.5)
+
+    filled, before = at("filled"), at("filled", -1)
+    padding_ends = (filled > before + NOISE) & (before <= F.coalesce(at("filled", -2), before) + NOISE)
+    return (
+        F.when(date_starts(0), "date_start")
+        .when(before.isNull(), "line_start")
+        .when(date_starts(-10), "date_end")
+        .when((filled > NOISE) != (before > NOISE), "blank_edge")
+        .when(among_values("in_word") > 2 * NOISE, None)
+        .when(F.greatest(among_values("flags"), among_values("flags", -1)) >= 0.95, "flag")
+        .when(padding_ends & (at("after_space") > NOISE), "padding_end")
+        .when(among_values("numeric", -1) - among_values("numeric") >= 0.8, "digits_end")
+        .when((at("tie") < UNTIED) & (F.greatest(at("tie", -1), at("tie", 1)) > TIED), "code_edge")
     )
-    counts = [
-        F.sum(F.when(F.col("previous").isin(*previous) & F.col("current").isin(*current), F.col("count")).otherwise(0))
-        for previous, current in PAIR_MEASURES.values()
-    ]
+
+
+def _position_statistics(pairs: DataFrame) -> DataFrame:
+    """Per file and position, the ``PAIR_MEASURES`` and the ``tie`` between its character and the one before.
+
+    The tie is their mutual information as a share of the smaller entropy, over the lines in which neither is a space.
+    """
+    place = ["file_id", "position"]
+    both = F.when((F.col("prior") != " ") & (F.col("this") != " "), F.col("lines"))
+    totals = {f"{side}_lines": F.sum(both).over(Window.partitionBy(*place, side)) for side in ("prior", "this")}
+
+    def entropy(lines_alike: Column | str) -> Column:
+        return F.log(F.sum(both)) - F.sum(both * F.log(lines_alike)) / F.sum(both)
+
+    smaller = F.least(entropy("prior_lines"), entropy("this_lines"))
+    tie = F.when(smaller > MIN_ENTROPY, (entropy("prior_lines") + entropy("this_lines") - entropy(both)) / smaller)
+    counts = [F.expr(f"sum(if({test}, lines, 0)) AS {name}") for name, test in PAIR_MEASURES.items()]
     line_count = F.max("reached").over(Window.partitionBy("file_id"))
     return (
-        pairs.groupBy("file_id", "position")
-        .agg(F.sum("count"), *counts)
-        .toDF("file_id", "position", "reached", *PAIR_MEASURES)
-        .withColumns({name: F.col(name) / line_count for name in ("reached", *PAIR_MEASURES)})
+        pairs.repartition(*place)
+        .withColumns(totals)
+        .groupBy(*place)
+        .agg(tie.alias("tie"), *counts)
+        .withColumns({name: F.col(name) / line_count for name in PAIR_MEASURES})
+    )
+
+
+def _pair_counts(lines: DataFrame) -> DataFrame:
+    """The number of non-blank lines per file, position, ``prior`` character and ``this`` one.
+
+    Tasks count whole Arrow batches, as a row per character would be a hundred times the input. All characters beyond
+    ASCII count as one. The counting function is self-contained, so executors need not have this package.
+    """
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id in pc.unique(batch["file_id"]):
+                texts = batch["line_text"].filter(pc.equal(batch["file_id"], file_id))
+                lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+                starts = np.cumsum(lengths) - lengths
+                encoded = np.frombuffer(texts.buffers()[2], np.uint8, pc.sum(pc.binary_length(texts)).as_py())
+                this = np.minimum(encoded[encoded & 0xC0 != 0x80], 127)
+                prior = np.roll(this, 1).astype(np.uint16)
+                prior[starts] = ord(" ")
+                positions = np.arange(1, len(this) + 1) - np.repeat(starts, lengths)
+                pairs, counts = pc.value_counts(positions << 16 | (prior << 8 | this)).flatten()
+                yield pa.record_batch([pa.repeat(file_id, len(pairs)), pairs, counts], ["file_id", "pair", "lines"])
+
+    return (
+        lines.where(F.ltrim("line_text") != "")
+        .select("file_id", F.make_valid_utf8("line_text").alias("line_text"))
+        .mapInArrow(count_pairs, "file_id bigint, pair bigint, lines bigint")
+        .groupBy("file_id", "pair")
+        .agg(F.sum("lines").alias("lines"))
+        .selectExpr("file_id", "int(pair >> 16) AS position", "chr(pair >> 8) AS prior", "chr(pair) AS this", "lines")
     )

@@ -57,7 +57,8 @@ def lineage(roster: DataFrame) -> DataFrame:
         """No lookup here has more rows than the claims, so these are measured once for all steps."""
         return rows.join(F.broadcast(targets), "target", how) if small else salted_join(rows, targets, ["target"], how)
 
-    links = materialize(follow(claims, named, "left_semi").selectExpr("member_no", "target", "1L AS hops", "false AS finished"))
+    links = follow(claims, named, "left_semi")
+    links = materialize(links.selectExpr("member_no", "target", "1L AS hops", "false AS finished"))
     unfinished, before = links.count(), None
     while 0 < unfinished != before:
         ahead = links.toDF("target", "next_target", "next_hops", "next_finished")

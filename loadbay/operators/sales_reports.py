@@ -1,4 +1,4 @@
-"""Reports on the sales table. Each aggregates before it shuffles, so a hot club, agent or member costs nothing extra."""
+"""Reports on the sales table. Each aggregates before it shuffles, so a hot club, agent or member does no harm."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -54,7 +54,12 @@ def fee_quantiles(sales: DataFrame, group: Sequence[str], quantiles: dict[str, f
         sales.where(F.col("adminfee").isNotNull())
         .withColumn("lane", _lane())
         .groupBy(*group, "lane")
-        .agg(F.count("*").alias("fees"), F.min("adminfee").alias("least"), F.max("adminfee").alias("most"), sketch.alias("cents"))
+        .agg(
+            F.count("*").alias("fees"),
+            F.min("adminfee").alias("least"),
+            F.max("adminfee").alias("most"),
+            sketch.alias("cents"),
+        )
     )
     merged = lanes.groupBy(*group).agg(
         F.sum("fees").alias("fee_count"),

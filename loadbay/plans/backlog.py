@@ -21,6 +21,10 @@ from loadbay.sources.dataset import Dataset
 from loadbay.sources.landing import arrival_frame
 from loadbay.specs.sales import SALES
 
+STRICT_REPORT = (
+    f"file_id bigint, outcome string, bad_records bigint, first_bad_line bigint, table_rows bigint, table_fee {TOTAL}"
+)
+
 
 def extract_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole backlog into the sales history, as if file by file, and return the base table."""
@@ -54,11 +58,7 @@ def extract_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
         report.append((run.file.file_id, *outcome, rows, fee))
 
     load_strictly(job, box.site, after_each=note)
-    return local_frame(
-        spark,
-        report,
-        f"file_id bigint, outcome string, bad_records bigint, first_bad_line bigint, table_rows bigint, table_fee {TOTAL}",
-    )
+    return local_frame(spark, report, STRICT_REPORT)
 
 
 def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

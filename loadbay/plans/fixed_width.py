@@ -36,7 +36,7 @@ def fixed_width_byte_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_width_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the roster with real dates and amounts; return its table and its quarantine, told apart by ``destination``."""
+    """Load the roster with real dates and amounts; return its table and its quarantine, by ``destination``."""
     box = Sandbox(spark, data_dir, FIXED_WIDTH)
     run = box.run(load_fixed_width_typed, box.runnable_job(ROSTER), types=ROSTER_TYPES)
     if run.error:
@@ -117,5 +117,5 @@ def _files_with_layouts(data: Dataset) -> DataFrame:
 
 
 def _size(table_name: str, target: DataFrame) -> DataFrame:
-    filled = f"size(array_remove(array({', '.join(map(quoted, target.columns))}), ''))"
-    return target.agg(F.lit(table_name), F.count("*"), F.lit(len(target.columns)), F.expr(f"coalesce(sum({filled}), 0)"))
+    filled = F.expr(f"size(array_remove(array({', '.join(map(quoted, target.columns))}), ''))")
+    return target.agg(F.lit(table_name), F.count("*"), F.lit(len(target.columns)), F.coalesce(F.sum(filled), F.lit(0)))

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.errors import ColumnCountError, LoadError
 from loadbay.functions.text import quoted
 from loadbay.session import materialize
+from loadbay.sinks.warehouse import describe
 
 SLICE = "load_slice"
 
@@ -78,9 +80,14 @@ class SlicedTable:
 
     def _insert(self, mode: str, rows: DataFrame) -> None:
         self.create(rows.schema, exist_ok=True)
-        target = f"{self.name} WITH (partitionOverwriteMode = 'dynamic')"
-        columns = self.spark.table(self.name).columns
-        rows.sparkSession.sql(f"INSERT {mode} {target} TABLE {{rows}}", rows=rows.selectExpr(*map(quoted, columns)))
+        description = describe(self.spark, self.name)
+        if description.get("partition_columns") != [SLICE]:
+            raise LoadError(f"{self.name} is not partitioned by {SLICE}, so a write would replace all of it")
+        columns = [quoted(column["name"]) for column in description["columns"]]
+        if len(rows.columns) != len(columns):
+            raise ColumnCountError(f"{len(rows.columns)} columns cannot go into the {len(columns)} of {self.name}")
+        statement = f"INSERT {mode} {self.name} WITH (partitionOverwriteMode = 'dynamic') TABLE {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows.selectExpr(columns))
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 

@@ -1,5 +1,6 @@
 """The names under which tables are kept in the session's catalog."""
 
+import json
 import re
 import threading
 
@@ -57,6 +58,11 @@ class Warehouse:
             self._databases.add(namespace)
 
 
+def describe(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows about a table or view."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+
 def companion(name: str, role: str) -> str:
     """The name of a table that serves another, such as its staging or quarantine table."""
     return f"{name[:-1]}__{role}`" if name.endswith("`") else f"{name}__{role}"

@@ -1,11 +1,9 @@
 """Tables that are replaced whole, rows and columns alike."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import LoadError
-from loadbay.sinks.warehouse import companion
+from loadbay.sinks.warehouse import companion, describe
 
 
 def rebuild(rows: DataFrame, name: str) -> DataFrame:
@@ -39,7 +37,7 @@ def full_refresh(rows: DataFrame, name: str) -> DataFrame:
 def _view_text(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
-    description = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    description = describe(spark, name)
     if "view_text" not in description:
         raise LoadError(f"{name} is a table that no full refresh made; rename it before the first load")
     return description["view_text"]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.errors import LayoutError, LoadError
-from loadbay.functions.csv_fields import CSV_OPTIONS
-from loadbay.functions.text import fingerprint
+from loadbay.functions.text import fingerprint, is_blank
+from loadbay.operators.extracts import split_by_header
 from loadbay.operators.joins import join_lookup
 from loadbay.session import local_frame, spool
 from loadbay.sources.landing import Landing, LandingFile
@@ -19,9 +19,12 @@ from loadbay.specs.layout import LAYOUT_HEADERS, Layout
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# Spark's row ids hold the task in their high bits, and count its rows below this number.
+ROWS_PER_TASK = 2**33
+
 
 class FolderLanding(Landing):
-    """Files below ``root``, read by Spark's text and CSV readers, which split a large file among many tasks.
+    """Files below ``root``, read by Spark's text reader, which splits a large file among many tasks.
 
     A delivery that is too large for one object may come as a folder with the file's name. Its parts, in order of
     name, make up the file, and it counts as delivered once it holds a ``_SUCCESS`` marker.
@@ -60,14 +63,15 @@ class FolderLanding(Landing):
         return self._scan(self._parts(file)).select("line_text")
 
     def read_delimited(self, file: LandingFile) -> DataFrame:
-        paths = [self.bucket.read_path(part.key) for part in self._parts(file)]
-        while paths:
-            records = self.spark.read.options(**CSV_OPTIONS).csv(paths.pop(0), header=True)
-            if records.columns and paths:
-                return records.union(self.spark.read.options(**CSV_OPTIONS).csv(paths, schema=records.schema))
-            if records.columns:
-                return records
-        return self.spark.range(0).select()
+        """The header is found by reading one split. Its part is scanned alone, so that each task holds one split."""
+        filled = ~is_blank(F.col("line_text"))
+        parts = self._parts(file)
+        while parts:
+            head = self._scan([parts.pop(0)]).withColumn("row_id", F.col("row_id") % ROWS_PER_TASK).where(filled)
+            if header := head.first():
+                is_header = (F.col("split_start") == header.split_start) & (F.col("row_id") == header.row_id)
+                return split_by_header(head.where(~is_header).union(self._scan(parts).where(filled)), header.line_text)
+        return self._scan([]).select()
 
     def read_lines(self, files: Sequence[LandingFile]) -> DataFrame:
         """Number the lines without sorting them: each split is counted, then shifted by the splits before it."""

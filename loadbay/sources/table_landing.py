@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.extracts import split_by_header
+from loadbay.functions.text import is_blank
+from loadbay.operators.extracts import TOP_LINES, split_by_header
 from loadbay.sources.landing import Landing, LandingFile
 from loadbay.specs.job import Job
 from loadbay.specs.layout import Layout
@@ -39,7 +40,12 @@ class TableLanding(Landing):
         return self.read_lines([file]).select("line_text")
 
     def read_delimited(self, file: LandingFile) -> DataFrame:
-        return split_by_header(self.read_lines([file]))
+        filled = self.read_lines([file]).where(~is_blank(F.col("line_text")))
+        in_order = filled.orderBy("line_no")
+        header = in_order.where(F.col("line_no") <= TOP_LINES).first() or in_order.first()
+        if header is None:
+            return filled.select()
+        return split_by_header(filled.where(F.col("line_no") > header.line_no), header.line_text)
 
     def read_lines(self, files: Sequence[LandingFile]) -> DataFrame:
         return self.lines.where(F.col("file_id").isin([file.file_id for file in files]))

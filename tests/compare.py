@@ -1,6 +1,8 @@
 """Comparing a DataFrame with what DuckDB computes over the same dataset."""
 
 from collections import Counter
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -41,3 +43,19 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
         (field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type))
         for field in table.schema
     ]
+
+
+def compare_in_background(request, spark, plans: dict, queries: dict, datasets: dict) -> Iterator[dict]:
+    """Start the comparisons of a module's selected tests, and yield their futures by ``(name, dataset)``.
+
+    On tiny inputs a plan spends its time planning, on one core, so several run at once.
+    """
+
+    def compare(name: str, dataset: str) -> None:
+        assert_matches_sql(plans[name](spark, datasets[dataset]), queries[name], datasets[dataset])
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
