@@ -13,9 +13,9 @@ SUCCESS_MESSAGE = "Job completed successfully"
 SKIPPED_PREFIX = "SKIPPED: "
 FAILED_PREFIX = "Job failed: "
 
-LOG_KEY = rf"\A{LOG_FOLDER}([A-Za-z0-9_]+)_(\d{{8}}_\d{{6}})\.txt\z"
-ARCHIVE_KEY = r"_archive/([^/]++)/\1_(\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d)_([^/]++)\z"
-STAMP = r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)_(\d\d)-?(\d\d)-?(\d\d)\z"
+# In both patterns, group 1 is the table and groups 2 to 7 are the parts of the time.
+LOG_KEY = rf"{LOG_FOLDER}([A-Za-z0-9_]+)_(?!0000)(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.txt"
+ARCHIVE_KEY = r".*?_archive/([^/]++)/\1_(?!0000)(\d{4})-(\d\d)-(\d\d)_(\d\d)-(\d\d)-(\d\d)_[^/]++"
 
 
 def log_key(table_name: str, at: datetime) -> str:
@@ -28,11 +28,27 @@ def archive_key(root: str, table_name: str, at: datetime, name: str) -> str:
     return f"{root}_archive/{table_name}/{table_name}_{at:%Y-%m-%d_%H-%M-%S}_{name}"
 
 
+def log_key_parts(key: Column) -> dict[str, Column]:
+    """The ``table_name`` and ``run_at`` of a :func:`log_key`. For any other key the time is null."""
+    rest = F.substring(key, len(LOG_FOLDER) + 1, F.length(key))
+    return {"table_name": F.left(rest, F.length(rest) - len("_yyyyMMdd_HHmmss.txt")), "run_at": _time(key, LOG_KEY)}
+
+
+def archive_key_parts(key: Column) -> dict[str, Column]:
+    """The ``table_name``, ``archived_at`` and ``file_name`` of an :func:`archive_key`. For others the time is null."""
+    table_name = F.substring_index(F.substring_index(key, "/", -2), "/", 1)
+    return {
+        "table_name": table_name,
+        "archived_at": _time(key, ARCHIVE_KEY),
+        "file_name": F.substr(file_name(key), F.length(table_name) + len("_yyyy-MM-dd_HH-mm-ss_") + 1),
+    }
+
+
 def file_name(object_key: Column) -> Column:
     """What follows the last slash of a key."""
     return F.substring_index(object_key, "/", -1)
 
 
-def stamp_time(stamp: Column) -> Column:
-    """The time in the stamp of a log key or archive key; null unless it is a real one."""
-    return F.regexp_replace(stamp, STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+def _time(key: Column, pattern: str) -> Column:
+    """Check a key and rewrite its time in one match. A stray key matches the second branch, which has no groups."""
+    return F.regexp_replace(key, rf"(?s)\A(?:{pattern}\z|.*)", "$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz")

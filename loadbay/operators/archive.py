@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import epoch_seconds
-from loadbay.functions.object_keys import ARCHIVE_KEY, stamp_time
+from loadbay.functions.object_keys import archive_key_parts
 from loadbay.functions.text import safe_names
+from loadbay.operators.evaluation import computed_once
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.ranking import number_within
 from loadbay.operators.run_logs import SUCCESS
@@ -16,14 +17,9 @@ DAY_SECONDS = 86_400
 
 def parse_entries(objects: DataFrame) -> DataFrame:
     """One row per archived file with the table, time and name from its key. Strays are dropped."""
-    return objects.select(
-        "archive_key",
-        F.regexp_extract("archive_key", ARCHIVE_KEY, 1).alias("table_name"),
-        stamp_time(F.regexp_extract("archive_key", ARCHIVE_KEY, 2)).alias("archived_at"),
-        F.regexp_extract("archive_key", ARCHIVE_KEY, 3).alias("file_name"),
-        "size_bytes",
-        "content_tag",
-    ).where(F.col("archived_at").isNotNull())
+    parts = archive_key_parts(F.col("archive_key"))
+    entries = objects.withColumns(parts).select("archive_key", *parts, "size_bytes", "content_tag")
+    return computed_once(entries, "archived_at").where(F.col("archived_at").isNotNull())
 
 
 def number_deliveries(entries: DataFrame) -> DataFrame:

@@ -47,15 +47,6 @@ def cast_rejects(text_rows: DataFrame, types: dict[str, str], keep: Sequence[str
     return text_rows.select(*keep, F.inline(F.array(*values))).where("unreadable").drop("unreadable")
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, such that later filters test the finished columns.
-
-    Spark moves a filter below a projection by copying the projection's expressions into it, once for each use. For
-    parsed columns that multiplies the work. Filters do not move below a generator.
-    """
-    return rows.select(F.inline(F.array(F.struct("*"))))
-
-
 def _read(name: str, data_type: str, strict: bool) -> Column:
     text = column(name)
     value = read_value(text, data_type)

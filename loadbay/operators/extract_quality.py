@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import is_blank
 from loadbay.functions.values import read_amount, read_date, repair_amount, repair_date, total
 from loadbay.operators.conform import unreadable_names
+from loadbay.operators.evaluation import computed_once
 from loadbay.operators.extracts import accepted_lines, check_headers, split_records
 from loadbay.specs.sales import SALES
 
@@ -49,7 +50,8 @@ def quality_report(lines: DataFrame) -> DataFrame:
 
 def repair_values(text_rows: DataFrame) -> DataFrame:
     """The records with an unreadable date or fee, with what can be recovered of both and the state of each."""
-    return text_rows.where(unreadable_names(SALES.types).isNotNull()).select(
+    faulty = text_rows.select("file_id", "line_no", *SALES.types).where(unreadable_names(SALES.types).isNotNull())
+    return computed_once(faulty).select(
         "file_id",
         "line_no",
         *_repaired("transactiondate", "date_state", read_date, repair_date),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import ColumnCountError, ColumnNameError, HeaderError
 from loadbay.functions.csv_fields import field_count, field_names, parse_fields
 from loadbay.functions.text import is_blank
+from loadbay.operators.evaluation import computed_once
 from loadbay.operators.joins import join_lookup
 from loadbay.session import local_frame, pin
 from loadbay.specs.mapping import Mapping
@@ -75,27 +76,22 @@ def accepted_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def split_records(records: DataFrame, mapping: Mapping) -> DataFrame:
-    """Split ``line_text`` and pick each column from the position that it has in the record's own file.
-
-    The fields come out of a generator, so that later filters cannot make Spark parse a line more than once.
-    """
-    keep = [name for name in records.columns if name not in ("column_count", "positions")]
+    """Split ``line_text``, once, and pick each column from the position that it has in the record's own file."""
+    keep = [name for name in records.columns if name != "positions"]
     fields = field_names(max(mapping.widths))
     width = len(mapping.sourced)
     spare_filled = [f"column_count > {at} AND {fields[at]} IS NOT NULL" for at in range(width, len(fields))]
     text = F.col("line_text")
-    return (
+    picked = (
         records.select("*", F.inline(F.array(parse_fields(text, len(fields)))))
-        .withColumn("surplus_fields", field_count(text) - F.col("column_count"))
         .selectExpr("*", f"array({', '.join(fields[:width])}) AS fields")
         .selectExpr(
-            *keep,
-            *[f"fields[positions[{at}]]" for at in range(width)],
-            "surplus_fields",
-            " OR ".join(spare_filled) or "false",
+            *keep, *[f"get(fields, get(positions, {at}))" for at in range(width)], " OR ".join(spare_filled) or "false"
         )
-        .toDF(*keep, *mapping.sourced_names, "surplus_fields", "spare_filled")
+        .toDF(*keep, *mapping.sourced_names, "spare_filled")
     )
+    surplus_fields = field_count(text) - F.col("column_count")
+    return computed_once(picked).withColumn("surplus_fields", surplus_fields).drop("column_count")
 
 
 def _first_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -123,7 +119,7 @@ def _assess(first_lines: DataFrame, mapping: Mapping) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        first_lines.withColumn("header", parse_fields(F.lower("line_text"), max(mapping.widths)))
+        computed_once(first_lines.withColumn("header", parse_fields(F.lower("line_text"), max(mapping.widths))))
         .withColumn("names", F.array("header.*"))
         .withColumn("column_count", F.coalesce(field_count(F.col("line_text")), F.lit(0)))
         .withColumn("positions", F.transform(wanted, position))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from loadbay.errors import LayoutError
 from loadbay.functions.text import column, quoted
 from loadbay.functions.values import read_value
-from loadbay.operators.conform import computed_once, unreadable_names
+from loadbay.operators.conform import unreadable_names
+from loadbay.operators.evaluation import computed_once
 from loadbay.operators.joins import join_lookup
 from loadbay.session import pin
 from loadbay.specs.layout import Layout
@@ -71,9 +72,8 @@ def cut_all_files(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """
     values = f"transform(starts, (start, i) -> trim({_characters('start', 'widths[i]')}))"
     positions = feeds.select("table_name", "file_id", "starts", "widths")
-    return _measured(join_lookup(lines, pin(positions), ["file_id"])).selectExpr(
-        "table_name", "file_id", "line_no", f"{values} AS field_values"
-    )
+    measured = computed_once(_measured(join_lookup(lines, pin(positions), ["file_id"])), "line_bytes", "single_bytes")
+    return measured.selectExpr("table_name", "file_id", "line_no", f"{values} AS field_values")
 
 
 def audit_lines(lines: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -102,7 +102,6 @@ def audit_lines(lines: DataFrame, feeds: DataFrame) -> DataFrame:
 def profile_fields(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """Describe the values of each field of each feed. Equal values are merged before anything is shuffled."""
     feeds = pin(feeds.select("table_name", "file_id", "names", "starts", "widths"))
-    names = feeds.select("table_name", F.posexplode("names").alias("field_no", "field_name")).distinct()
     value, uses = F.col("value"), F.col("count")
     filled = F.when(value != "", value)
     measures = {
@@ -115,14 +114,12 @@ def profile_fields(lines: DataFrame, feeds: DataFrame) -> DataFrame:
         "max_value": F.max(filled),
     }
     return (
-        cut_all_files(lines, feeds)
-        .select("table_name", F.posexplode_outer("field_values").alias("field_no", "value"))
-        .groupBy("table_name", "field_no", "value")
+        _measured(join_lookup(lines, feeds, ["file_id"]))
+        .select("*", F.posexplode("names").alias("i", "field_name"))
+        .groupBy("table_name", "field_name", F.expr(f"trim({_characters('starts[i]', 'widths[i]')})").alias("value"))
         .count()
-        .groupBy("field_no", "table_name")
+        .groupBy("table_name", "field_name")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .join(names, ["field_no", "table_name"])
-        .select("table_name", "field_name", *measures)
     )
 
 

@@ -26,10 +26,10 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     value, uses = F.col("value"), F.col("uses")
     commonest = F.min(F.when(value.isNotNull(), F.struct(-uses, value)))
     return (
-        rows.selectExpr(values, "1 AS uses")
-        .union(zeros)
+        rows.selectExpr(values)
         .groupBy("column_no", "value")
-        .agg(F.sum(uses).alias("uses"))
+        .agg(F.count("*").alias("uses"))
+        .union(zeros)
         .groupBy("column_no")
         .agg(
             F.lit(list(names))[F.col("column_no")].alias("column_name"),

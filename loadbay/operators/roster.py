@@ -62,13 +62,13 @@ def lineage(roster: DataFrame) -> DataFrame:
     unfinished, before = links.count(), None
     while 0 < unfinished != before:
         ahead = links.toDF("target", "next_target", "next_hops", "next_finished")
-        moved = follow(links.where("NOT finished"), ahead, "left").selectExpr(
+        moved = follow(links, ahead, "left").selectExpr(
             "member_no",
-            "coalesce(next_target, target)",
-            "hops + coalesce(next_hops, 0)",
-            "coalesce(next_finished, true)",
+            "coalesce(next_target, target) AS target",
+            "hops + coalesce(next_hops, 0) AS hops",
+            "coalesce(next_finished, true) AS finished",
         )
-        links = materialize(links.where("finished").union(moved).hint("rebalance"))
+        links = materialize(moved)
         unfinished, before = links.where("NOT finished").count(), unfinished
     endless = F.col("finished").eqNullSafe(False)
     return (

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import epoch_seconds, seconds_between
-from loadbay.functions.object_keys import FAILED_PREFIX, LOG_KEY, SKIPPED_PREFIX, SUCCESS_MESSAGE, stamp_time
+from loadbay.functions.object_keys import FAILED_PREFIX, SKIPPED_PREFIX, SUCCESS_MESSAGE, log_key_parts
+from loadbay.operators.evaluation import computed_once
 from loadbay.session import materialize
 
 SUCCESS, SKIPPED, FAILED, UNKNOWN = "SUCCESS", "SKIPPED", "FAILED", "UNKNOWN"
@@ -24,13 +25,9 @@ def parse_logs(objects: DataFrame) -> DataFrame:
     for name, prefix in ((SKIPPED, SKIPPED_PREFIX), (FAILED, FAILED_PREFIX)):
         status = status.when(message.startswith(prefix), name)
         detail = F.when(message.startswith(prefix), F.substr(first_line, F.lit(len(prefix) + 1))).otherwise(detail)
-    return objects.select(
-        "log_key",
-        F.regexp_extract("log_key", LOG_KEY, 1).alias("table_name"),
-        stamp_time(F.regexp_extract("log_key", LOG_KEY, 2)).alias("run_at"),
-        status.otherwise(UNKNOWN).alias("status"),
-        detail.alias("detail"),
-    ).where(F.col("run_at").isNotNull())
+    parts = {**log_key_parts(F.col("log_key")), "status": status.otherwise(UNKNOWN), "detail": detail}
+    logs = computed_once(objects.withColumns(parts).select("log_key", *parts), "run_at")
+    return logs.where(F.col("run_at").isNotNull())
 
 
 def freshness(logs: DataFrame) -> DataFrame:

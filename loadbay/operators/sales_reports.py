@@ -27,18 +27,34 @@ def monthly_summary(sales: DataFrame) -> DataFrame:
 
 
 def office_rollup(sales: DataFrame) -> DataFrame:
-    """Totals by month, club, sales region and office, with subtotals; ``depth`` counts the columns grouped by."""
-    depth = len(OFFICE_LEVELS) - F.bit_count(F.grouping_id())
-    return (
-        sales.withColumns({"month": _month(), "is_new": F.col("transtype").rlike(r"(?i)\ANEW\z")})
-        .rollup(*OFFICE_LEVELS)
+    """Totals by month, club, sales region and office, with subtotals; ``depth`` counts the columns grouped by.
+
+    A plain rollup with a distinct count would shuffle every sale once per depth. Here each member's offices are put in
+    order instead, and the member counts for a group in the first office of that group. Then members add up like the
+    other measures. A member's window has at most one row per office and month, however many sales there are.
+    """
+    depths = range(len(OFFICE_LEVELS) + 1)
+    in_order = Window.partitionBy("memberno").orderBy(*OFFICE_LEVELS)
+    first_from = F.when(F.row_number().over(in_order) == 1, 0)
+    for depth, level in enumerate(OFFICE_LEVELS, start=1):
+        first_from = first_from.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), depth)
+    sums = [F.sum(name).alias(name) for name in ("row_count", "new_rows")]
+    offices = (
+        sales.groupBy("memberno", _month(), *OFFICE_LEVELS[1:])
         .agg(
-            depth.cast("int").alias("depth"),
             F.count("*").alias("row_count"),
-            F.count_if("is_new").alias("new_rows"),
-            F.count_distinct("memberno").alias("members"),
-            total("adminfee").alias("fee_total"),
+            F.count_if(F.col("transtype").rlike(r"(?i)\ANEW\z")).alias("new_rows"),
+            F.sum("adminfee").alias("fee"),
         )
+        .withColumn("first_from", F.when(F.col("memberno").isNotNull(), first_from).otherwise(len(depths)))
+        .groupBy(*OFFICE_LEVELS, "first_from")
+        .agg(*sums, F.count("*").alias("members"), F.sum("fee").alias("fee"))
+    )
+    members = F.array(*[F.sum(F.when(F.col("first_from") <= depth, F.col("members")).otherwise(0)) for depth in depths])
+    own_depth = (len(OFFICE_LEVELS) - F.bit_count(F.grouping_id())).cast("int")
+    return (
+        offices.rollup(*OFFICE_LEVELS)
+        .agg(own_depth.alias("depth"), *sums, members[own_depth].alias("members"), total("fee").alias("fee_total"))
         .select("depth", *OFFICE_LEVELS, "row_count", "new_rows", "members", "fee_total")
     )
 
