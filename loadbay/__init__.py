@@ -1,5 +1,7 @@
 """Load fixed-width files and comma-separated extracts into tables with Spark, and look after those tables."""
 
+import logging
+
 from loadbay.jobs.backlog import backfill, load_strictly
 from loadbay.jobs.fixed_width import load_fixed_width, load_fixed_width_months, load_fixed_width_typed
 from loadbay.jobs.monthly_extract import load_monthly_extract, load_with_quarantine
@@ -16,6 +18,8 @@ from loadbay.specs.layout import Field, Layout
 from loadbay.specs.mapping import MappedColumn, Mapping
 from loadbay.specs.sales import SALES
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 __all__ = [
     "FIXED_WIDTH",
     "MONTHLY_EXTRACT",

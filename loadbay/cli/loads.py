@@ -1,161 +1,149 @@
-"""The command line: run load jobs on a folder of files, or a ready-made plan on a dataset."""
+"""Commands that work on a landing area of real files."""
 
-import argparse
-import inspect
-from collections.abc import Callable, Sequence
+import logging
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from dataclasses import fields
 from datetime import datetime
+from functools import partial
 from pathlib import Path
-from typing import get_args
 
 from pyspark.sql import SparkSession
 
+from loadbay.cli.commands import add_command
 from loadbay.errors import ParameterError
-from loadbay.jobs.backlog import backfill, load_strictly
-from loadbay.jobs.fixed_width import load_fixed_width
+from loadbay.jobs import backlog, maintenance
+from loadbay.jobs.capture import capture_site
+from loadbay.jobs.fixed_width import load_fixed_width, load_fixed_width_months, load_fixed_width_typed
 from loadbay.jobs.monthly_extract import load_monthly_extract, load_with_quarantine
-from loadbay.jobs.runs import FAILED, REFUSED, JobFailed, Run, attempt_all
+from loadbay.jobs.runs import Run, attempt_all
 from loadbay.jobs.site import Site
 from loadbay.operators.fixed_width import BYTE_DECODERS
-from loadbay.plans import backlog, extracts, fixed_width, landing, members, months, operations, sales, streams
-from loadbay.session import build_session
-from loadbay.sinks.month_table import UndatedPolicy
-from loadbay.sinks.warehouse import SESSION_CATALOG, Warehouse
+from loadbay.sinks.catalogs import SESSION_CATALOG, outlives_session
+from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folder_landing import FolderLanding
 from loadbay.specs.job import FAIL, FIXED_WIDTH, MONTHLY_EXTRACT, SKIP, Job
 from loadbay.specs.mapping import Mapping
 from loadbay.specs.sales import SALES
 
-PLAN_MODULES = (landing, fixed_width, extracts, backlog, months, members, operations, sales, streams)
+EXTRACT_MODES = {
+    "replace": load_monthly_extract,
+    "strict": partial(load_monthly_extract, strict=True),
+    "quarantine": load_with_quarantine,
+    "guarded": partial(load_monthly_extract, apply=maintenance.replace_guarded),
+    "undoable": partial(load_monthly_extract, apply=maintenance.replace_with_undo),
+    "replace-undated": partial(load_monthly_extract, apply=partial(maintenance.replace_staged, undated="replace")),
+    "reject-undated": partial(load_monthly_extract, apply=partial(maintenance.replace_staged, undated="reject")),
+}
 
+logger = logging.getLogger(__name__)
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a job was refused or failed; a skipped job is no error."""
-    options = _parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
-    try:
-        runs = options.command(spark, options)
-    except JobFailed as failure:
-        runs = [failure.run]
-    except ParameterError as error:
-        print(REFUSED, error, sep="\t")
-        return 1
-    for run in runs:
-        print(run.status, run.job.table_name, run.error or run.archive_key, sep="\t")
-    return int(any(run.status in (REFUSED, FAILED) for run in runs))
 
+def fixed_width(spark: SparkSession, options: Namespace) -> list[Run]:
+    """Replace a table with the one waiting fixed-width file."""
+    if options.types:
+        load = partial(load_fixed_width_typed, types=dict(typed.rsplit("=", 1) for typed in options.types))
+    else:
+        load = partial(load_fixed_width, byte_encoding=options.byte_encoding)
+    job = _job(spark, options, FIXED_WIDTH)
+    return [load(job, _site(spark, options), on_missing=options.on_missing, at=options.at)]
 
-def available_plans() -> dict[str, Callable]:
-    """The ready-made plans by name."""
-    return {
-        name: function
-        for module in PLAN_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
+def fixed_width_months(spark: SparkSession, options: Namespace) -> list[Run]:
+    """Replace the months of a base table that the one waiting fixed-width file mentions."""
+    job, site = _job(spark, options, FIXED_WIDTH), _site(spark, options)
+    return [load_fixed_width_months(job, site, mapping=options.mapping, on_missing=options.on_missing, at=options.at)]
 
-def _fixed_width(spark: SparkSession, options: argparse.Namespace) -> list[Run]:
-    job, site = _job(options, FIXED_WIDTH), _site(spark, options)
-    return [load_fixed_width(job, site, **_pick(options, "byte_encoding", "on_missing", "at"))]
 
+def monthly_extract(spark: SparkSession, options: Namespace) -> list[Run]:
+    """Replace the months of a base table that the one waiting extract mentions."""
+    load, job = EXTRACT_MODES[options.mode], _job(spark, options, MONTHLY_EXTRACT)
+    return [load(job, _site(spark, options), mapping=options.mapping, on_missing=options.on_missing, at=options.at)]
 
-def _monthly_extract(spark: SparkSession, options: argparse.Namespace) -> list[Run]:
-    job, site = _job(options, MONTHLY_EXTRACT), _site(spark, options)
-    common = _pick(options, "mapping", "on_missing", "at")
-    if options.bad_values == "quarantine":
-        return [load_with_quarantine(job, site, **common)]
-    return [load_monthly_extract(job, site, strict=options.bad_values == "fail", undated=options.undated, **common)]
 
+def backfill(spark: SparkSession, options: Namespace) -> list[Run]:
+    """Load all waiting extracts in arrival order."""
+    load = backlog.load_strictly if options.strict else backlog.backfill
+    return load(_job(spark, options, MONTHLY_EXTRACT), _site(spark, options), mapping=options.mapping)
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> list[Run]:
-    load = load_strictly if options.strict else backfill
-    return load(_job(options, MONTHLY_EXTRACT), _site(spark, options), mapping=options.mapping)
 
+def run_all(spark: SparkSession, options: Namespace) -> list[Run]:
+    """Run every job of a list, going on after those that are skipped or fail."""
 
-def _run_all(spark: SparkSession, options: argparse.Namespace) -> list[Run]:
     def load(job: Job, site: Site) -> Run:
+        _warn_if_forgetful(spark, job)
         return (load_fixed_width if job.job_kind == FIXED_WIDTH else load_monthly_extract)(job, site, at=options.at)
 
-    rows = spark.read.csv(options.jobs, header=True).collect()
-    jobs = [Job(**{name: value or "" for name, value in row.asDict().items()}) for row in rows]
-    return attempt_all(load, jobs, _site(spark, options))
-
-
-def _plan(spark: SparkSession, options: argparse.Namespace) -> list[Run]:
-    result = available_plans()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
-    return []
+    return attempt_all(load, _read_jobs(spark, options.jobs), _site(spark, options))
 
 
-def _job(options: argparse.Namespace, job_kind: str) -> Job:
-    return Job(job_kind=job_kind, **_pick(options, *(field.name for field in fields(Job) if field.name in options)))
-
-
-def _site(spark: SparkSession, options: argparse.Namespace) -> Site:
-    files = FolderLanding(spark, options.data_root, options.archive_copy)
-    return Site(files, Warehouse(spark, options.warehouse), options.log_root)
-
-
-def _pick(options: argparse.Namespace, *names: str) -> dict:
-    return {name: getattr(options, name) for name in names}
-
-
-def _read_mapping(path: str) -> Mapping:
-    return Mapping.from_json(Path(path).read_text(encoding="utf-8"))
+def capture(spark: SparkSession, options: Namespace) -> None:
+    """Write the waiting files, layouts, logs and archive entries of a site as a dataset for the plans."""
+    capture_site(_read_jobs(spark, options.jobs), _site(spark, options), options.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    site = argparse.ArgumentParser(add_help=False)
+def add_commands(commands) -> None:
+    site = ArgumentParser(add_help=False)
     site.add_argument("--data-root", required=True, help="folder that holds the landing area, layouts and archive")
     site.add_argument("--log-root", required=True, help="folder for the run log and the ledger")
     site.add_argument("--warehouse", help="folder for new databases (default: as the catalog decides)")
-    site.add_argument("--archive-copy", action=argparse.BooleanOptionalAction, default=True, help="copy loaded files")
+    site.add_argument("--archive-copy", action=BooleanOptionalAction, default=True, help="copy loaded files")
 
-    job = argparse.ArgumentParser(add_help=False, parents=[site])
+    job = ArgumentParser(add_help=False, parents=[site])
     job.add_argument("--table-name", required=True, help="names the job, its folder and its target table")
     job.add_argument("--database-name", required=True)
     job.add_argument("--catalog-name", default=SESSION_CATALOG)
     job.add_argument("--raw-file-folder", default="raw", help="the landing area, below the data root")
     job.add_argument("--suffix-pattern", help="regular expression for the end of the feed's file names")
 
-    timed = argparse.ArgumentParser(add_help=False)
+    job_list = ArgumentParser(add_help=False, parents=[site])
+    job_list.add_argument("jobs", help="CSV file with a header and one row of parameters per job")
+
+    timed = ArgumentParser(add_help=False)
     timed.add_argument("--at", type=datetime.fromisoformat, help="UTC time for log and archive keys (default: now)")
 
-    sole_file = argparse.ArgumentParser(add_help=False, parents=[job, timed])
+    sole_file = ArgumentParser(add_help=False, parents=[job, timed])
     sole_file.add_argument("--on-missing", choices=(SKIP, FAIL), help="what to do unless exactly one file waits")
 
-    mapped = argparse.ArgumentParser(add_help=False)
+    laid_out = ArgumentParser(add_help=False, parents=[sole_file])
+    laid_out.add_argument("--input-path", required=True, help="name of the feed")
+    laid_out.add_argument("--layout-path", required=True, help="CSV file with the columns Start, End and Field_Name")
+
+    mapped = ArgumentParser(add_help=False)
     mapped.add_argument("--mapping", type=_read_mapping, default=SALES, help="JSON file (default: membership sales)")
 
-    parser = argparse.ArgumentParser(prog="loadbay", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    reading = add_command(commands, fixed_width, laid_out).add_mutually_exclusive_group()
+    reading.add_argument("--byte-encoding", choices=BYTE_DECODERS, help="count positions in bytes of this encoding")
+    reading.add_argument("--type", dest="types", action="append", metavar="FIELD=TYPE", help="give a field a type")
+    add_command(commands, fixed_width_months, laid_out, mapped)
+    monthly = add_command(commands, monthly_extract, sole_file, mapped)
+    monthly.add_argument("--mode", choices=EXTRACT_MODES, default="replace")
+    catch_up = add_command(commands, backfill, job, mapped)
+    catch_up.add_argument("--strict", action="store_true", help="refuse files that have unreadable values")
+    add_command(commands, run_all, job_list, timed)
+    add_command(commands, capture, job_list).add_argument("output", help="new folder for the dataset")
 
-    def add(name: str, command: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        added.set_defaults(command=command)
-        return added
 
-    fixed = add("fixed-width", _fixed_width, "replace a table with the waiting fixed-width file", sole_file)
-    fixed.add_argument("--input-path", required=True, help="name of the feed")
-    fixed.add_argument("--layout-path", required=True, help="CSV file with the columns Start, End and Field_Name")
-    fixed.add_argument("--byte-encoding", choices=BYTE_DECODERS, help="count positions in bytes of this encoding")
+def _job(spark: SparkSession, options: Namespace, job_kind: str) -> Job:
+    given = {field.name: getattr(options, field.name) for field in fields(Job) if field.name in options}
+    job = Job(job_kind=job_kind, **given)
+    _warn_if_forgetful(spark, job)
+    return job
 
-    monthly = add("monthly-extract", _monthly_extract, "replace months with the waiting extract", sole_file, mapped)
-    monthly.add_argument("--bad-values", choices=("null", "fail", "quarantine"), default="null")
-    monthly.add_argument("--undated", choices=get_args(UndatedPolicy), default="append")
 
-    catch_up = add("backfill", _backfill, "load all waiting extracts in arrival order", job, mapped)
-    catch_up.add_argument("--strict", action="store_true", help="refuse files that have unreadable values")
+def _warn_if_forgetful(spark: SparkSession, job: Job) -> None:
+    if job.catalog_name and not outlives_session(spark, job.catalog_name):
+        logger.warning("no metastore is configured, so later commands will not find the table %s", job.table_name)
 
-    every_job = add("run-all", _run_all, "run every job of a list", site, timed)
-    every_job.add_argument("jobs", help="CSV file with a header and one row of parameters per job")
 
-    plan = add("plan", _plan, "run a ready-made plan on a folder of Parquet tables")
-    plan.add_argument("name", choices=available_plans(), metavar="name", help="one of: %(choices)s")
-    plan.add_argument("data_dir")
-    plan.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
-    return parser
+def _site(spark: SparkSession, options: Namespace) -> Site:
+    files = FolderLanding(spark, options.data_root, options.archive_copy)
+    return Site(files, Warehouse(spark, options.warehouse), options.log_root)
+
+
+def _read_jobs(spark: SparkSession, path: str) -> list[Job]:
+    rows = spark.read.csv(path, header=True).collect()
+    return [Job(**{name: value or "" for name, value in row.asDict().items()}) for row in rows]
+
+
+def _read_mapping(path: str) -> Mapping:
+    return Mapping.from_json(Path(path).read_text(encoding="utf-8"))

@@ -1,10 +1,17 @@
 """Calendar arithmetic that no session time zone can affect."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import quoted
+
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Up to this many months are stated as date ranges.
+MAX_RANGES = 64
+
 
 def month_key(day: Column | str) -> Column:
     """The month of a date as the text ``yyyyMM``; null for no date."""
@@ -13,6 +20,18 @@ def month_key(day: Column | str) -> Column:
     return F.when(number.between(0, 99_999), F.lpad(text, 6, "0")).otherwise(text)
 
 
+def in_months(date_column: str, months: Iterable[str]) -> str:
+    """A SQL condition for dates in some ``yyyyMM`` months.
+
+    A function of a column prunes nothing, so a few months are stated as date ranges, by which scans can skip files.
+    """
+    day, numbers = quoted(date_column), [int(month) for month in months]
+    if len(numbers) > MAX_RANGES:
+        return f"year({day}) * 100 + month({day}) IN ({', '.join(map(str, numbers))})"
+    starts = [f"make_date({number // 100}, {number % 100}, 1)" for number in numbers]
+    return " OR ".join(f"{day} >= {start} AND {day} < add_months({start}, 1)" for start in starts) or "false"
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one ``timestamp_ntz`` to another."""
     return (end - start).cast("bigint")

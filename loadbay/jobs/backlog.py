@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from loadbay.errors import LoadError, UnreadableRecordsError
 from loadbay.functions.dates import month_key
 from loadbay.functions.text import column
-from loadbay.jobs.runs import Change, JobFailed, Run, finish, log_failure, run_file
+from loadbay.jobs.runs import JobFailed, Run, finish, log_failure, run_file
 from loadbay.jobs.site import Site
 from loadbay.operators.conform import conform, unreadable_names
 from loadbay.operators.extracts import check_headers, header_error, text_records
 from loadbay.operators.joins import join_lookup
 from loadbay.session import local_frame
+from loadbay.sinks.month_table import LOAD_ID, Change
 from loadbay.sinks.whole_table import rebuild
 from loadbay.sources.landing import LandingFile
 from loadbay.specs.job import Job
@@ -73,7 +74,7 @@ def load_strictly(
 
     def load(file: LandingFile) -> Change:
         own_rows = conform(records.where(F.col("file_id") == file.file_id), mapping)
-        site.base_table(job, mapping).replace_months(own_rows, file.delivery_id)
+        site.base_table(job, mapping).replace_from_loads(own_rows.withColumn(LOAD_ID, F.lit(file.delivery_id)))
         return _change(findings.get(file.file_id))
 
     runs = []
@@ -102,10 +103,10 @@ def _apply_latest(
     }
     parts = [(file.file_id, month, file.delivery_id) for month, file in winners.items()]
     parts += [(file.file_id, NO_MONTH, file.delivery_id) for file in files]
-    wanted = local_frame(site.spark, parts, "file_id bigint, _month string, _load_id string")
+    wanted = local_frame(site.spark, parts, f"file_id bigint, _month string, {LOAD_ID} string")
     with_month = staged.withColumn("_month", F.coalesce(month_key(column(mapping.date_column)), F.lit(NO_MONTH)))
     latest = join_lookup(with_month, wanted, ["file_id", "_month"]).drop("file_id", "_month")
-    site.base_table(job, mapping).replace_from_loads(latest, "_load_id")
+    site.base_table(job, mapping).replace_from_loads(latest)
     return changes
 
 

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from loadbay.jobs.monthly_extract import apply_staging
-from loadbay.jobs.runs import Change, Run, run_sole_file
+from loadbay.jobs.runs import Run, run_sole_file
 from loadbay.jobs.site import Site
 from loadbay.operators.conform import conform
 from loadbay.operators.fixed_width import cut_lines, filled_records, typed_records
+from loadbay.sinks.month_table import Change
 from loadbay.sinks.whole_table import full_refresh, rebuild
 from loadbay.sources.landing import LandingFile
 from loadbay.specs.job import Job
@@ -59,6 +59,7 @@ def load_fixed_width_months(
     def load(file: LandingFile) -> Change:
         layout = site.landing.read_layout(job.layout_path).only(*mapping.sourced_names)
         rows = conform(filled_records(site.landing.read_text(file), layout), mapping)
-        return apply_staging(site.base_table(job, mapping), rebuild(rows, site.table_name(job, "staging")), file)
+        staged = rebuild(rows, site.table_name(job, "staging"))
+        return site.base_table(job, mapping).replace_months(staged, file.delivery_id)
 
     return run_sole_file(job, site, load, on_missing, at)

@@ -1,6 +1,12 @@
-"""Other ways to change a stored base table than the plain month replace. Each touches only the months concerned."""
+"""The ways to change a stored base table. Each touches only the months concerned.
 
+Those that take a base table, staged rows and a load id, and return a :class:`Change`, can be given to
+:func:`loadbay.jobs.monthly_extract.load_monthly_extract` as its last step.
+"""
+
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,55 +15,31 @@ from loadbay.errors import LoadError
 from loadbay.functions.dates import month_key
 from loadbay.functions.text import column, fingerprint
 from loadbay.operators.months import month_sizes, replace_keys
-from loadbay.sinks.month_table import MonthTable, undated_slice
-from loadbay.sinks.sliced_table import SlicedTable, balanced, sliced, slices_of
+from loadbay.session import local_frame
+from loadbay.sinks.month_table import LOAD_ID, Change, MonthTable, UndatedPolicy, undated_slice
+from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, sliced, slices_of
 from loadbay.sinks.warehouse import companion
 
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 
-def withdraw_months(base: MonthTable, staged: DataFrame) -> None:
-    """Delete the months that ``staged`` mentions, and add nothing."""
-    base.delete_months(_months(base, staged))
 
+def replace_staged(base: MonthTable, staged: DataFrame, load_id: str, undated: UndatedPolicy = "append") -> Change:
+    """The plain month replace; see :meth:`MonthTable.replace_months`."""
+    return base.replace_months(staged, load_id, undated)
 
-def replace_with_undo(base: MonthTable, staged: DataFrame, load_id: str) -> None:
-    """Replace the staged months, after saving what :func:`undo` needs to take the load back.
-
-    The undo table gets a slice for everything the load will write, holding the old rows if there are any. The slice for
-    the load's undated rows is entered last and marks the table complete, so that a retry does not save half-replaced
-    months over the original ones.
-    """
-    saved = _undo_table(base, load_id)
-    own_slice = undated_slice(load_id)
-    if not saved.exists() or own_slice not in saved.slices():
-        months = _months(base, staged)
-        saved.overwrite(base.storage.scan(months))
-        saved.add_empty(months)
-        saved.add_empty([own_slice])
-    base.replace_months(staged, load_id)
 
-
-def undo(base: MonthTable, load_id: str) -> None:
-    """Take back a :func:`replace_with_undo`. Loads that share a month must be undone latest first."""
-    saved = _undo_table(base, load_id)
-    touched = set(saved.slices()) if saved.exists() else set()
-    if undated_slice(load_id) not in touched:
-        raise LoadError(f"nothing was saved to undo load {load_id!r} of {base.name}")
-    base.storage.overwrite(saved.scan())
-    base.storage.drop(touched.difference(slices_of(saved.scan())))
-
-
-def replace_guarded(base: MonthTable, staged: DataFrame, load_id: str, min_share: float = 0.5) -> list[str]:
-    """Replace the staged months, except those whose rows would shrink below ``min_share``; return the held months.
+def replace_guarded(base: MonthTable, staged: DataFrame, load_id: str, min_share: float = 0.5) -> Change:
+    """Replace the staged months, except those whose rows would shrink below ``min_share``.
 
     A few late rows must not wipe a closed month. Their staged rows go to :func:`holding_table` for someone to look at.
     """
+    _prepare(base, staged)
     offered = month_sizes(staged, base.date_column)
     present = month_sizes(base.read(filter(None, offered)), base.date_column)
     held = sorted(month for month, size in present.items() if offered[month] < min_share * size)
     is_held = month_key(column(base.date_column)).isin(held).eqNullSafe(True)
     holding_table(base).overwrite(balanced(sliced(staged.where(is_held), F.lit(load_id))))
-    base.replace_months(staged.where(~is_held), load_id)
-    return held
+    return replace(base.replace_months(staged.where(~is_held), load_id), held_months=held)
 
 
 def holding_table(base: MonthTable) -> SlicedTable:
@@ -65,24 +47,93 @@ def holding_table(base: MonthTable) -> SlicedTable:
     return SlicedTable(base.spark, companion(base.name, "holding"))
 
 
-def merge_by_key(base: MonthTable, staged: DataFrame, key: Sequence[str], load_id: str | None = None) -> None:
+def replace_with_undo(base: MonthTable, staged: DataFrame, load_id: str) -> Change:
+    """Replace the staged months, after saving what :func:`undo` needs to take the load back.
+
+    The old rows of these months are copied first. Then the slices that the load will write are entered in a journal,
+    which marks the copy complete, so that a retry does not save half-replaced months over the original ones.
+    """
+    _prepare(base, staged)
+    if not _journalled_slices(base, load_id):
+        months = _months(base, staged)
+        _saved_rows(base, load_id).overwrite(base.storage.scan(months))
+        written = local_frame(base.spark, [[[*months, undated_slice(load_id)]]], "slices array<string>")
+        _journal(base).overwrite(sliced(written, F.lit(load_id)))
+    return base.replace_months(staged, load_id)
+
+
+def undo(base: MonthTable, load_id: str) -> None:
+    """Take back a :func:`replace_with_undo`. Loads that share a month must be undone latest first."""
+    written = _journalled_slices(base, load_id)
+    if not written:
+        raise LoadError(f"nothing was saved to undo load {load_id!r} of {base.name}")
+    saved = _saved_rows(base, load_id)
+    base.storage.overwrite(saved.scan())
+    base.storage.drop(written.difference(saved.slices()))
+
+
+def merge_by_key(base: MonthTable, staged: DataFrame, load_id: str, key: Sequence[str]) -> Change:
     """Delete the base rows whose key occurs in ``staged``, and add all staged rows.
 
-    The key includes the date, so only the staged months can hold matches, and only they are rewritten.
+    The key includes the date, so only the staged months can hold matches, and only they are rewritten. A key with a
+    null matches nothing, so merging the same rows again adds the dated ones among those once more.
     """
     if base.date_column not in key:
         raise ValueError(f"the key must include {base.date_column}")
-    base.replace_months(replace_keys(base.read(_months(base, staged)), staged, key), load_id)
+    _prepare(base, staged)
+    sizes = month_sizes(staged, base.date_column)
+    months = sorted(filter(None, sizes))
+    base.replace_from_loads(replace_keys(base.read(months), staged, key).withColumn(LOAD_ID, F.lit(load_id)))
+    return Change(months, sum(sizes.values()))
+
+
+def withdraw_months(base: MonthTable, staged: DataFrame) -> None:
+    """Delete the months that ``staged`` mentions, and add nothing."""
+    base.delete_months(_months(base, staged))
 
 
 def drop_undated_copies(base: MonthTable) -> None:
     """Keep one of each set of equal undated rows. The distinct rows are stored before the old ones are dropped."""
-    base.replace_months(base.read_undated().distinct(), undated="replace")
+    load_id = uuid.uuid4().hex
+    base.replace_from_loads(base.read_undated().distinct().withColumn(LOAD_ID, F.lit(load_id)))
+    base.delete_undated(except_load=load_id)
+
+
+def compact(table: SlicedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
+    """Rewrite the slices whose files are small on average, as appends leave them, and return their names.
+
+    Only file sizes are looked at to choose the slices. A transactional catalog compacts its tables by its own means.
+    """
+    if table.transactional:
+        raise LoadError(f"the catalog of {table.name} manages its files itself")
+    files = table.scan().select(SLICE, "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy(SLICE).agg(F.count("*").alias("files"), F.avg("file_size").alias("usual_size"))
+    scattered = sorted(slices_of(sizes.where((F.col("files") > 1) & (F.col("usual_size") < small_file_bytes))))
+    if scattered:
+        table.overwrite(balanced(table.scan(scattered)))
+    return scattered
 
 
 def _months(base: MonthTable, staged: DataFrame) -> list[str]:
     return sorted(filter(None, month_sizes(staged, base.date_column)))
 
 
-def _undo_table(base: MonthTable, load_id: str) -> SlicedTable:
+def _prepare(base: MonthTable, staged: DataFrame) -> None:
+    """Make sure that there is a sliced table to read, also for the first load."""
+    if not isinstance(base, MonthTable):
+        raise LoadError(f"{base.name} is not partitioned by {SLICE}, so it allows only the plain month replace")
+    base.storage.ensure(staged.schema)
+
+
+def _saved_rows(base: MonthTable, load_id: str) -> SlicedTable:
     return SlicedTable(base.spark, companion(base.name, f"undo_{fingerprint(load_id)}"))
+
+
+def _journal(base: MonthTable) -> SlicedTable:
+    return SlicedTable(base.spark, companion(base.name, "undo"))
+
+
+def _journalled_slices(base: MonthTable, load_id: str) -> set[str]:
+    journal = _journal(base)
+    entry = journal.read([load_id]).first() if journal.exists() else None
+    return set(entry.slices) if entry else set()

@@ -1,17 +1,18 @@
 """Jobs that load one comma-separated extract and replace the months that it mentions."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import column
-from loadbay.jobs.runs import Change, Run, run_sole_file
+from loadbay.jobs.maintenance import replace_staged
+from loadbay.jobs.runs import Run, run_sole_file
 from loadbay.jobs.site import Site
 from loadbay.operators.conform import conform, match_header, unreadable_names
 from loadbay.operators.extracts import check_headers, header_error, text_records
-from loadbay.operators.months import month_sizes
-from loadbay.sinks.month_table import MonthTable, UndatedPolicy
+from loadbay.sinks.month_table import Change, MonthTable
 from loadbay.sinks.sliced_table import SlicedTable, balanced, sliced
 from loadbay.sinks.whole_table import rebuild
 from loadbay.sources.landing import LandingFile
@@ -28,19 +29,20 @@ def load_monthly_extract(
     *,
     mapping: Mapping = SALES,
     strict: bool = False,
-    undated: UndatedPolicy = "append",
+    apply: Callable[[MonthTable, DataFrame, str], Change] = replace_staged,
     on_missing: str | None = None,
     at: datetime | None = None,
 ) -> Run:
     """Stage the one waiting extract, then replace in the job's base table every month that it mentions.
 
     The first load creates the base table. Unreadable dates and fees become null, or fail the run if it is ``strict``.
-    See :meth:`MonthTable.replace_months` for ``undated`` and :func:`run_sole_file` for the other options.
+    ``apply`` may be another step of :mod:`loadbay.jobs.maintenance`; its load id is the file's ``delivery_id``. See
+    :func:`loadbay.jobs.runs.run_sole_file` for the other options.
     """
 
     def load(file: LandingFile) -> Change:
         staged = stage_extract(job, site, file, mapping, strict)
-        return apply_staging(site.base_table(job, mapping), staged, file, undated)
+        return apply(site.base_table(job, mapping), staged, file.delivery_id)
 
     return run_sole_file(job, site, load, on_missing, at)
 
@@ -69,7 +71,8 @@ def load_with_quarantine(
         rejects = staged.where(held).select(F.lit(file.object_key).alias("object_key"), *QUARANTINE_COLUMNS)
         quarantine = SlicedTable(site.spark, site.table_name(job, "quarantine"))
         quarantine.overwrite(balanced(sliced(rejects, F.lit(file.delivery_id))))
-        return apply_staging(site.base_table(job, mapping), staged.where(~held).drop(*QUARANTINE_COLUMNS), file)
+        good = staged.where(~held).drop(*QUARANTINE_COLUMNS)
+        return site.base_table(job, mapping).replace_months(good, file.delivery_id)
 
     return run_sole_file(job, site, load, on_missing, at)
 
@@ -80,15 +83,6 @@ def stage_extract(job: Job, site: Site, file: LandingFile, mapping: Mapping = SA
     return rebuild(conform(text_rows, mapping, strict=strict), site.table_name(job, "staging"))
 
 
-def apply_staging(base: MonthTable, staged: DataFrame, file: LandingFile, undated: UndatedPolicy = "append") -> Change:
-    """Replace the staged months on behalf of a file, and count what comes and what the months held before."""
-    sizes = month_sizes(staged, base.date_column)
-    months = sorted(filter(None, sizes))
-    deleted_rows = base.read(months).count() if base.storage.exists() else 0
-    base.replace_months(staged, file.delivery_id, undated)
-    return Change(months, sum(sizes.values()), deleted_rows)
-
-
 def quarantine_reason(mapping: Mapping) -> Column:
     """Why a text record is held back; null for a good one."""
     return (

@@ -4,7 +4,8 @@ A run that stops at any point is simply started again. Its file waits until it i
 can be repeated. Success is logged last, so it never stands for an unfinished run.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,19 +13,13 @@ from loadbay.errors import FileCountError, ParameterError
 from loadbay.jobs.site import Site
 from loadbay.operators.run_logs import FAILED, SKIPPED, SUCCESS
 from loadbay.session import in_parallel
+from loadbay.sinks.month_table import Change
 from loadbay.sources.landing import LandingFile
 from loadbay.specs.job import FAIL, SKIP, Job
 
 REFUSED = "REFUSED"
 
-
-@dataclass(frozen=True)
-class Change:
-    """What a file brought for a base table. Loads of a single file also count the rows that its months held before."""
-
-    months: Sequence[str]
-    staged_rows: int
-    deleted_rows: int | None = None
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -67,6 +62,7 @@ def run_sole_file(
         file = site.sole_file(job)
     except Exception as error:
         if isinstance(error, FileCountError) and on_missing == SKIP:
+            logger.warning("%s is skipped: %s", job.table_name, error)
             return Run(job, SKIPPED, log_key=site.log.skipped(job.table_name, str(error), at), error=error)
         run = log_failure(job, site, None, error, at)
     else:
@@ -78,6 +74,7 @@ def run_sole_file(
 
 def run_file(job: Job, site: Site, file: LandingFile, load: FileLoad, at: datetime | None = None) -> Run:
     """Load, archive and log one file. A failure is logged and returned."""
+    logger.info("%s loads %s", job.table_name, file.object_key)
     try:
         return finish(job, site, file, load(file), at)
     except Exception as error:
@@ -88,6 +85,7 @@ def finish(job: Job, site: Site, file: LandingFile, change: Change | None = None
     """Archive and log a file whose rows are in the table."""
     at = site.log.run_time(job.table_name, at)
     archive_key = site.archive(job, file, at, change.months if change else ())
+    logger.info("%s archived %s as %s", job.table_name, file.object_key, archive_key)
     return Run(job, SUCCESS, file, site.log.succeeded(job.table_name, at), archive_key, change)
 
 
@@ -95,6 +93,7 @@ def log_failure(job: Job, site: Site, file: LandingFile | None, error: Exception
     """Log why a run failed or a file was refused. The file keeps waiting."""
     if file:
         error.add_note(f"while loading {file.object_key}")
+    logger.error("%s failed: %s", job.table_name, error)
     return Run(job, FAILED, file, site.log.failed(job.table_name, error, at), error=error)
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from loadbay.errors import FileCountError
 from loadbay.functions.object_keys import archive_key
 from loadbay.sinks.ledger import Ledger
-from loadbay.sinks.month_table import MonthTable
+from loadbay.sinks.month_table import MonthTable, UnslicedMonthTable, open_base_table
 from loadbay.sinks.run_log import RunLog
 from loadbay.sinks.warehouse import Warehouse, companion
 from loadbay.sources.landing import Landing, LandingFile
@@ -35,9 +35,9 @@ class Site:
         target = self.warehouse.target(job)
         return companion(target, role) if role else target
 
-    def base_table(self, job: Job, mapping: Mapping = SALES) -> MonthTable:
+    def base_table(self, job: Job, mapping: Mapping = SALES) -> MonthTable | UnslicedMonthTable:
         """The target of a job that replaces months."""
-        return MonthTable(self.spark, self.table_name(job), mapping.date_column)
+        return open_base_table(self.spark, self.table_name(job), mapping.date_column)
 
     def waiting(self, job: Job, files: Iterable[LandingFile] | None = None) -> list[LandingFile]:
         """The job's candidates that were not loaded yet, in arrival order: all in its folder, or among ``files``."""

@@ -9,15 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import month_key
+from loadbay.functions.dates import in_months, month_key
 from loadbay.functions.text import column, quoted
 from loadbay.functions.values import TOTAL, total
 from loadbay.operators.joins import join_lookup
 from loadbay.session import pin
 
-# Up to this many months are also passed to the scan as date ranges.
-MAX_PUSHED_MONTHS = 64
-
 
 def month_sizes(rows: DataFrame, date_column: str) -> dict[str | None, int]:
     """The number of rows in each month, undated rows under ``None``. The calendar bounds the result."""
@@ -36,21 +33,15 @@ def month_overview(rows: DataFrame, date_column: str) -> DataFrame:
 
 
 def replaced_rows(base: DataFrame, staged: DataFrame, date_column: str) -> DataFrame:
-    """The base rows whose month occurs in ``staged``.
-
-    A function of a column prunes nothing, so the months are also stated as date ranges, which Parquet can skip by.
-    """
-    months = _month_starts(staged, date_column)
-    ranges = months.selectExpr("string(month_start)", "string(last_day(month_start))").head(MAX_PUSHED_MONTHS + 1)
-    if 0 < len(ranges) <= MAX_PUSHED_MONTHS:
-        day = f"date({quoted(date_column)})"
-        base = base.where(" OR ".join(f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'" for first, last in ranges))
-    return _match_months(base, months, date_column, "left_semi")
+    """The base rows whose month occurs in ``staged``: a semi join, stated as a filter so that it reaches the scan."""
+    return base.where(in_months(date_column, filter(None, month_sizes(staged, date_column))))
 
 
 def surviving_rows(base: DataFrame, staged: DataFrame, date_column: str) -> DataFrame:
     """The base rows that are undated or whose month does not occur in ``staged``."""
-    return _match_months(base, _month_starts(staged, date_column), date_column, "left_anti")
+    month_start = F.trunc(column(date_column), "month").alias("month_start")
+    months = pin(staged.select(month_start).dropna().distinct())
+    return join_lookup(base.select("*", month_start), months, ["month_start"], "left_anti").drop("month_start")
 
 
 def replace_months(base: DataFrame, staged: DataFrame, date_column: str) -> DataFrame:
@@ -136,15 +127,6 @@ def coverage_loss(base: DataFrame, staged: DataFrame, date_column: str, club_col
     )
 
 
-def _month_starts(rows: DataFrame, date_column: str) -> DataFrame:
-    return pin(rows.select(F.trunc(column(date_column), "month").alias("month_start")).dropna().distinct())
-
-
-def _match_months(base: DataFrame, months: DataFrame, date_column: str, how: str) -> DataFrame:
-    keyed = base.withColumn("month_start", F.trunc(column(date_column), "month"))
-    return join_lookup(keyed, months, ["month_start"], how).drop("month_start")
-
-
 def _both_sides(base: DataFrame, staged: DataFrame, names: Sequence[str]) -> DataFrame:
     """Both tables as one, so that one aggregation compares them and no join is needed."""
     names = [quoted(name) for name in names]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import ColumnCountError, ColumnNameError, FileCountError, HeaderError, ParameterError
 from loadbay.jobs.monthly_extract import load_monthly_extract, load_with_quarantine, stage_extract
-from loadbay.jobs.runs import Change
 from loadbay.operators.conform import cast_rejects
 from loadbay.operators.extract_quality import quality_report, repair_values
 from loadbay.operators.extracts import check_headers, text_records, with_verdicts
@@ -15,6 +14,7 @@ from loadbay.operators.landing import candidates
 from loadbay.plans.feeds import MEMBER_TRANS
 from loadbay.plans.sandbox import BATCH_TIME, Sandbox
 from loadbay.session import local_frame
+from loadbay.sinks.month_table import Change
 from loadbay.sinks.whole_table import rebuild
 from loadbay.sources.dataset import Dataset
 from loadbay.specs.job import MONTHLY_EXTRACT

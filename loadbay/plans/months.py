@@ -16,7 +16,7 @@ from loadbay.sources.dataset import Dataset
 from loadbay.specs.sales import SALES, TRANSACTION_KEY
 
 DATE = SALES.date_column
-LOAD_ID = "staging"
+STAGED_LOAD = "staging"
 
 
 def base_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def base_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored base table after its staged months were replaced and the undated staged rows added."""
     base, staged = _stored(spark, data_dir)
-    base.replace_months(staged, LOAD_ID)
+    base.replace_months(staged, STAGED_LOAD)
     return base.read()
 
 
@@ -42,16 +42,16 @@ def month_replace_with_undated(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_replace_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored base table after a replace that holds back every month which would lose over half its rows."""
     base, staged = _stored(spark, data_dir)
-    maintenance.replace_guarded(base, staged, LOAD_ID)
+    maintenance.replace_guarded(base, staged, STAGED_LOAD)
     return base.read()
 
 
 def month_replace_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures of the stored base table after a replace, and again after that replace was undone."""
     base, staged = _stored(spark, data_dir)
-    maintenance.replace_with_undo(base, staged, LOAD_ID)
+    maintenance.replace_with_undo(base, staged, STAGED_LOAD)
     replaced = pin(monthly_totals(base.read()).select(F.lit("replaced").alias("phase"), "*"))
-    maintenance.undo(base, LOAD_ID)
+    maintenance.undo(base, STAGED_LOAD)
     return replaced.union(monthly_totals(base.read()).select(F.lit("rolled_back"), "*"))
 
 
@@ -72,7 +72,7 @@ def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored base table after the staging table was merged in by member, date and transaction type."""
     base, staged = _stored(spark, data_dir)
-    maintenance.merge_by_key(base, staged, TRANSACTION_KEY, LOAD_ID)
+    maintenance.merge_by_key(base, staged, STAGED_LOAD, TRANSACTION_KEY)
     return base.read()
 
 

@@ -12,8 +12,9 @@ from loadbay.jobs.runs import Run, attempt, attempt_all
 from loadbay.jobs.site import Site
 from loadbay.plans.feeds import Feed
 from loadbay.session import scratch_folder
+from loadbay.sinks.catalogs import SESSION_CATALOG
 from loadbay.sinks.month_table import MonthTable
-from loadbay.sinks.warehouse import SESSION_CATALOG, Warehouse
+from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.dataset import Dataset
 from loadbay.specs.job import MONTHLY_EXTRACT, Job
 from loadbay.specs.sales import SALES

@@ -15,8 +15,8 @@ from loadbay.sources.storage import Bucket
 
 LEDGER_FOLDER = "ledger"
 RECEIPT = (
-    "table_name string, file_id bigint, object_key string, modified_at timestamp_ntz, content_tag string, "
-    "size_bytes bigint, archive_key string, archived_at timestamp_ntz, months array<string>"
+    "table_name string, load_id string, file_id bigint, object_key string, modified_at timestamp_ntz, "
+    "content_tag string, size_bytes bigint, archive_key string, archived_at timestamp_ntz, months array<string>"
 )
 
 
@@ -37,7 +37,8 @@ class Ledger:
         self, table_name: str, file: LandingFile, archive_key: str, at: datetime, months: Sequence[str] = ()
     ) -> None:
         """Write the receipt of a loaded file, with the months for which it brought rows."""
-        receipt = dict(asdict(file), table_name=table_name, archive_key=archive_key, archived_at=at, months=months)
+        load = {"table_name": table_name, "load_id": file.delivery_id, "months": months}
+        receipt = {**load, **asdict(file), "archive_key": archive_key, "archived_at": at}
         self.bucket.create(_receipt_key(table_name, file), json.dumps(receipt, default=datetime.isoformat) + "\n")
 
     def read(self, table_name: str | None = None) -> DataFrame:

@@ -2,27 +2,33 @@
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import BadValuesError, ColumnCountError
-from loadbay.functions.dates import month_key
-from loadbay.functions.text import column
-from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, sliced
+from loadbay.functions.dates import in_months, month_key
+from loadbay.functions.text import column, quoted
+from loadbay.operators.months import month_sizes
+from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, plan_write, sliced
 
 UNDATED = "undated-"
+LOAD_ID = "_load_id"
 
 UndatedPolicy = Literal["append", "replace", "reject"]
 
 
-def undated_slice(load_id: str) -> str:
-    """The name of the slice that holds the undated rows of one load."""
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
-        raise ValueError(f"a load id consists of letters, digits, '_' and '-', unlike {load_id!r}")
-    return UNDATED + load_id
+@dataclass(frozen=True)
+class Change:
+    """What a load did to a base table. ``deleted_rows`` is what its months held before, if the load counted that."""
+
+    months: Sequence[str]
+    staged_rows: int
+    deleted_rows: int | None = None
+    held_months: Sequence[str] = ()
 
 
 class MonthTable:
@@ -31,6 +37,9 @@ class MonthTable:
     Undated rows belong to no month, so no load replaces them. Giving each load a slice of its own for them makes
     "delete the staged months, add all staged rows" a single overwrite. It can be repeated after a crash without
     doubling anything, while a new delivery, which has a new load id, adds its undated rows beside the old ones.
+
+    Except in :meth:`replace_from_loads`, the dates of new rows are read once before the write, so the rows should come
+    from a stored table.
     """
 
     def __init__(self, spark: SparkSession, name: str, date_column: str):
@@ -42,7 +51,7 @@ class MonthTable:
     def create(self, history: DataFrame) -> "MonthTable":
         """Create the table and fill it. This fails if the table exists."""
         self.storage.create(history.schema)
-        self.replace_months(history, "history")
+        self.storage.overwrite(plan_write(self._sliced(history, F.lit(undated_slice("history")))).rows)
         return self
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
@@ -52,26 +61,29 @@ class MonthTable:
     def read_undated(self) -> DataFrame:
         return self.storage.scan().where(F.col(SLICE).startswith(UNDATED)).drop(SLICE)
 
-    def replace_months(self, staged: DataFrame, load_id: str | None = None, undated: UndatedPolicy = "append") -> None:
-        """Replace every month that occurs in ``staged`` by its staged rows.
+    def replace_months(
+        self, staged: DataFrame, load_id: str | None = None, undated: UndatedPolicy = "append"
+    ) -> Change:
+        """Replace every month that occurs in ``staged`` by its staged rows. A missing table is created.
 
         Undated staged rows are added (``append``), take the place of all older undated rows (``replace``), or stop
         the load before it changes anything (``reject``). Give a retried load the ``load_id`` of its first attempt.
         """
-        if undated not in get_args(UndatedPolicy):
-            raise ValueError(f"undated must be one of {get_args(UndatedPolicy)}")
-        own_slice = undated_slice(load_id or uuid.uuid4().hex)
-        policy_applies = undated != "append" and not staged.where(column(self.date_column).isNull()).isEmpty()
-        if policy_applies and undated == "reject":
-            raise BadValuesError(f"some rows have no {self.date_column}")
-        self.storage.overwrite(balanced(self._sliced(staged, F.lit(own_slice))))
-        if policy_applies:
-            self.storage.drop(name for name in self.storage.slices() if name.startswith(UNDATED) and name != own_slice)
-
-    def replace_from_loads(self, staged: DataFrame, load_id_column: str) -> None:
-        """:meth:`replace_months` for the rows of several loads at once. The column with their ids is not stored."""
-        own_slice = F.concat(F.lit(UNDATED), column(load_id_column))
-        self.storage.overwrite(balanced(self._sliced(staged, own_slice).drop(load_id_column)))
+        load_id = load_id or uuid.uuid4().hex
+        own_slice = undated_slice(load_id)
+        write = plan_write(self._sliced(staged, F.lit(own_slice)))
+        replaces_undated = _replaces_undated(undated, own_slice in write.sizes)
+        months = sorted(write.sizes.keys() - {own_slice})
+        self.storage.ensure(staged.schema)
+        deleted_rows = self.read(months).count()
+        self.storage.overwrite(write.rows)
+        if replaces_undated:
+            self.delete_undated(except_load=load_id)
+        return Change(months, sum(write.sizes.values()), deleted_rows)
+
+    def replace_from_loads(self, rows: DataFrame) -> None:
+        """Replace months in a single pass over ``rows``. Each names its load in ``LOAD_ID``, which is not stored."""
+        self.storage.overwrite(balanced(self._sliced(rows, F.concat(F.lit(UNDATED), LOAD_ID)).drop(LOAD_ID)))
 
     def append(self, rows: DataFrame, by: Literal["name", "position"] = "name") -> None:
         """Add rows and delete nothing. They must have as many columns as the table."""
@@ -79,11 +91,77 @@ class MonthTable:
         if len(rows.columns) != len(columns):
             raise ColumnCountError(f"{len(rows.columns)} columns cannot go into the {len(columns)} of {self.name}")
         rows = rows.toDF(*columns) if by == "position" else rows
-        self.storage.append(balanced(self._sliced(rows, F.lit(undated_slice("appended")))))
+        self.storage.append(plan_write(self._sliced(rows, F.lit(undated_slice("appended")))).rows)
 
     def delete_months(self, months: Iterable[str]) -> None:
         """Delete ``yyyyMM`` months; those that the table lacks are ignored."""
         self.storage.drop(set(months).intersection(self.storage.slices()))
 
+    def delete_undated(self, except_load: str) -> None:
+        """Delete the undated rows of all loads but one."""
+        kept = undated_slice(except_load)
+        self.storage.drop(name for name in self.storage.slices() if name.startswith(UNDATED) and name != kept)
+
     def _sliced(self, rows: DataFrame, slice_if_undated: Column) -> DataFrame:
         return sliced(rows, F.coalesce(month_key(column(self.date_column)), slice_if_undated))
+
+
+class UnslicedMonthTable:
+    """A base table that other tools made, in a catalog that can delete rows. Loads use it as it is.
+
+    Months are deleted by date ranges, which the table format can skip files by, and the new rows are then appended.
+    These are two commits: readers can see the gap between them, and a run that is retried after the second adds its
+    undated rows again. A :class:`MonthTable` has neither weakness.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, date_column: str):
+        self.spark = spark
+        self.name = name
+        self.date_column = date_column
+
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The whole table, or some of its ``yyyyMM`` months."""
+        rows = self.spark.table(self.name)
+        return rows if months is None else rows.where(in_months(self.date_column, months))
+
+    def replace_months(
+        self, staged: DataFrame, load_id: str | None = None, undated: UndatedPolicy = "append"
+    ) -> Change:
+        """Like :meth:`MonthTable.replace_months`, but there is no place to keep the ``load_id``."""
+        if sorted(map(str.lower, staged.columns)) != sorted(map(str.lower, self.read().columns)):
+            raise ColumnCountError(f"the staged columns are not those of {self.name}")
+        sizes = month_sizes(staged, self.date_column)
+        months = sorted(filter(None, sizes))
+        outdated = in_months(self.date_column, months)
+        if _replaces_undated(undated, None in sizes):
+            outdated += f" OR {quoted(self.date_column)} IS NULL"
+        deleted_rows = self.read(months).count()
+        self.spark.sql(f"DELETE FROM {self.name} WHERE {outdated}")
+        staged.writeTo(self.name).append()
+        return Change(months, sum(sizes.values()), deleted_rows)
+
+    def replace_from_loads(self, rows: DataFrame) -> None:
+        self.replace_months(rows.drop(LOAD_ID))
+
+
+def open_base_table(spark: SparkSession, name: str, date_column: str) -> MonthTable | UnslicedMonthTable:
+    """The base table of a name, in the form that fits what the catalog holds. A new table is always sliced."""
+    table = MonthTable(spark, name, date_column)
+    made_elsewhere = table.storage.transactional and table.storage.exists() and not table.storage.is_sliced()
+    return UnslicedMonthTable(spark, name, date_column) if made_elsewhere else table
+
+
+def undated_slice(load_id: str) -> str:
+    """The name of the slice that holds the undated rows of one load."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
+        raise ValueError(f"a load id consists of letters, digits, '_' and '-', unlike {load_id!r}")
+    return UNDATED + load_id
+
+
+def _replaces_undated(policy: UndatedPolicy, has_undated: bool) -> bool:
+    """Whether a load deletes the older undated rows. Raises if the policy rejects the load."""
+    if policy not in get_args(UndatedPolicy):
+        raise ValueError(f"undated must be one of {get_args(UndatedPolicy)}")
+    if has_undated and policy == "reject":
+        raise BadValuesError("some rows have no date")
+    return has_undated and policy == "replace"

@@ -1,44 +1,67 @@
 """Partitioned tables whose partitions are rewritten one by one."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.errors import ColumnCountError, LoadError
-from loadbay.functions.text import quoted
+from loadbay.functions.text import literal, quoted
 from loadbay.session import materialize
-from loadbay.sinks.warehouse import describe
+from loadbay.sinks.catalogs import is_transactional, partition_columns
 
 SLICE = "load_slice"
 
+# Rows are written without a shuffle as long as a task makes no more files than this on average.
+MAX_FILES_PER_TASK = 16
+
 
 class SlicedTable:
-    """A Parquet table partitioned by one text column, which names the *slice* that a row belongs to.
+    """A table partitioned by one text column, which names the *slice* that a row belongs to.
 
     Writes replace just the slices for which they bring rows, so repeating one changes nothing, and one that fails
-    leaves the old rows. Slice names consist of letters, digits and hyphens.
+    leaves the old rows. Slice names consist of letters, digits, underscores and hyphens. The table is Parquet, unless
+    its catalog has a table format of its own; see :mod:`loadbay.sinks.catalogs`.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
+        self.transactional = is_transactional(spark, name)
+        self._known_sliced = False
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def create(self, schema: StructType, exist_ok: bool = False) -> None:
-        """Create the empty table. Its option makes other people's ``INSERT OVERWRITE`` spare other slices too."""
+    def is_sliced(self) -> bool:
+        """Whether the existing table is partitioned as this class needs it."""
+        return partition_columns(self.spark, self.name) == [SLICE]
+
+    def create(self, schema: StructType) -> None:
+        """Create the empty table, or fail if it exists.
+
+        The option of a Parquet table makes other people's ``INSERT OVERWRITE`` spare the other slices too.
+        """
         fields = [field for field in schema if field.name != SLICE]
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
-        self.spark.sql(
-            f"CREATE TABLE {'IF NOT EXISTS' if exist_ok else ''} {self.name} ({columns}, {SLICE} string) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({SLICE})"
-        )
+        storage = "" if self.transactional else "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}, {SLICE} string) {storage} PARTITIONED BY ({SLICE})")
+        self._known_sliced = True
+
+    def ensure(self, schema: StructType) -> None:
+        """Create the table if it is missing, and refuse one that a write would replace whole."""
+        if not self.exists():
+            self.create(schema)
+        elif not (self._known_sliced or self.is_sliced()):
+            raise LoadError(f"{self.name} is not partitioned by {SLICE}, so a write would replace all of it")
+        self._known_sliced = True
 
     def slices(self) -> list[str]:
-        """The names of all slices, from the catalog."""
+        """The names of all slices."""
+        if self.transactional:
+            return slices_of(self.scan())
         return [row.partition.partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
     def scan(self, slices: Iterable[str] | None = None) -> DataFrame:
@@ -52,54 +75,80 @@ class SlicedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the slices that occur in ``rows``, matching columns by name. A missing table is created."""
-        self._insert("OVERWRITE", rows)
+        rows = self._fitted(rows)
+        if self.transactional:
+            rows.writeTo(self.name).overwritePartitions()
+        else:
+            statement = f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic') TABLE {{rows}}"
+            rows.sparkSession.sql(statement, rows=rows)
+        self._refresh_after(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their slices, matching columns by name. A missing table is created."""
-        self._insert("INTO", rows)
+        self._fitted(rows).write.insertInto(self.name)
+        self._refresh_after(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Put rows in place of those with the same unique key, and return the slices that were rewritten."""
         rows = materialize(rows)
         touched = slices_of(rows)
-        self.create(rows.schema, exist_ok=True)
+        self.ensure(rows.schema)
         same_key = [F.col(f"old.{quoted(name)}").eqNullSafe(F.col(f"new.{quoted(name)}")) for name in key]
         kept = self.scan(touched).alias("old").join(rows.alias("new"), same_key, "left_anti")
         self.overwrite(balanced(kept.unionByName(rows)))
         return touched
 
-    def add_empty(self, slices: Iterable[str]) -> None:
-        """Enter slices in the catalog even if they have no rows."""
-        if partitions := _partitions(slices):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
-
     def drop(self, slices: Iterable[str]) -> None:
-        """Delete slices without reading or writing any row."""
-        if partitions := _partitions(slices):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
-
-    def _insert(self, mode: str, rows: DataFrame) -> None:
-        self.create(rows.schema, exist_ok=True)
-        description = describe(self.spark, self.name)
-        if description.get("partition_columns") != [SLICE]:
-            raise LoadError(f"{self.name} is not partitioned by {SLICE}, so a write would replace all of it")
-        columns = [quoted(column["name"]) for column in description["columns"]]
+        """Delete slices without rewriting any row."""
+        names = [literal(name) for name in slices]
+        if not names:
+            return
+        if self.transactional:
+            self.spark.sql(f"DELETE FROM {self.name} WHERE {SLICE} IN ({', '.join(names)})")
+        else:
+            partitions = ", ".join(f"PARTITION ({SLICE} = {name})" for name in names)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """Make sure that the table exists and can take the rows, and put their columns in its order."""
+        self.ensure(rows.schema)
+        columns = self.spark.table(self.name).columns
         if len(rows.columns) != len(columns):
             raise ColumnCountError(f"{len(rows.columns)} columns cannot go into the {len(columns)} of {self.name}")
-        statement = f"INSERT {mode} {self.name} WITH (partitionOverwriteMode = 'dynamic') TABLE {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows.selectExpr(columns))
-        if rows.sparkSession is not self.spark:
+        return rows.selectExpr([quoted(name) for name in columns])
+
+    def _refresh_after(self, written: DataFrame) -> None:
+        """A stream's batches belong to a session of their own, whose writes this one would not notice."""
+        if written.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
 
-def sliced(rows: DataFrame, slice_name: Column) -> DataFrame:
-    """Rows with the name of their slice, ready to be written."""
-    return rows.withColumn(SLICE, slice_name.cast("string"))
+@dataclass(frozen=True)
+class PlannedWrite:
+    """Rows that are ready to be written, and how many of them each slice gets."""
 
+    rows: DataFrame
+    sizes: dict[str, int]
 
-def hash_slice(key: Column, buckets: int) -> Column:
-    """A slice name that spreads keys evenly over a fixed number of slices."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+def plan_write(stored: DataFrame) -> PlannedWrite:
+    """Decide whether sliced rows from a stored table need a shuffle, by a look at their slice column alone.
+
+    In a large load each task holds few slices, so it writes what it reads: nothing crosses the network, and a huge
+    slice is written by many tasks. Rows are :func:`balanced` instead if they are so mixed that this would make many
+    small files, or if too few tasks read them to keep the cluster busy.
+    """
+    by_slice = stored.select(SLICE, F.spark_partition_id().alias("task")).groupBy(SLICE)
+    slices = by_slice.agg(
+        F.count("*").alias("rows"),
+        F.approx_count_distinct("task", rsd=0.1).alias("files"),
+        F.max("task").alias("last_task"),
+    ).collect()
+    tasks = max((row.last_task + 1 for row in slices), default=0)
+    enough_tasks = 2 * tasks > stored.sparkSession.sparkContext.defaultParallelism
+    few_files = sum(row.files for row in slices) <= MAX_FILES_PER_TASK * tasks
+    sizes = {row[SLICE]: row.rows for row in slices}
+    return PlannedWrite(stored if enough_tasks and few_files else balanced(stored), sizes)
 
 
 def balanced(rows: DataFrame) -> DataFrame:
@@ -107,10 +156,16 @@ def balanced(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", SLICE)
 
 
+def sliced(rows: DataFrame, slice_name: Column) -> DataFrame:
+    """Rows with the name of their slice."""
+    return rows.withColumn(SLICE, slice_name.cast("string"))
+
+
+def hash_slice(key: Column, buckets: int) -> Column:
+    """A slice name that spreads keys evenly over a fixed number of slices."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 def slices_of(rows: DataFrame) -> list[str]:
     """The names of the slices that occur in some rows."""
     return [row[SLICE] for row in rows.select(SLICE).distinct().collect()]
-
-
-def _partitions(slices: Iterable[str]) -> list[str]:
-    return [f"PARTITION ({SLICE} = '{name}')" for name in slices]

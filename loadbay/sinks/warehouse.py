@@ -1,16 +1,15 @@
-"""The names under which tables are kept in the session's catalog."""
+"""The names under which tables are kept in the session's catalogs."""
 
-import json
 import re
 import threading
 
 from pyspark.sql import SparkSession
 
-from loadbay.functions.text import fingerprint, quoted, safe_name
+from loadbay.functions.text import fingerprint, literal, quoted, safe_name
+from loadbay.sinks.catalogs import SESSION_CATALOG, is_plugged_in
 from loadbay.sources.storage import Bucket
 from loadbay.specs.job import Job
 
-SESSION_CATALOG = "spark_catalog"
 PLAIN_IDENTIFIER = r"[a-z0-9]+(_[a-z0-9]+)*"
 
 
@@ -24,8 +23,9 @@ def identifier(name: str) -> str:
 class Warehouse:
     """Hands out full table names, and creates their databases when they are first needed.
 
-    New databases lie in ``folder``, or else where the catalog puts them. A ``prefix`` for database names lets trial
-    runs use the parameters of real jobs without touching their tables.
+    New databases of the session's own catalog lie in ``folder``, or else where the catalog puts them. With a
+    ``prefix`` for database names all tables stay in that catalog, so that trial runs can use the parameters of real
+    jobs without touching their tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, prefix: str = ""):
@@ -36,31 +36,27 @@ class Warehouse:
         self._lock = threading.Lock()
 
     def name(self, table: str, database: str = "default", catalog: str = SESSION_CATALOG) -> str:
-        """The quoted name of a table. A catalog other than the session's becomes part of the database's name."""
+        """The quoted name of a table. A catalog that the session lacks becomes part of the database's name."""
+        if not self.prefix and is_plugged_in(self.spark, catalog):
+            return f"{self._database(catalog, database)}.{quoted(table)}"
         levels = [database] if catalog == SESSION_CATALOG else [catalog, database]
         namespace = self.prefix + "__".join(map(identifier, levels))
-        self._ensure_database(namespace)
-        return ".".join(map(quoted, (SESSION_CATALOG, namespace, identifier(table))))
+        location = self.bucket.path(namespace) if self.bucket else None
+        return f"{self._database(SESSION_CATALOG, namespace, location)}.{quoted(identifier(table))}"
 
     def target(self, job: Job) -> str:
         """The quoted name of a job's target table."""
         return self.name(job.table_name, job.database_name, job.catalog_name)
 
-    def _ensure_database(self, namespace: str) -> None:
+    def _database(self, catalog: str, database: str, location: str | None = None) -> str:
+        """The quoted name of a database, which is created unless it is known to exist."""
+        name = f"{quoted(catalog)}.{quoted(database)}"
         with self._lock:
-            if namespace in self._databases:
-                return
-            statement = f"CREATE DATABASE IF NOT EXISTS {SESSION_CATALOG}.{quoted(namespace)}"
-            if self.bucket:
-                location = self.bucket.path(namespace).replace("\\", "\\\\").replace("'", "\\'")
-                statement += f" LOCATION '{location}'"
-            self.spark.sql(statement)
-            self._databases.add(namespace)
-
-
-def describe(spark: SparkSession, name: str) -> dict:
-    """What the catalog knows about a table or view."""
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+            if name not in self._databases:
+                place = f"LOCATION {literal(location)}" if location else ""
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}")
+                self._databases.add(name)
+        return name
 
 
 def companion(name: str, role: str) -> str:

@@ -1,43 +1,52 @@
 """Tables that are replaced whole, rows and columns alike."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import LoadError
-from loadbay.sinks.warehouse import companion, describe
+from loadbay.sinks.catalogs import is_transactional
+from loadbay.sinks.warehouse import companion
 
 
 def rebuild(rows: DataFrame, name: str) -> DataFrame:
     """Discard a working table with its data, write it anew and return it as stored.
 
-    The table is in the catalog before its first file is written, so the next rebuild clears whatever a killed run
-    left behind. Use :func:`full_refresh` for tables that have readers.
+    A Parquet table is in the catalog before its first file is written, so the next rebuild clears whatever a killed
+    run left behind. Use :func:`full_refresh` for tables that have readers.
     """
     spark = rows.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name} PURGE")
-    spark.catalog.createTable(name, source="parquet", schema=rows.schema)
-    rows.write.insertInto(name)
+    if is_transactional(spark, name):
+        rows.writeTo(name).create()
+    else:
+        spark.catalog.createTable(name, source="parquet", schema=rows.schema)
+        rows.write.insertInto(name)
     return spark.table(name)
 
 
 def full_refresh(rows: DataFrame, name: str) -> DataFrame:
     """Replace what readers see under ``name`` in one step, and return it as stored.
 
-    Parquet tables cannot be replaced atomically. So ``name`` is a view of one of two tables: the idle one is
-    rebuilt, and only then is the view pointed at it. A run that stops earlier changes nothing for readers, and a
-    query that began before the switch can finish on the old rows.
+    A transactional catalog does that itself. Parquet tables cannot be replaced atomically, so there ``name`` is a view
+    of one of two tables: the idle one is rebuilt, and only then is the view pointed at it. A run that stops earlier
+    changes nothing for readers, and a query that began before the switch can finish on the old rows.
     """
     spark = rows.sparkSession
-    current = _view_text(spark, name)
-    idle = companion(name, "b" if current and current.rstrip("`").endswith("__a") else "a")
-    rebuild(rows, idle)
-    spark.sql(f"{'ALTER' if current else 'CREATE'} VIEW {name} AS SELECT * FROM {idle}")
+    if is_transactional(spark, name):
+        rows.writeTo(name).createOrReplace()
+    else:
+        current = _view_text(spark, name)
+        idle = companion(name, "b" if current and current.rstrip("`").endswith("__a") else "a")
+        rebuild(rows, idle)
+        spark.sql(f"{'ALTER' if current else 'CREATE'} VIEW {name} AS SELECT * FROM {idle}")
     return spark.table(name)
 
 
 def _view_text(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
-    description = describe(spark, name)
+    description = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
     if "view_text" not in description:
         raise LoadError(f"{name} is a table that no full refresh made; rename it before the first load")
     return description["view_text"]

@@ -31,13 +31,16 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """A table as a file stream. The braces make its path a pattern, which may match a single file too."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.parquet(self.path(f"{{{name}}}"))
 
     def jobs(self, job_kind: str) -> list[Job]:
         """The configured jobs of one kind."""

@@ -1,7 +1,7 @@
 """A landing area of real files on a file system or object store."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from loadbay.session import local_frame, spool
 from loadbay.sources.landing import Landing, LandingFile
 from loadbay.sources.storage import Bucket, StoredObject
 from loadbay.specs.job import Job
-from loadbay.specs.layout import LAYOUT_HEADERS, Layout
+from loadbay.specs.layout import LAYOUT_HEADERS, LayoutRow
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -49,7 +49,7 @@ class FolderLanding(Landing):
             if any(stored.key in (key, f"{key}/{COMPLETE_MARKER}") for stored in objects)
         ]
 
-    def read_layout(self, layout_path: str | None) -> Layout:
+    def read_layout_rows(self, layout_path: str | None) -> list[LayoutRow]:
         if not layout_path or not self.bucket.exists(layout_path):
             raise LayoutError(f"there is no layout file {layout_path!r}")
         table = self.spark.read.csv(self.bucket.read_path(layout_path), header=True)
@@ -57,7 +57,10 @@ class FolderLanding(Landing):
         missing = [name for name in LAYOUT_HEADERS if name not in header]
         if missing:
             raise LayoutError(f"the layout file {layout_path!r} lacks the columns {missing}")
-        return Layout.from_text([row[header.index(name)] for name in LAYOUT_HEADERS] for row in table.collect())
+        return [tuple(row[header.index(name)] for name in LAYOUT_HEADERS) for row in table.collect()]
+
+    def is_readable(self, file: LandingFile) -> bool:
+        return not any(map(_is_hidden, _filled(self.bucket.list(file.object_key))))
 
     def read_text(self, file: LandingFile) -> DataFrame:
         return self._scan(self._parts(file)).select("line_text")
@@ -109,11 +112,10 @@ class FolderLanding(Landing):
         objects = list(self.bucket.list(file.object_key))
         if not objects:
             raise LoadError(f"{file.object_key} is no longer there")
-        parts = [stored for stored in objects if stored.size_bytes and not stored.key.endswith(f"/{COMPLETE_MARKER}")]
-        for part in parts:
-            if part.key.rpartition("/")[2].startswith(("_", ".")):
-                raise LoadError(f"Spark would read {part.key} as empty; its name must not start with '_' or '.'")
-        return sorted(parts, key=lambda part: part.key)
+        parts = _filled(objects)
+        if hidden := next(filter(_is_hidden, parts), None):
+            raise LoadError(f"Spark would read {hidden.key} as empty; its name must not start with '_' or '.'")
+        return parts
 
     def _scan(self, parts: Sequence[StoredObject]) -> DataFrame:
         """Lines with their object and split. Within a split, ``row_id`` counts up by one."""
@@ -125,6 +127,16 @@ class FolderLanding(Landing):
         )
 
 
+def _filled(objects: Iterable[StoredObject]) -> list[StoredObject]:
+    """The objects of a delivery that hold lines, in order of name."""
+    parts = (stored for stored in objects if stored.size_bytes and not stored.key.endswith(f"/{COMPLETE_MARKER}"))
+    return sorted(parts, key=lambda part: part.key)
+
+
+def _is_hidden(stored: StoredObject) -> bool:
+    return stored.key.rpartition("/")[2].startswith(("_", "."))
+
+
 def _describe(key: str, objects: Sequence[StoredObject]) -> LandingFile:
     """A listing shows no checksums, so the content tag only says that this very delivery is unchanged."""
     modified_at = max(stored.modified_at for stored in objects)

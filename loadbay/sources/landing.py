@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.functions.text import fingerprint
 from loadbay.session import local_frame
 from loadbay.specs.job import Job
-from loadbay.specs.layout import Layout
+from loadbay.specs.layout import Layout, LayoutRow
 
 ARRIVAL = (
     "file_id bigint, object_key string, modified_at timestamp_ntz, arrival_no int, "
@@ -40,7 +40,7 @@ class LandingFile:
     @property
     def delivery_id(self) -> str:
         """The same in every attempt to load this delivery, and another when the file is sent again."""
-        return fingerprint(self.object_key, self.modified_at.isoformat(), self.content_tag)
+        return fingerprint(self.object_key, self.modified_at.isoformat(), self.content_tag, str(self.file_id))
 
 
 def arrival_frame(spark: SparkSession, files: Sequence[LandingFile]) -> DataFrame:
@@ -60,8 +60,8 @@ class Landing(ABC):
         """Everything in the job's folder, at any depth, without reading any content."""
 
     @abstractmethod
-    def read_layout(self, layout_path: str | None) -> Layout:
-        """Read and validate a layout file."""
+    def read_layout_rows(self, layout_path: str | None) -> list[LayoutRow]:
+        """The start, end and name in each row of a layout file, as written."""
 
     @abstractmethod
     def read_text(self, file: LandingFile) -> DataFrame:
@@ -79,6 +79,14 @@ class Landing(ABC):
     def archive(self, file: LandingFile, archive_key: str) -> None:
         """See to it that the content of a loaded file can be found again under its archive key."""
 
+    def is_readable(self, file: LandingFile) -> bool:
+        """Whether the lines of a listed file can be read. Reading one that cannot raises an error."""
+        return True
+
+    def read_layout(self, layout_path: str | None) -> Layout:
+        """Read and validate a layout file."""
+        return Layout.from_text(self.read_layout_rows(layout_path))
+
     def candidates(self, job: Job) -> list[LandingFile]:
         """The files meant for a job, in arrival order."""
         return sorted(file for file in self.list_files(job) if job.takes(file.object_key))

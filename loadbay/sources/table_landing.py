@@ -11,7 +11,7 @@ from loadbay.functions.text import is_blank
 from loadbay.operators.extracts import TOP_LINES, split_by_header
 from loadbay.sources.landing import Landing, LandingFile
 from loadbay.specs.job import Job
-from loadbay.specs.layout import Layout
+from loadbay.specs.layout import LayoutRow
 
 
 def files_in_folders(inventory: DataFrame, jobs: Sequence[Job]) -> list[LandingFile]:
@@ -31,10 +31,9 @@ class TableLanding(Landing):
     def list_files(self, job: Job) -> list[LandingFile]:
         return files_in_folders(self.inventory, [job])
 
-    def read_layout(self, layout_path: str | None) -> Layout:
+    def read_layout_rows(self, layout_path: str | None) -> list[LayoutRow]:
         rows = self.layout_fields.where(F.col("layout_path") == layout_path).collect()
-        rows.sort(key=lambda row: row.line_no)
-        return Layout.from_text((row.start_pos, row.end_pos, row.field_name) for row in rows)
+        return [(row.start_pos, row.end_pos, row.field_name) for row in sorted(rows, key=lambda row: row.line_no)]
 
     def read_text(self, file: LandingFile) -> DataFrame:
         return self.read_lines([file]).select("line_text")

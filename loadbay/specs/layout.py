@@ -11,6 +11,8 @@ from loadbay.errors import LayoutError
 LAYOUT_HEADERS = ("Start", "End", "Field_Name")
 POSITION_TEXT = r" *[0-9]{1,9} *"
 
+LayoutRow = tuple[str | None, str | None, str | None]
+
 
 @dataclass(frozen=True)
 class Field:
@@ -43,7 +45,7 @@ class Layout:
             raise LayoutError(f"the layout repeats the names {repeated}")
 
     @classmethod
-    def from_text(cls, rows: Iterable[tuple[str | None, str | None, str | None]]) -> "Layout":
+    def from_text(cls, rows: Iterable[LayoutRow]) -> "Layout":
         """Build a layout from the (start, end, name) rows of a layout file, as written and in file order."""
         return cls(Field(name, _position(start, name), _position(end, name)) for start, end, name in rows)
 

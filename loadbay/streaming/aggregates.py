@@ -25,7 +25,7 @@ def keep_daily_totals(
         F.count_if(F.col("adminfee") < 0).alias("refund_rows"),
     )
     year = F.coalesce(F.year("transactiondate").cast("string"), F.lit("undated"))
-    table.create(totals.schema, exist_ok=True)
+    table.ensure(totals.schema)
 
     def store(changed: DataFrame, _: int) -> None:
         table.upsert(sliced(changed, year), key)
@@ -50,7 +50,7 @@ def keep_failure_alerts(
     slots = SlicedTable(alerts.spark, companion(alerts.name, "slots"))
     bucket = hash_slice(F.col("table_name"), buckets)
     failures = failure_slots(parse_logs(log_objects), gap_seconds)
-    alerts.create(failures.drop("slot").schema, exist_ok=True)
+    alerts.ensure(failures.drop("slot").schema)
 
     def store(changed: DataFrame, _: int) -> None:
         touched = slots.upsert(sliced(changed, bucket), ["table_name", "slot"])

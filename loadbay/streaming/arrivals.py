@@ -41,7 +41,7 @@ def ingest_extracts(
     Each file has its own slice, so seeing it again cannot repeat it, and records are written by the tasks that parse
     them. Files with a bad header are noted in :func:`refused_files` and do not stop the stream.
     """
-    history.create(StructType.fromDDL(f"file_id bigint, line_no bigint, {mapping.ddl}"), exist_ok=True)
+    history.ensure(StructType.fromDDL(f"file_id bigint, line_no bigint, {mapping.ddl}"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         files = [file for file in files_in_folders(batch, jobs) if any(job.takes(file.object_key) for job in jobs)]

@@ -14,10 +14,17 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def class_folder(tmp_path_factory) -> Path:
+    """A folder on the session's class path."""
+    return tmp_path_factory.mktemp("classes")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, class_folder):
     """A session in a time zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraClassPath": str(class_folder),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -7,7 +7,7 @@ import pytest
 
 from loadbay import MONTHLY_EXTRACT, Job, JobFailed, backfill, load_monthly_extract, load_strictly, load_with_quarantine
 from loadbay.errors import ColumnCountError, ColumnNameError, FileCountError
-from loadbay.jobs.runs import Change
+from loadbay.sinks.month_table import Change
 from tests.helpers import ORDERS, ORDERS_HEADER, deliver, logged_statuses, rows_of, values_of
 
 JOB = Job("orders", MONTHLY_EXTRACT, "spark_catalog", "club", suffix_pattern=r"\.csv")

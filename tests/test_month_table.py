@@ -11,6 +11,7 @@ from loadbay.errors import BadValuesError, ColumnCountError, LoadError
 from loadbay.jobs import maintenance
 from loadbay.operators.months import month_overview, replace_months, touched_rows
 from loadbay.session import local_frame
+from loadbay.sinks.month_table import Change
 from loadbay.sinks.summary_table import SummaryTable
 from tests.helpers import rows_of, values_of
 
@@ -114,14 +115,15 @@ def test_undo_restores_the_table_even_after_retries(base, history, staged):
 
 def test_guard_holds_months_below_half_and_passes_exactly_half(spark, base):
     base.append(frame(spark, {5: 1, 6: 2, 7: 2}))
-    assert maintenance.replace_guarded(base, frame(spark, {10: 1, 20: 2, 40: None, 50: 5}), "load") == ["202402"]
+    change = maintenance.replace_guarded(base, frame(spark, {10: 1, 20: 2, 40: None, 50: 5}), "load")
+    assert change == Change(["202401", "202405"], staged_rows=3, deleted_rows=2, held_months=["202402"])
     assert values_of(base.read()) == [2, 3, 4, 6, 7, 10, 40, 50]
     assert values_of(maintenance.holding_table(base).read()) == [20]
 
 
 def test_merge_and_cleanup_leave_other_months_alone(spark, base, tmp_path):
     january = files_of(tmp_path, "202401")
-    maintenance.merge_by_key(base, frame(spark, {2: 2, 30: 3, 4: None}), ["id", "day"])
+    maintenance.merge_by_key(base, frame(spark, {2: 2, 30: 3, 4: None}), "load", ["id", "day"])
     assert values_of(base.read()) == [1, 2, 3, 4, 4, 30]
     maintenance.drop_undated_copies(base)
     assert values_of(base.read()) == [1, 2, 3, 4, 30]
