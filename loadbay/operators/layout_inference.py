@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import join_lookup
+from loadbay.session import pin
+
 # Shares of lines below this are taken for dirt, such as control lines and shifted records.
 NOISE = 0.02
 
@@ -24,6 +27,8 @@ PAIR_MEASURES = {
     "flags": "this IN ('Y', 'N')",
     "after_space": "prior = ' ' AND this != ' '",
     "dashes": "prior BETWEEN '0' AND '9' AND this = '-'",
+    "points": "this = '.'",
+    "lower_case": "this BETWEEN 'a' AND 'z'",
     "in_word": "prior >= 'A' AND this BETWEEN 'a' AND 'z'",
 }
 
@@ -31,52 +36,36 @@ PAIR_MEASURES = {
 # it explains at most UNTIED. Positions with less than MIN_ENTROPY (in nats) are as good as constant, and tell nothing.
 TIED, UNTIED, MIN_ENTROPY = 0.5, 0.2, 0.3
 
+# A whole number that always has more digits than this is an identifier, which fills its field, and no quantity.
+MAX_QUANTITY_DIGITS = 2
+
+DATE_WIDTH = len("yyyy-MM-dd")
+
 
 def infer_fields(lines: DataFrame) -> DataFrame:
     """One row per ``file_id`` and proposed field: its positions, likely ``kind``, and the ``evidence`` for its start.
 
-    Unused positions are padding of a right-aligned field after them, or else of a left-aligned field before them. The
-    windows run over one row per position of a file.
+    ``counts_bytes`` marks files whose sender pads by UTF-8 bytes; their positions count bytes. Unused positions are
+    padding of a right-aligned field after them, or else of a left-aligned field before them. The windows run over one
+    row per position of a file.
     """
-    in_order = Window.partitionBy("file_id").orderBy("position")
-    in_use = F.when((F.col("reached") >= 0.5) | (F.col("filled") > NOISE), F.col("position"))
-    stretches = (
-        _position_statistics(_pair_counts(lines))
-        .withColumn("evidence", _start_evidence())
-        .withColumn("record_width", F.max(in_use).over(Window.partitionBy("file_id")))
-        .where(F.col("position") <= F.col("record_width"))
-        .withColumn("stretch", F.count("evidence").over(in_order))
-        .groupBy("file_id", "stretch")
-        .agg(
-            F.min("position").alias("position"),
-            F.max("position").alias("last_position"),
-            F.max("evidence").alias("evidence"),
-            F.max("filled").alias("filled_share"),
-            (F.min_by("filled", "position") < 0.9 * F.max("filled")).alias("ragged_left"),
-            (F.max_by("filled", "position") < 0.9 * F.max("filled")).alias("ragged_right"),
-            F.when(F.max("evidence") == "date_start", "date")
-            .when(F.sum("flags") >= 0.95 * F.sum("filled"), "flag")
-            .when(F.sum("numeric") >= 0.95 * F.sum("filled"), "number")
-            .otherwise("text")
-            .alias("kind"),
-        )
-    )
-
-    def neighbour(name: str, step: int) -> Column:
-        return F.lead(name, step).over(in_order)
+    units = pin(_position_units(lines))
+    stretches = _stretches(_position_statistics(_pair_counts(join_lookup(lines, units, ["file_id"]))))
 
-    right_aligned = F.col("ragged_left") | ((F.col("kind") == "number") & ~neighbour("ragged_right", -2))
-    takes_before = F.col("right_aligned") & (neighbour("filled_share", -1) <= NOISE)
-    next_takes_before = neighbour("right_aligned", 2).eqNullSafe(True)
-    takes_after = F.col("ragged_right") & (neighbour("filled_share", 1) <= NOISE) & ~next_takes_before
-    return (
-        stretches.withColumn("right_aligned", right_aligned)
-        .withColumn("field_start", F.coalesce(F.when(takes_before, neighbour("position", -1)), "position"))
-        .withColumn("field_end", F.coalesce(F.when(takes_after, neighbour("last_position", 1)), "last_position"))
+    in_order = Window.partitionBy("file_id").orderBy("position")
+    digits = F.col("last_position") - F.col("position") + 1
+    quantity = (F.col("kind") == "number") & (F.col("has_point") | (digits <= MAX_QUANTITY_DIGITS))
+    takes_before = F.col("right_aligned") & (_at("filled_share", -1) <= NOISE)
+    takes_after = F.col("ragged_right") & (_at("filled_share", 1) <= NOISE) & ~_at("right_aligned", 2).eqNullSafe(True)
+    fields = (
+        stretches.withColumn("right_aligned", F.col("ragged_left") | (quantity & ~F.col("ragged_right")))
+        .withColumn("field_start", F.coalesce(F.when(takes_before, _at("position", -1)), "position"))
+        .withColumn("field_end", F.coalesce(F.when(takes_after, _at("last_position", 1)), "last_position"))
         .where(F.col("filled_share") > NOISE)
         .withColumn("field_no", F.row_number().over(in_order))
         .select("file_id", "field_no", "field_start", "field_end", "kind", "filled_share", "evidence")
     )
+    return join_lookup(fields, units, ["file_id"])
 
 
 def compare_with_layouts(proposed: DataFrame, feeds: DataFrame, declared: DataFrame) -> DataFrame:
@@ -96,34 +85,87 @@ def compare_with_layouts(proposed: DataFrame, feeds: DataFrame, declared: DataFr
     )
 
 
+def _position_units(lines: DataFrame) -> DataFrame:
+    """Per file, whether more of its lines agree in their number of bytes than in their number of characters."""
+    lengths = F.stack(F.lit(2), F.lit(False), F.length("line_text"), F.lit(True), F.octet_length("line_text"))
+    return (
+        lines.select("file_id", lengths.alias("counts_bytes", "length"))
+        .groupBy("file_id", "counts_bytes", "length")
+        .count()
+        .groupBy("file_id")
+        .agg(F.max_by("counts_bytes", F.struct("count", ~F.col("counts_bytes"))).alias("counts_bytes"))
+    )
+
+
+def _stretches(positions: DataFrame) -> DataFrame:
+    """Group the positions of each file's record into fields and runs of unused positions."""
+    in_use = F.when((F.col("reached") >= 0.5) | (F.col("filled") > NOISE), F.col("position"))
+    kind = (
+        F.when(F.max("evidence") == "date_start", "date")
+        .when(F.sum("flags") >= 0.95 * F.sum("filled"), "flag")
+        .when(F.sum("numeric") >= 0.95 * F.sum("filled"), "number")
+        .otherwise("text")
+    )
+    return (
+        positions.withColumn("evidence", _start_evidence())
+        .withColumn("record_width", F.max(in_use).over(Window.partitionBy("file_id")))
+        .where(F.col("position") <= F.col("record_width"))
+        .withColumn("stretch", F.count("evidence").over(Window.partitionBy("file_id").orderBy("position")))
+        .groupBy("file_id", "stretch")
+        .agg(
+            F.min("position").alias("position"),
+            F.max("position").alias("last_position"),
+            F.max("evidence").alias("evidence"),
+            F.max("filled").alias("filled_share"),
+            (F.min_by("filled", "position") < 0.9 * F.max("filled")).alias("ragged_left"),
+            (F.max_by("filled", "position") < 0.9 * F.max("filled")).alias("ragged_right"),
+            (F.sum("points") > 0.5 * F.max("filled")).alias("has_point"),
+            kind.alias("kind"),
+        )
+    )
+
+
 def _start_evidence() -> Column:
-    """Why a field, or a stretch of unused positions, begins at a position; null if none does."""
-    in_order = Window.partitionBy("file_id").orderBy("position")
+    """Why a field, or a stretch of unused positions, begins at a position; null if none does.
 
-    def at(name: str, step: int = 0) -> Column:
-        return F.lead(name, step).over(in_order) if step else F.col(name)
+    The first rule that applies decides. Some rule a start out: inside a date, inside a word, and around a single
+    space between lower-case words. A code that gives way to free digits is the prefix of a number, and no field.
+    """
 
     def among_values(name: str, step: int = 0) -> Column:
-        return F.when(at("filled", step) > NOISE, at(name, step) / at("filled", step))
+        return F.when(_at("filled", step) > NOISE, _at(name, step) / _at("filled", step))
 
     def date_starts(step: int) -> Column:
         return (among_values("dashes", step + 4) > 0.5) & (among_values("dashes", step + 7) > 0.5)
 
-    filled, before = at("filled"), at("filled", -1)
-    padding_ends = (filled > before + NOISE) & (before <= F.coalesce(at("filled", -2), before) + NOISE)
+    def between_words(step: int) -> Column:
+        lower_case = [among_values("lower_case", step + side) > 0.5 for side in (-1, 1)]
+        return (_at("filled", step) <= NOISE) & lower_case[0] & lower_case[1]
+
+    filled, before = _at("filled"), _at("filled", -1)
+    padding_ends = (filled > before + NOISE) & (before <= F.coalesce(_at("filled", -2), before) + NOISE)
+    code_begins = _at("tie", 1) > TIED
+    code_ends = (_at("tie", -1) > TIED) & (among_values("numeric") < 0.5)
     return (
         F.when(date_starts(0), "date_start")
         .when(before.isNull(), "line_start")
-        .when(date_starts(-10), "date_end")
+        .when(date_starts(-DATE_WIDTH), "date_end")
+        .when(F.greatest(*[date_starts(-step) for step in range(1, DATE_WIDTH)]), None)
+        .when(between_words(0) | between_words(-1), None)
         .when((filled > NOISE) != (before > NOISE), "blank_edge")
         .when(among_values("in_word") > 2 * NOISE, None)
         .when(F.greatest(among_values("flags"), among_values("flags", -1)) >= 0.95, "flag")
-        .when(padding_ends & (at("after_space") > NOISE), "padding_end")
+        .when(padding_ends & (_at("after_space") > NOISE), "padding_end")
         .when(among_values("numeric", -1) - among_values("numeric") >= 0.8, "digits_end")
-        .when((at("tie") < UNTIED) & (F.greatest(at("tie", -1), at("tie", 1)) > TIED), "code_edge")
+        .when((_at("tie") < UNTIED) & (code_begins | code_ends), "code_edge")
     )
 
 
+def _at(name: str, step: int = 0) -> Column:
+    """A column's value some positions, or stretches, further on in the same file."""
+    return F.lead(name, step).over(Window.partitionBy("file_id").orderBy("position")) if step else F.col(name)
+
+
 def _position_statistics(pairs: DataFrame) -> DataFrame:
     """Per file and position, the ``PAIR_MEASURES`` and the ``tie`` between its character and the one before.
 
@@ -137,7 +179,8 @@ def _position_statistics(pairs: DataFrame) -> DataFrame:
         return F.log(F.sum(both)) - F.sum(both * F.log(lines_alike)) / F.sum(both)
 
     smaller = F.least(entropy("prior_lines"), entropy("this_lines"))
-    tie = F.when(smaller > MIN_ENTROPY, (entropy("prior_lines") + entropy("this_lines") - entropy(both)) / smaller)
+    shared = entropy("prior_lines") + entropy("this_lines") - entropy(both)
+    tie = F.when((smaller > MIN_ENTROPY) & (F.sum(both) > NOISE * F.sum("lines")), shared / smaller)
     counts = [F.expr(f"sum(if({test}, lines, 0)) AS {name}") for name, test in PAIR_MEASURES.items()]
     line_count = F.max("reached").over(Window.partitionBy("file_id"))
     return (
@@ -159,11 +202,12 @@ def _pair_counts(lines: DataFrame) -> DataFrame:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id in pc.unique(batch["file_id"]):
-                texts = batch["line_text"].filter(pc.equal(batch["file_id"], file_id))
-                lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+                file = batch.filter(pc.equal(batch["file_id"], file_id))
+                texts, counts_bytes = file["line_text"], file["counts_bytes"][0].as_py()
+                lengths = (pc.binary_length if counts_bytes else pc.utf8_length)(texts).to_numpy().astype(np.int64)
                 starts = np.cumsum(lengths) - lengths
                 encoded = np.frombuffer(texts.buffers()[2], np.uint8, pc.sum(pc.binary_length(texts)).as_py())
-                this = np.minimum(encoded[encoded & 0xC0 != 0x80], 127)
+                this = np.minimum(encoded if counts_bytes else encoded[encoded & 0xC0 != 0x80], 127)
                 prior = np.roll(this, 1).astype(np.uint16)
                 prior[starts] = ord(" ")
                 positions = np.arange(1, len(this) + 1) - np.repeat(starts, lengths)
@@ -172,7 +216,7 @@ def _pair_counts(lines: DataFrame) -> DataFrame:
 
     return (
         lines.where(F.ltrim("line_text") != "")
-        .select("file_id", F.make_valid_utf8("line_text").alias("line_text"))
+        .select("file_id", "counts_bytes", F.make_valid_utf8("line_text").alias("line_text"))
         .mapInArrow(count_pairs, "file_id bigint, pair bigint, lines bigint")
         .groupBy("file_id", "pair")
         .agg(F.sum("lines").alias("lines"))

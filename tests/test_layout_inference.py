@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
+
 from loadbay import FIXED_WIDTH, Dataset
 from loadbay.operators.layout_inference import infer_fields
-from loadbay.plans.feeds import BILLING, CLUB_SALES, ROSTER
+from loadbay.plans.feeds import AFFILIATES, BILLING, CLUB_SALES, ROSTER
 from loadbay.plans.fixed_width import layout_inference
 from tests.helpers import lines_frame
 
@@ -32,10 +34,25 @@ def test_fields_of_a_made_up_file_are_recovered_despite_dirt(spark):
     ]
 
 
-def test_most_declared_starts_are_found_and_most_proposals_are_right(spark, data_root):
-    data = Dataset(spark, data_root / "sf0.01")
+def test_a_file_that_is_padded_by_bytes_is_measured_in_bytes(spark):
+    chance = random.Random(5)
+    records = [(chance.choice(["Åsa Müller", "森ノ瀬", "Ole"]), chance.choice(["Nölvik", "Rye"])) for _ in range(300)]
+    by_bytes = [(name.encode().ljust(16) + town.encode().ljust(9)).decode() for name, town in records]
+    by_characters = [name.ljust(16) + town.ljust(9) for name, town in records]
+    fields = infer_fields(lines_frame(spark, {1: by_bytes, 2: by_characters})).collect()
+    assert sorted((row.file_id, row.counts_bytes, row.field_start, row.field_end) for row in fields) == [
+        (1, True, 1, 16),
+        (1, True, 17, 25),
+        (2, False, 1, 16),
+        (2, False, 17, 25),
+    ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_most_declared_starts_are_found_and_most_proposals_are_right(spark, data_root, scale):
+    data = Dataset(spark, data_root / scale)
     proposals = layout_inference(spark, data.folder).collect()
-    for feed in (ROSTER, BILLING, CLUB_SALES):
+    for feed in (ROSTER, BILLING, CLUB_SALES, AFFILIATES):
         layout = data.landing(FIXED_WIDTH).read_layout(feed.job(data).layout_path)
         declared = {field.start for field in layout.fields}
         rows = [row for row in proposals if row.table_name == feed.table_name]
