@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import join_lookup
@@ -28,7 +28,6 @@ PAIR_MEASURES = {
     "after_space": "prior = ' ' AND this != ' '",
     "dashes": "prior BETWEEN '0' AND '9' AND this = '-'",
     "points": "this = '.'",
-    "lower_case": "this BETWEEN 'a' AND 'z'",
     "in_word": "prior >= 'A' AND this BETWEEN 'a' AND 'z'",
 }
 
@@ -52,7 +51,6 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     units = pin(_position_units(lines))
     stretches = _stretches(_position_statistics(_pair_counts(join_lookup(lines, units, ["file_id"]))))
 
-    in_order = Window.partitionBy("file_id").orderBy("position")
     digits = F.col("last_position") - F.col("position") + 1
     quantity = (F.col("kind") == "number") & (F.col("has_point") | (digits <= MAX_QUANTITY_DIGITS))
     takes_before = F.col("right_aligned") & (_at("filled_share", -1) <= NOISE)
@@ -62,7 +60,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .withColumn("field_start", F.coalesce(F.when(takes_before, _at("position", -1)), "position"))
         .withColumn("field_end", F.coalesce(F.when(takes_after, _at("last_position", 1)), "last_position"))
         .where(F.col("filled_share") > NOISE)
-        .withColumn("field_no", F.row_number().over(in_order))
+        .withColumn("field_no", F.row_number().over(_in_order()))
         .select("file_id", "field_no", "field_start", "field_end", "kind", "filled_share", "evidence")
     )
     return join_lookup(fields, units, ["file_id"])
@@ -107,10 +105,11 @@ def _stretches(positions: DataFrame) -> DataFrame:
         .otherwise("text")
     )
     return (
-        positions.withColumn("evidence", _start_evidence())
-        .withColumn("record_width", F.max(in_use).over(Window.partitionBy("file_id")))
+        positions.withColumn("record_width", F.max(in_use).over(Window.partitionBy("file_id")))
         .where(F.col("position") <= F.col("record_width"))
-        .withColumn("stretch", F.count("evidence").over(Window.partitionBy("file_id").orderBy("position")))
+        .withColumn("date_starts", (_among_values("dashes", 4) > 0.5) & (_among_values("dashes", 7) > 0.5))
+        .withColumn("evidence", _start_evidence())
+        .withColumn("stretch", F.count("evidence").over(_in_order()))
         .groupBy("file_id", "stretch")
         .agg(
             F.min("position").alias("position"),
@@ -128,42 +127,39 @@ def _stretches(positions: DataFrame) -> DataFrame:
 def _start_evidence() -> Column:
     """Why a field, or a stretch of unused positions, begins at a position; null if none does.
 
-    The first rule that applies decides. Some rule a start out: inside a date, inside a word, and around a single
-    space between lower-case words. A code that gives way to free digits is the prefix of a number, and no field.
+    The first rule that applies decides. Some rule a start out: inside a date and inside a word. A code that gives way
+    to free digits is the prefix of a number, and no field.
     """
-
-    def among_values(name: str, step: int = 0) -> Column:
-        return F.when(_at("filled", step) > NOISE, _at(name, step) / _at("filled", step))
-
-    def date_starts(step: int) -> Column:
-        return (among_values("dashes", step + 4) > 0.5) & (among_values("dashes", step + 7) > 0.5)
-
-    def between_words(step: int) -> Column:
-        lower_case = [among_values("lower_case", step + side) > 0.5 for side in (-1, 1)]
-        return (_at("filled", step) <= NOISE) & lower_case[0] & lower_case[1]
-
     filled, before = _at("filled"), _at("filled", -1)
     padding_ends = (filled > before + NOISE) & (before <= F.coalesce(_at("filled", -2), before) + NOISE)
     code_begins = _at("tie", 1) > TIED
-    code_ends = (_at("tie", -1) > TIED) & (among_values("numeric") < 0.5)
+    code_ends = (_at("tie", -1) > TIED) & (_among_values("numeric") < 0.5)
     return (
-        F.when(date_starts(0), "date_start")
+        F.when(_at("date_starts"), "date_start")
         .when(before.isNull(), "line_start")
-        .when(date_starts(-DATE_WIDTH), "date_end")
-        .when(F.greatest(*[date_starts(-step) for step in range(1, DATE_WIDTH)]), None)
-        .when(between_words(0) | between_words(-1), None)
+        .when(_at("date_starts", -DATE_WIDTH), "date_end")
+        .when(F.bool_or("date_starts").over(_in_order().rowsBetween(1 - DATE_WIDTH, -1)), None)
         .when((filled > NOISE) != (before > NOISE), "blank_edge")
-        .when(among_values("in_word") > 2 * NOISE, None)
-        .when(F.greatest(among_values("flags"), among_values("flags", -1)) >= 0.95, "flag")
+        .when(_among_values("in_word") > 2 * NOISE, None)
+        .when(F.greatest(_among_values("flags"), _among_values("flags", -1)) >= 0.95, "flag")
         .when(padding_ends & (_at("after_space") > NOISE), "padding_end")
-        .when(among_values("numeric", -1) - among_values("numeric") >= 0.8, "digits_end")
+        .when(_among_values("numeric", -1) - _among_values("numeric") >= 0.8, "digits_end")
         .when((_at("tie") < UNTIED) & (code_begins | code_ends), "code_edge")
     )
 
 
+def _among_values(name: str, step: int = 0) -> Column:
+    """A measure some positions further on, as a share of the lines that are filled there."""
+    return F.when(_at("filled", step) > NOISE, _at(name, step) / _at("filled", step))
+
+
 def _at(name: str, step: int = 0) -> Column:
     """A column's value some positions, or stretches, further on in the same file."""
-    return F.lead(name, step).over(Window.partitionBy("file_id").orderBy("position")) if step else F.col(name)
+    return F.lead(name, step).over(_in_order()) if step else F.col(name)
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("position")
 
 
 def _position_statistics(pairs: DataFrame) -> DataFrame:
@@ -196,7 +192,8 @@ def _pair_counts(lines: DataFrame) -> DataFrame:
     """The number of non-blank lines per file, position, ``prior`` character and ``this`` one.
 
     Tasks count whole Arrow batches, as a row per character would be a hundred times the input. All characters beyond
-    ASCII count as one. The counting function is self-contained, so executors need not have this package.
+    ASCII count as one letter, and so does a single space between two words, which is no padding. The counting function
+    is self-contained, so executors need not have this package.
     """
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,6 +205,9 @@ def _pair_counts(lines: DataFrame) -> DataFrame:
                 starts = np.cumsum(lengths) - lengths
                 encoded = np.frombuffer(texts.buffers()[2], np.uint8, pc.sum(pc.binary_length(texts)).as_py())
                 this = np.minimum(encoded if counts_bytes else encoded[encoded & 0xC0 != 0x80], 127)
+                joins_words = (this == ord(" ")) & (np.roll(this, 1) >= ord("a")) & (np.roll(this, -1) >= ord("A"))
+                joins_words[starts] = joins_words[starts - 1] = False
+                this[joins_words] = 127
                 prior = np.roll(this, 1).astype(np.uint16)
                 prior[starts] = ord(" ")
                 positions = np.arange(1, len(this) + 1) - np.repeat(starts, lengths)
