@@ -24,6 +24,7 @@ from loadbay.sources.folder_landing import FolderLanding
 from loadbay.specs.job import FAIL, FIXED_WIDTH, MONTHLY_EXTRACT, SKIP, Job
 from loadbay.specs.mapping import Mapping
 from loadbay.specs.sales import SALES
+from loadbay.streaming import arrivals
 
 EXTRACT_MODES = {
     "replace": load_monthly_extract,
@@ -66,6 +67,20 @@ def backfill(spark: SparkSession, options: Namespace) -> list[Run]:
     return load(_job(spark, options, MONTHLY_EXTRACT), _site(spark, options), mapping=options.mapping)
 
 
+def follow_extracts(spark: SparkSession, options: Namespace) -> None:
+    """Replace months of a base table as extracts land, in whatever order."""
+    job, site = _job(spark, options, MONTHLY_EXTRACT), _site(spark, options)
+    landed = site.landing.arrivals(job)
+    arrivals.follow_months(landed, job, site, options.checkpoint, options.interval, options.mapping).awaitTermination()
+
+
+def follow_snapshots(spark: SparkSession, options: Namespace) -> None:
+    """Replace a table whenever a newer fixed-width file lands."""
+    job, site = _job(spark, options, FIXED_WIDTH), _site(spark, options)
+    landed = site.landing.arrivals(job)
+    arrivals.follow_snapshots(landed, job, site, options.checkpoint, options.interval).awaitTermination()
+
+
 def run_all(spark: SparkSession, options: Namespace) -> list[Run]:
     """Run every job of a list, going on after those that are skipped or fail."""
 
@@ -104,21 +119,27 @@ def add_commands(commands) -> None:
     sole_file = ArgumentParser(add_help=False, parents=[job, timed])
     sole_file.add_argument("--on-missing", choices=(SKIP, FAIL), help="what to do unless exactly one file waits")
 
-    laid_out = ArgumentParser(add_help=False, parents=[sole_file])
+    laid_out = ArgumentParser(add_help=False)
     laid_out.add_argument("--input-path", required=True, help="name of the feed")
     laid_out.add_argument("--layout-path", required=True, help="CSV file with the columns Start, End and Field_Name")
 
     mapped = ArgumentParser(add_help=False)
     mapped.add_argument("--mapping", type=_read_mapping, default=SALES, help="JSON file (default: membership sales)")
 
-    reading = add_command(commands, fixed_width, laid_out).add_mutually_exclusive_group()
+    stream = ArgumentParser(add_help=False, parents=[job])
+    stream.add_argument("--checkpoint", required=True, help="shared folder in which the stream keeps its progress")
+    stream.add_argument("--interval", help="keep running, and look this often, such as '1 minute' (default: once)")
+
+    reading = add_command(commands, fixed_width, sole_file, laid_out).add_mutually_exclusive_group()
     reading.add_argument("--byte-encoding", choices=BYTE_DECODERS, help="count positions in bytes of this encoding")
     reading.add_argument("--type", dest="types", action="append", metavar="FIELD=TYPE", help="give a field a type")
-    add_command(commands, fixed_width_months, laid_out, mapped)
+    add_command(commands, fixed_width_months, sole_file, laid_out, mapped)
     monthly = add_command(commands, monthly_extract, sole_file, mapped)
     monthly.add_argument("--mode", choices=EXTRACT_MODES, default="replace")
     catch_up = add_command(commands, backfill, job, mapped)
     catch_up.add_argument("--strict", action="store_true", help="refuse files that have unreadable values")
+    add_command(commands, follow_extracts, stream, mapped)
+    add_command(commands, follow_snapshots, stream, laid_out)
     add_command(commands, run_all, job_list, timed)
     add_command(commands, capture, job_list).add_argument("output", help="new folder for the dataset")
 

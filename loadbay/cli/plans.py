@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from loadbay.cli.commands import add_command
 from loadbay.plans import backlog, extracts, fixed_width, landing, members, months, operations, sales, streams
+from loadbay.plans.sandbox import discard_sandboxes
 
 PLAN_MODULES = (landing, fixed_width, extracts, backlog, months, members, operations, sales, streams)
 
@@ -30,11 +31,14 @@ def list_plans(_: SparkSession, __: Namespace) -> None:
 
 def plan(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made plan on a dataset."""
-    result = available_plans()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    try:
+        result = available_plans()[options.name](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
+    finally:
+        discard_sandboxes(spark)
 
 
 def add_commands(commands) -> None:

@@ -1,4 +1,4 @@
-"""Commands that look after a base table."""
+"""Commands that look after a base table or the audit table."""
 
 from argparse import ArgumentParser, Namespace
 
@@ -6,13 +6,16 @@ from pyspark.sql import SparkSession
 
 from loadbay.cli.commands import add_command
 from loadbay.jobs import maintenance
+from loadbay.jobs.audit import update_audit_table
 from loadbay.sinks.month_table import MonthTable
+from loadbay.sinks.run_log import RunLog
+from loadbay.sources.storage import Bucket
 from loadbay.specs.sales import SALES
 
 
 def create_base(spark: SparkSession, options: Namespace) -> None:
     """Create a base table from the rows of another table."""
-    _base(spark, options).create(spark.table(options.history))
+    MonthTable(spark, options.table, options.date_column).create(spark.table(options.history))
 
 
 def delete_months(spark: SparkSession, options: Namespace) -> None:
@@ -35,17 +38,27 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     print(*maintenance.compact(_base(spark, options).storage))
 
 
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """Add the runs that were logged since the last time to an audit table."""
+    update_audit_table(RunLog(Bucket(spark, options.log_root)).read(), options.table)
+
+
 def add_commands(commands) -> None:
     table = ArgumentParser(add_help=False)
     table.add_argument("table", help="the base table's name, as in SQL")
-    table.add_argument("--date-column", default=SALES.date_column, help="the date that puts a row into a month")
 
-    add_command(commands, create_base, table).add_argument("history", help="name of the table that holds the rows")
+    creating = add_command(commands, create_base, table)
+    creating.add_argument("history", help="name of the table that holds the rows")
+    creating.add_argument("--date-column", default=SALES.date_column, help="the date that puts a row into a month")
     add_command(commands, delete_months, table).add_argument("months", nargs="+", metavar="yyyyMM")
     add_command(commands, undo, table).add_argument("load_id", help="as printed by the load, and kept in the ledger")
     add_command(commands, clean_undated, table)
     add_command(commands, compact, table)
+    auditing = add_command(commands, audit)
+    auditing.add_argument("table", help="the audit table's name, as in SQL")
+    auditing.add_argument("--log-root", required=True, help="folder that holds the run log")
 
 
 def _base(spark: SparkSession, options: Namespace) -> MonthTable:
-    return MonthTable(spark, options.table, options.date_column)
+    """An existing table. These commands bring no new rows, so they never look at its date column."""
+    return MonthTable(spark, options.table, SALES.date_column)

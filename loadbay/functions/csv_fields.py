@@ -11,7 +11,10 @@ from loadbay.functions.text import PADDING
 
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
-QUOTED_FIELD = rf'(?s),{PADDING}"(?:[^"\\]++|\\.?)*+"?'
+# Spark's CSV parser fails the whole query on a line with more fields than this.
+MAX_FIELDS = 20_480
+
+QUOTED_TEXT = rf'{PADDING}"(?:[^"\\]++|\\.?)*+"?+'
 QUOTE_AFTER_LAST_COMMA = rf'(?s)\A((?:.*,)?+{PADDING})"\z'
 
 
@@ -24,14 +27,24 @@ def parse_fields(line: Column, width: int) -> Column:
     """The first ``width`` fields of a line, as a struct of strings.
 
     Spark would take a quote that opens at the very end of a line for a value. Such a quote is dropped first;
-    where it closes a field instead, the end of the line does the same.
+    where it closes a field instead, the end of the line does the same. A line that is long enough to hold more than
+    ``MAX_FIELDS`` fields sheds those beyond ``width`` before the parser sees it.
     """
-    line = F.when(line.endswith('"'), F.regexp_replace(line, QUOTE_AFTER_LAST_COMMA, "$1")).otherwise(line)
+
+    def without_last_quote(text: Column) -> Column:
+        return F.regexp_replace(text, QUOTE_AFTER_LAST_COMMA, "$1")
+
+    without_surplus = F.regexp_replace(line, rf"(?s)\A((?:(?:{QUOTED_TEXT})?+[^,]*+,){{{width}}}+).*", "$1")
+    line = (
+        F.when(F.octet_length(line) >= MAX_FIELDS, without_last_quote(without_surplus))
+        .when(line.endswith('"'), without_last_quote(line))
+        .otherwise(line)
+    )
     return F.from_csv(line, ", ".join(f"{name} string" for name in field_names(width)), CSV_OPTIONS)
 
 
 def field_count(line: Column) -> Column:
     """The number of fields in a line, empty ones included."""
     led = F.concat(F.lit(","), line)
-    unquoted = F.when(line.contains('"'), F.regexp_replace(led, QUOTED_FIELD, ",")).otherwise(led)
+    unquoted = F.when(line.contains('"'), F.regexp_replace(led, f"(?s),{QUOTED_TEXT}", ",")).otherwise(led)
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))

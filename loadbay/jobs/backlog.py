@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import LoadError, UnreadableRecordsError
 from loadbay.functions.dates import month_key
 from loadbay.functions.text import column
-from loadbay.jobs.runs import JobFailed, Run, finish, log_failure, run_file
+from loadbay.jobs.runs import JobFailed, Run, failure_logged, finish, log_failure, run_file
 from loadbay.jobs.site import Site
 from loadbay.operators.conform import conform, unreadable_names
 from loadbay.operators.extracts import check_headers, header_error, text_records
@@ -16,7 +16,7 @@ from loadbay.operators.joins import join_lookup
 from loadbay.session import local_frame
 from loadbay.sinks.month_table import LOAD_ID, Change
 from loadbay.sinks.whole_table import rebuild
-from loadbay.sources.landing import LandingFile
+from loadbay.sources.landing import Landing, LandingFile
 from loadbay.specs.job import Job
 from loadbay.specs.mapping import Mapping
 from loadbay.specs.sales import SALES
@@ -37,18 +37,14 @@ def backfill(
     files = site.waiting(job, files)
     if not files:
         return []
-    try:
-        lines = site.landing.read_lines(files)
-        headers = check_headers(lines, mapping)
-        errors = _header_errors(files, headers)
-        rows = conform(text_records(lines, mapping, headers), mapping, keep=["file_id"])
-        changes = _apply_latest(job, site, mapping, files, rebuild(rows, site.table_name(job, "staging")))
+    with failure_logged(job, site):
+        records, errors = _read_extracts(site.landing, files, mapping)
+        staged = rebuild(conform(records, mapping, keep=["file_id"]), site.table_name(job, "staging"))
+        changes = _apply_latest(job, site, mapping, files, staged)
         return [
             log_failure(job, site, file, errors[file]) if file in errors else finish(job, site, file, changes[file])
             for file in files
         ]
-    except Exception as error:
-        raise JobFailed(log_failure(job, site, None, error)) from error
 
 
 def load_strictly(
@@ -61,13 +57,13 @@ def load_strictly(
     """
     job.require_complete()
     files = site.waiting(job)
-    lines = site.landing.read_lines(files)
-    headers = check_headers(lines, mapping)
-    records = text_records(lines, mapping, headers)
-    bad_line = F.when(unreadable_names(mapping.types).isNotNull(), F.col("line_no"))
-    rows = conform(records.withColumn("bad_line", bad_line), mapping, keep=["file_id", "bad_line"])
-    findings = _per_file(rows, mapping, F.count("bad_line").alias("bad"), F.min("bad_line").alias("first_bad"))
-    errors = _header_errors(files, headers)
+    if not files:
+        return []
+    with failure_logged(job, site):
+        records, errors = _read_extracts(site.landing, files, mapping)
+        bad_line = F.when(unreadable_names(mapping.types).isNotNull(), F.col("line_no"))
+        rows = conform(records.withColumn("bad_line", bad_line), mapping, keep=["file_id", "bad_line"])
+        findings = _per_file(rows, mapping, F.count("bad_line").alias("bad"), F.min("bad_line").alias("first_bad"))
     for file in files:
         if (found := findings.get(file.file_id)) and found.bad:
             errors[file] = UnreadableRecordsError(found.bad, found.first_bad)
@@ -88,6 +84,19 @@ def load_strictly(
     return runs
 
 
+def _read_extracts(
+    landing: Landing, files: Sequence[LandingFile], mapping: Mapping
+) -> tuple[DataFrame, dict[LandingFile, LoadError]]:
+    """The text records of the files that can be loaded, and the error that refuses each of the others."""
+    errors = {file: LoadError("Spark cannot read a hidden file") for file in files if not landing.is_readable(file)}
+    readable = [file for file in files if file not in errors]
+    lines = landing.read_lines(readable)
+    headers = check_headers(lines, mapping)
+    by_id = {header.file_id: header for header in headers.collect()}
+    errors |= {file: error for file in readable if (error := header_error(by_id.get(file.file_id)))}
+    return text_records(lines, mapping, headers), errors
+
+
 def _apply_latest(
     job: Job, site: Site, mapping: Mapping, files: Sequence[LandingFile], staged: DataFrame
 ) -> dict[LandingFile, Change]:
@@ -119,8 +128,3 @@ def _per_file(rows: DataFrame, mapping: Mapping, *measures: Column) -> dict[int,
 
 def _change(content: Row | None) -> Change:
     return Change(content.months, content.rows) if content else Change([], 0)
-
-
-def _header_errors(files: Sequence[LandingFile], headers: DataFrame) -> dict[LandingFile, LoadError]:
-    by_id = {header.file_id: header for header in headers.collect()}
-    return {file: error for file in files if (error := header_error(by_id.get(file.file_id)))}

@@ -21,16 +21,17 @@ def capture_site(jobs: Sequence[Job], site: Site, folder: str) -> Dataset:
     Files that were loaded count as archived, not as waiting. Nothing of the site is changed. Base and staging tables
     are not copied; the operators take those as DataFrames.
     """
-    listed = {file for job in jobs for file in site.landing.list_files(job) if not site.ledger.has(job.table_name, file)}
+    found = ((job, file) for job in jobs for file in site.landing.list_files(job))
+    listed = sorted({file for job, file in found if not site.ledger.has(job.table_name, file)})
 
     def lines(job_kind: str) -> DataFrame:
         takers = [job for job in jobs if job.job_kind == job_kind]
-        files = [file for file in sorted(listed) if any(job.takes(file.object_key) for job in takers)]
+        files = [file for file in listed if any(job.takes(file.object_key) for job in takers)]
         return site.landing.read_lines([file for file in files if site.landing.is_readable(file)])
 
     tables = {
         "load_jobs": _attributes(site, jobs, "load_jobs"),
-        "landing_files": _attributes(site, sorted(listed), "landing_files"),
+        "landing_files": _attributes(site, listed, "landing_files"),
         "layout_fields": _layout_fields(site, sorted({job.layout_path for job in jobs if job.layout_path})),
         "fixed_lines": lines(FIXED_WIDTH),
         "extract_lines": lines(MONTHLY_EXTRACT),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from loadbay.jobs.runs import Run, run_sole_file
 from loadbay.jobs.site import Site
 from loadbay.operators.conform import conform
-from loadbay.operators.fixed_width import cut_lines, filled_records, typed_records
+from loadbay.operators.fixed_width import cut_lines, filled_records, typed_records, unreadable_lines
 from loadbay.sinks.month_table import Change
 from loadbay.sinks.whole_table import full_refresh, rebuild
 from loadbay.sources.landing import LandingFile
@@ -43,10 +43,11 @@ def load_fixed_width_typed(
 
     def load(file: LandingFile) -> None:
         layout = site.landing.read_layout(job.layout_path)
-        records = typed_records(site.landing.read_lines([file]), layout, types, ["file_id", "line_no", "line_text"])
-        good = F.col("bad_fields").isNull()
-        full_refresh(records.where(~good).hint("rebalance"), site.table_name(job, "quarantine"))
-        full_refresh(records.where(good).drop("file_id", "line_text", "bad_fields"), site.table_name(job))
+        lines = site.landing.read_lines([file])
+        held = typed_records(unreadable_lines(lines, layout, types).hint("rebalance"), layout, types, lines.columns)
+        good = typed_records(lines, layout, types, ["line_no"]).where(F.col("bad_fields").isNull())
+        full_refresh(held, site.table_name(job, "quarantine"))
+        full_refresh(good.drop("bad_fields"), site.table_name(job))
 
     return run_sole_file(job, site, load, on_missing, at)
 

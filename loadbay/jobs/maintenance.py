@@ -95,7 +95,7 @@ def withdraw_months(base: MonthTable, staged: DataFrame) -> None:
 def drop_undated_copies(base: MonthTable) -> None:
     """Keep one of each set of equal undated rows. The distinct rows are stored before the old ones are dropped."""
     load_id = uuid.uuid4().hex
-    base.replace_from_loads(base.read_undated().distinct().withColumn(LOAD_ID, F.lit(load_id)))
+    base.storage.overwrite(sliced(base.read_undated().distinct(), F.lit(undated_slice(load_id))))
     base.delete_undated(except_load=load_id)
 
 

@@ -5,7 +5,8 @@ can be repeated. Success is logged last, so it never stands for an unfinished ru
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -97,6 +98,15 @@ def log_failure(job: Job, site: Site, file: LandingFile | None, error: Exception
     return Run(job, FAILED, file, site.log.failed(job.table_name, error, at), error=error)
 
 
+@contextmanager
+def failure_logged(job: Job, site: Site) -> Iterator[None]:
+    """Log an error in work that concerns no single file, and raise it as :class:`JobFailed`."""
+    try:
+        yield
+    except Exception as error:
+        raise JobFailed(log_failure(job, site, None, error)) from error
+
+
 def attempt(run_job: Callable[..., Run], job: Job, site: Site, **options) -> Run:
     """Run a job and return how it ended, even if it was refused or failed."""
     try:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.dates import month_key
 from loadbay.functions.values import TOTAL, total
 from loadbay.operators.joins import join_lookup
-from loadbay.session import pin, spool
+from loadbay.session import materialize, pin
 from loadbay.specs.sales import TRANSACTION_KEY
 
 
@@ -34,7 +34,7 @@ def restatements(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
 def late_rows(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The records whose transaction first turns up after an earlier file had gone past its day in that month."""
     key = list(TRANSACTION_KEY)
-    rows = spool(rows.select("file_id", "line_no", *key, "adminfee"))
+    rows = materialize(rows.select("file_id", "line_no", *key, "adminfee"))
     coverage = _month_versions(rows, arrivals).select("arrival_no", "month", "file_id", "modified_at", "covered_until")
     first_seen = (
         join_lookup(rows.dropna(subset=key), arrivals, ["file_id"])

@@ -1,8 +1,7 @@
 """Keeping costly expressions from being evaluated more than once per row."""
 
 from pyspark.sql import DataFrame
-
-from loadbay.functions.text import quoted
+from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -12,8 +11,6 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     behind a column for every use. Nothing is copied across a generator. One that takes all columns also starts a new
     method in the generated code, which keeps a wide stage below the size at which the JVM stops compiling it.
     """
-    columns = [quoted(name) for name in rows.columns]
-    finished = [quoted(name) for name in names] or columns
-    others = [name for name in columns if name not in finished]
-    generated = rows.selectExpr(*others, f"inline(array(struct({', '.join(finished)})))")
-    return generated.selectExpr(columns) if others else generated
+    others = [name for name in rows.columns if names and name not in names]
+    generated = rows.select(*others, F.inline(F.array(F.struct(*names or "*"))))
+    return generated.select(rows.columns) if others else generated

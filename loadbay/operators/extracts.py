@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadbay.errors import ColumnCountError, ColumnNameError, HeaderError
-from loadbay.functions.csv_fields import field_count, field_names, parse_fields
+from loadbay.functions.csv_fields import MAX_FIELDS, field_count, field_names, parse_fields
 from loadbay.functions.text import is_blank
 from loadbay.operators.evaluation import computed_once
 from loadbay.operators.joins import join_lookup
@@ -26,6 +26,8 @@ def split_by_header(records: DataFrame, header: str) -> DataFrame:
     text = F.col("line_text")
     header_line = local_frame(records.sparkSession, [[header]], "line_text string")
     (width,) = header_line.select(field_count(text)).first()
+    if width >= MAX_FIELDS:
+        raise ColumnCountError(f"the header has {width} columns")
     fields = parse_fields(text, width).alias("fields")
     names = zip(header_line.select(fields).first().fields, field_names(width), strict=True)
     return records.select(fields).select("fields.*").toDF(*[name or fallback for name, fallback in names])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import LayoutError
+from loadbay.functions.csv_fields import field_names
 from loadbay.functions.text import column, quoted
 from loadbay.functions.values import read_value
 from loadbay.operators.conform import unreadable_names
@@ -48,22 +49,29 @@ def cut_lines(
 
 def filled_records(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`cut_lines`, but empty values are null, and lines without any value are dropped."""
-    fields = [quoted(name) for name in layout.names]
+    fields = field_names(len(layout.fields))
     return (
-        computed_once(cut_lines(lines, layout, keep))
-        .selectExpr(*map(quoted, keep), *[f"if({field} = '', NULL, {field})" for field in fields])
-        .toDF(*keep, *layout.names)
+        computed_once(cut_lines(lines, layout, keep).toDF(*keep, *fields))
+        .selectExpr(*map(quoted, keep), *[f"if({field} = '', NULL, {field}) AS {field}" for field in fields])
         .where(f"coalesce({', '.join(fields)}) IS NOT NULL")
+        .toDF(*keep, *layout.names)
     )
 
 
 def typed_records(lines: DataFrame, layout: Layout, types: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """:func:`filled_records` with some fields typed, and with the unreadable ones named in ``bad_fields``."""
-    layout.only(*types)
     values = {name: read_value(column(name), data_type) for name, data_type in types.items()}
     return filled_records(lines, layout, keep).withColumn("bad_fields", unreadable_names(types)).withColumns(values)
 
 
+def unreadable_lines(lines: DataFrame, layout: Layout, types: dict[str, str]) -> DataFrame:
+    """The lines in which a typed field is unreadable. Only the typed fields are cut to find them."""
+    if not types:
+        return lines.limit(0)
+    checked = filled_records(lines, layout.only(*types), lines.columns)
+    return checked.where(unreadable_names(types).isNotNull()).select(lines.columns)
+
+
 def cut_all_files(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """Cut many files, each by its own layout, into the array ``field_values``.
 

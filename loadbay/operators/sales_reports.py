@@ -31,7 +31,8 @@ def office_rollup(sales: DataFrame) -> DataFrame:
 
     A plain rollup with a distinct count would shuffle every sale once per depth. Here each member's offices are put in
     order instead, and the member counts for a group in the first office of that group. Then members add up like the
-    other measures. A member's window has at most one row per office and month, however many sales there are.
+    other measures. A member's window has at most one row per office and month, however many sales there are. The grand
+    total is there even without any sales.
     """
     depths = range(len(OFFICE_LEVELS) + 1)
     in_order = Window.partitionBy("memberno").orderBy(*OFFICE_LEVELS)
@@ -52,9 +53,12 @@ def office_rollup(sales: DataFrame) -> DataFrame:
     )
     members = F.array(*[F.sum(F.when(F.col("first_from") <= depth, F.col("members")).otherwise(0)) for depth in depths])
     own_depth = (len(OFFICE_LEVELS) - F.bit_count(F.grouping_id())).cast("int")
+    zeros = sales.sparkSession.range(0, 1, 1, 1).selectExpr("0L AS row_count", "0L AS new_rows")
     return (
-        offices.rollup(*OFFICE_LEVELS)
+        offices.unionByName(zeros, allowMissingColumns=True)
+        .rollup(*OFFICE_LEVELS)
         .agg(own_depth.alias("depth"), *sums, members[own_depth].alias("members"), total("fee").alias("fee_total"))
+        .where((F.col("row_count") > 0) | (F.col("depth") == 0))
         .select("depth", *OFFICE_LEVELS, "row_count", "new_rows", "members", "fee_total")
     )
 

@@ -89,15 +89,11 @@ def dominant_values(rows: DataFrame, names: Sequence[str], min_share: float = 0.
             *[F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES}) AS {name}") for name in columns],
         )
     )
-    merged = lanes.selectExpr(
-        "sum(lane_rows) AS total_rows",
-        *[
-            f"approx_top_k_estimate(approx_top_k_combine({name}, {TRACKED_VALUES}), {most}) AS {name}"
-            for name in columns
-        ],
-    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_VALUES}), {most})")
     return (
-        merged.unpivot("total_rows", columns, "column_name", "top")
+        lanes.unpivot("lane_rows", columns, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(top.alias("top"), F.sum("lane_rows").alias("total_rows"))
         .select("column_name", F.inline("top").alias("key_value", "rows_estimate"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("rows_estimate") >= min_share * F.col("total_rows")))
     )

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import column, quoted
 from loadbay.jobs.fixed_width import load_fixed_width, load_fixed_width_months, load_fixed_width_typed
 from loadbay.operators.fixed_width import audit_lines, cut_all_files, profile_fields
 from loadbay.operators.landing import candidates
@@ -46,7 +45,7 @@ def fixed_width_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         held = spark.table(box.site.table_name(run.job, "quarantine")).drop("file_id", "line_text")
         rows = spark.table(box.site.table_name(run.job)).unionByName(held, allowMissingColumns=True)
-    return rows.withColumn("destination", F.when(column("bad_fields").isNull(), "table").otherwise("quarantine"))
+    return rows.withColumn("destination", F.when(F.col("bad_fields").isNull(), "table").otherwise("quarantine"))
 
 
 def fixed_width_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,5 +116,5 @@ def _files_with_layouts(data: Dataset) -> DataFrame:
 
 
 def _size(table_name: str, target: DataFrame) -> DataFrame:
-    filled = F.expr(f"size(array_remove(array({', '.join(map(quoted, target.columns))}), ''))")
+    filled = F.size(F.array_remove(F.array("*"), ""))
     return target.agg(F.lit(table_name), F.count("*"), F.lit(len(target.columns)), F.coalesce(F.sum(filled), F.lit(0)))

@@ -1,5 +1,6 @@
 """A private place in which a plan runs real jobs on a dataset."""
 
+import itertools
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
@@ -8,13 +9,13 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from loadbay.errors import LoadError
-from loadbay.jobs.runs import Run, attempt, attempt_all
+from loadbay.jobs.runs import Run, attempt
 from loadbay.jobs.site import Site
 from loadbay.plans.feeds import Feed
-from loadbay.session import scratch_folder
+from loadbay.session import in_parallel, scratch_folder
 from loadbay.sinks.catalogs import SESSION_CATALOG
 from loadbay.sinks.month_table import MonthTable
-from loadbay.sinks.warehouse import Warehouse
+from loadbay.sinks.warehouse import Warehouse, identifier
 from loadbay.sources.dataset import Dataset
 from loadbay.specs.job import MONTHLY_EXTRACT, Job
 from loadbay.specs.sales import SALES
@@ -22,11 +23,16 @@ from loadbay.specs.sales import SALES
 # The UTC time of the morning batch that the plans over all jobs stand for.
 BATCH_TIME = datetime(2026, 3, 2, 6, 0, 0)
 
+# How the names of all databases begin that the sandboxes of this process make.
+OWN_DATABASES = f"sandbox_{uuid.uuid4().hex[:12]}_"
+
+_sandbox_numbers = itertools.count(1)
+
 
 class Sandbox:
     """A site that reads the dataset's landing area, with its own warehouse, log and ledger in the shared folder.
 
-    What a plan returns is read from these tables, so they stay until the shared folder is cleared.
+    What a plan returns is read from these tables, so they stay until :func:`discard_sandboxes` is called.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, job_kind: str = MONTHLY_EXTRACT):
@@ -35,7 +41,7 @@ class Sandbox:
         self.job_kind = job_kind
         self.folder = scratch_folder(spark)
         self.checkpoint = f"{self.folder}/checkpoint"
-        self.warehouse = Warehouse(spark, f"{self.folder}/tables", prefix=f"sandbox_{uuid.uuid4().hex[:12]}_")
+        self.warehouse = Warehouse(spark, f"{self.folder}/tables", prefix=f"{OWN_DATABASES}{next(_sandbox_numbers)}_")
         self.site = Site(self.data.landing(job_kind), self.warehouse, f"{self.folder}/logs")
 
     def runnable_job(self, feed: Feed) -> Job:
@@ -59,8 +65,19 @@ class Sandbox:
         return _decided(attempt(run_job, job, self.site, **options))
 
     def run_all(self, run_job: Callable[..., Run], jobs: list[Job], **options) -> list[Run]:
-        """:meth:`run` for many jobs."""
-        return [_decided(run) for run in attempt_all(run_job, jobs, self.site, **options)]
+        """:meth:`run` for many jobs. Each has its own log folder, as two names can have the same safe spelling."""
+
+        def run(job: Job) -> Run:
+            site = Site(self.site.landing, self.warehouse, f"{self.folder}/job_logs/{identifier(job.table_name)}")
+            return _decided(attempt(run_job, job, site, **options))
+
+        return in_parallel(self.spark, run, jobs)
+
+
+def discard_sandboxes(spark: SparkSession) -> None:
+    """Drop the tables that the sandboxes of this process made. Results of earlier plans can no longer be read."""
+    for (database,) in spark.sql(f"SHOW DATABASES IN {SESSION_CATALOG} LIKE '{OWN_DATABASES}*'").collect():
+        spark.sql(f"DROP DATABASE {SESSION_CATALOG}.{database} CASCADE")
 
 
 def _decided(run: Run) -> Run:

@@ -14,10 +14,20 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Without this, the checkpoints of a long-running stream would fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same few plans, whose compiled code should outlast one run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column makes planning a wide layout several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "loadbay", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session for running loads. The library works with any other session as well."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -48,14 +58,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet, for large results that later steps read by column."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few tuples into a DataFrame that lives in the plan: its size is known and it needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

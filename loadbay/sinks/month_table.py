@@ -49,9 +49,13 @@ class MonthTable:
         self.date_column = date_column
 
     def create(self, history: DataFrame) -> "MonthTable":
-        """Create the table and fill it. This fails if the table exists."""
+        """Create the table and fill it. This fails if the table exists, and leaves none if the rows fail."""
         self.storage.create(history.schema)
-        self.storage.overwrite(plan_write(self._sliced(history, F.lit(undated_slice("history")))).rows)
+        try:
+            self.storage.overwrite(plan_write(self._sliced(history, F.lit(undated_slice("history")))).rows)
+        except Exception:
+            self.spark.sql(f"DROP TABLE {self.name}")
+            raise
         return self
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from loadbay.errors import LayoutError, LoadError
 from loadbay.functions.text import fingerprint, is_blank
 from loadbay.operators.extracts import split_by_header
 from loadbay.operators.joins import join_lookup
-from loadbay.session import local_frame, spool
+from loadbay.session import local_frame, materialize
 from loadbay.sources.landing import Landing, LandingFile
 from loadbay.sources.storage import Bucket, StoredObject
 from loadbay.specs.job import Job
@@ -22,6 +22,11 @@ COMPLETE_MARKER = "_SUCCESS"
 # Spark's row ids hold the task in their high bits, and count its rows below this number.
 ROWS_PER_TASK = 2**33
 
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+# A file stream ignores files that are this much older than the newest it has seen. No delivery is too late to load.
+MAX_FILE_AGE = "36500d"
+
 
 class FolderLanding(Landing):
     """Files below ``root``, read by Spark's text reader, which splits a large file among many tasks.
@@ -49,6 +54,21 @@ class FolderLanding(Landing):
             if any(stored.key in (key, f"{key}/{COMPLETE_MARKER}") for stored in objects)
         ]
 
+    def arrivals(self, job: Job) -> DataFrame:
+        """A stream with the ``object_key`` of each file that lands in a job's folder. No content is read.
+
+        Spark announces each name once, and passes over empty and hidden files. Feeds that reuse names or deliver in
+        parts need the batch jobs, run on a schedule.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILES)
+        files = reader.load(self.bucket.read_path(job.folder), recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
+        below_folder = F.substr("path", F.lit(len(self.bucket.path(job.folder)) + 1))
+        return files.select(F.concat(F.lit(job.folder), below_folder).alias("object_key"))
+
+    def arrived(self, arrivals: DataFrame, jobs: Sequence[Job]) -> list[LandingFile]:
+        keys = {row.object_key for row in arrivals.collect()}
+        return sorted({file for job in jobs for file in self.list_files(job) if file.object_key in keys})
+
     def read_layout_rows(self, layout_path: str | None) -> list[LayoutRow]:
         if not layout_path or not self.bucket.exists(layout_path):
             raise LayoutError(f"there is no layout file {layout_path!r}")
@@ -77,14 +97,17 @@ class FolderLanding(Landing):
         return self._scan([]).select()
 
     def read_lines(self, files: Sequence[LandingFile]) -> DataFrame:
-        """Number the lines without sorting them: each split is counted, then shifted by the splits before it."""
+        """Number the lines without sorting them: each split is counted, then shifted by the splits before it.
+
+        The checkpoint fixes the splits, whose size would otherwise follow the number of executors from scan to scan.
+        """
         parts = [(file.file_id, part) for file in files for part in self._parts(file)]
         owners = local_frame(
             self.spark,
             [(file_id, part_no, part.uri) for part_no, (file_id, part) in enumerate(parts)],
             "file_id bigint, part_no int, uri string",
         )
-        lines = spool(self._scan([part for _, part in parts]))
+        lines = materialize(self._scan([part for _, part in parts]))
         so_far = Window.partitionBy("file_id").orderBy("part_no", "split_start")
         shift = F.sum("lines").over(so_far) - F.col("last_row")
         splits = (

@@ -59,6 +59,10 @@ class Landing(ABC):
     def list_files(self, job: Job) -> list[LandingFile]:
         """Everything in the job's folder, at any depth, without reading any content."""
 
+    @abstractmethod
+    def arrived(self, arrivals: DataFrame, jobs: Sequence[Job]) -> list[LandingFile]:
+        """The files in the jobs' folders that one batch of a stream of arrivals announces."""
+
     @abstractmethod
     def read_layout_rows(self, layout_path: str | None) -> list[LayoutRow]:
         """The start, end and name in each row of a layout file, as written."""

@@ -14,12 +14,6 @@ from loadbay.specs.job import Job
 from loadbay.specs.layout import LayoutRow
 
 
-def files_in_folders(inventory: DataFrame, jobs: Sequence[Job]) -> list[LandingFile]:
-    """List the folders of some jobs from inventory rows. Only names and times are fetched, as in any file listing."""
-    inside = inventory.where(reduce(or_, [F.col("object_key").startswith(job.folder) for job in jobs], F.lit(False)))
-    return [LandingFile(*row) for row in inside.select("modified_at", "object_key", "content_tag", "file_id").collect()]
-
-
 class TableLanding(Landing):
     """Reads ``landing_files``, one of the line tables and ``layout_fields``; see :mod:`loadbay.sources.dataset`."""
 
@@ -29,7 +23,13 @@ class TableLanding(Landing):
         self.layout_fields = layout_fields
 
     def list_files(self, job: Job) -> list[LandingFile]:
-        return files_in_folders(self.inventory, [job])
+        return self.arrived(self.inventory, [job])
+
+    def arrived(self, arrivals: DataFrame, jobs: Sequence[Job]) -> list[LandingFile]:
+        """Arrivals are rows of the inventory. Only names and times are fetched, as in any file listing."""
+        inside = reduce(or_, [F.col("object_key").startswith(job.folder) for job in jobs], F.lit(False))
+        listing = arrivals.where(inside).select("modified_at", "object_key", "content_tag", "file_id")
+        return [LandingFile(*row) for row in listing.collect()]
 
     def read_layout_rows(self, layout_path: str | None) -> list[LayoutRow]:
         rows = self.layout_fields.where(F.col("layout_path") == layout_path).collect()

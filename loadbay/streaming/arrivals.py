@@ -1,5 +1,6 @@
-"""Loads that follow a stream of arrivals: rows of ``landing_files``, in any order and batching.
+"""Loads that follow a stream of arrivals, in any order and batching.
 
+The stream is that of the table ``landing_files``, or :meth:`loadbay.sources.folder_landing.FolderLanding.arrivals`.
 See :func:`loadbay.streaming.runner.start_stream` for ``checkpoint`` and ``interval``.
 """
 
@@ -20,7 +21,6 @@ from loadbay.sinks.sliced_table import SlicedTable, balanced, sliced
 from loadbay.sinks.warehouse import companion
 from loadbay.sinks.whole_table import full_refresh
 from loadbay.sources.landing import Landing, LandingFile, arrival_frame
-from loadbay.sources.table_landing import files_in_folders
 from loadbay.specs.job import Job
 from loadbay.specs.mapping import Mapping
 from loadbay.specs.sales import SALES
@@ -44,7 +44,7 @@ def ingest_extracts(
     history.ensure(StructType.fromDDL(f"file_id bigint, line_no bigint, {mapping.ddl}"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        files = [file for file in files_in_folders(batch, jobs) if any(job.takes(file.object_key) for job in jobs)]
+        files = [file for file in landing.arrived(batch, jobs) if any(job.takes(file.object_key) for job in jobs)]
         if not files:
             return
         lines = landing.read_lines(files)
@@ -70,7 +70,7 @@ def follow_months(
     job.require_complete()
 
     def apply(batch: DataFrame, _: int) -> None:
-        backfill(job, site, mapping=mapping, files=files_in_folders(batch, [job]))
+        backfill(job, site, mapping=mapping, files=site.landing.arrived(batch, [job]))
 
     return start_stream(arrivals, apply, checkpoint, interval)
 
@@ -90,7 +90,7 @@ def follow_snapshots(
         full_refresh(cut_lines(lines, layout, keep=["file_id"]), site.table_name(job))
 
     def refresh(batch: DataFrame, _: int) -> None:
-        files = site.waiting(job, files_in_folders(batch, [job]))
+        files = site.waiting(job, site.landing.arrived(batch, [job]))
         current = site.ledger.last_arrival(job.table_name) if files else None
         for file in files:
             if file is not files[-1] or (current and file.arrival < current):

@@ -43,9 +43,10 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def datasets(data_root, tmp_path_factory) -> dict[str, str]:
-    """A generated dataset, and a hand-made one full of odd rows."""
+    """A generated dataset, a hand-made one full of odd rows, and one without any rows."""
     edge = write_dataset(tmp_path_factory.mktemp("edge"), EDGE_TABLES)
-    return {"generated": str(data_root / "sf0.001"), "edge": edge}
+    empty = write_dataset(tmp_path_factory.mktemp("empty"), {name: [] for name in EDGE_TABLES})
+    return {"generated": str(data_root / "sf0.001"), "edge": edge, "empty": empty}
 
 
 @pytest.fixture

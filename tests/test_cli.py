@@ -7,7 +7,11 @@ from dataclasses import asdict
 import pytest
 
 from loadbay.cli import main
-from tests.helpers import ORDERS, ORDERS_HEADER, deliver, values_of
+from loadbay.plans import fixed_width, landing, operations
+from loadbay.plans.sandbox import OWN_DATABASES
+from tests.helpers import ORDERS, ORDERS_HEADER, deliver, rows_of, values_of
+
+JOBS_HEADER = "table_name,job_kind,catalog_name,database_name,raw_file_folder,input_path,layout_path"
 
 
 @pytest.fixture
@@ -20,11 +24,22 @@ def folders(spark, bucket, tmp_path) -> list[str]:
     return ["--data-root", str(bucket), "--log-root", str(tmp_path / "logs"), "--no-archive-copy"]
 
 
-def test_fixed_width_loads_then_skips_or_fails(spark, bucket, folders, database, capsys):
+@pytest.fixture
+def orders_job(bucket, folders, database) -> list[str]:
+    mapping = deliver(bucket, "orders.json", json.dumps(asdict(ORDERS)))
+    return [*folders, "--table-name", "orders", "--database-name", database, "--mapping", str(mapping)]
+
+
+@pytest.fixture
+def cards_job(bucket, folders, database) -> list[str]:
     deliver(bucket, "cards.csv", ["Start,End,Field_Name", "1,2,id"])
+    layout = ["--input-path", "feeds/cards", "--layout-path", "cards.csv"]
+    return [*folders, "--table-name", "cards", "--database-name", database, *layout]
+
+
+def test_fixed_width_loads_then_skips_or_fails(spark, bucket, cards_job, database, capsys):
     deliver(bucket, "raw/cards/a.txt", ["abc"])
-    command = ["fixed-width", *folders, "--table-name", "cards", "--database-name", database]
-    command += ["--input-path", "feeds/cards", "--layout-path", "cards.csv"]
+    command = ["fixed-width", *cards_job]
     assert [main(command), main(command), main([*command, "--on-missing", "fail"])] == [0, 0, 1]
     assert main([*command, "--catalog-name", ""]) == 1
     statuses = [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
@@ -33,18 +48,58 @@ def test_fixed_width_loads_then_skips_or_fails(spark, bucket, folders, database,
 
 
 @pytest.mark.parametrize("command", ["monthly-extract", "backfill"])
-def test_extract_commands_take_a_mapping_file(spark, bucket, folders, database, command):
-    mapping = deliver(bucket, "orders.json", json.dumps(asdict(ORDERS)))
+def test_extract_commands_take_a_mapping_file(spark, bucket, orders_job, database, command):
     deliver(bucket, "raw/orders/a.G0875V00", [ORDERS_HEADER, "a,2026-01-05,1"])
-    job = ["--table-name", "orders", "--database-name", database, "--mapping", str(mapping)]
-    assert main([command, *folders, *job]) == 0
+    assert main([command, *orders_job]) == 0
     assert values_of(spark.table(f"{database}.orders")) == ["a"]
 
 
+def test_a_load_is_undone_by_the_id_that_it_printed(spark, bucket, orders_job, database, capsys):
+    table = f"{database}.orders"
+    deliver(bucket, "raw/orders/a.G0875V00", [ORDERS_HEADER, "jan,2026-01-05,1", "feb,2026-02-05,1", "x,,1", "x,,1"])
+    assert main(["monthly-extract", *orders_job]) == 0
+    deliver(bucket, "raw/orders/b.G0875V00", [ORDERS_HEADER, "wrong,2026-01-06,1"], day=2)
+    assert main(["monthly-extract", *orders_job, "--mode", "undoable"]) == 0
+    load_id = capsys.readouterr().out.splitlines()[-1].split("\t")[2].removeprefix("load ")
+    for command in (["undo", table, load_id], ["delete-months", table, "202602"], ["clean-undated", table]):
+        assert main(command) == 0
+    assert values_of(spark.table(table)) == ["jan", "x"]
+
+
+def test_following_a_folder_loads_old_files_that_land_late(spark, bucket, orders_job, database, tmp_path):
+    command = ["follow-extracts", *orders_job, "--checkpoint", str(tmp_path / "progress")]
+    deliver(bucket, "raw/orders/new é.G0875V00", [ORDERS_HEADER, "new feb,2026-02-05,1"], day=30)
+    assert main(command) == 0
+    deliver(bucket, "raw/orders/late/old.G0875V00", [ORDERS_HEADER, "jan,2026-01-05,1", "old feb,2026-02-05,1"], day=1)
+    assert main(command) == 0
+    assert values_of(spark.table(f"{database}.orders")) == ["jan", "new feb"]
+
+
+def test_following_snapshots_never_falls_back(spark, bucket, cards_job, database, tmp_path):
+    for day, shown in [(2, "2"), (1, "2"), (3, "3"), (4, "4")]:
+        deliver(bucket, f"raw/cards/{day}.txt", [str(day)], day)
+        assert main(["follow-snapshots", *cards_job, "--checkpoint", str(tmp_path / "progress")]) == 0
+        assert values_of(spark.table(f"{database}.cards")) == [shown]
+
+
+def test_a_real_site_can_be_audited_and_captured_for_the_plans(spark, bucket, folders, cards_job, database, tmp_path):
+    deliver(bucket, "raw/cards/loaded.txt", ["ab"])
+    assert main(["fixed-width", *cards_job]) == 0
+    assert main(["audit", f"{database}.runs", "--log-root", str(tmp_path / "logs")]) == 0
+    assert values_of(spark.table(f"{database}.runs"), "status") == ["SUCCESS"]
+    deliver(bucket, "raw/cards/waiting.txt", ["cd", "too long"], day=2)
+    jobs = deliver(bucket, "jobs.csv", [JOBS_HEADER, f"cards,fixed_width,spark_catalog,{database},raw,feed,cards.csv"])
+    captured = str(tmp_path / "captured")
+    assert main(["capture", *folders, str(jobs), captured]) == 0
+    assert values_of(landing.unprocessed_files(spark, captured), "object_key") == ["raw/cards/waiting.txt"]
+    lines = fixed_width.fixed_width_line_audit(spark, captured)
+    assert rows_of(lines.select("line_count", "long_lines")) == {(2, 1): 1}
+    assert values_of(operations.table_freshness(spark, captured), "succeeded") == [1]
+
+
 def test_run_all_reports_each_job(bucket, folders, database, capsys):
-    header = "table_name,job_kind,catalog_name,database_name,raw_file_folder,input_path,layout_path"
     jobs = [f"cards,fixed_width,lake,{database},raw,feed,cards.csv", "sales,monthly_extract,lake,,raw,,"]
-    assert main(["run-all", *folders, str(deliver(bucket, "jobs.csv", [header, *jobs]))]) == 1
+    assert main(["run-all", *folders, str(deliver(bucket, "jobs.csv", [JOBS_HEADER, *jobs]))]) == 1
     lines = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
     assert lines == [["SKIPPED", "cards"], ["REFUSED", "sales"]]
 
@@ -53,3 +108,9 @@ def test_a_plan_is_written_as_parquet(spark, datasets, tmp_path):
     output = str(tmp_path / "months")
     assert main(["plan", "staged_months", datasets["edge"], "--output", output]) == 0
     assert spark.read.parquet(output).count() == 5
+
+
+def test_a_plan_leaves_no_trial_tables_behind(spark, datasets, capsys):
+    assert main(["plan", "month_replace_backup", datasets["edge"]]) == 0
+    assert "transactiondate" in capsys.readouterr().out
+    assert spark.catalog.listDatabases(f"{OWN_DATABASES}*") == []

@@ -7,6 +7,7 @@ import pytest
 
 from loadbay import MONTHLY_EXTRACT, Job, JobFailed, backfill, load_monthly_extract, load_strictly, load_with_quarantine
 from loadbay.errors import ColumnCountError, ColumnNameError, FileCountError
+from loadbay.functions.csv_fields import MAX_FIELDS
 from loadbay.sinks.month_table import Change
 from tests.helpers import ORDERS, ORDERS_HEADER, deliver, logged_statuses, rows_of, values_of
 
@@ -54,6 +55,7 @@ def test_loads_create_the_base_and_then_replace_the_months_they_mention(spark, s
         (None, FileCountError),
         ([], ColumnCountError),
         ([ORDERS_HEADER + ",a,b"], ColumnCountError),
+        ([ORDERS_HEADER + "," * MAX_FIELDS], ColumnCountError),
         ([ORDERS_HEADER + ",fee"], ColumnNameError),
         (["ORDER,Order.Day,FEE"], ColumnNameError),
     ],
@@ -132,3 +134,11 @@ def test_strict_backlog_archives_clean_files_only(site, bucket):
     assert values_of(base(site)) == ["clean", "later"]
     assert [file.name for file in site.waiting(JOB)] == ["dirty.csv"]
     assert logged_statuses(site) == ["SUCCESS", "FAILED", "SUCCESS"]
+
+
+@pytest.mark.parametrize("load", [backfill, load_strictly])
+def test_a_hidden_file_does_not_hold_up_the_backlog(site, bucket, load):
+    send(bucket, "_hidden", ["hidden,2026-01-05,1"], day=1)
+    send(bucket, "plain", ["plain,2026-02-05,1"], day=2)
+    assert [run.status for run in load(JOB, site, mapping=ORDERS)] == ["FAILED", "SUCCESS"]
+    assert values_of(base(site)) == ["plain"]

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.functions.csv_fields import field_count, parse_fields
+from loadbay.functions.csv_fields import MAX_FIELDS, field_count, parse_fields
 from loadbay.functions.dates import month_key
 from loadbay.functions.text import WHITE_SPACE, safe_name, safe_names
 from loadbay.functions.values import read_amount, read_date, read_value, repair_amount, repair_date
@@ -78,3 +78,16 @@ def test_written_fields_are_read_back(spark):
     parsed = evaluate(spark, lines, parse_fields(F.col("text"), 4))
     assert dict(zip(lines, map(tuple, parsed), strict=True)) == dict(zip(lines, expected, strict=True))
     assert evaluate(spark, lines, field_count(F.col("text"))) == widths
+
+
+def test_any_number_of_surplus_fields_is_dropped_and_long_values_stay_whole(spark):
+    commas = "," * (MAX_FIELDS + 1)
+    expected = {
+        "a,b" + commas: ("a", "b", None),
+        ' "a,\\",b" ,c"d,e' + commas + '"': ('a,",b', 'c"d', "e"),
+        f'a,"{commas}",c': ("a", commas, "c"),
+        f'"{commas}","': (commas, None, None),
+        "," * MAX_FIELDS: (None, None, None),
+        "," * (MAX_FIELDS - 1): (None, None, None),
+    }
+    assert evaluate(spark, list(expected), parse_fields(F.col("text"), 3)) == list(expected.values())

@@ -65,6 +65,22 @@ def test_empty_failing_and_rejected_loads_change_nothing(base, history, staged):
     assert rows_of(base.read()) == rows_of(history)
 
 
+def test_a_create_that_fails_can_be_repeated(spark, warehouse, history):
+    table = MonthTable(spark, warehouse.name("base"), "day")
+    with pytest.raises(Exception, match="disk full"):
+        table.create(history.repartition(2).selectExpr("if(id = 3, raise_error('disk full'), id) AS id", "day"))
+    assert rows_of(table.create(history).read()) == rows_of(history)
+
+
+def test_compacting_rewrites_only_scattered_months(spark, base, tmp_path):
+    for key in (21, 22):
+        base.append(frame(spark, {key: 2}))
+    before, january = rows_of(base.read()), files_of(tmp_path, "202401")
+    assert maintenance.compact(base.storage) == ["202402"]
+    assert len(files_of(tmp_path, "202402")) == 1 and files_of(tmp_path, "202401") == january
+    assert rows_of(base.read()) == before
+
+
 def test_undated_rows_can_be_replaced_like_a_month(base, staged):
     base.replace_months(staged, undated="replace")
     assert values_of(base.read_undated()) == [40]
