@@ -15,36 +15,45 @@ CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "t
 MAX_FIELDS = 20_480
 
 QUOTED_TEXT = rf'{PADDING}"(?:[^"\\]++|\\.?)*+"?+'
+FIELD = rf"(?:{QUOTED_TEXT})?+[^,]*+"
 QUOTE_AFTER_LAST_COMMA = rf'(?s)\A((?:.*,)?+{PADDING})"\z'
 
 
 def field_names(width: int) -> list[str]:
-    """The names that :func:`parse_fields` gives to the fields, by position."""
+    """Names for fields by their position, as Spark's CSV reader gives them."""
     return [f"_c{position}" for position in range(width)]
 
 
 def parse_fields(line: Column, width: int) -> Column:
     """The first ``width`` fields of a line, as a struct of strings.
 
-    Spark would take a quote that opens at the very end of a line for a value. Such a quote is dropped first;
-    where it closes a field instead, the end of the line does the same. A line that is long enough to hold more than
-    ``MAX_FIELDS`` fields sheds those beyond ``width`` before the parser sees it.
+    A line that is long enough to hold more than ``MAX_FIELDS`` sheds its surplus fields before the parser sees it.
     """
-
-    def without_last_quote(text: Column) -> Column:
-        return F.regexp_replace(text, QUOTE_AFTER_LAST_COMMA, "$1")
-
-    without_surplus = F.regexp_replace(line, rf"(?s)\A((?:(?:{QUOTED_TEXT})?+[^,]*+,){{{width}}}+).*", "$1")
+    without_surplus = F.regexp_replace(line, rf"(?s)\A((?:{FIELD},){{{width}}}+).*", "$1")
     line = (
-        F.when(F.octet_length(line) >= MAX_FIELDS, without_last_quote(without_surplus))
-        .when(line.endswith('"'), without_last_quote(line))
+        F.when(F.octet_length(line) >= MAX_FIELDS, _without_last_quote(without_surplus))
+        .when(line.endswith('"'), _without_last_quote(line))
         .otherwise(line)
     )
     return F.from_csv(line, ", ".join(f"{name} string" for name in field_names(width)), CSV_OPTIONS)
 
 
+def all_fields(line: Column) -> Column:
+    """The fields of a line of unknown width, such as a header, as an array. This is slower than a known width."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f"(?s),({FIELD})"))
+    return F.transform(written, lambda field: parse_fields(field, 1)["_c0"])
+
+
 def field_count(line: Column) -> Column:
     """The number of fields in a line, empty ones included."""
     led = F.concat(F.lit(","), line)
     unquoted = F.when(line.contains('"'), F.regexp_replace(led, f"(?s),{QUOTED_TEXT}", ",")).otherwise(led)
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
+
+
+def _without_last_quote(line: Column) -> Column:
+    """Drop a quote that opens at the very end of a line, which Spark would take for a value.
+
+    Where such a quote closes a field instead, the end of the line does the same.
+    """
+    return F.regexp_replace(line, QUOTE_AFTER_LAST_COMMA, "$1")

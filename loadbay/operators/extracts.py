@@ -4,15 +4,17 @@ A file's *header* is its first line that is not blank. Every later such line is
 Spark's CSV reader takes the names of one file and reads all others by position; these operators do not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadbay.errors import ColumnCountError, ColumnNameError, HeaderError
-from loadbay.functions.csv_fields import MAX_FIELDS, field_count, field_names, parse_fields
+from loadbay.functions.csv_fields import MAX_FIELDS, all_fields, field_count, field_names, parse_fields
 from loadbay.functions.text import is_blank
 from loadbay.operators.evaluation import computed_once
 from loadbay.operators.joins import join_lookup
-from loadbay.session import local_frame, pin
+from loadbay.session import pin
 from loadbay.specs.mapping import Mapping
 
 ACCEPTED = "accepted"
@@ -21,16 +23,12 @@ ACCEPTED = "accepted"
 TOP_LINES = 100
 
 
-def split_by_header(records: DataFrame, header: str) -> DataFrame:
+def split_by_header(records: DataFrame, header: Sequence[str | None]) -> DataFrame:
     """Split the record lines of one file into a text column for each field of its header."""
-    text = F.col("line_text")
-    header_line = local_frame(records.sparkSession, [[header]], "line_text string")
-    (width,) = header_line.select(field_count(text)).first()
-    if width >= MAX_FIELDS:
-        raise ColumnCountError(f"the header has {width} columns")
-    fields = parse_fields(text, width).alias("fields")
-    names = zip(header_line.select(fields).first().fields, field_names(width), strict=True)
-    return records.select(fields).select("fields.*").toDF(*[name or fallback for name, fallback in names])
+    if len(header) >= MAX_FIELDS:
+        raise ColumnCountError(f"the header has {len(header)} columns")
+    names = [name or by_position for name, by_position in zip(header, field_names(len(header)), strict=True)]
+    return records.select(parse_fields(F.col("line_text"), len(names)).alias("fields")).select("fields.*").toDF(*names)
 
 
 def check_headers(lines: DataFrame, mapping: Mapping) -> DataFrame:
@@ -121,9 +119,8 @@ def _assess(first_lines: DataFrame, mapping: Mapping) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        computed_once(first_lines.withColumn("header", parse_fields(F.lower("line_text"), max(mapping.widths))))
-        .withColumn("names", F.array("header.*"))
-        .withColumn("column_count", F.coalesce(field_count(F.col("line_text")), F.lit(0)))
+        first_lines.withColumn("names", all_fields(F.lower("line_text")))
+        .withColumn("column_count", F.coalesce(F.array_size("names"), F.lit(0)))
         .withColumn("positions", F.transform(wanted, position))
         .withColumn("missing_headers", F.array_join(F.filter(wanted, lambda _, at: F.col("positions")[at] < 0), ","))
         .select(

@@ -8,19 +8,25 @@ from loadbay.errors import LoadError
 from loadbay.sinks.catalogs import is_transactional
 from loadbay.sinks.warehouse import companion
 
+# The comment by which a later run knows that a table is its own to discard.
+WORKING_TABLE = "Working table of loadbay. The next load discards it."
+
 
 def rebuild(rows: DataFrame, name: str) -> DataFrame:
     """Discard a working table with its data, write it anew and return it as stored.
 
     A Parquet table is in the catalog before its first file is written, so the next rebuild clears whatever a killed
-    run left behind. Use :func:`full_refresh` for tables that have readers.
+    run left behind. A table that no rebuild made is refused. Use :func:`full_refresh` for tables that have readers.
     """
     spark = rows.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name} PURGE")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).description != WORKING_TABLE:
+            raise LoadError(f"{name} is not a working table of a load; rename it")
+        spark.sql(f"DROP TABLE {name} PURGE")
     if is_transactional(spark, name):
-        rows.writeTo(name).create()
+        rows.writeTo(name).tableProperty("comment", WORKING_TABLE).create()
     else:
-        spark.catalog.createTable(name, source="parquet", schema=rows.schema)
+        spark.catalog.createTable(name, source="parquet", schema=rows.schema, description=WORKING_TABLE)
         rows.write.insertInto(name)
     return spark.table(name)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.errors import LayoutError, LoadError
+from loadbay.functions.csv_fields import all_fields
 from loadbay.functions.text import fingerprint, is_blank
 from loadbay.operators.extracts import split_by_header
 from loadbay.operators.joins import join_lookup
@@ -19,6 +20,9 @@ from loadbay.specs.layout import LAYOUT_HEADERS, LayoutRow
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# The endings of compressed files that Spark cannot split, so that one task has to unpack each.
+UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
 # Spark's row ids hold the task in their high bits, and count its rows below this number.
 ROWS_PER_TASK = 2**33
 
@@ -83,17 +87,20 @@ class FolderLanding(Landing):
         return not any(map(_is_hidden, _filled(self.bucket.list(file.object_key))))
 
     def read_text(self, file: LandingFile) -> DataFrame:
-        return self._scan(self._parts(file)).select("line_text")
+        parts = self._parts(file)
+        return _shared_out(self._scan(parts), parts)
 
     def read_delimited(self, file: LandingFile) -> DataFrame:
         """The header is found by reading one split. Its part is scanned alone, so that each task holds one split."""
         filled = ~is_blank(F.col("line_text"))
         parts = self._parts(file)
-        while parts:
-            head = self._scan([parts.pop(0)]).withColumn("row_id", F.col("row_id") % ROWS_PER_TASK).where(filled)
-            if header := head.first():
-                is_header = (F.col("split_start") == header.split_start) & (F.col("row_id") == header.row_id)
-                return split_by_header(head.where(~is_header).union(self._scan(parts).where(filled)), header.line_text)
+        for part_no, part in enumerate(parts, start=1):
+            lines = self._scan([part]).withColumn("row_id", F.col("row_id") % ROWS_PER_TASK).where(filled)
+            if header := lines.withColumn("fields", all_fields(F.col("line_text"))).first():
+                records = lines.where((F.col("split_start") != header.split_start) | (F.col("row_id") != header.row_id))
+                if later_parts := parts[part_no:]:
+                    records = records.union(self._scan(later_parts).where(filled))
+                return split_by_header(_shared_out(records, parts), header.fields)
         return self._scan([]).select()
 
     def read_lines(self, files: Sequence[LandingFile]) -> DataFrame:
@@ -150,6 +157,12 @@ class FolderLanding(Landing):
         )
 
 
+def _shared_out(lines: DataFrame, parts: Sequence[StoredObject]) -> DataFrame:
+    """The text of the lines. Tasks that must unpack a whole part hand the parsing and writing on to the others."""
+    text = lines.select("line_text")
+    return text.hint("rebalance") if any(part.key.endswith(UNSPLITTABLE) for part in parts) else text
+
+
 def _filled(objects: Iterable[StoredObject]) -> list[StoredObject]:
     """The objects of a delivery that hold lines, in order of name."""
     parts = (stored for stored in objects if stored.size_bytes and not stored.key.endswith(f"/{COMPLETE_MARKER}"))

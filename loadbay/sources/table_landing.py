@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from loadbay.functions.csv_fields import all_fields
 from loadbay.functions.text import is_blank
 from loadbay.operators.extracts import TOP_LINES, split_by_header
 from loadbay.sources.landing import Landing, LandingFile
@@ -40,14 +41,17 @@ class TableLanding(Landing):
 
     def read_delimited(self, file: LandingFile) -> DataFrame:
         filled = self.read_lines([file]).where(~is_blank(F.col("line_text")))
-        in_order = filled.orderBy("line_no")
-        header = in_order.where(F.col("line_no") <= TOP_LINES).first() or in_order.first()
+        header = _first_line(filled.where(F.col("line_no") <= TOP_LINES)) or _first_line(filled)
         if header is None:
             return filled.select()
-        return split_by_header(filled.where(F.col("line_no") > header.line_no), header.line_text)
+        return split_by_header(filled.where(F.col("line_no") > header.line_no), header.fields)
 
     def read_lines(self, files: Sequence[LandingFile]) -> DataFrame:
         return self.lines.where(F.col("file_id").isin([file.file_id for file in files]))
 
     def archive(self, file: LandingFile, archive_key: str) -> None:
         """Lines are stored by ``file_id``, so the ledger's receipt is enough to put them under the new key."""
+
+
+def _first_line(lines: DataFrame) -> Row | None:
+    return lines.orderBy("line_no").limit(1).select("line_no", all_fields(F.col("line_text")).alias("fields")).first()

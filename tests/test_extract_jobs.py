@@ -86,6 +86,14 @@ def test_a_retry_adds_undated_rows_once_but_a_new_delivery_adds_them_again(site,
     assert site.ledger.read().select("archive_key").distinct().count() == 2
 
 
+def test_someone_elses_table_is_not_dropped_to_make_room_for_staging(spark, site, bucket):
+    spark.range(3).write.saveAsTable(site.table_name(JOB, "staging"))
+    send(bucket, "a", ["jan,2026-01-05,1"])
+    with pytest.raises(JobFailed, match="rename it"):
+        load_monthly_extract(JOB, site, mapping=ORDERS)
+    assert spark.table(site.table_name(JOB, "staging")).count() == 3
+
+
 def test_strict_mode_fails_on_an_unreadable_value(site, bucket):
     send(bucket, "a", ["empty,,", "bad,2026-01-05,$5"])
     with pytest.raises(JobFailed, match=r"fee cannot be read as decimal\(18,2\): \$5"):

@@ -1,5 +1,7 @@
 """Finding and reading real files."""
 
+import gzip
+
 import pytest
 
 from loadbay import FIXED_WIDTH, Dataset, FolderLanding, Job
@@ -77,6 +79,17 @@ def test_only_the_first_header_is_dropped_wherever_it_lies(landing, bucket, smal
     assert rows_of(records) == {("A", "B", None): 304}
 
 
+def test_a_gzip_file_is_parsed_by_many_tasks(landing, bucket, configure):
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    lines = ["A,B", *(f"{number},x" for number in range(500))]
+    deliver(bucket, "raw/packed/a.csv.gz", gzip.compress("\n".join(lines).encode()))
+    (file,) = landing.candidates(Job("packed", FIXED_WIDTH, suffix_pattern=r"\.gz"))
+    text, records = landing.read_text(file), landing.read_delimited(file)
+    assert rows_of(text) == {(line,): 1 for line in lines}
+    assert rows_of(records) == {(str(number), "x"): 1 for number in range(500)}
+    assert text.rdd.getNumPartitions() > 1 and records.rdd.getNumPartitions() > 1
+
+
 def test_a_dirty_extract_reads_as_with_sparks_csv_reader(spark, landing, bucket, data_root):
     data = Dataset(spark, data_root / "sf0.01")
     tables = data.landing(MEMBER_TRANS.job_kind)
