@@ -7,14 +7,15 @@ end of the line, and a backslash escapes a quote inside it. Empty and missing fi
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import PADDING
+from loadbay.functions.text import PADDING, matches
 
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
 # Spark's CSV parser fails the whole query on a line with more fields than this.
 MAX_FIELDS = 20_480
 
-QUOTED_TEXT = rf'{PADDING}"(?:[^"\\]++|\\.?)*+"?+'
+OPEN_QUOTE = rf'{PADDING}"(?:[^"\\]++|\\.?)*+'
+QUOTED_TEXT = f'{OPEN_QUOTE}"?+'
 FIELD = rf"(?:{QUOTED_TEXT})?+[^,]*+"
 QUOTE_AFTER_LAST_COMMA = rf'(?s)\A((?:.*,)?+{PADDING})"\z'
 
@@ -51,6 +52,11 @@ def field_count(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a line opens a quote that it does not close."""
+    return line.contains('"') & matches(line, f"(?:{FIELD},)*+{OPEN_QUOTE}")
+
+
 def _without_last_quote(line: Column) -> Column:
     """Drop a quote that opens at the very end of a line, which Spark would take for a value.
 

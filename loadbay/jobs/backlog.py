@@ -38,9 +38,10 @@ def backfill(
     if not files:
         return []
     with failure_logged(job, site):
-        records, errors = _read_extracts(site.landing, files, mapping)
-        staged = rebuild(conform(records, mapping, keep=["file_id"]), site.table_name(job, "staging"))
-        changes = _apply_latest(job, site, mapping, files, staged)
+        extracts = _Extracts(site.landing, files, mapping)
+        errors = extracts.errors
+        rows = conform(extracts.records(), mapping, keep=["file_id"])
+        changes = _apply_latest(job, site, mapping, files, rebuild(rows, site.table_name(job, "staging")))
         return [
             log_failure(job, site, file, errors[file]) if file in errors else finish(job, site, file, changes[file])
             for file in files
@@ -60,16 +61,17 @@ def load_strictly(
     if not files:
         return []
     with failure_logged(job, site):
-        records, errors = _read_extracts(site.landing, files, mapping)
+        extracts = _Extracts(site.landing, files, mapping)
         bad_line = F.when(unreadable_names(mapping.types).isNotNull(), F.col("line_no"))
-        rows = conform(records.withColumn("bad_line", bad_line), mapping, keep=["file_id", "bad_line"])
+        rows = conform(extracts.records().withColumn("bad_line", bad_line), mapping, keep=["file_id", "bad_line"])
         findings = _per_file(rows, mapping, F.count("bad_line").alias("bad"), F.min("bad_line").alias("first_bad"))
+    errors = dict(extracts.errors)
     for file in files:
         if (found := findings.get(file.file_id)) and found.bad:
             errors[file] = UnreadableRecordsError(found.bad, found.first_bad)
 
     def load(file: LandingFile) -> Change:
-        own_rows = conform(records.where(F.col("file_id") == file.file_id), mapping)
+        own_rows = conform(extracts.records(file), mapping)
         site.base_table(job, mapping).replace_from_loads(own_rows.withColumn(LOAD_ID, F.lit(file.delivery_id)))
         return _change(findings.get(file.file_id))
 
@@ -84,17 +86,22 @@ def load_strictly(
     return runs
 
 
-def _read_extracts(
-    landing: Landing, files: Sequence[LandingFile], mapping: Mapping
-) -> tuple[DataFrame, dict[LandingFile, LoadError]]:
-    """The text records of the files that can be loaded, and the error that refuses each of the others."""
-    errors = {file: LoadError("Spark cannot read a hidden file") for file in files if not landing.is_readable(file)}
-    readable = [file for file in files if file not in errors]
-    lines = landing.read_lines(readable)
-    headers = check_headers(lines, mapping)
-    by_id = {header.file_id: header for header in headers.collect()}
-    errors |= {file: error for file in readable if (error := header_error(by_id.get(file.file_id)))}
-    return text_records(lines, mapping, headers), errors
+class _Extracts:
+    """Some files whose headers have been checked. ``errors`` holds the reason for each that cannot be loaded."""
+
+    def __init__(self, landing: Landing, files: Sequence[LandingFile], mapping: Mapping):
+        readable = [file for file in files if landing.is_readable(file)]
+        self.mapping = mapping
+        self.lines = landing.read_lines(readable)
+        self.headers = check_headers(self.lines, mapping)
+        by_id = {header.file_id: header for header in self.headers.collect()}
+        self.errors = {file: LoadError("Spark cannot read a hidden file") for file in set(files) - set(readable)}
+        self.errors |= {file: error for file in readable if (error := header_error(by_id.get(file.file_id)))}
+
+    def records(self, file: LandingFile | None = None) -> DataFrame:
+        """The text records of all accepted files, or of one. Lines of other files are not parsed."""
+        lines = self.lines if file is None else self.lines.where(F.col("file_id") == file.file_id)
+        return text_records(lines, self.mapping, self.headers)
 
 
 def _apply_latest(
@@ -115,7 +122,7 @@ def _apply_latest(
     wanted = local_frame(site.spark, parts, f"file_id bigint, _month string, {LOAD_ID} string")
     with_month = staged.withColumn("_month", F.coalesce(month_key(column(mapping.date_column)), F.lit(NO_MONTH)))
     latest = join_lookup(with_month, wanted, ["file_id", "_month"]).drop("file_id", "_month")
-    site.base_table(job, mapping).replace_from_loads(latest)
+    site.base_table(job, mapping).replace_from_loads(latest, stored=True)
     return changes
 
 

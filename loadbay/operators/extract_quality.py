@@ -1,15 +1,18 @@
-"""Control totals of sales extracts, and the repair of their dates and fees."""
+"""Control totals of sales extracts, and the repair of their dates, fees and broken records."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.csv_fields import ends_inside_quotes, field_count
 from loadbay.functions.text import is_blank
 from loadbay.functions.values import read_amount, read_date, repair_amount, repair_date, total
 from loadbay.operators.conform import unreadable_names
 from loadbay.operators.evaluation import computed_once
 from loadbay.operators.extracts import accepted_lines, check_headers, split_records
+from loadbay.operators.joins import join_lookup
+from loadbay.operators.ranking import number_within
 from loadbay.specs.sales import SALES
 
 
@@ -59,6 +62,34 @@ def repair_values(text_rows: DataFrame) -> DataFrame:
     )
 
 
+def broken_records(lines: DataFrame) -> DataFrame:
+    """The records that a line break inside quotes has split in two, each put together again as ``record_text``.
+
+    A load makes two rows of such a record: one without its last ``lost_fields``, and one of nonsense. It is recognised
+    by a record that ends inside quotes, followed by a line that does not, and that completes it to the header's width.
+    Line numbers may have gaps, so all of them are ranked to find the next line, but without the text of sound lines.
+    """
+    text = F.col("line_text")
+    head = F.when(F.col("is_record") & ends_inside_quotes(text), F.struct("line_no", "line_text", "column_count"))
+    marked = accepted_lines(lines, check_headers(lines, SALES)).select("file_id", "line_no", head.alias("head"))
+    ranked = number_within(marked, ["file_id"], ["line_no"], "place")
+    heads = ranked.where(F.col("head").isNotNull()).select("file_id", (F.col("place") + 1).alias("place"), "head")
+    wanted = ranked.drop("head").join(heads, ["file_id", "place"])
+    whole = F.concat("head.line_text", F.lit("\n"), text)
+    completes = ~ends_inside_quotes(whole) & (field_count(whole) == F.col("head.column_count"))
+    return (
+        join_lookup(lines, wanted, ["file_id", "line_no"])
+        .where(completes & ~ends_inside_quotes(text))
+        .select(
+            "file_id",
+            "head.line_no",
+            F.col("line_no").alias("next_line_no"),
+            (F.col("head.column_count") - field_count(F.col("head.line_text"))).alias("lost_fields"),
+            whole.alias("record_text"),
+        )
+    )
+
+
 def _repaired(
     name: str, state_name: str, read: Callable[[Column], Column], repair: Callable[[Column], Column]
 ) -> tuple[Column, Column]:

@@ -34,7 +34,8 @@ def estimate_fees(sales: DataFrame, train_before: date) -> DataFrame:
     )
     medians = (
         counts.where(fee.isNotNull())
-        .select(_likenesses(), _coarse(fee.cast("double")).alias("fee"), rows)
+        .withColumn("fee", _coarse(fee.cast("double")))
+        .select(_likenesses(), "fee", rows)
         .groupBy("level", "likeness")
         .agg(F.percentile("fee", 0.5, rows).alias("median"), F.sum(rows).alias("support"))
         .where((F.col("support") >= MIN_TRAINING_ROWS) | (F.col("level") == len(LEVELS) - 1))

@@ -46,10 +46,12 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
     ``counts_bytes`` marks files whose sender pads by UTF-8 bytes; their positions count bytes. Unused positions are
     padding of a right-aligned field after them, or else of a left-aligned field before them. The windows run over one
-    row per position of a file.
+    row per position of a file's usual record, however long a few stray lines are.
     """
-    units = pin(_position_units(lines))
-    stretches = _stretches(_position_statistics(_pair_counts(join_lookup(lines, units, ["file_id"]))))
+    lines = lines.where(F.ltrim("line_text") != "")
+    shapes = pin(_line_shapes(lines))
+    pairs = join_lookup(_pair_counts(join_lookup(lines, shapes, ["file_id"])), shapes, ["file_id"])
+    stretches = _stretches(_position_statistics(pairs.where(F.col("position") <= F.col("reach"))))
 
     digits = F.col("last_position") - F.col("position") + 1
     quantity = (F.col("kind") == "number") & (F.col("has_point") | (digits <= MAX_QUANTITY_DIGITS))
@@ -63,7 +65,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .withColumn("field_no", F.row_number().over(_in_order()))
         .select("file_id", "field_no", "field_start", "field_end", "kind", "filled_share", "evidence")
     )
-    return join_lookup(fields, units, ["file_id"])
+    return join_lookup(fields, shapes, ["file_id"]).drop("reach")
 
 
 def compare_with_layouts(proposed: DataFrame, feeds: DataFrame, declared: DataFrame) -> DataFrame:
@@ -83,15 +85,21 @@ def compare_with_layouts(proposed: DataFrame, feeds: DataFrame, declared: DataFr
     )
 
 
-def _position_units(lines: DataFrame) -> DataFrame:
-    """Per file, whether more of its lines agree in their number of bytes than in their number of characters."""
+def _line_shapes(lines: DataFrame) -> DataFrame:
+    """Per file, whether more of its lines agree in their number of bytes than in their number of characters.
+
+    ``reach`` is the length, in that unit, beyond which too few lines go for a field to lie there.
+    """
     lengths = F.stack(F.lit(2), F.lit(False), F.length("line_text"), F.lit(True), F.octet_length("line_text"))
+    best = F.struct("agreeing", ~F.col("counts_bytes"))
     return (
         lines.select("file_id", lengths.alias("counts_bytes", "length"))
         .groupBy("file_id", "counts_bytes", "length")
         .count()
+        .groupBy("file_id", "counts_bytes")
+        .agg(F.max("count").alias("agreeing"), F.percentile("length", 1 - NOISE / 2, F.col("count")).alias("reach"))
         .groupBy("file_id")
-        .agg(F.max_by("counts_bytes", F.struct("count", ~F.col("counts_bytes"))).alias("counts_bytes"))
+        .agg(F.max_by("counts_bytes", best).alias("counts_bytes"), F.max_by("reach", best).alias("reach"))
     )
 
 
@@ -189,7 +197,7 @@ def _position_statistics(pairs: DataFrame) -> DataFrame:
 
 
 def _pair_counts(lines: DataFrame) -> DataFrame:
-    """The number of non-blank lines per file, position, ``prior`` character and ``this`` one.
+    """The number of lines, none of them empty, per file, position, ``prior`` character and ``this`` one.
 
     Tasks count whole Arrow batches, as a row per character would be a hundred times the input. All characters beyond
     ASCII count as one letter, and so does a single space between two words, which is no padding. The counting function
@@ -215,8 +223,7 @@ def _pair_counts(lines: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.repeat(file_id, len(pairs)), pairs, counts], ["file_id", "pair", "lines"])
 
     return (
-        lines.where(F.ltrim("line_text") != "")
-        .select("file_id", "counts_bytes", F.make_valid_utf8("line_text").alias("line_text"))
+        lines.select("file_id", "counts_bytes", F.make_valid_utf8("line_text").alias("line_text"))
         .mapInArrow(count_pairs, "file_id bigint, pair bigint, lines bigint")
         .groupBy("file_id", "pair")
         .agg(F.sum("lines").alias("lines"))

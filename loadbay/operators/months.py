@@ -65,7 +65,7 @@ def impact(base: DataFrame, staged: DataFrame, date_column: str, fee_column: str
     """Rows and fees of each month before and after a replace, and its ``effect`` on the month."""
     is_staged, fee, undated = F.col("is_staged"), column(fee_column), F.col("month").isNull()
     months = (
-        _both_sides(base, staged, [date_column, fee_column])
+        both_sides(base, staged, [date_column, fee_column])
         .groupBy(month_key(column(date_column)).alias("month"))
         .agg(
             F.count_if(~is_staged).alias("base_rows"),
@@ -97,7 +97,7 @@ def row_diff(base: DataFrame, staged: DataFrame, date_column: str, content: Sequ
     """The contents that the replaced months hold a different number of times before and after."""
     dated = staged.where(column(date_column).isNotNull())
     return (
-        _both_sides(replaced_rows(base, staged, date_column), dated, content)
+        both_sides(replaced_rows(base, staged, date_column), dated, content)
         .groupBy(*content)
         .agg(F.count_if(~F.col("is_staged")).alias("base_copies"), F.count_if("is_staged").alias("staged_copies"))
         .where(F.col("base_copies") != F.col("staged_copies"))
@@ -108,7 +108,7 @@ def coverage_loss(base: DataFrame, staged: DataFrame, date_column: str, club_col
     """Per month and club, the base rows of days for which staging brings nothing of that club."""
     is_staged = F.col("is_staged")
     days = (
-        _both_sides(replaced_rows(base, staged, date_column), staged, [date_column, club_column, fee_column])
+        both_sides(replaced_rows(base, staged, date_column), staged, [date_column, club_column, fee_column])
         .groupBy(column(date_column).alias("day"), club_column)
         .agg(F.bool_or(is_staged).alias("is_staged"), F.count("*").alias("rows"), F.sum(fee_column).alias("fee"))
     )
@@ -127,7 +127,7 @@ def coverage_loss(base: DataFrame, staged: DataFrame, date_column: str, club_col
     )
 
 
-def _both_sides(base: DataFrame, staged: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Both tables as one, so that one aggregation compares them and no join is needed."""
+def both_sides(base: DataFrame, staged: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Some columns of both tables, marked by ``is_staged``, so that one aggregation compares them without a join."""
     names = [quoted(name) for name in names]
     return base.selectExpr(*names, "false AS is_staged").union(staged.selectExpr(*names, "true AS is_staged"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.errors import ColumnCountError, ColumnNameError, FileCountError, HeaderError, ParameterError
 from loadbay.jobs.monthly_extract import load_monthly_extract, load_with_quarantine, stage_extract
 from loadbay.operators.conform import cast_rejects
-from loadbay.operators.extract_quality import quality_report, repair_values
+from loadbay.operators.extract_quality import broken_records, quality_report, repair_values
 from loadbay.operators.extracts import check_headers, text_records, with_verdicts
 from loadbay.operators.landing import candidates
 from loadbay.plans.feeds import MEMBER_TRANS
@@ -105,5 +105,10 @@ def extract_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_values(_text_records(spark, data_dir))
 
 
+def extract_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a line break inside quotes has split in two, put together again for the sender to confirm."""
+    return broken_records(Dataset(spark, data_dir).table("extract_lines"))
+
+
 def _text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_records(Dataset(spark, data_dir).table("extract_lines"), SALES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.dates import month_key
 from loadbay.jobs import maintenance
-from loadbay.operators import months
+from loadbay.operators import months, plausibility
 from loadbay.operators.sales_reports import monthly_summary, monthly_totals
 from loadbay.plans.sandbox import Sandbox
 from loadbay.session import pin
@@ -13,7 +13,7 @@ from loadbay.sinks.month_table import MonthTable
 from loadbay.sinks.summary_table import SummaryTable
 from loadbay.sinks.whole_table import rebuild
 from loadbay.sources.dataset import Dataset
-from loadbay.specs.sales import SALES, TRANSACTION_KEY
+from loadbay.specs.sales import CODES, SALES, TRANSACTION_KEY
 
 DATE = SALES.date_column
 STAGED_LOAD = "staging"
@@ -123,6 +123,16 @@ def month_coverage_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.coverage_loss(*_given(spark, data_dir), DATE, "clubno", "adminfee")
 
 
+def staged_new_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The club, office, campaign and other codes that staging brings and the base table has never held."""
+    return plausibility.new_codes(*_given(spark, data_dir), CODES)
+
+
+def staged_fee_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged sales whose fee is over twenty times what is usual for their transaction type."""
+    return plausibility.fee_outliers(*_given(spark, data_dir), factor=20)
+
+
 def _given(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = Dataset(spark, data_dir)
     return data.table("member_trans"), data.table("staged_trans")

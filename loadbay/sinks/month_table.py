@@ -85,9 +85,14 @@ class MonthTable:
             self.delete_undated(except_load=load_id)
         return Change(months, sum(write.sizes.values()), deleted_rows)
 
-    def replace_from_loads(self, rows: DataFrame) -> None:
-        """Replace months in a single pass over ``rows``. Each names its load in ``LOAD_ID``, which is not stored."""
-        self.storage.overwrite(balanced(self._sliced(rows, F.concat(F.lit(UNDATED), LOAD_ID)).drop(LOAD_ID)))
+    def replace_from_loads(self, rows: DataFrame, stored: bool = False) -> None:
+        """Replace months with rows that each name their load in the column ``LOAD_ID``, which is not kept.
+
+        Rows that come from a ``stored`` table are looked at first, which may spare them the shuffle. Others are
+        computed only once.
+        """
+        rows = self._sliced(rows, F.concat(F.lit(UNDATED), LOAD_ID)).drop(LOAD_ID)
+        self.storage.overwrite(plan_write(rows).rows if stored else balanced(rows))
 
     def append(self, rows: DataFrame, by: Literal["name", "position"] = "name") -> None:
         """Add rows and delete nothing. They must have as many columns as the table."""
@@ -144,8 +149,10 @@ class UnslicedMonthTable:
         staged.writeTo(self.name).append()
         return Change(months, sum(sizes.values()), deleted_rows)
 
-    def replace_from_loads(self, rows: DataFrame) -> None:
-        self.replace_months(rows.drop(LOAD_ID))
+    def replace_from_loads(self, rows: DataFrame, stored: bool = False) -> None:
+        """Like :meth:`MonthTable.replace_from_loads`. All rows are computed before anything is deleted."""
+        rows = rows.drop(LOAD_ID)
+        self.replace_months(rows if stored else materialize(rows))
 
 
 def open_base_table(spark: SparkSession, name: str, date_column: str) -> MonthTable | UnslicedMonthTable:

@@ -43,3 +43,9 @@ SALES = Mapping(
 TRANSACTION_KEY = ("memberno", "transactiondate", "transtype")
 
 FLAGS = tuple(name for name in SALES.names if name.endswith("indicator"))
+
+# The columns whose values come from a list that changes slowly.
+CODES = (
+    *("clubno", "regionno", "agenttype", "campaigncode", "campaigntype"),
+    *("salesregion", "officeno", "jobcode", "rolecode", "transtype"),
+)

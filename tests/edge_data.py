@@ -176,6 +176,8 @@ EXTRACT_FILES = {
             *[record("2025-11-03", "m2", "", GROUP='" a, \\"b\\" "', ROLE='x"y', JOB='""') + ",spare"] * 2,
             *(record("2025-10-03", "short", "1"), record("2025-10-04", "long", "1") + ",,more"),
             *('a,"broken, off ', 'rest",b', 'a, "', '"a,"', '"', ",,,", "", "#x", "\xa0"),
+            *(record("2025-10-05", "split", "1", ROLE='"up, \\"\nstairs"') + ",").split("\n"),
+            *(record("2025-10-06", "split twice", "1", ROLE='"up\n\nstairs"') + ",").split("\n"),
         ],
     ),
     "raw/member_trans/old.g0875v00": (1, [HEADER, record("2025-10-01", "stray", "x")]),
@@ -227,6 +229,7 @@ STAGED = [
     *(sale("2025-12-03", "m1", "2.00", clubno=None), sale("2025-11-02", "m2", None)),
     *(sale("2025-10-01", "m3", "2.00", officeno="03"), sale("2025-10-01", "m3", "2.00", transtype=None)),
     *(sale("2026-01-01", None, "5.00"), sale(None, "m5", "4.00"), NO_VALUES),
+    *(sale("2026-01-02", "m6", fee, transtype="nEw", officeno="1") for fee in ("10.00", "-10.01")),
 ]
 
 # The night in which clocks on the American west coast skip from two to three.

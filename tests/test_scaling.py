@@ -8,11 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadbay import FIXED_WIDTH, Dataset, session
+from loadbay.jobs.backlog import load_strictly
 from loadbay.operators.fixed_width import cut_lines
 from loadbay.operators.joins import BROADCAST_BYTES, join_lookup
 from loadbay.operators.ranking import number_within
 from loadbay.plans import extracts, fixed_width, months, sales
-from loadbay.plans.feeds import BILLING
+from loadbay.plans.feeds import BACKLOG, BILLING
+from loadbay.plans.sandbox import Sandbox
+from loadbay.sinks.sliced_table import SLICE, SlicedTable, plan_write
 from tests.helpers import physical_plan, rows_of
 
 ROWS = 6000
@@ -96,6 +99,26 @@ def test_lines_are_scanned_once_parsed_once_and_never_shuffled(spark, datasets,
     assert not re.search(r"\bExchange|Python", text)
 
 
+@pytest.mark.parametrize(
+    ("tasks", "slice_name", "shuffled"), [(256, "id DIV 100", False), (256, "id % 60", True), (1, "id DIV 100", True)]
+)
+def test_a_write_is_shuffled_only_if_slices_are_mixed_or_cores_idle(spark, tasks, slice_name, shuffled):
+    write = plan_write(spark.range(0, ROWS, 1, tasks).selectExpr("id", f"string({slice_name}) AS {SLICE}"))
+    assert write.sizes == {str(number): 100 for number in range(60)}
+    assert ("Exchange" in physical_plan(write.rows)) == shuffled
+
+
+def test_a_strict_load_of_one_file_does_not_parse_the_others(spark, datasets, monkeypatch):
+    writes = []
+    monkeypatch.setattr(SlicedTable, "overwrite", lambda _, rows: writes.append(physical_plan(rows)))
+    box = Sandbox(spark, datasets["edge"])
+    runs = load_strictly(box.runnable_job(BACKLOG), box.site)
+    loaded = [run.file.file_id for run in runs if not run.error]
+    assert loaded
+    for file_id, plan in zip(loaded, writes, strict=True):
+        assert f"= {file_id})" in plan.rpartition("from_csv")[2]
+
+
 def test_replaced_months_reach_the_scan_as_date_ranges(spark, datasets):
     plan = physical_plan(months.month_replace_row_diff(spark, datasets["generated"]))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(transactiondate", plan)
