@@ -58,6 +58,8 @@ def fixed_width_months(spark: SparkSession, options: Namespace) -> list[Run]:
 def monthly_extract(spark: SparkSession, options: Namespace) -> list[Run]:
     """Replace the months of a base table that the one waiting extract mentions."""
     load, job = EXTRACT_MODES[options.mode], _job(spark, options, MONTHLY_EXTRACT)
+    if options.merge_by:
+        load = partial(load, apply=partial(maintenance.merge_by_key, key=options.merge_by))
     return [load(job, _site(spark, options), mapping=options.mapping, on_missing=options.on_missing, at=options.at)]
 
 
@@ -134,8 +136,9 @@ def add_commands(commands) -> None:
     reading.add_argument("--byte-encoding", choices=BYTE_DECODERS, help="count positions in bytes of this encoding")
     reading.add_argument("--type", dest="types", action="append", metavar="FIELD=TYPE", help="give a field a type")
     add_command(commands, fixed_width_months, sole_file, laid_out, mapped)
-    monthly = add_command(commands, monthly_extract, sole_file, mapped)
+    monthly = add_command(commands, monthly_extract, sole_file, mapped).add_mutually_exclusive_group()
     monthly.add_argument("--mode", choices=EXTRACT_MODES, default="replace")
+    monthly.add_argument("--merge-by", nargs="+", metavar="COLUMN", help="replace the rows with these keys, not months")
     catch_up = add_command(commands, backfill, job, mapped)
     catch_up.add_argument("--strict", action="store_true", help="refuse files that have unreadable values")
     add_command(commands, follow_extracts, stream, mapped)

@@ -33,11 +33,6 @@ def clean_undated(spark: SparkSession, options: Namespace) -> None:
     maintenance.drop_undated_copies(_base(spark, options))
 
 
-def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the months of a base table that are scattered over small files."""
-    print(*maintenance.compact(_base(spark, options).storage))
-
-
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Add the runs that were logged since the last time to an audit table."""
     update_audit_table(RunLog(Bucket(spark, options.log_root)).read(), options.table)
@@ -53,7 +48,6 @@ def add_commands(commands) -> None:
     add_command(commands, delete_months, table).add_argument("months", nargs="+", metavar="yyyyMM")
     add_command(commands, undo, table).add_argument("load_id", help="as printed by the load, and kept in the ledger")
     add_command(commands, clean_undated, table)
-    add_command(commands, compact, table)
     auditing = add_command(commands, audit)
     auditing.add_argument("table", help="the audit table's name, as in SQL")
     auditing.add_argument("--log-root", required=True, help="folder that holds the run log")

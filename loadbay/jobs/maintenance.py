@@ -16,12 +16,10 @@ from loadbay.functions.dates import month_key
 from loadbay.functions.text import column, fingerprint
 from loadbay.operators.months import month_sizes, replace_keys
 from loadbay.session import local_frame
-from loadbay.sinks.month_table import LOAD_ID, Change, MonthTable, UndatedPolicy, undated_slice
-from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, sliced, slices_of
+from loadbay.sinks.month_table import Change, MonthTable, UndatedPolicy, undated_slice
+from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, sliced
 from loadbay.sinks.warehouse import companion
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-
 
 def replace_staged(base: MonthTable, staged: DataFrame, load_id: str, undated: UndatedPolicy = "append") -> Change:
     """The plain month replace; see :meth:`MonthTable.replace_months`."""
@@ -76,14 +74,14 @@ def merge_by_key(base: MonthTable, staged: DataFrame, load_id: str, key: Sequenc
     """Delete the base rows whose key occurs in ``staged``, and add all staged rows.
 
     The key includes the date, so only the staged months can hold matches, and only they are rewritten. A key with a
-    null matches nothing, so merging the same rows again adds the dated ones among those once more.
+    null matches nothing, so each new load of the same rows adds those once more, but a retried load does not.
     """
     if base.date_column not in key:
         raise ValueError(f"the key must include {base.date_column}")
     _prepare(base, staged)
     sizes = month_sizes(staged, base.date_column)
     months = sorted(filter(None, sizes))
-    base.replace_from_loads(replace_keys(base.read(months), staged, key).withColumn(LOAD_ID, F.lit(load_id)))
+    base.rewrite_months(replace_keys(base.read(months), staged, key), load_id)
     return Change(months, sum(sizes.values()))
 
 
@@ -99,21 +97,6 @@ def drop_undated_copies(base: MonthTable) -> None:
     base.delete_undated(except_load=load_id)
 
 
-def compact(table: SlicedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
-    """Rewrite the slices whose files are small on average, as appends leave them, and return their names.
-
-    Only file sizes are looked at to choose the slices. A transactional catalog compacts its tables by its own means.
-    """
-    if table.transactional:
-        raise LoadError(f"the catalog of {table.name} manages its files itself")
-    files = table.scan().select(SLICE, "_metadata.file_path", "_metadata.file_size").distinct()
-    sizes = files.groupBy(SLICE).agg(F.count("*").alias("files"), F.avg("file_size").alias("usual_size"))
-    scattered = sorted(slices_of(sizes.where((F.col("files") > 1) & (F.col("usual_size") < small_file_bytes))))
-    if scattered:
-        table.overwrite(balanced(table.scan(scattered)))
-    return scattered
-
-
 def _months(base: MonthTable, staged: DataFrame) -> list[str]:
     return sorted(filter(None, month_sizes(staged, base.date_column)))
 

@@ -38,8 +38,8 @@ class MonthTable:
     "delete the staged months, add all staged rows" a single overwrite. It can be repeated after a crash without
     doubling anything, while a new delivery, which has a new load id, adds its undated rows beside the old ones.
 
-    Except in :meth:`replace_from_loads`, the dates of new rows are read once before the write, so the rows should come
-    from a stored table.
+    Unless a method says otherwise, the dates of new rows are read once before the write, so the rows should come from
+    a stored table.
     """
 
     def __init__(self, spark: SparkSession, name: str, date_column: str):
@@ -94,6 +94,10 @@ class MonthTable:
         rows = self._sliced(rows, F.concat(F.lit(UNDATED), LOAD_ID)).drop(LOAD_ID)
         self.storage.overwrite(plan_write(rows).rows if stored else balanced(rows))
 
+    def rewrite_months(self, rows: DataFrame, load_id: str) -> None:
+        """Replace months with rows that are computed from these months. Repeating a load changes nothing."""
+        self.storage.rewrite(self._sliced(rows, F.lit(undated_slice(load_id))), load_id)
+
     def append(self, rows: DataFrame, by: Literal["name", "position"] = "name") -> None:
         """Add rows and delete nothing. They must have as many columns as the table."""
         columns = self.read().columns

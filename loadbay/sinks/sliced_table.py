@@ -11,8 +11,10 @@ from loadbay.errors import ColumnCountError, LoadError
 from loadbay.functions.text import literal, quoted
 from loadbay.session import materialize
 from loadbay.sinks.catalogs import is_transactional, partition_columns
+from loadbay.sinks.warehouse import companion
 
 SLICE = "load_slice"
+TARGET_SLICE = "target_slice"
 
 # Rows are written without a shuffle as long as a task makes no more files than this on average.
 MAX_FILES_PER_TASK = 16
@@ -88,14 +90,30 @@ class SlicedTable:
         self._fitted(rows).write.insertInto(self.name)
         self._refresh_after(rows)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Put rows in place of those with the same unique key, and return the slices that were rewritten."""
+    def rewrite(self, rows: DataFrame, step: str) -> None:
+        """Replace slices with ``rows`` that are computed from those very slices, exactly once for each ``step``.
+
+        The rows are first stored in a staging table, under the step's name. A retry of the step writes these and does
+        not compute them anew, as the old slices may be gone or already changed. The next step discards them.
+        """
+        staging = SlicedTable(self.spark, companion(self.name, "rewrite"))
+        stored_steps = staging.slices() if staging.exists() else []
+        if step not in stored_steps:
+            staging.drop(stored_steps)
+            staging.overwrite(sliced(rows.withColumnRenamed(SLICE, TARGET_SLICE), F.lit(step)))
+        self.overwrite(plan_write(staging.read([step]).withColumnRenamed(TARGET_SLICE, SLICE)).rows)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], step: str) -> list[str]:
+        """Put rows in place of those with the same unique key, by a :meth:`rewrite`, and return their slices."""
+        self.ensure(rows.schema)
+        if not self.slices():
+            self.overwrite(balanced(rows))
+            return self.slices()
         rows = materialize(rows)
         touched = slices_of(rows)
-        self.ensure(rows.schema)
         same_key = [F.col(f"old.{quoted(name)}").eqNullSafe(F.col(f"new.{quoted(name)}")) for name in key]
         kept = self.scan(touched).alias("old").join(rows.alias("new"), same_key, "left_anti")
-        self.overwrite(balanced(kept.unionByName(rows)))
+        self.rewrite(kept.unionByName(rows), step)
         return touched
 
     def drop(self, slices: Iterable[str]) -> None:

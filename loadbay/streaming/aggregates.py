@@ -11,7 +11,7 @@ from loadbay.functions.values import total
 from loadbay.operators.run_logs import bursts, failure_slots, parse_logs
 from loadbay.sinks.sliced_table import SlicedTable, balanced, hash_slice, sliced
 from loadbay.sinks.warehouse import companion
-from loadbay.streaming.runner import start_stream
+from loadbay.streaming.runner import batch_name, start_stream
 
 
 def keep_daily_totals(
@@ -27,8 +27,8 @@ def keep_daily_totals(
     year = F.coalesce(F.year("transactiondate").cast("string"), F.lit("undated"))
     table.ensure(totals.schema)
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(sliced(changed, year), key)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(sliced(changed, year), key, batch_name(checkpoint, batch_id))
 
     return start_stream(totals, store, checkpoint, interval, "update")
 
@@ -52,8 +52,8 @@ def keep_failure_alerts(
     failures = failure_slots(parse_logs(log_objects), gap_seconds)
     alerts.ensure(failures.drop("slot").schema)
 
-    def store(changed: DataFrame, _: int) -> None:
-        touched = slots.upsert(sliced(changed, bucket), ["table_name", "slot"])
+    def store(changed: DataFrame, batch_id: int) -> None:
+        touched = slots.upsert(sliced(changed, bucket), ["table_name", "slot"], batch_name(checkpoint, batch_id))
         alerts.overwrite(balanced(sliced(bursts(slots.read(touched), gap_seconds), bucket)))
 
     return start_stream(failures, store, checkpoint, interval, "update")

@@ -12,11 +12,11 @@ from loadbay.session import materialize
 from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, hash_slice, sliced, slices_of
 from loadbay.sources.landing import Landing, arrival_frame
 from loadbay.specs.job import Job
-from loadbay.streaming.runner import start_stream
+from loadbay.streaming.runner import batch_name, start_stream
 
 # Where a row's values came from. Of two lines, the one with the greater origin is the later.
 ORIGIN = ("modified_at", "object_key", "line_no", "file_id")
-BOOKKEEPING = (*ORIGIN, "line_count", "batch_id")
+BOOKKEEPING = (*ORIGIN, "line_count")
 
 
 def upsert_latest(
@@ -32,8 +32,8 @@ def upsert_latest(
     """Keep in ``table`` one row per ``key`` from the lines of a job's files: the latest, and the ``line_count``.
 
     The table is the only state, so nothing is held in executor memory between batches. A batch rewrites the hash
-    buckets that it touches; their number must stay the same for the life of the table. Each row remembers the last
-    batch that counted for it, which makes a repeated batch count nothing, even if it was only partly written.
+    buckets that it touches; their number must stay the same for the life of the table. The table belongs to the
+    ``checkpoint``, so a stream that starts from the beginning needs a new one.
     """
     layout = landing.read_layout(job.layout_path)
     latest = F.max(F.struct(*ORIGIN, *map(column, layout.names))).alias("latest")
@@ -44,21 +44,20 @@ def upsert_latest(
             keyed_lines(join_lookup(batch, files, ["file_id"]), layout, key)
             .groupBy("key_value")
             .agg(F.max(F.struct(*ORIGIN, "line_text")).alias("line"), F.count("*").alias("line_count"))
-            .select("line.*", "line_count", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            .select("line.*", "line_count")
         )
-        records = cut_lines(per_key, layout, keep=BOOKKEEPING)
-        rows = sliced(records, hash_slice(column(key), buckets))
-        if table.exists():
-            rows = materialize(rows)
-            counted_already = F.count_if(F.col("batch_id") == batch_id) > 1
-            line_count = F.when(counted_already, F.max("line_count")).otherwise(F.sum("line_count"))
-            rows = (
-                table.scan(slices_of(rows))
-                .unionByName(rows)
-                .groupBy(column(key), SLICE)
-                .agg(latest, line_count.alias("line_count"), F.max("batch_id").alias("batch_id"))
-                .select("latest.*", "line_count", "batch_id", SLICE)
-            )
-        table.overwrite(balanced(rows))
+        rows = sliced(cut_lines(per_key, layout, keep=BOOKKEEPING), hash_slice(column(key), buckets))
+        if batch_id == 0:
+            table.overwrite(balanced(rows))
+            return
+        rows = materialize(rows)
+        merged = (
+            table.scan(slices_of(rows))
+            .unionByName(rows)
+            .groupBy(column(key), SLICE)
+            .agg(latest, F.sum("line_count").alias("line_count"))
+            .select("latest.*", "line_count", SLICE)
+        )
+        table.rewrite(merged, batch_name(checkpoint, batch_id))
 
     return start_stream(lines, merge, checkpoint, interval)

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.functions.text import fingerprint
+
 
 def start_stream(
     stream: DataFrame,
@@ -20,3 +22,8 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name that all attempts at one batch of one stream share."""
+    return f"{fingerprint(checkpoint)}-{batch_id}"

@@ -66,6 +66,13 @@ def test_a_load_is_undone_by_the_id_that_it_printed(spark, bucket, orders_job, d
     assert values_of(spark.table(table)) == ["jan", "x"]
 
 
+def test_an_extract_can_be_merged_by_key(spark, bucket, orders_job, database):
+    for day, records in enumerate([["a,2026-01-05,1", "b,2026-01-05,2"], ["b,2026-01-05,3"]], start=1):
+        deliver(bucket, "raw/orders/a.G0875V00", [ORDERS_HEADER, *records], day)
+        assert main(["monthly-extract", *orders_job, "--merge-by", "id", "day"]) == 0
+    assert rows_of(spark.table(f"{database}.orders").select("id", "fee")) == {("a", 1): 1, ("b", 3): 1}
+
+
 def test_following_a_folder_loads_old_files_that_land_late(spark, bucket, orders_job, database, tmp_path):
     command = ["follow-extracts", *orders_job, "--checkpoint", str(tmp_path / "progress")]
     deliver(bucket, "raw/orders/new é.G0875V00", [ORDERS_HEADER, "new feb,2026-02-05,1"], day=30)

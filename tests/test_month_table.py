@@ -72,15 +72,6 @@ def test_a_create_that_fails_can_be_repeated(spark, warehouse, history):
     assert rows_of(table.create(history).read()) == rows_of(history)
 
 
-def test_compacting_rewrites_only_scattered_months(spark, base, tmp_path):
-    for key in (21, 22):
-        base.append(frame(spark, {key: 2}))
-    before, january = rows_of(base.read()), files_of(tmp_path, "202401")
-    assert maintenance.compact(base.storage) == ["202402"]
-    assert len(files_of(tmp_path, "202402")) == 1 and files_of(tmp_path, "202401") == january
-    assert rows_of(base.read()) == before
-
-
 def test_undated_rows_can_be_replaced_like_a_month(base, staged):
     base.replace_months(staged, undated="replace")
     assert values_of(base.read_undated()) == [40]
@@ -146,6 +137,20 @@ def test_merge_and_cleanup_leave_other_months_alone(spark, base, tmp_path):
     assert files_of(tmp_path, "202401") == january
 
 
+def test_a_merge_that_is_killed_while_swapping_months_loses_and_doubles_nothing(spark, base, monkeypatch):
+    def lose_february(_):
+        base.delete_months(["202402"])
+        raise OSError("power cut")
+
+    staged = frame(spark, {20: 2, None: 2})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(base.storage, "overwrite", lose_february)
+        maintenance.merge_by_key(base, staged, "first", ["id", "day"])
+    for load_id, without_key in [("first", 1), ("first", 1), ("second", 2)]:
+        maintenance.merge_by_key(base, staged, load_id, ["id", "day"])
+        assert rows_of(base.read(["202402"]).select("id")) == {(2,): 1, (20,): 1, (None,): without_key}
+
+
 def test_summary_renews_only_touched_months(spark, warehouse, history, staged, tmp_path):
     summary = SummaryTable(spark, warehouse.name("base"), lambda rows: month_overview(rows, "day"))
     summary.renew(history)
