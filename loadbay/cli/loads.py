@@ -10,7 +10,6 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from loadbay.cli.commands import add_command
-from loadbay.errors import ParameterError
 from loadbay.jobs import backlog, maintenance
 from loadbay.jobs.capture import capture_site
 from loadbay.jobs.fixed_width import load_fixed_width, load_fixed_width_months, load_fixed_width_typed

@@ -91,6 +91,7 @@ class _Extracts:
 
     def __init__(self, landing: Landing, files: Sequence[LandingFile], mapping: Mapping):
         readable = [file for file in files if landing.is_readable(file)]
+        self.landing = landing
         self.mapping = mapping
         self.lines = landing.read_lines(readable)
         self.headers = check_headers(self.lines, mapping)
@@ -99,8 +100,8 @@ class _Extracts:
         self.errors |= {file: error for file in readable if (error := header_error(by_id.get(file.file_id)))}
 
     def records(self, file: LandingFile | None = None) -> DataFrame:
-        """The text records of all accepted files, or of one. Lines of other files are not parsed."""
-        lines = self.lines if file is None else self.lines.where(F.col("file_id") == file.file_id)
+        """The text records of all accepted files, or of one without reading the others."""
+        lines = self.lines if file is None else self.landing.read_lines([file])
         return text_records(lines, self.mapping, self.headers)
 
 

@@ -11,7 +11,8 @@ WITH cells AS (
     SELECT f['clubname'], f['clubno'], f['regionno'], f['groupcode'], f['subgroupcode'], f['agenttype'],
         f['campaigncode'], f['campaigntype'],
         try_strptime(
-            concat_ws('-', ymd['y'], coalesce(nullif(ymd['m'], ''), '1'), coalesce(nullif(ymd['d'], ''), '1')), '%Y-%m-%d'
+            concat_ws('-', ymd['y'], coalesce(nullif(ymd['m'], ''), '1'), coalesce(nullif(ymd['d'], ''), '1')),
+            '%Y-%m-%d'
         )::DATE AS transactiondate,
         try_cast(
             regexp_extract(f['adminfee'], '^[\x00-\x20]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[\x00-\x20]*$', 1)

@@ -8,7 +8,8 @@ WITH filled AS (
             written, '^[\x00-\x20]*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?[\x00-\x20]*$', ['y', 'm', 'd']
         ) AS ymd,
         try_strptime(
-            concat_ws('-', ymd['y'], coalesce(nullif(ymd['m'], ''), '1'), coalesce(nullif(ymd['d'], ''), '1')), '%Y-%m-%d'
+            concat_ws('-', ymd['y'], coalesce(nullif(ymd['m'], ''), '1'), coalesce(nullif(ymd['d'], ''), '1')),
+            '%Y-%m-%d'
         )::DATE AS reading
     FROM (SELECT join_date AS written FROM filled UNION SELECT expiry_date FROM filled)
 ), readings AS (

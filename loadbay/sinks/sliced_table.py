@@ -104,10 +104,14 @@ class SlicedTable:
         self.overwrite(plan_write(staging.read([step]).withColumnRenamed(TARGET_SLICE, SLICE)).rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], step: str) -> list[str]:
-        """Put rows in place of those with the same unique key, by a :meth:`rewrite`, and return their slices."""
+        """Put rows in place of those with the same unique key, by a :meth:`rewrite`, and return their slices.
+
+        Even the first write starts from the table, and so runs in its session. That of a stateful stream has no
+        adaptive execution, without which every task would write a file for every slice.
+        """
         self.ensure(rows.schema)
         if not self.slices():
-            self.overwrite(balanced(rows))
+            self.overwrite(balanced(self.scan().unionByName(rows)))
             return self.slices()
         rows = materialize(rows)
         touched = slices_of(rows)

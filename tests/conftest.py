@@ -21,15 +21,15 @@ def class_folder(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, class_folder):
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session in a time zone with daylight saving, on which no result may depend, in a JVM tuned for tiny jobs."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.driver.extraClassPath": str(class_folder),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("loadbay-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

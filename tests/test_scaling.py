@@ -12,7 +12,7 @@ from loadbay.jobs.backlog import load_strictly
 from loadbay.operators.fixed_width import cut_lines
 from loadbay.operators.joins import BROADCAST_BYTES, join_lookup
 from loadbay.operators.ranking import number_within
-from loadbay.plans import extracts, fixed_width, months, sales
+from loadbay.plans import extracts, fixed_width, months, sales, streams
 from loadbay.plans.feeds import BACKLOG, BILLING
 from loadbay.plans.sandbox import Sandbox
 from loadbay.sinks.sliced_table import SLICE, SlicedTable, plan_write
@@ -119,6 +119,11 @@ def test_a_strict_load_of_one_file_does_not_parse_the_others(spark, datasets, mo
         assert f"= {file_id})" in plan.rpartition("from_csv")[2]
 
 
+def test_a_stateful_stream_writes_one_file_per_small_slice(spark, datasets):
+    totals = streams.stream_daily_totals(spark, datasets["generated"])
+    assert len(totals.inputFiles()) == totals.select(F.year("transactiondate")).distinct().count()
+
+
 def test_replaced_months_reach_the_scan_as_date_ranges(spark, datasets):
     plan = physical_plan(months.month_replace_row_diff(spark, datasets["generated"]))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(transactiondate", plan)
