@@ -32,7 +32,8 @@ _sandbox_numbers = itertools.count(1)
 class Sandbox:
     """A site that reads the dataset's landing area, with its own warehouse, log and ledger in the shared folder.
 
-    What a plan returns is read from these tables, so they stay until :func:`discard_sandboxes` is called.
+    The jobs are the very ones that load real files; only their :class:`loadbay.sources.landing.Landing` differs. What
+    a plan returns is read from the sandbox's tables, so they stay until :func:`discard_sandboxes` is called.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, job_kind: str = MONTHLY_EXTRACT):
