@@ -9,7 +9,7 @@ AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 DATE_TEXT = r"(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?"
-NUMBER_TEXT = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+SCIENTIFIC_TEXT = r"[+-]?(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d++"
 GROUPED_NUMBER_TEXT = r"(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?"
 
 # Other ways to write a day, each with its rewrite to year-month-day.
@@ -24,8 +24,13 @@ NEGLIGIBLE = 1e-40
 
 
 def read_date(text: Column) -> Column:
-    """Read ``yyyy``, ``yyyy-m`` or ``yyyy-m-d``; the last may go on with a space or ``T`` and a time."""
-    return F.when(matches(text, PADDING + DATE_TEXT + PADDING), text.try_cast("date"))
+    """Read ``yyyy``, ``yyyy-m`` or ``yyyy-m-d``; the last may go on with a space or ``T`` and a time.
+
+    Spark's cast also takes signed, long and zero years, and skips DEL characters. The pattern that rules these out
+    costs more than the cast, so text that plainly has none of them goes without it.
+    """
+    usual = text.between("1", "3") & (F.instr(text, "-") == 5) & ~text.contains("\x7f")
+    return F.when(usual | matches(text, PADDING + DATE_TEXT + PADDING), text.try_cast("date"))
 
 
 def read_amount(text: Column, data_type: str = AMOUNT) -> Column:
@@ -35,9 +40,8 @@ def read_amount(text: Column, data_type: str = AMOUNT) -> Column:
     """
     exact = text.try_cast(data_type)
     scaled = F.when(F.abs(text.try_cast("double")) < NEGLIGIBLE, F.lit(0).cast(data_type)).otherwise(exact)
-    plain = matches(text, PADDING + NUMBER_TEXT + PADDING)
-    scientific = matches(text, rf"{PADDING}{NUMBER_TEXT}[eE][+-]?\d++{PADDING}")
-    return F.when(plain, exact).when(scientific, scaled)
+    plain = (F.length(text) == F.octet_length(text)) & ~(text.contains("e") | text.contains("E"))
+    return F.when(plain, exact).when(matches(text, PADDING + SCIENTIFIC_TEXT + PADDING), scaled)
 
 
 def read_value(text: Column, data_type: str) -> Column:

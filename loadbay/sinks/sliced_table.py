@@ -16,8 +16,10 @@ from loadbay.sinks.warehouse import companion
 SLICE = "load_slice"
 TARGET_SLICE = "target_slice"
 
-# Rows are written without a shuffle as long as a task makes no more files than this on average.
-MAX_FILES_PER_TASK = 16
+# A file is small if a task's rows would fill more than this many like it. A write may leave this many small files for
+# each of its tasks, but no more than MAX_SMALL_FILES in all.
+FILES_PER_TASK = 16
+MAX_SMALL_FILES = 1000
 
 
 class SlicedTable:
@@ -154,11 +156,12 @@ class PlannedWrite:
 
 
 def plan_write(stored: DataFrame) -> PlannedWrite:
-    """Decide whether sliced rows from a stored table need a shuffle, by a look at their slice column alone.
+    """Decide which sliced rows from a stored table need a shuffle, by a look at their slice column alone.
 
-    In a large load each task holds few slices, so it writes what it reads: nothing crosses the network, and a huge
-    slice is written by many tasks. Rows are :func:`balanced` instead if they are so mixed that this would make many
-    small files, or if too few tasks read them to keep the cluster busy.
+    In a large load each task holds mainly one or two slices, so it writes what it reads: these rows never cross the
+    network, and a huge slice is written by many tasks. A slice that is thinly spread, such as a stray month, would get
+    a small file from every task, so it is :func:`balanced`. So are all rows if too few tasks read them to keep the
+    cluster busy.
     """
     by_slice = stored.select(SLICE, F.spark_partition_id().alias("task")).groupBy(SLICE)
     slices = by_slice.agg(
@@ -167,10 +170,15 @@ def plan_write(stored: DataFrame) -> PlannedWrite:
         F.max("task").alias("last_task"),
     ).collect()
     tasks = max((row.last_task + 1 for row in slices), default=0)
-    enough_tasks = 2 * tasks > stored.sparkSession.sparkContext.defaultParallelism
-    few_files = sum(row.files for row in slices) <= MAX_FILES_PER_TASK * tasks
     sizes = {row[SLICE]: row.rows for row in slices}
-    return PlannedWrite(stored if enough_tasks and few_files else balanced(stored), sizes)
+    if 2 * tasks <= stored.sparkSession.sparkContext.defaultParallelism:
+        return PlannedWrite(balanced(stored), sizes)
+    small_size = sum(sizes.values()) / tasks / FILES_PER_TASK
+    small_files = {row[SLICE]: row.files for row in slices if row.rows < row.files * small_size}
+    if sum(small_files.values()) <= min(FILES_PER_TASK * tasks, MAX_SMALL_FILES):
+        return PlannedWrite(stored, sizes)
+    is_thin = F.col(SLICE).isin(list(small_files)) if len(small_files) < len(sizes) else F.lit(True)
+    return PlannedWrite(stored.where(~is_thin).union(balanced(stored.where(is_thin))), sizes)
 
 
 def balanced(rows: DataFrame) -> DataFrame:

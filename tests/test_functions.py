@@ -1,8 +1,9 @@
 """Dates, amounts, months and comma-separated fields."""
 
 import random
+import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,43 @@ def test_dates_and_amounts_are_read_the_same_in_either_ansi_mode(spark, configur
     assert evaluate(spark, list(AMOUNTS), read_amount(F.col("text"))) == amounts
 
 
+def damaged(texts: list[str]) -> list[str]:
+    """Copies with up to three characters added, dropped or changed. The damage is made up for the test."""
+    chance = random.Random(11)
+    copies = chance.choices(texts, k=8000)
+    for _ in range(3):
+        for place, text in enumerate(copies):
+            at = chance.randint(0, len(text))
+            new = chance.choice(["", chance.choice("0129-+.eEdT \t\0\x7f\x85\xa0٥")])
+            copies[place] = text[:at] + new + text[at + chance.choice([0, 0, 1]) :]
+    return sorted(set(copies))
+
+
+def test_damaged_dates_are_read_as_python_reads_them(spark):
+    def read(text: str) -> date | None:
+        found = re.fullmatch(r"(?as)(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?", text.strip(WHITE_SPACE))
+        try:
+            return found and date(*map(int, found.groups(1)))
+        except ValueError:
+            return None
+
+    texts = damaged(["2026-01-05", "1999-2-28 10", "2026-12", "0001"])
+    actual = evaluate(spark, texts, read_date(F.col("text")))
+    assert [text for text, day in zip(texts, actual, strict=True) if day != read(text)] == []
+
+
+def test_damaged_amounts_are_read_as_python_reads_them(spark):
+    def read(text: str) -> Decimal | None:
+        found = re.fullmatch(r"(?a)[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text.strip(WHITE_SPACE))
+        if not found or Decimal(found[0]).copy_abs() >= Decimal("9999999999999999.995"):
+            return None
+        return Decimal(found[0]).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    texts = damaged(["12.345", "-0.5", "7", "1e-2"])
+    actual = evaluate(spark, texts, read_amount(F.col("text")))
+    assert [text for text, amount in zip(texts, actual, strict=True) if amount != read(text)] == []
+
+
 def test_other_types_are_read_by_cast(spark):
     assert evaluate(spark, ["12", "x"], read_value(F.col("text"), "INT")) == [12, None]
 

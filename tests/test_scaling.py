@@ -1,6 +1,7 @@
 """The properties that matter on a cluster: no needless shuffles or reads, and no task that gets a whole hot key."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -108,6 +109,17 @@ def test_a_write_is_shuffled_only_if_slices_are_mixed_or_cores_idle(spark, tasks
     assert ("Exchange" in physical_plan(write.rows)) == shuffled
 
 
+def test_only_thinly_spread_slices_are_gathered_before_the_write(spark, warehouse):
+    tasks = spark.sparkContext.defaultParallelism
+    slice_name = "if(id % 1000 < 40, 'stray' || id % 1000, 'main')"
+    rows = spark.range(0, 1000 * tasks, 1, tasks).selectExpr("id", f"{slice_name} AS {SLICE}")
+    table = SlicedTable(spark, warehouse.name("mixed"))
+    table.overwrite(plan_write(rows).rows)
+    assert rows_of(table.scan()) == rows_of(rows)
+    files = Counter(re.search(rf"{SLICE}=(\w+)", path)[1] for path in table.scan().inputFiles())
+    assert files == {"main": tasks, **{f"stray{number}": 1 for number in range(40)}}
+
+
 def test_a_strict_load_of_one_file_does_not_parse_the_others(spark, datasets, monkeypatch):
     writes = []
     monkeypatch.setattr(SlicedTable, "overwrite", lambda _, rows: writes.append(physical_plan(rows)))
