@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.sources.storage import MAX_FILE_AGE
 from loadbay.sources.table_landing import TableLanding
 from loadbay.specs.job import FIXED_WIDTH, Job
 from loadbay.specs.sales import SALES
@@ -23,6 +24,9 @@ SCHEMAS = {
     "archive_files": "archive_key string, size_bytes bigint, modified_at timestamp_ntz, content_tag string",
 }
 
+# A stream that catches up with a huge table saves its progress after each batch of this size.
+BATCH_BYTES = 2**40
+
 
 class Dataset:
     """The tables of ``SCHEMAS``, each stored as ``<folder>/<name>.parquet``, be that a file or a folder of files."""
@@ -37,10 +41,10 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, **options: str) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """A table as a file stream. The braces make its path a pattern, which may match a single file too."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
-        return reader.parquet(self.path(f"{{{name}}}"))
+        reader = self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+        return reader.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
 
     def jobs(self, job_kind: str) -> list[Job]:
         """The configured jobs of one kind."""

@@ -14,7 +14,7 @@ from loadbay.operators.extracts import split_by_header
 from loadbay.operators.joins import join_lookup
 from loadbay.session import local_frame, materialize
 from loadbay.sources.landing import Landing, LandingFile
-from loadbay.sources.storage import Bucket, StoredObject
+from loadbay.sources.storage import MAX_FILE_AGE, Bucket, StoredObject
 from loadbay.specs.job import Job
 from loadbay.specs.layout import LAYOUT_HEADERS, LayoutRow
 
@@ -28,9 +28,6 @@ ROWS_PER_TASK = 2**33
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A file stream ignores files that are this much older than the newest it has seen. No delivery is too late to load.
-MAX_FILE_AGE = "36500d"
-
 
 class FolderLanding(Landing):
     """Files below ``root``, read by Spark's text reader, which splits a large file among many tasks.

@@ -81,11 +81,13 @@ def follow_snapshots(
     """Refresh a job's table whole from the newest fixed-width snapshot, with its ``file_id`` in every row.
 
     A snapshot that is older than the one in the table, or than another in its batch, is logged as skipped and not read.
+    The layout is checked before the stream starts, and read anew for each snapshot, as it may change meanwhile.
     """
     job.require_complete()
-    layout = site.landing.read_layout(job.layout_path)
+    site.landing.read_layout(job.layout_path)
 
     def load(file: LandingFile) -> None:
+        layout = site.landing.read_layout(job.layout_path)
         lines = site.landing.read_text(file).withColumn("file_id", F.lit(file.file_id).cast("bigint"))
         full_refresh(cut_lines(lines, layout, keep=["file_id"]), site.table_name(job))
 
