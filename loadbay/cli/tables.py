@@ -25,7 +25,7 @@ def delete_months(spark: SparkSession, options: Namespace) -> None:
 
 def undo(spark: SparkSession, options: Namespace) -> None:
     """Take back a load that was run in the mode 'undoable'."""
-    maintenance.undo(_base(spark, options), options.load_id)
+    maintenance.undo(_base(spark, options), options.load_id, options.force)
 
 
 def clean_undated(spark: SparkSession, options: Namespace) -> None:
@@ -46,7 +46,9 @@ def add_commands(commands) -> None:
     creating.add_argument("history", help="name of the table that holds the rows")
     creating.add_argument("--date-column", default=SALES.date_column, help="the date that puts a row into a month")
     add_command(commands, delete_months, table).add_argument("months", nargs="+", metavar="yyyyMM")
-    add_command(commands, undo, table).add_argument("load_id", help="as printed by the load, and kept in the ledger")
+    undoing = add_command(commands, undo, table)
+    undoing.add_argument("load_id", help="as printed by the load, and kept in the ledger")
+    undoing.add_argument("--force", action="store_true", help="even if that wipes later changes to the same months")
     add_command(commands, clean_undated, table)
     auditing = add_command(commands, audit)
     auditing.add_argument("table", help="the audit table's name, as in SQL")

@@ -48,26 +48,35 @@ def holding_table(base: MonthTable) -> SlicedTable:
 def replace_with_undo(base: MonthTable, staged: DataFrame, load_id: str) -> Change:
     """Replace the staged months, after saving what :func:`undo` needs to take the load back.
 
-    The old rows of these months are copied first. Then the slices that the load will write are entered in a journal,
-    which marks the copy complete, so that a retry does not save half-replaced months over the original ones.
+    The old rows of these months are copied first. Then the slices that the load will write are entered in a journal
+    with their sizes. That marks the copy complete, so that a retry does not save half-replaced months over it.
     """
     _prepare(base, staged)
-    if not _journalled_slices(base, load_id):
-        months = _months(base, staged)
-        _saved_rows(base, load_id).overwrite(base.storage.scan(months))
-        written = local_frame(base.spark, [[[*months, undated_slice(load_id)]]], "slices array<string>")
-        _journal(base).overwrite(sliced(written, F.lit(load_id)))
+    if not _journalled_sizes(base, load_id):
+        sizes = month_sizes(staged, base.date_column)
+        undated = {undated_slice(load_id): sizes.pop(None, 0)}
+        _saved_rows(base, load_id).overwrite(base.storage.scan(sizes))
+        entry = local_frame(base.spark, (sizes | undated).items(), "slice_name string, size bigint")
+        _journal(base).overwrite(sliced(entry.coalesce(1), F.lit(load_id)))
     return base.replace_months(staged, load_id)
 
 
-def undo(base: MonthTable, load_id: str) -> None:
-    """Take back a :func:`replace_with_undo`. Loads that share a month must be undone latest first."""
-    written = _journalled_slices(base, load_id)
+def undo(base: MonthTable, load_id: str, force: bool = False) -> None:
+    """Take back a :func:`replace_with_undo`. Loads that share a month must be undone latest first.
+
+    A month whose number of rows is neither that before the load nor that after it has been changed since. Undoing
+    would wipe that change, so it is refused without ``force``. A change that kept the number goes unnoticed.
+    """
+    written = _journalled_sizes(base, load_id)
     if not written:
         raise LoadError(f"nothing was saved to undo load {load_id!r} of {base.name}")
     saved = _saved_rows(base, load_id)
+    before, now = saved.sizes(), base.storage.sizes(written)
+    changed = sorted(name for name, size in now.items() if size not in (before.get(name), written[name]))
+    if changed and not force:
+        raise LoadError(f"{', '.join(changed)} of {base.name} changed after load {load_id!r}")
     base.storage.overwrite(saved.scan())
-    base.storage.drop(written.difference(saved.slices()))
+    base.storage.drop(written.keys() - before.keys())
 
 
 def merge_by_key(base: MonthTable, staged: DataFrame, load_id: str, key: Sequence[str]) -> Change:
@@ -87,7 +96,7 @@ def merge_by_key(base: MonthTable, staged: DataFrame, load_id: str, key: Sequenc
 
 def withdraw_months(base: MonthTable, staged: DataFrame) -> None:
     """Delete the months that ``staged`` mentions, and add nothing."""
-    base.delete_months(_months(base, staged))
+    base.delete_months(filter(None, month_sizes(staged, base.date_column)))
 
 
 def drop_undated_copies(base: MonthTable) -> None:
@@ -97,10 +106,6 @@ def drop_undated_copies(base: MonthTable) -> None:
     base.delete_undated(except_load=load_id)
 
 
-def _months(base: MonthTable, staged: DataFrame) -> list[str]:
-    return sorted(filter(None, month_sizes(staged, base.date_column)))
-
-
 def _prepare(base: MonthTable, staged: DataFrame) -> None:
     """Make sure that there is a sliced table to read, also for the first load."""
     if not isinstance(base, MonthTable):
@@ -116,7 +121,6 @@ def _journal(base: MonthTable) -> SlicedTable:
     return SlicedTable(base.spark, companion(base.name, "undo"))
 
 
-def _journalled_slices(base: MonthTable, load_id: str) -> set[str]:
+def _journalled_sizes(base: MonthTable, load_id: str) -> dict[str, int]:
     journal = _journal(base)
-    entry = journal.read([load_id]).first() if journal.exists() else None
-    return set(entry.slices) if entry else set()
+    return dict(journal.read([load_id]).collect()) if journal.exists() else {}

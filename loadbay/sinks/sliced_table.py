@@ -68,6 +68,10 @@ class SlicedTable:
             return slices_of(self.scan())
         return [row.partition.partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
+    def sizes(self, slices: Iterable[str] | None = None) -> dict[str, int]:
+        """The number of rows in each slice that has any: of all, or among ``slices``. No column is read."""
+        return dict(self.scan(slices).groupBy(SLICE).count().collect())
+
     def scan(self, slices: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some slices, with the slice column. Files of other slices are not even listed."""
         rows = self.spark.table(self.name)

@@ -1,6 +1,7 @@
 """A folder of Parquet tables that holds a whole loading site: jobs, landing area, sales, logs and archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loadbay.sources.storage import MAX_FILE_AGE
 from loadbay.sources.table_landing import TableLanding
@@ -24,12 +25,17 @@ SCHEMAS = {
     "archive_files": "archive_key string, size_bytes bigint, modified_at timestamp_ntz, content_tag string",
 }
 
+CATALOG_TABLE = "spark.loadbay.table."
+
 # A stream that catches up with a huge table saves its progress after each batch of this size.
 BATCH_BYTES = 2**40
 
 
 class Dataset:
-    """The tables of ``SCHEMAS``, each stored as ``<folder>/<name>.parquet``, be that a file or a folder of files."""
+    """The tables of ``SCHEMAS``, each stored as ``<folder>/<name>.parquet``, be that a file or a folder of files.
+
+    The setting ``spark.loadbay.table.<name>`` puts a catalog table in the place of one, so that it need not be copied.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,11 +45,15 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if catalog_table := self.spark.conf.get(CATALOG_TABLE + name, None):
+            return self.spark.read.table(catalog_table).to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """A table as a file stream. The braces make its path a pattern, which may match a single file too."""
+        """A table as a stream. The braces make its path a pattern, which may match a single file too."""
         reader = self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+        if catalog_table := self.spark.conf.get(CATALOG_TABLE + name, None):
+            return reader.table(catalog_table).to(StructType.fromDDL(SCHEMAS[name]))
         return reader.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
 
     def jobs(self, job_kind: str) -> list[Job]:

@@ -120,6 +120,16 @@ def test_undo_restores_the_table_even_after_retries(base, history, staged):
         assert rows_of(base.read()) == rows_of(history)
 
 
+def test_undo_does_not_wipe_a_later_load_unless_forced(spark, base, history, staged):
+    maintenance.replace_with_undo(base, staged, "load")
+    base.replace_months(frame(spark, {21: 2, 22: 2}))
+    with pytest.raises(LoadError, match="202402 .* changed after"):
+        maintenance.undo(base, "load")
+    assert values_of(base.read()) == [1, 3, 4, 21, 22, 40, 50]
+    maintenance.undo(base, "load", force=True)
+    assert rows_of(base.read()) == rows_of(history)
+
+
 def test_guard_holds_months_below_half_and_passes_exactly_half(spark, base):
     base.append(frame(spark, {5: 1, 6: 2, 7: 2}))
     change = maintenance.replace_guarded(base, frame(spark, {10: 1, 20: 2, 40: None, 50: 5}), "load")
