@@ -11,6 +11,7 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     behind a column for every use. Nothing is copied across a generator. One that takes all columns also starts a new
     method in the generated code, which keeps a wide stage below the size at which the JVM stops compiling it.
     """
-    others = [name for name in rows.columns if names and name not in names]
-    generated = rows.select(*others, F.inline(F.array(F.struct(*names or "*"))))
-    return generated.select(rows.columns) if others else generated
+    if not names:
+        return rows.select(F.inline(F.array(F.struct("*"))))
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(rows.columns)

@@ -61,6 +61,15 @@ def test_numbering_across_ranges_equals_a_window(skewed):
     assert rows_of(number_within(rows, ["key"], ["id"], "place")) == rows_of(expected)
 
 
+def test_salting_and_numbering_survive_the_loss_of_all_shuffle_output(spark, skewed, no_broadcasts):
+    numbered = number_within(skewed.dropna(), ["key"], ["id"], "place")
+    joined = join_lookup(numbered, spark.range(0, 500, 2).toDF("key"), ["key"])
+    before = rows_of(joined)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and rows_of(joined) == before
+
+
 def test_pin_keeps_large_tables_distributed_and_whole(spark):
     assert session.pin(spark.range(5)).isLocal()
     large = session.pin(spark.range(session.MAX_PINNED_ROWS + 5))
