@@ -62,8 +62,8 @@ class Bucket:
                 modified_at=datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
             )
 
-    def create(self, key: str, text: str) -> bool:
-        """Write a small text object unless the key is taken, and tell whether it was written."""
+    def create(self, key: str, content: str | bytes) -> bool:
+        """Write a small object unless the key is taken, and tell whether it was written."""
         try:
             stream = self._files.create(self._hadoop_path(self.path(key)), False)
         except Py4JJavaError:
@@ -71,7 +71,7 @@ class Bucket:
                 return False
             raise
         try:
-            stream.write(text.encode("utf-8", "replace"))
+            stream.write(content.encode("utf-8", "replace") if isinstance(content, str) else content)
         finally:
             stream.close()
         return True
