@@ -1,6 +1,7 @@
 """Ragged arrays, held as flat values and the offsets at which each row starts."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def row_ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """All rows in order, as ranges whose values exceed ``size`` by one row's at most."""
+    return pairwise([*np.flatnonzero(run_starts(offsets[:-1] // size)), len(offsets) - 1])
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
-    """All texts in order, in slices that exceed ``slice_bytes`` by one text at most."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(run_starts(starts // slice_bytes)), len(texts)]
-    for first, end in zip(cuts, cuts[1:]):
+    """All texts in order, in slices of about ``slice_bytes``."""
+    for first, end in row_ranges(offsets_of(pc.binary_length(texts).to_numpy()), slice_bytes):
         yield texts[first:end]

@@ -3,17 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.llm.bm25 import search_bm25
+from loadbay.llm.inverted_index import build_index
 from loadbay.llm.language import LanguageModel, fit_language_model, predicted_language
+from loadbay.llm.main_text import extract_main_text
+from loadbay.llm.neighbours import nearest_neighbours
 from loadbay.llm.packing import pack_documents
+from loadbay.llm.piece_codec import decoded_pieces, encode_pieces
 from loadbay.llm.runtime import tokenizer_file
 from loadbay.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, find_secrets, with_findings
 from loadbay.llm.simhash import near_duplicate_groups
+from loadbay.llm.token_counts import count_tokens
 from loadbay.llm.url_rules import ALLOW, BLOCK, RuleTrie, UrlRule, judge_urls
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 
@@ -64,6 +72,38 @@ def simhash_components(spark: SparkSession, corpus: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_main_texts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Extract the article of every page, without its host's boilerplate."""
+    texts = extract_main_text(corpus_table(spark, corpus, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "repeated_chars")
+
+
+def nearest_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Find, among all embeddings, the ten nearest to each one whose id is divisible by 100."""
+    vectors = corpus_table(spark, corpus, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def bm25_top_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Find, among all documents, the ten that best match the whole text of each one whose id is divisible by 50."""
+    docs = corpus_table(spark, corpus, "documents")
+    return search_bm25(build_index(docs), docs.where(F.col("doc_id") % 50 == 0), k=10)
+
+
+def piece_encodings(spark: SparkSession, corpus: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Encode every document to piece ids, decode these, and tell whether that gives the text back."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_folder)
+    round_trip = F.xxhash64(decoded_pieces(spark, F.col("ids"), model)) == F.col("text_hash")
+    return encode_pieces(corpus_table(spark, corpus, "documents"), model).select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip")
+    )
+
+
+def document_token_counts(spark: SparkSession, corpus: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Count the tokens of every document."""
+    return count_tokens(corpus_table(spark, corpus, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_folder))
+
+
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL. Pages that no rule fits are allowed."""
     return judge_urls(corpus_table(spark, corpus, "pages"), RuleTrie(URL_RULES))

@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loadbay.llm.arrays import offsets_of
+from loadbay.llm.word_memo import WordMemo
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 800_000
 TEXTS_PER_CALL = 4096
 SPACING_PROBE = "  New York,\tit's\n\n12 34 . . a\x0bb\x0cc\r\nd  "
 
@@ -27,7 +27,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words = WordMemo(self._encode)
         self._by_word = self._encode([SPACING_PROBE]) == [b"".join(self._encode(SPACING_PROBE.split()))]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -35,19 +35,9 @@ class WordTokenizer:
             return self._encode(texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids = pa.array(self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        ids = pa.array(self._words.of(coded.dictionary), pa.binary())
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        # The words that turned up last are the rarest, so they make room.
-        for _ in range(min(len(self._known), len(self._known) + len(new) - REMEMBERED_WORDS)):
-            self._known.popitem()
-        for place, encoded in zip(new, self._encode([words[place] for place in new])):
-            ids[place] = self._known[words[place]] = encoded
-        return ids
-
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = []
         for first in range(0, len(texts), TEXTS_PER_CALL):
