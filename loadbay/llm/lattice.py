@@ -26,18 +26,21 @@ def ids_of(code_points: np.ndarray) -> np.ndarray:
 
 
 def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """For rows of ``bucket``, ``word`` and ``payload``, unique in the first two, the ``ids`` of the best segmentation.
+    """From rows of ``bucket``, ``word_no``, ``word`` and ``payload``, the ``ids`` of each word's best segmentation.
 
-    The piece table is broadcast: a vocabulary has a fixed size. Words that are partitioned by bucket stay where they
-    are, so the lattice itself is never shuffled.
+    The first two tell the words apart, so that an edge need not carry its word's text. The piece table is broadcast:
+    a vocabulary has a fixed size. Words that are partitioned by bucket stay where they are, so the lattice itself is
+    never shuffled.
     """
     rows = [(piece, id_character(number), score) for piece, (number, score) in vocabulary.pieces.items()]
     pieces = local_frame(words.sparkSession, rows, "piece string, ids string, score double")
     end, length = F.col("end"), F.col("length")
+    reach = F.least(end, F.lit(vocabulary.longest_piece))
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(vocabulary.longest_piece)))))
-        .withColumn("piece", F.substring("word", end - length + 1, length))
+        .withColumn("longest", F.substring("word", end - reach + 1, reach))
+        .withColumn("length", F.explode_outer(F.sequence(F.lit(1), F.length("longest"))))
+        .withColumn("piece", F.substring("longest", reach - length + 1, length))
     )
     edges = substrings.join(F.broadcast(pieces), "piece", "left").where(F.col("ids").isNotNull() | (length == 1))
     edge = F.struct(
@@ -46,13 +49,12 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         F.coalesce("score", F.lit(vocabulary.unknown_score)).alias("score"),
         F.coalesce("ids", _unknown_ids(F.col("piece"), vocabulary)).alias("ids"),
     )
-    # The hash leads the key because Spark sorts groups by its first eight bytes, in which words hardly differ.
     lattices = (
-        edges.select("bucket", "word", edge.alias("edge"), F.when(end == 1, F.col("payload")).alias("payload"))
-        .groupBy(F.xxhash64("word"), "bucket", "word")
+        edges.select("word_no", "bucket", edge.alias("edge"), F.when(end == 1, F.col("payload")).alias("payload"))
+        .groupBy("word_no", "bucket")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.first("payload", True).alias("payload"))
     )
-    return lattices.select("bucket", "word", "payload", _best_ids("edges", vocabulary.longest_piece).alias("ids"))
+    return lattices.select("bucket", "payload", _best_ids("edges", vocabulary.longest_piece).alias("ids"))
 
 
 def _unknown_ids(character: Column, vocabulary: PieceVocabulary) -> Column:

@@ -98,7 +98,9 @@ def _answer(requests: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """For each request's words, which spaces separate, their ids in the same order and form."""
     asked = requests.select("block", "bucket", F.posexplode(F.split("words", " ")).alias("place", "word"))
     askers = F.collect_list(F.shiftleft("block", 32) + F.col("place"))
+    # The hash leads the key because Spark sorts groups by its first eight bytes, in which words hardly differ.
     words = asked.groupBy(F.xxhash64("word"), "bucket", "word").agg(askers.alias("payload"))
+    words = words.withColumn("word_no", F.array_min("payload"))
     answered = segment_words(words, vocabulary).select("bucket", "ids", F.explode_outer("payload").alias("asker"))
     in_order = F.sort_array(F.collect_list(F.struct("asker", "ids")))["ids"]
     by_request = answered.groupBy(F.shiftright("asker", 32).alias("block"), "bucket")
