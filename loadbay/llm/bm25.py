@@ -124,4 +124,5 @@ def _search_shards(
     if results:
         numbers = np.repeat(np.arange(len(results)), [len(best.ids) for best in results])
         ids, scores = np.concatenate([best.ids for best in results]), np.concatenate([best.scores for best in results])
-        yield pa.record_batch({"query_no": numbers, "query_id": query_ids.take(numbers), "doc_id": ids, "score": scores})
+        askers = query_ids.take(numbers)
+        yield pa.record_batch({"query_no": numbers, "query_id": askers, "doc_id": ids, "score": scores})

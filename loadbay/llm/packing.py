@@ -81,10 +81,11 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per sequence of :func:`pack_documents`: its ``ids``, padded to ``capacity``, and its piece ``lengths``."""
+    """One row per sequence of :func:`pack_documents`: its ``ids``, padded to ``capacity``, and piece ``lengths``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
-    ids = F.rpad(F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more)), capacity * ID_BYTES, padding)
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
+    ids = F.rpad(joined, capacity * ID_BYTES, padding)
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 

@@ -35,8 +35,9 @@ class Kind:
 
 # Assigned passwords and keys, cloud access key ids, long hexadecimal strings, and bare tokens that mix capitals,
 # small letters and digits.
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    Kind("assign", ASSIGNMENT, 8, value_group=2),
     Kind("access", r"AKIA[A-Z0-9]{12,}", 16),
     Kind("hex", r"[0-9a-f]{32,}", 32),
     Kind("owned", r"(?<![\w-])(?=[\w-]{20})(?=[\w-]*\d)(?=[\w-]+[A-Z])(?=[\w-]*[a-z])[\w-]+", 20, base=False),

@@ -62,7 +62,8 @@ def test_the_window_count_rises_unless_documents_may_be_trimmed():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
-    plain, remembering = Tokenizer.from_file(tokenizer_file(name)), WordTokenizer(Path(tokenizer_file(name)).read_text())
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    remembering = WordTokenizer(Path(tokenizer_file(name)).read_text())
     parts = st.sampled_from([*"aZéÉßİΣ7 \t\n\x1c\x85\xa0'.,<|>_\u0301\u0338森", "'s", "'LL", "<|endoftext|>", "Word"])
 
     @settings(deadline=None, max_examples=300)
