@@ -45,27 +45,38 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     """One row per ``file_id`` and proposed field: its positions, likely ``kind``, and the ``evidence`` for its start.
 
     ``counts_bytes`` marks files whose sender pads by UTF-8 bytes; their positions count bytes. Unused positions are
-    padding of a right-aligned field after them, or else of a left-aligned field before them. The windows run over one
-    row per position of a file's usual record, however long a few stray lines are.
+    padding of a right-aligned field after them, or else of a left-aligned field before them. Text that lies outside
+    all fields, in too few lines to tell a field from dirt, is returned as a ``sparse`` stretch. The windows run over
+    one row per position of a file's longest line.
     """
     lines = lines.where(F.ltrim("line_text") != "")
-    shapes = pin(_line_shapes(lines))
-    pairs = join_lookup(_pair_counts(join_lookup(lines, shapes, ["file_id"])), shapes, ["file_id"])
-    stretches = _stretches(_position_statistics(pairs.where(F.col("position") <= F.col("reach"))))
+    units = pin(_line_units(lines))
+    stretches = _stretches(_position_statistics(_pair_counts(join_lookup(lines, units, ["file_id"]))))
 
     digits = F.col("last_position") - F.col("position") + 1
     quantity = (F.col("kind") == "number") & (F.col("has_point") | (digits <= MAX_QUANTITY_DIGITS))
-    takes_before = F.col("right_aligned") & (_at("filled_share", -1) <= NOISE)
-    takes_after = F.col("ragged_right") & (_at("filled_share", 1) <= NOISE) & ~_at("right_aligned", 2).eqNullSafe(True)
+    is_field = ~F.col("sparse")
+
+    def is_padding(step: int) -> Column:
+        return _at("sparse", step) & _at("in_record", step)
+
+    takes_before = is_field & F.col("right_aligned") & is_padding(-1)
+    takes_after = is_field & F.col("ragged_right") & is_padding(1) & ~_at("right_aligned", 2).eqNullSafe(True)
+    is_taken = (_at("takes_after", -1) | _at("takes_before", 1)).eqNullSafe(True)
+    start = F.when(F.col("takes_before"), _at("position", -1)).when(is_field, F.col("position"))
+    end = F.when(F.col("takes_after"), _at("last_position", 1)).when(is_field, F.col("last_position"))
     fields = (
-        stretches.withColumn("right_aligned", F.col("ragged_left") | (quantity & ~F.col("ragged_right")))
-        .withColumn("field_start", F.coalesce(F.when(takes_before, _at("position", -1)), "position"))
-        .withColumn("field_end", F.coalesce(F.when(takes_after, _at("last_position", 1)), "last_position"))
-        .where(F.col("filled_share") > NOISE)
+        stretches.withColumn("sparse", F.col("filled_share") <= NOISE)
+        .withColumn("right_aligned", is_field & (F.col("ragged_left") | (quantity & ~F.col("ragged_right"))))
+        .withColumns({"takes_before": takes_before, "takes_after": takes_after})
+        .withColumn("field_start", start.otherwise(F.col("first_filled")))
+        .withColumn("field_end", end.otherwise(F.col("last_filled")))
+        .withColumn("is_taken", is_taken)
+        .where((F.col("filled_share") > 0) & ~F.col("is_taken"))
         .withColumn("field_no", F.row_number().over(_in_order()))
-        .select("file_id", "field_no", "field_start", "field_end", "kind", "filled_share", "evidence")
+        .select("file_id", "field_no", "field_start", "field_end", "kind", "filled_share", "sparse", "evidence")
     )
-    return join_lookup(fields, shapes, ["file_id"]).drop("reach")
+    return join_lookup(fields, units, ["file_id"])
 
 
 def compare_with_layouts(proposed: DataFrame, feeds: DataFrame, declared: DataFrame) -> DataFrame:
@@ -85,11 +96,8 @@ def compare_with_layouts(proposed: DataFrame, feeds: DataFrame, declared: DataFr
     )
 
 
-def _line_shapes(lines: DataFrame) -> DataFrame:
-    """Per file, whether more of its lines agree in their number of bytes than in their number of characters.
-
-    ``reach`` is the length, in that unit, beyond which too few lines go for a field to lie there.
-    """
+def _line_units(lines: DataFrame) -> DataFrame:
+    """Per file, whether more of its lines agree in their number of bytes than in their number of characters."""
     lengths = F.stack(F.lit(2), F.lit(False), F.length("line_text"), F.lit(True), F.octet_length("line_text"))
     best = F.struct("agreeing", ~F.col("counts_bytes"))
     return (
@@ -97,14 +105,14 @@ def _line_shapes(lines: DataFrame) -> DataFrame:
         .groupBy("file_id", "counts_bytes", "length")
         .count()
         .groupBy("file_id", "counts_bytes")
-        .agg(F.max("count").alias("agreeing"), F.percentile("length", 1 - NOISE / 2, F.col("count")).alias("reach"))
+        .agg(F.max("count").alias("agreeing"))
         .groupBy("file_id")
-        .agg(F.max_by("counts_bytes", best).alias("counts_bytes"), F.max_by("reach", best).alias("reach"))
+        .agg(F.max_by("counts_bytes", best).alias("counts_bytes"))
     )
 
 
 def _stretches(positions: DataFrame) -> DataFrame:
-    """Group the positions of each file's record into fields and runs of unused positions."""
+    """Group the positions of each file's record into fields and runs of unused positions, and those after it."""
     in_use = F.when((F.col("reached") >= 0.5) | (F.col("filled") > NOISE), F.col("position"))
     kind = (
         F.when(F.max("evidence") == "date_start", "date")
@@ -114,7 +122,7 @@ def _stretches(positions: DataFrame) -> DataFrame:
     )
     return (
         positions.withColumn("record_width", F.max(in_use).over(Window.partitionBy("file_id")))
-        .where(F.col("position") <= F.col("record_width"))
+        .withColumn("in_record", F.col("position") <= F.col("record_width"))
         .withColumn("date_starts", (_among_values("dashes", 4) > 0.5) & (_among_values("dashes", 7) > 0.5))
         .withColumn("evidence", _start_evidence())
         .withColumn("stretch", F.count("evidence").over(_in_order()))
@@ -122,6 +130,9 @@ def _stretches(positions: DataFrame) -> DataFrame:
         .agg(
             F.min("position").alias("position"),
             F.max("position").alias("last_position"),
+            F.min(F.when(F.col("filled") > 0, F.col("position"))).alias("first_filled"),
+            F.max(F.when(F.col("filled") > 0, F.col("position"))).alias("last_filled"),
+            F.bool_or("in_record").alias("in_record"),
             F.max("evidence").alias("evidence"),
             F.max("filled").alias("filled_share"),
             (F.min_by("filled", "position") < 0.9 * F.max("filled")).alias("ragged_left"),
@@ -148,6 +159,7 @@ def _start_evidence() -> Column:
         .when(_at("date_starts", -DATE_WIDTH), "date_end")
         .when(F.bool_or("date_starts").over(_in_order().rowsBetween(1 - DATE_WIDTH, -1)), None)
         .when((filled > NOISE) != (before > NOISE), "blank_edge")
+        .when(_at("in_record") != _at("in_record", -1), "record_end")
         .when(_among_values("in_word") > 2 * NOISE, None)
         .when(F.greatest(_among_values("flags"), _among_values("flags", -1)) >= 0.95, "flag")
         .when(padding_ends & (_at("after_space") > NOISE), "padding_end")

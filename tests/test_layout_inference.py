@@ -31,7 +31,29 @@ def test_fields_of_a_made_up_file_are_recovered_despite_dirt(spark):
         (1, 29, 37, "number"),
         (1, 38, 38, "flag"),
         (1, 39, 46, "text"),
+        (1, 47, 5046, "text"),
     ]
+    assert [row.field_no for row in fields if row.sparse] == [7]
+
+
+def numbered_names(count: int) -> list[str]:
+    chance = random.Random(7)
+    return [f"{chance.randrange(10**6):06d}{chance.choice(['Ole', 'Bartholomew', 'Ines']):12}" for _ in range(count)]
+
+
+def test_a_date_that_one_line_of_twenty_has_is_proposed_whole(spark):
+    lines = numbered_names(20)
+    lines[3] += "2026-01-05"
+    last = infer_fields(lines_frame(spark, {1: lines})).orderBy("field_no").collect()[-1]
+    assert (last.field_start, last.field_end, last.kind, last.sparse) == (19, 28, "date", False)
+
+
+@pytest.mark.parametrize("after", ["", "     YN"])
+def test_text_in_very_few_lines_shows_as_a_sparse_stretch(spark, after):
+    lines = [line + ("  2026-01-05" if at < 50 else "") for at, line in enumerate(numbered_names(10_000))]
+    lines = [line[:6] + line[18:].ljust(12 * bool(after)) + after for line in lines]
+    sparse = infer_fields(lines_frame(spark, {1: lines})).where("sparse").collect()
+    assert [(row.field_start, row.field_end, row.filled_share) for row in sparse] == [(9, 18, 0.005)]
 
 
 def test_a_file_that_is_padded_by_bytes_is_measured_in_bytes(spark):
@@ -55,7 +77,7 @@ def test_most_declared_starts_are_found_and_most_proposals_are_right(spark, data
     for feed in (ROSTER, BILLING, CLUB_SALES, AFFILIATES):
         layout = data.landing(FIXED_WIDTH).read_layout(feed.job(data).layout_path)
         declared = {field.start for field in layout.fields}
-        rows = [row for row in proposals if row.table_name == feed.table_name]
+        rows = [row for row in proposals if row.table_name == feed.table_name and not row.sparse]
         proposed = {row.field_start for row in rows}
         assert all((row.declared_name is not None) == (row.field_start in declared) for row in rows)
         assert len(declared & proposed) >= 0.7 * len(declared), (feed.table_name, declared - proposed)
