@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import join_lookup
+from loadbay.operators.medians import lower_medians
 from loadbay.session import materialize
 
 PRODUCT = ("plusproductindicator", "familyplusindicator", "premierproductindicator", "familypremierindicator")
@@ -17,9 +18,6 @@ LEVELS = (FEATURES, ("transtype", "campaigntype", *PRODUCT), ("transtype", "camp
 # The median of three fees already survives one that is a hundred times too high.
 MIN_TRAINING_ROWS = 3
 
-# Fees are learned to this many digits, which bounds the distinct values that one median has to hold.
-SIGNIFICANT_DIGITS = 4
-
 
 def estimate_fees(sales: DataFrame, train_before: date) -> DataFrame:
     """One row per combination of the features, with its row counts and an ``estimated_fee``.
@@ -32,14 +30,9 @@ def estimate_fees(sales: DataFrame, train_before: date) -> DataFrame:
     counts = materialize(
         sales.groupBy(*FEATURES, role.alias("role"), F.when(day < train_before, fee).alias("adminfee")).count()
     )
-    medians = (
-        counts.where(fee.isNotNull())
-        .withColumn("fee", _coarse(fee.cast("double")))
-        .select(_likenesses(), "fee", rows)
-        .groupBy("level", "likeness")
-        .agg(F.percentile("fee", 0.5, rows).alias("median"), F.sum(rows).alias("support"))
-        .where((F.col("support") >= MIN_TRAINING_ROWS) | (F.col("level") == len(LEVELS) - 1))
-    )
+    fees = counts.where(fee.isNotNull()).select(_likenesses(), fee, rows)
+    well_supported = (F.col("support") >= MIN_TRAINING_ROWS) | (F.col("level") == len(LEVELS) - 1)
+    medians = lower_medians(fees, ["level", "likeness"], "adminfee").where(well_supported)
     combinations = counts.groupBy(*FEATURES).agg(
         *[
             F.sum(F.when(F.col("role") == name, rows).otherwise(0)).alias(f"{name}_rows")
@@ -50,7 +43,7 @@ def estimate_fees(sales: DataFrame, train_before: date) -> DataFrame:
     return (
         join_lookup(combinations.select("*", _likenesses()), medians, ["level", "likeness"], "left")
         .groupBy(*combinations.columns)
-        .agg(closest.alias("estimated_fee"))
+        .agg(closest.cast("double").alias("estimated_fee"))
     )
 
 
@@ -58,7 +51,3 @@ def _likenesses() -> Column:
     """A generator of one key per level. Senders mix upper and lower case, which does not change a price."""
     keys = [F.upper(F.to_json(F.array(*level))) if level else F.lit("") for level in LEVELS]
     return F.posexplode(F.array(*keys)).alias("level", "likeness")
-
-
-def _coarse(fee: Column) -> Column:
-    return F.format_string(f"%.{SIGNIFICANT_DIGITS - 1}e", fee).cast("double")

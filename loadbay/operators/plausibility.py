@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.values import AMOUNT
 from loadbay.operators.joins import join_lookup
+from loadbay.operators.medians import lower_medians
 from loadbay.operators.months import both_sides
-from loadbay.session import pin
+from loadbay.session import materialize, pin
 
 
 def new_codes(base: DataFrame, staged: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -34,11 +34,11 @@ def new_codes(base: DataFrame, staged: DataFrame, names: Sequence[str]) -> DataF
 def fee_outliers(base: DataFrame, staged: DataFrame, factor: int = 20) -> DataFrame:
     """The staged sales whose fee or refund is over ``factor`` times the ``usual_fee``, as a lost point makes it.
 
-    The usual fee is the mean size, in whole cents, of the non-zero base fees of the same transaction type. Sales of a
-    type without such fees are not judged.
+    The usual fee is the median size of the non-zero base fees of the same transaction type, which gross errors in the
+    base cannot move. Sales of a type without such fees are not judged.
     """
-    mean_size = F.expr("(sum(abs(adminfee)) * 100 DIV count(*)) * 0.01BD").cast(AMOUNT)
-    usual = base.where(F.col("adminfee") != 0).groupBy("transtype").agg(mean_size.alias("usual_fee"))
+    sizes = base.where(F.col("adminfee") != 0).groupBy("transtype", F.abs("adminfee").alias("size")).count()
+    usual = lower_medians(materialize(sizes), ["transtype"], "size").selectExpr("transtype", "median AS usual_fee")
     return (
         join_lookup(staged, pin(usual), ["transtype"])
         .where(F.abs("adminfee") > factor * F.col("usual_fee"))

@@ -1,7 +1,7 @@
 SELECT clubno, memberno, transactiondate, transtype, adminfee, usual_fee
 FROM staged_trans
 JOIN (
-    SELECT transtype, (((sum(abs(adminfee)) * 100)::HUGEINT // count(*))::BIGINT * 0.01)::DECIMAL(18, 2) AS usual_fee
+    SELECT transtype, quantile_disc(abs(adminfee), 0.5) AS usual_fee
     FROM member_trans
     WHERE adminfee <> 0
     GROUP BY transtype
