@@ -8,10 +8,21 @@ from loadbay.sinks.sliced_table import SlicedTable, balanced, sliced
 
 
 def update_audit_table(log_objects: DataFrame, name: str) -> DataFrame:
-    """Add the logs that the audit table lacks, and return the table. Running again adds no log twice."""
+    """Add the logs that the audit table lacks, and return the table. Running again adds no log twice.
+
+    Both sides are first summed up by day, so that only the keys of the days on which they differ are shuffled.
+    """
     audit = SlicedTable(log_objects.sparkSession, name)
     logs = parse_logs(log_objects)
     if audit.exists():
-        logs = logs.join(audit.read(), "log_key", "left_anti")
+        days = [row.day for row in _daily_digests(logs).subtract(_daily_digests(audit.read())).collect()]
+        on_these_days = F.col("run_at").cast("date").isin(days)
+        known = audit.read({str(day.year) for day in days}).where(on_these_days)
+        logs = logs.where(on_these_days).join(known, "log_key", "left_anti")
     audit.append(balanced(sliced(logs, F.year("run_at"))))
     return audit.read()
+
+
+def _daily_digests(logs: DataFrame) -> DataFrame:
+    by_day = logs.groupBy(F.col("run_at").cast("date").alias("day"))
+    return by_day.agg(F.count("*"), F.bit_xor(F.xxhash64("log_key")))

@@ -19,36 +19,34 @@ from loadbay.specs.sales import SALES
 def quality_report(lines: DataFrame) -> DataFrame:
     """One row per accepted file, with its totals and its counts of misshapen, repeated and unreadable records.
 
-    Equal lines are merged first. That counts the repeats, spreads a huge file over all tasks, and leaves each distinct
-    record to be parsed once. Of the lines that equal the header, all but the first are records.
+    Records are parsed and summed up where they are read. To count the repeats, only a digest of each is shuffled.
     """
-    headers = check_headers(lines, SALES)
-    distinct = lines.groupBy("file_id", "line_text").agg(
-        F.count("*").alias("lines"), F.min("line_no").alias("line_no")
-    )
-    blank = is_blank(F.col("line_text"))
-    records = F.when(F.col("is_record"), F.col("lines")).when(blank, 0).otherwise(F.col("lines") - 1)
-    parsed = split_records(accepted_lines(distinct, headers), SALES).withColumns(
-        {"records": records, "day": read_date(F.col("transactiondate")), "fee": read_amount(F.col("adminfee"))}
+    accepted = accepted_lines(lines, check_headers(lines, SALES))
+    parsed = split_records(accepted, SALES).withColumns(
+        {"day": read_date(F.col("transactiondate")), "fee": read_amount(F.col("adminfee"))}
     )
 
     def records_where(condition: str) -> Column:
-        return F.expr(f"sum(if({condition}, records, 0))")
+        return F.expr(f"count_if(is_record AND {condition})")
 
-    return parsed.groupBy("file_id").agg(
-        F.sum("records").alias("record_count"),
-        F.sum(F.when(blank, F.col("lines")).otherwise(0)).alias("blank_lines"),
+    totals = parsed.groupBy("file_id").agg(
+        F.count_if("is_record").alias("record_count"),
+        F.count_if(is_blank(F.col("line_text"))).alias("blank_lines"),
         records_where("surplus_fields < 0").alias("short_records"),
         records_where("surplus_fields > 0").alias("long_records"),
         records_where("spare_filled").alias("dropped_values"),
-        F.sum(F.greatest(F.col("records") - 1, F.lit(0))).alias("repeated_records"),
+        F.count_if("is_record").alias("repeated_records"),
         records_where("day IS NULL").alias("undated_records"),
         records_where("day IS NULL AND transactiondate IS NOT NULL").alias("bad_dates"),
         records_where("fee IS NULL AND adminfee IS NOT NULL").alias("bad_fees"),
         F.min("day").alias("first_date"),
         F.max("day").alias("last_date"),
-        total(F.col("fee") * F.col("records").cast("decimal(19,0)")).alias("fee_total"),
+        total("fee").alias("fee_total"),
     )
+    digest = F.unhex(F.sha2("line_text", 256))
+    firsts = accepted.where("is_record").groupBy("file_id").agg(F.count_distinct(digest).alias("firsts"))
+    repeats = F.col("record_count") - F.coalesce("firsts", F.lit(0))
+    return totals.join(firsts, "file_id", "left").withColumn("repeated_records", repeats).drop("firsts")
 
 
 def repair_values(text_rows: DataFrame) -> DataFrame:
@@ -66,20 +64,18 @@ def broken_records(lines: DataFrame) -> DataFrame:
     """The records that a line break inside quotes has split in two, each put together again as ``record_text``.
 
     A load makes two rows of such a record: one without its last ``lost_fields``, and one of nonsense. It is recognised
-    by a record that ends inside quotes, followed by a line that does not, and that completes it to the header's width.
-    Line numbers may have gaps, so all of them are ranked to find the next line, but without the text of sound lines.
+    by a record that ends inside quotes, if the next line that is not blank closes them and completes the record to
+    the header's width.
     """
     text = F.col("line_text")
-    head = F.when(F.col("is_record") & ends_inside_quotes(text), F.struct("line_no", "line_text", "column_count"))
-    marked = accepted_lines(lines, check_headers(lines, SALES)).select("file_id", "line_no", head.alias("head"))
-    ranked = number_within(marked, ["file_id"], ["line_no"], "place")
-    heads = ranked.where(F.col("head").isNotNull()).select("file_id", (F.col("place") + 1).alias("place"), "head")
-    wanted = ranked.drop("head").join(heads, ["file_id", "place"])
+    records = accepted_lines(lines, check_headers(lines, SALES)).where("is_record")
+    head = F.when(ends_inside_quotes(text), F.struct("line_no", "line_text", "column_count"))
+    wanted = _lines_after(records.select("file_id", "line_no", head.alias("head")))
     whole = F.concat("head.line_text", F.lit("\n"), text)
     completes = ~ends_inside_quotes(whole) & (field_count(whole) == F.col("head.column_count"))
     return (
         join_lookup(lines, wanted, ["file_id", "line_no"])
-        .where(completes & ~ends_inside_quotes(text))
+        .where(completes)
         .select(
             "file_id",
             "head.line_no",
@@ -90,6 +86,27 @@ def broken_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _lines_after(records: DataFrame) -> DataFrame:
+    """For each record that has a ``head``, the ``line_no`` of the next record of its file, however wide the gap.
+
+    Sound lines are not shuffled: those of a block of 64 line numbers leave one bit each in a mask. A head finds the
+    next line in its block's mask, or else takes the first line of the next block that has any.
+    """
+    blocks = records.groupBy("file_id", F.shiftright("line_no", 6).alias("block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(line_no & 63)))").alias("mask"),
+        F.min("line_no").alias("first_line"),
+        F.collect_list("head").alias("heads"),
+    )
+    ranked = number_within(blocks, ["file_id"], ["block"], "place")
+    heads = ranked.select("file_id", "place", "mask", F.explode("heads").alias("head")).withColumn(
+        "later", F.expr("mask >>> int(head.line_no & 63) >>> 1")
+    )
+    within = heads.where("later != 0").selectExpr("file_id", "head.line_no + bit_count(later ^ (later - 1))", "head")
+    carried = heads.where("later = 0").select("file_id", (F.col("place") + 1).alias("place"), "head")
+    beyond = join_lookup(ranked, carried, ["file_id", "place"]).selectExpr("file_id", "first_line AS line_no", "head")
+    return beyond.union(within)
+
+
 def _repaired(
     name: str, state_name: str, read: Callable[[Column], Column], repair: Callable[[Column], Column]
 ) -> tuple[Column, Column]:

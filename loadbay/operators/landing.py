@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.object_keys import file_name
 from loadbay.functions.text import strip_white_space
+from loadbay.operators.joins import join_lookup
+from loadbay.session import pin
 from loadbay.specs.job import JOB_KINDS, TARGET_PARAMETERS
 
 
@@ -101,8 +103,8 @@ def preflight(jobs: DataFrame, files: DataFrame) -> DataFrame:
 def unprocessed(waiting: DataFrame, entries: DataFrame) -> DataFrame:
     """The candidates for which no archive entry of the table has both the same name and the same content.
 
-    Files and entries each leave three marks: their name, their content, and both. The archive is reduced to its
-    distinct marks in one pass, so a name that was archived a million times is still matched once.
+    Files and entries each leave three marks: their name, their content, and both. The archive is cut down to the
+    marks of the waiting files where it is read, so that only these are shuffled, each of them once per task.
     """
     name, tag = F.col("file_name"), F.col("content_tag")
     marks = F.stack(
@@ -111,13 +113,12 @@ def unprocessed(waiting: DataFrame, entries: DataFrame) -> DataFrame:
         *(F.lit("content"), tag),
         *(F.lit("both"), F.concat_ws("/", name, tag)),
     ).alias("mark", "value")
-    archived = entries.select("table_name", marks).distinct().withColumn("seen", F.col("mark"))
-    file = ["table_name", "file_id", "object_key", "modified_at"]
+    file, mark_key = ["table_name", "file_id", "object_key", "modified_at"], ["table_name", "mark", "value"]
+    sought = pin(waiting.withColumn("file_name", file_name(F.col("object_key"))).select(*file, marks))
+    archived = join_lookup(entries.select("table_name", marks), sought, mark_key, "left_semi").distinct()
     seen = [F.bool_or(F.col("seen").eqNullSafe(mark)).alias(f"{mark}_seen") for mark in ("name", "content", "both")]
     return (
-        waiting.withColumn("file_name", file_name(F.col("object_key")))
-        .select(*file, marks)
-        .join(archived, ["table_name", "mark", "value"], "left")
+        sought.join(archived.withColumn("seen", F.col("mark")), mark_key, "left")
         .groupBy(*file)
         .agg(*seen)
         .where(~F.col("both_seen"))
