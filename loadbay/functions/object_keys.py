@@ -23,9 +23,14 @@ def log_key(table_name: str, at: datetime) -> str:
     return f"{LOG_FOLDER}{safe_name(table_name)}_{at:%Y%m%d_%H%M%S}.txt"
 
 
+def archive_folder(root: str, table_name: str) -> str:
+    """The folder that holds a table's archived files."""
+    return f"{root}_archive/{table_name}/"
+
+
 def archive_key(root: str, table_name: str, at: datetime, name: str) -> str:
     """The key under which a file that was loaded at a UTC time is archived."""
-    return f"{root}_archive/{table_name}/{table_name}_{at:%Y-%m-%d_%H-%M-%S}_{name}"
+    return f"{archive_folder(root, table_name)}{table_name}_{at:%Y-%m-%d_%H-%M-%S}_{name}"
 
 
 def log_key_parts(key: Column) -> dict[str, Column]:

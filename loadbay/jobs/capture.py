@@ -22,7 +22,8 @@ def capture_site(jobs: Sequence[Job], site: Site, folder: str) -> Dataset:
     are not copied; the operators take those as DataFrames.
     """
     found = ((job, file) for job in jobs for file in site.landing.list_files(job))
-    listed = sorted({file for job, file in found if not site.ledger.has(job.table_name, file)})
+    settled = {job: site.ledger.settled(job.table_name) for job in jobs}
+    listed = sorted({file for job, file in found if file.delivery_id not in settled[job]})
 
     def lines(job_kind: str) -> DataFrame:
         takers = [job for job in jobs if job.job_kind == job_kind]
@@ -36,9 +37,7 @@ def capture_site(jobs: Sequence[Job], site: Site, folder: str) -> Dataset:
         "fixed_lines": lines(FIXED_WIDTH),
         "extract_lines": lines(MONTHLY_EXTRACT),
         "run_logs": site.log.read(),
-        "archive_files": site.ledger.read().selectExpr(
-            "archive_key", "size_bytes", "archived_at AS modified_at", "content_tag"
-        ),
+        "archive_files": _archive_files(site, jobs),
     }
     dataset = Dataset(site.spark, folder)
     for name, rows in tables.items():
@@ -46,6 +45,22 @@ def capture_site(jobs: Sequence[Job], site: Site, folder: str) -> Dataset:
     return dataset
 
 
+def _archive_files(site: Site, jobs: Sequence[Job]) -> DataFrame:
+    """The entries of the real archive folders, and the loaded files that were archived by their receipt alone."""
+    receipts = site.ledger.read().where("archive_key IS NOT NULL").alias("receipt")
+    return (
+        site.landing.archive_entries(jobs)
+        .alias("entry")
+        .join(receipts, "archive_key", "full")
+        .selectExpr(
+            "archive_key",
+            "coalesce(entry.size_bytes, receipt.size_bytes) AS size_bytes",
+            "coalesce(entry.modified_at, archived_at) AS modified_at",
+            "coalesce(content_tag, archive_key) AS content_tag",
+        )
+    )
+
+
 def _attributes(site: Site, things: Sequence, table: str) -> DataFrame:
     """A table whose columns are attributes of some objects."""
     schema = StructType.fromDDL(SCHEMAS[table])

@@ -12,7 +12,7 @@ from loadbay.sinks.sliced_table import SlicedTable
 from loadbay.specs.job import FIXED_WIDTH, MONTHLY_EXTRACT
 from loadbay.streaming.aggregates import keep_daily_totals, keep_failure_alerts
 from loadbay.streaming.arrivals import follow_months, follow_snapshots, ingest_extracts
-from loadbay.streaming.latest_state import BOOKKEEPING, upsert_latest
+from loadbay.streaming.latest_state import BOOKKEEPING, latest_state_table, upsert_latest
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_fixed_width_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fixed_width_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known state of every billing account that was ever seen, with its file and its number of lines."""
     box = Sandbox(spark, data_dir, FIXED_WIDTH)
-    accounts = SlicedTable(spark, box.warehouse.name("accounts"))
+    accounts = latest_state_table(spark, box.warehouse.name("accounts"), "account_no")
     lines, job = box.data.stream("fixed_lines"), BILLING.job(box.data)
     with suppress(LayoutError):
         upsert_latest(lines, job, box.site.landing, "account_no", accounts, box.checkpoint).awaitTermination()

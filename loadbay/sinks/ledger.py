@@ -14,9 +14,12 @@ from loadbay.sources.landing import LandingFile
 from loadbay.sources.storage import Bucket
 
 LEDGER_FOLDER = "ledger"
+RESERVATIONS_FOLDER = "archive_keys"
+LOADED, SUPERSEDED = "loaded", "superseded"
 RECEIPT = (
     "table_name string, load_id string, file_id bigint, object_key string, modified_at timestamp_ntz, "
-    "content_tag string, size_bytes bigint, archive_key string, archived_at timestamp_ntz, months array<string>"
+    "content_tag string, size_bytes bigint, archive_key string, archived_at timestamp_ntz, months array<string>, "
+    "outcome string"
 )
 
 
@@ -24,23 +27,44 @@ class Ledger:
     """A JSON table with one receipt for each delivery. A file with a receipt no longer waits for its job.
 
     Every receipt is an object of its own, named after the delivery, so jobs that run at the same time never write to
-    the same place, and looking one up costs the same however long the history is.
+    the same place, and one listing tells all that a table has.
     """
 
     def __init__(self, bucket: Bucket):
         self.bucket = bucket
 
-    def has(self, table_name: str, file: LandingFile) -> bool:
-        return self.bucket.exists(_receipt_key(table_name, file))
+    def settled(self, table_name: str) -> set[str]:
+        """The ``delivery_id`` of every file of a table that has a receipt."""
+        names = self.bucket.names(f"{LEDGER_FOLDER}/{identifier(table_name)}", r"\w+\.json")
+        return {name.removesuffix(".json") for name in names}
+
+    def reserve_archive_key(self, table_name: str, file: LandingFile, proposed: str) -> str:
+        """The key under which a delivery is archived: the one that the first attempt at it proposed."""
+        attempt = 0
+        while not self.bucket.create(key := _reservation_key(table_name, file, attempt), f"{proposed}\n"):
+            if (written := self.bucket.read(key)).endswith(b"\n"):
+                return written[:-1].decode()
+            attempt += 1
+        return proposed
 
     def record(
-        self, table_name: str, file: LandingFile, archive_key: str, at: datetime, months: Sequence[str] = ()
+        self,
+        table_name: str,
+        file: LandingFile,
+        archive_key: str | None,
+        at: datetime | None,
+        months: Sequence[str] = (),
+        outcome: str = LOADED,
     ) -> None:
-        """Write the receipt of a loaded file, with the months for which it brought rows."""
-        load = {"table_name": table_name, "load_id": file.delivery_id, "months": months}
+        """Write the receipt of a file, with the months for which it brought rows."""
+        load = {"table_name": table_name, "load_id": file.delivery_id, "months": months, "outcome": outcome}
         receipt = {**load, **asdict(file), "archive_key": archive_key, "archived_at": at}
         self.bucket.create(_receipt_key(table_name, file), json.dumps(receipt, default=datetime.isoformat) + "\n")
 
+    def supersede(self, table_name: str, file: LandingFile) -> None:
+        """Write the receipt of a snapshot that must never be loaded, because there is a newer one."""
+        self.record(table_name, file, None, None, outcome=SUPERSEDED)
+
     def read(self, table_name: str | None = None) -> DataFrame:
         """All receipts, or those of one table."""
         folder = LEDGER_FOLDER if table_name is None else f"{LEDGER_FOLDER}/{identifier(table_name)}"
@@ -65,3 +89,8 @@ def _last_arrival() -> Column:
 
 def _receipt_key(table_name: str, file: LandingFile) -> str:
     return f"{LEDGER_FOLDER}/{identifier(table_name)}/{file.delivery_id}.json"
+
+
+def _reservation_key(table_name: str, file: LandingFile, attempt: int) -> str:
+    """A reservation that was cut off while it was written is passed over for that of the next attempt."""
+    return f"{RESERVATIONS_FOLDER}/{identifier(table_name)}/{file.delivery_id}-{attempt}"

@@ -96,18 +96,21 @@ class SlicedTable:
         self._fitted(rows).write.insertInto(self.name)
         self._refresh_after(rows)
 
-    def rewrite(self, rows: DataFrame, step: str) -> None:
+    def rewrite(self, rows: DataFrame, step: str) -> list[str]:
         """Replace slices with ``rows`` that are computed from those very slices, exactly once for each ``step``.
 
         The rows are first stored in a staging table, under the step's name. A retry of the step writes these and does
         not compute them anew, as the old slices may be gone or already changed. The next step discards them.
+        Returns the slices written.
         """
         staging = SlicedTable(self.spark, companion(self.name, "rewrite"))
         stored_steps = staging.slices() if staging.exists() else []
         if step not in stored_steps:
             staging.drop(stored_steps)
             staging.overwrite(sliced(rows.withColumnRenamed(SLICE, TARGET_SLICE), F.lit(step)))
-        self.overwrite(plan_write(staging.read([step]).withColumnRenamed(TARGET_SLICE, SLICE)).rows)
+        write = plan_write(staging.read([step]).withColumnRenamed(TARGET_SLICE, SLICE))
+        self.overwrite(write.rows)
+        return list(write.sizes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], step: str) -> list[str]:
         """Put rows in place of those with the same unique key, by a :meth:`rewrite`, and return their slices.
@@ -195,11 +198,6 @@ def sliced(rows: DataFrame, slice_name: Column) -> DataFrame:
     return rows.withColumn(SLICE, slice_name.cast("string"))
 
 
-def hash_slice(key: Column, buckets: int) -> Column:
-    """A slice name that spreads keys evenly over a fixed number of slices."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 def slices_of(rows: DataFrame) -> list[str]:
     """The names of the slices that occur in some rows."""
     return [row[SLICE] for row in rows.select(SLICE).distinct().collect()]

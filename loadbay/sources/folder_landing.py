@@ -1,39 +1,41 @@
 """A landing area of real files on a file system or object store."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.errors import LayoutError, LoadError
 from loadbay.functions.csv_fields import all_fields
+from loadbay.functions.object_keys import archive_folder
 from loadbay.functions.text import fingerprint, is_blank
 from loadbay.operators.extracts import split_by_header
 from loadbay.operators.joins import join_lookup
-from loadbay.session import local_frame, materialize
+from loadbay.session import local_frame, pin
+from loadbay.sources import byte_copy
 from loadbay.sources.landing import Landing, LandingFile
-from loadbay.sources.storage import MAX_FILE_AGE, Bucket, StoredObject
+from loadbay.sources.storage import COMPLETE_MARKER, Bucket, StoredObject
 from loadbay.specs.job import Job
 from loadbay.specs.layout import LAYOUT_HEADERS, LayoutRow
 
-COMPLETE_MARKER = "_SUCCESS"
-
 # The endings of compressed files that Spark cannot split, so that one task has to unpack each.
 UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
 
 # Spark's row ids hold the task in their high bits, and count its rows below this number.
 ROWS_PER_TASK = 2**33
 
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+SPLITS_PER_SCAN = "spark.sql.files.minPartitionNum"
+DRAFT = "_draft-"
+ARCHIVE_ENTRIES = "archive_key string, size_bytes bigint, modified_at timestamp_ntz"
 
 
 class FolderLanding(Landing):
     """Files below ``root``, read by Spark's text reader, which splits a large file among many tasks.
 
     A delivery that is too large for one object may come as a folder with the file's name. Its parts, in order of
-    name, make up the file, and it counts as delivered once it holds a ``_SUCCESS`` marker.
+    name, make up the file, and it counts as delivered at the time of its ``_SUCCESS`` marker.
 
     A sender's files are never changed or removed. The ledger keeps loaded ones from being loaded again, until the
     store's retention rule clears them. Where they are kept for good, ``copy_to_archive=False`` saves the copy.
@@ -45,30 +47,22 @@ class FolderLanding(Landing):
         self.copy_to_archive = copy_to_archive
 
     def list_files(self, job: Job) -> list[LandingFile]:
-        deliveries = defaultdict(list)
-        for stored in self.bucket.list(job.folder):
-            enclosing = accumulate(stored.key.split("/"), lambda folder, name: f"{folder}/{name}")
-            deliveries[next(filter(job.takes, enclosing), stored.key)].append(stored)
-        return [
-            _describe(key, objects)
-            for key, objects in deliveries.items()
-            if any(stored.key in (key, f"{key}/{COMPLETE_MARKER}") for stored in objects)
-        ]
+        """The parts of a delivery are not listed until it is read."""
+        files = []
+        for stored in self.bucket.list(job.folder, sealed=job.takes):
+            delivery = stored.key.removesuffix(f"/{COMPLETE_MARKER}")
+            files.append(_describe(delivery if job.takes(delivery) else stored.key, stored))
+        return files
 
     def arrivals(self, job: Job) -> DataFrame:
-        """A stream with the ``object_key`` of each file that lands in a job's folder. No content is read.
+        """A stream with one tick per trigger, at which :meth:`arrived` looks at the whole folder.
 
-        Spark announces each name once, and passes over empty and hidden files. Feeds that reuse names or deliver in
-        parts need the batch jobs, run on a schedule.
+        Spark's own file source announces a name only once, and passes over empty files and deliveries in parts.
         """
-        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILES)
-        files = reader.load(self.bucket.read_path(job.folder), recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
-        below_folder = F.substr("path", F.lit(len(self.bucket.path(job.folder)) + 1))
-        return files.select(F.concat(F.lit(job.folder), below_folder).alias("object_key"))
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def arrived(self, arrivals: DataFrame, jobs: Sequence[Job]) -> list[LandingFile]:
-        keys = {row.object_key for row in arrivals.collect()}
-        return sorted({file for job in jobs for file in self.list_files(job) if file.object_key in keys})
+        return sorted({file for job in jobs for file in self.list_files(job)})
 
     def read_layout_rows(self, layout_path: str | None) -> list[LayoutRow]:
         if not layout_path or not self.bucket.exists(layout_path):
@@ -103,36 +97,65 @@ class FolderLanding(Landing):
     def read_lines(self, files: Sequence[LandingFile]) -> DataFrame:
         """Number the lines without sorting them: each split is counted, then shifted by the splits before it.
 
-        The checkpoint fixes the splits, whose size would otherwise follow the number of executors from scan to scan.
+        No text is stored for this, so later scans must meet the splits that were counted. Unless the session fixes
+        their least number, it follows the number of executors; it is therefore fixed here. A scan that meets other
+        splits all the same fails rather than give wrong numbers.
         """
+        if self.spark.conf.get(SPLITS_PER_SCAN, None) is None:
+            self.spark.conf.set(SPLITS_PER_SCAN, self.spark.sparkContext.defaultParallelism)
         parts = [(file.file_id, part) for file in files for part in self._parts(file)]
         owners = local_frame(
             self.spark,
             [(file_id, part_no, part.uri) for part_no, (file_id, part) in enumerate(parts)],
             "file_id bigint, part_no int, uri string",
         )
-        lines = materialize(self._scan([part for _, part in parts]))
+        split = ["uri", "split_start", "split_bytes", "task"]
+        lines = self._scan([part for _, part in parts]).withColumn("task", F.expr(f"row_id DIV {ROWS_PER_TASK}"))
         so_far = Window.partitionBy("file_id").orderBy("part_no", "split_start")
-        shift = F.sum("lines").over(so_far) - F.col("last_row")
-        splits = (
-            lines.groupBy("uri", "split_start")
+        shifts = (
+            lines.groupBy(*split)
             .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row"))
             .join(owners, "uri")
-            .select("uri", "split_start", "file_id", shift.alias("shift"))
+            .select(*split, "file_id", (F.sum("lines").over(so_far) - F.col("last_row")).alias("shift"))
+        )
+        uncounted = F.raise_error("the files or the split settings changed after the lines were counted")
+        return join_lookup(lines, pin(shifts), split, "left").select(
+            F.coalesce("file_id", uncounted).alias("file_id"),
+            (F.col("row_id") + F.coalesce("shift", uncounted)).alias("line_no"),
+            "line_text",
         )
-        numbered = join_lookup(lines, splits, ["uri", "split_start"])
-        return numbered.select("file_id", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text")
 
     def archive(self, file: LandingFile, archive_key: str) -> None:
-        """Copy the lines split by split, without a shuffle. The copy is a delivery in parts and can be sent again."""
+        """Copy the file byte for byte, unless a stopped run has. The copy is a delivery in parts.
+
+        It is written under a draft name and published once it is whole, so the key never shows half a copy.
+        """
         if not self.copy_to_archive:
             return
         parts = self._parts(file)
-        numbers = local_frame(self.spark, enumerate(part.uri for part in parts), "part_no int, uri string")
-        piece = F.concat_ws("-", F.lpad("part_no", 7, "0"), F.lpad("split_start", 16, "0"))
-        lines = join_lookup(self._scan(parts), numbers, ["uri"]).withColumn("piece", piece)
-        ordered = lines.sortWithinPartitions("piece", "row_id").select("piece", "line_text")
-        ordered.write.partitionBy("piece").text(self.bucket.path(archive_key))
+        if not self.bucket.exists(archive_key):
+            draft = f"{archive_key.rpartition('/')[0]}/{DRAFT}{uuid.uuid4().hex}"
+            byte_copy.copy_bytes(self.bucket, parts, draft)
+            self.bucket.create(f"{draft}/{COMPLETE_MARKER}", "")
+            self.bucket.publish(draft, archive_key)
+        if _size(_filled(self.bucket.list(archive_key))) != _size(parts):
+            raise LoadError(f"{archive_key} is not a whole copy of {file.object_key}")
+
+    def archive_entries(self, jobs: Sequence[Job]) -> DataFrame:
+        """A listing of the jobs' archive folders, in which a copy in parts is one entry."""
+        entries = defaultdict(list)
+        for folder in {archive_folder(job.root, job.table_name) for job in jobs}:
+            for stored in self.bucket.list(folder):
+                name = stored.key.removeprefix(folder).partition("/")[0]
+                if not name.startswith(DRAFT):
+                    entries[folder + name].append(stored)
+        rows = [(key, _size(_filled(held)), max(part.modified_at for part in held)) for key, held in entries.items()]
+        return local_frame(self.spark, rows, ARCHIVE_ENTRIES)
+
+    def measure(self, keys: Sequence[str]) -> list[tuple[int, int]]:
+        """The size and the CRC-32 of the bytes under each key of a delivery or an archive entry."""
+        files = [_filled(self.bucket.list(key)) for key in keys]
+        return list(zip(map(_size, files), byte_copy.checksums(self.bucket, files), strict=True))
 
     def _parts(self, file: LandingFile) -> list[StoredObject]:
         """The objects that hold a delivery's lines, in order."""
@@ -149,6 +172,7 @@ class FolderLanding(Landing):
         return self.spark.read.text([self.bucket.read_path(part.key) for part in parts]).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_block_length").alias("split_bytes"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
@@ -170,9 +194,12 @@ def _is_hidden(stored: StoredObject) -> bool:
     return stored.key.rpartition("/")[2].startswith(("_", "."))
 
 
-def _describe(key: str, objects: Sequence[StoredObject]) -> LandingFile:
-    """A listing shows no checksums, so the content tag only says that this very delivery is unchanged."""
-    modified_at = max(stored.modified_at for stored in objects)
-    size_bytes = sum(stored.size_bytes for stored in objects)
-    tag = fingerprint(key, modified_at.isoformat(), str(size_bytes))
-    return LandingFile(modified_at, key, tag, int(tag[:15], 16), size_bytes)
+def _size(parts: Iterable[StoredObject]) -> int:
+    return sum(part.size_bytes for part in parts)
+
+
+def _describe(key: str, stored: StoredObject) -> LandingFile:
+    """A delivery, from its one object or its marker. The content tag only says that this very delivery is unchanged."""
+    tag = fingerprint(key, stored.modified_at.isoformat(), str(stored.size_bytes))
+    size_bytes = stored.size_bytes if key == stored.key else None
+    return LandingFile(stored.modified_at, key, tag, int(tag[:15], 16), size_bytes)

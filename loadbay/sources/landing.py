@@ -61,7 +61,7 @@ class Landing(ABC):
 
     @abstractmethod
     def arrived(self, arrivals: DataFrame, jobs: Sequence[Job]) -> list[LandingFile]:
-        """The files in the jobs' folders that one batch of a stream of arrivals announces."""
+        """The files in the jobs' folders that one batch of a stream of arrivals announces, perhaps once more."""
 
     @abstractmethod
     def read_layout_rows(self, layout_path: str | None) -> list[LayoutRow]:

@@ -1,16 +1,19 @@
 """Listings and small control objects on any file system that Spark can reach.
 
-Data never passes through here, and nothing here overwrites, moves or deletes.
+Nothing here overwrites or deletes.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+COMPLETE_MARKER = "_SUCCESS"
+READ_BYTES = 1 << 16
+
 # A file stream ignores files that are this much older than the newest it has seen. No delivery is too late to load.
 MAX_FILE_AGE = "36500d"
 
@@ -45,22 +48,66 @@ class Bucket:
     def exists(self, key: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path(key)))
 
-    def list(self, folder: str) -> Iterator[StoredObject]:
-        """All files below a folder. Unlike Spark's own listing, this shows empty and hidden ones."""
+    def list(self, folder: str, sealed: Callable[[str], bool] | None = None) -> Iterator[StoredObject]:
+        """All files below a folder, for one call per subfolder. Unlike Spark's listing, it has empty and hidden ones.
+
+        Folders with a key that is ``sealed`` are not entered. One search per parent finds their completion markers.
+        """
         if not self.exists(folder):
             return
         top = self._hadoop_path(self.path(folder))
         top_length = len(top.toString())
-        found = self._files.listFiles(top, True)
-        while found.hasNext():
-            status = found.next()
-            path = status.getPath()
-            yield StoredObject(
-                key=folder.rstrip("/") + path.toString()[top_length:],
-                uri=self._hadoop_path(path.toString()).toUri().toString(),
-                size_bytes=status.getLen(),
-                modified_at=datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
-            )
+
+        def key_of(status) -> str:
+            return folder.rstrip("/") + status.getPath().toString()[top_length:]
+
+        pending = [folder.rstrip("/")]
+        while pending:
+            parent, markers = pending.pop(), set()
+            for status in self._files.listStatus(self._hadoop_path(self.path(parent))):
+                key = key_of(status)
+                if not status.isDirectory():
+                    yield self._stored(key, status)
+                elif sealed and sealed(key):
+                    markers.add(f"{key}/{COMPLETE_MARKER}")
+                else:
+                    pending.append(key)
+            if markers:
+                found = self._files.globStatus(self._hadoop_path(f"{self.read_path(parent)}/*/{COMPLETE_MARKER}"))
+                yield from (self._stored(key, status) for status in found if (key := key_of(status)) in markers)
+
+    def names(self, folder: str, pattern: str) -> set[str]:
+        """The names in a folder that match a pattern. The listing comes as one text, so its size adds no calls."""
+        if not self.exists(folder):
+            return set()
+        apache = self.spark._jvm.org.apache
+        listing = self._files.listStatus(self._hadoop_path(self.path(folder)))
+        paths = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(listing))
+        return set(re.findall(rf"/({pattern})(?=,|}}\Z)", paths))
+
+    def read(self, key: str, start: int = 0, size: int = READ_BYTES) -> bytes:
+        """Up to ``size`` bytes of an object."""
+        stream = self._files.open(self._hadoop_path(self.path(key)))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def copy_rest(self, key: str, start: int, new_key: str) -> None:
+        """Stream an object's bytes from ``start`` on into a new object. This runs in one thread."""
+        source = self._files.open(self._hadoop_path(self.path(key)))
+        try:
+            source.seek(start)
+            target = self._files.create(self._hadoop_path(self.path(new_key)), False)
+            self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, READ_BYTES, True)
+        finally:
+            source.close()
+
+    def publish(self, draft: str, key: str) -> None:
+        """Give a folder that the caller has just written its final key, which must be free."""
+        if self.exists(key) or not self._files.rename(*(self._hadoop_path(self.path(k)) for k in (draft, key))):
+            raise OSError(f"{draft} could not be published as {key}")
 
     def create(self, key: str, content: str | bytes) -> bool:
         """Write a small object unless the key is taken, and tell whether it was written."""
@@ -75,3 +122,11 @@ class Bucket:
         finally:
             stream.close()
         return True
+
+    def _stored(self, key: str, status) -> StoredObject:
+        return StoredObject(
+            key=key,
+            uri=self._hadoop_path(self.path(key)).toUri().toString(),
+            size_bytes=status.getLen(),
+            modified_at=datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
+        )

@@ -3,13 +3,16 @@
 See :func:`loadbay.streaming.runner.start_stream` for ``checkpoint`` and ``interval``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.functions.dates import epoch_seconds
 from loadbay.functions.values import total
+from loadbay.operators.joins import join_lookup
 from loadbay.operators.run_logs import bursts, failure_slots, parse_logs
-from loadbay.sinks.sliced_table import SlicedTable, balanced, hash_slice, sliced
+from loadbay.session import materialize, pin
+from loadbay.sinks.sliced_table import SlicedTable, balanced, sliced, slices_of
 from loadbay.sinks.warehouse import companion
 from loadbay.streaming.runner import batch_name, start_stream
 
@@ -39,21 +42,52 @@ def keep_failure_alerts(
     checkpoint: str,
     interval: str | None = None,
     gap_seconds: int = 3600,
-    buckets: int = 4,
+    slots_per_slice: int = 720,
 ) -> StreamingQuery:
     """Keep in ``alerts`` one row per burst of failures on a table, each following the last by less than the gap.
 
-    The stream sums failures up per table and time slot, which spreads even a table that fails all the time. A late log
-    can join two bursts into one, so the alerts of every hash bucket of tables that changed are derived anew from its
-    slots. The number of buckets must stay the same for the life of the table.
+    The stream sums failures up per table and time slot, which spreads even a table that fails all the time. Slots and
+    alerts are sliced by time, an alert by its end. A batch redoes only the bursts next to the slots that it changed,
+    which a late log may join into one, and leaves the slices of other times alone. The gap and the number of slots
+    per slice must stay the same for the life of the table.
     """
     slots = SlicedTable(alerts.spark, companion(alerts.name, "slots"))
-    bucket = hash_slice(F.col("table_name"), buckets)
     failures = failure_slots(parse_logs(log_objects), gap_seconds)
     alerts.ensure(failures.drop("slot").schema)
+    slot = F.col("slot")
+    first_slot = F.floor(epoch_seconds(F.col("first_failed_at")) / gap_seconds)
+    last_slot = F.floor(epoch_seconds(F.col("last_failed_at")) / gap_seconds)
+
+    def by_time(rows: DataFrame, slot_number: Column) -> DataFrame:
+        return sliced(rows, F.floor(slot_number / slots_per_slice))
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        touched = slots.upsert(sliced(changed, bucket), ["table_name", "slot"], batch_name(checkpoint, batch_id))
-        alerts.overwrite(balanced(sliced(bursts(slots.read(touched), gap_seconds), bucket)))
+        step, changed = batch_name(checkpoint, batch_id), materialize(changed)
+        slots.upsert(by_time(changed, slot), ["table_name", "slot"], step)
+        if batch_id == 0:
+            alerts.overwrite(balanced(by_time(bursts(slots.read(), gap_seconds), last_slot)))
+            return
+        near = _spans(changed.select("table_name", slot - 1, slot + 1))
+        later_alerts = join_lookup(alerts.scan(_slices_from(alerts, near, slots_per_slice)), near, ["table_name"])
+        stale = pin(later_alerts.where((last_slot >= F.col("since")) & (first_slot <= F.col("until"))))
+        spans = _spans(near.union(stale.select("table_name", first_slot, last_slot)))
+        later_slots = join_lookup(slots.read(_slices_from(slots, spans, slots_per_slice)), spans, ["table_name"])
+        redone = bursts(later_slots.where(slot.between(F.col("since"), F.col("until"))), gap_seconds)
+        fresh = pin(by_time(redone, last_slot))
+        if touched := {*slices_of(stale), *slices_of(fresh)}:
+            kept = join_lookup(alerts.scan(touched), stale, ["table_name", "first_failed_at"], "left_anti")
+            alerts.drop(touched.difference(alerts.rewrite(kept.unionByName(fresh), step)))
 
     return start_stream(failures, store, checkpoint, interval, "update")
+
+
+def _spans(ranges: DataFrame) -> DataFrame:
+    """From rows of a table's name and two slots, the slots ``since`` and ``until`` that enclose each table's."""
+    by_table = ranges.toDF("table_name", "since", "until").groupBy("table_name")
+    return pin(by_table.agg(F.min("since").alias("since"), F.max("until").alias("until")))
+
+
+def _slices_from(table: SlicedTable, spans: DataFrame, slots_per_slice: int) -> list[str]:
+    """The slices from the start of the earliest span on."""
+    since = spans.agg(F.min("since")).first()[0]
+    return [name for name in table.slices() if since is not None and int(name) >= since // slots_per_slice]

@@ -42,9 +42,12 @@ def ingest_extracts(
     them. Files with a bad header are noted in :func:`refused_files` and do not stop the stream.
     """
     history.ensure(StructType.fromDDL(f"file_id bigint, line_no bigint, {mapping.ddl}"))
+    refusals = refused_files(history)
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        files = [file for file in landing.arrived(batch, jobs) if any(job.takes(file.object_key) for job in jobs)]
+    def ingest(batch: DataFrame, _: int) -> None:
+        known = {*history.slices(), *(refusals.slices() if refusals.exists() else ())}
+        taken = (file for file in landing.arrived(batch, jobs) if any(job.takes(file.object_key) for job in jobs))
+        files = [file for file in taken if str(file.file_id) not in known]
         if not files:
             return
         lines = landing.read_lines(files)
@@ -53,7 +56,7 @@ def ingest_extracts(
         history.overwrite(sliced(rows, F.col("file_id")))
         listed = arrival_frame(history.spark, files).select("file_id", "object_key", "modified_at")
         refused = with_verdicts(listed, headers, mapping).where(F.col("verdict") != ACCEPTED).drop("reordered")
-        refused_files(history).overwrite(balanced(sliced(refused, F.lit(batch_id))))
+        refusals.overwrite(balanced(sliced(refused, F.col("file_id"))))
 
     return start_stream(arrivals, ingest, checkpoint, interval)
 
@@ -66,11 +69,16 @@ def refused_files(history: SlicedTable) -> SlicedTable:
 def follow_months(
     arrivals: DataFrame, job: Job, site: Site, checkpoint: str, interval: str | None = None, mapping: Mapping = SALES
 ) -> StreamingQuery:
-    """Keep a job's base table current: each batch of arrivals is one :func:`loadbay.jobs.backlog.backfill`."""
+    """Keep a job's base table current: each batch of arrivals is one :func:`loadbay.jobs.backlog.backfill`.
+
+    A refused file keeps waiting, and is logged once for each start of the stream.
+    """
     job.require_complete()
+    refused: set[LandingFile] = set()
 
     def apply(batch: DataFrame, _: int) -> None:
-        backfill(job, site, mapping=mapping, files=site.landing.arrived(batch, [job]))
+        files = [file for file in site.landing.arrived(batch, [job]) if file not in refused]
+        refused.update(run.file for run in backfill(job, site, mapping=mapping, files=files) if run.error)
 
     return start_stream(arrivals, apply, checkpoint, interval)
 
@@ -81,6 +89,7 @@ def follow_snapshots(
     """Refresh a job's table whole from the newest fixed-width snapshot, with its ``file_id`` in every row.
 
     A snapshot that is older than the one in the table, or than another in its batch, is logged as skipped and not read.
+    Its receipt says that it was superseded, so that no later run, be it a batch run, falls back to it.
     The layout is checked before the stream starts, and read anew for each snapshot, as it may change meanwhile.
     """
     job.require_complete()
@@ -97,6 +106,7 @@ def follow_snapshots(
         for file in files:
             if file is not files[-1] or (current and file.arrival < current):
                 site.log.skipped(job.table_name, f"a newer snapshot supersedes {file.object_key}")
+                site.ledger.supersede(job.table_name, file)
             elif (run := run_file(job, site, file, load)).error:
                 raise JobFailed(run) from run.error
 

@@ -1,6 +1,6 @@
 """The latest known record of every key in a stream of fixed-width lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,56 +8,52 @@ from loadbay.functions.text import column
 from loadbay.operators.fixed_width import cut_lines
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.snapshots import keyed_lines
-from loadbay.session import materialize
-from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, hash_slice, sliced, slices_of
+from loadbay.sinks.layered_table import LayeredTable
 from loadbay.sources.landing import Landing, arrival_frame
 from loadbay.specs.job import Job
-from loadbay.streaming.runner import batch_name, start_stream
+from loadbay.streaming.runner import start_stream
 
 # Where a row's values came from. Of two lines, the one with the greater origin is the later.
 ORIGIN = ("modified_at", "object_key", "line_no", "file_id")
 BOOKKEEPING = (*ORIGIN, "line_count")
 
 
+def latest_state_table(spark: SparkSession, name: str, key: str) -> LayeredTable:
+    """A table that reads as one row per ``key``: the fields of its latest line, and the ``line_count`` of all."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        fields = [column(name) for name in rows.columns if name not in BOOKKEEPING]
+        latest = F.max(F.struct(*ORIGIN, *fields)).alias("latest")
+        merged = rows.groupBy(column(key).alias("key_value")).agg(latest, F.sum("line_count").alias("line_count"))
+        return merged.select("latest.*", "line_count")
+
+    return LayeredTable(spark, name, resolve)
+
+
 def upsert_latest(
     lines: DataFrame,
     job: Job,
     landing: Landing,
     key: str,
-    table: SlicedTable,
+    table: LayeredTable,
     checkpoint: str,
     interval: str | None = None,
-    buckets: int = 8,
 ) -> StreamingQuery:
-    """Keep in ``table`` one row per ``key`` from the lines of a job's files: the latest, and the ``line_count``.
+    """Keep a :func:`latest_state_table` current with the lines of a job's files.
 
-    The table is the only state, so nothing is held in executor memory between batches. A batch rewrites the hash
-    buckets that it touches; their number must stay the same for the life of the table. The table belongs to the
-    ``checkpoint``, so a stream that starts from the beginning needs a new one.
+    The table is the only state, so nothing is held in executor memory between batches, and a batch writes only its
+    own keys. The table belongs to the ``checkpoint``, so a stream that starts from the beginning needs a new one.
     """
     layout = landing.read_layout(job.layout_path)
-    latest = F.max(F.struct(*ORIGIN, *map(column, layout.names))).alias("latest")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        files = arrival_frame(table.spark, landing.candidates(job))
+        files = arrival_frame(batch.sparkSession, landing.candidates(job))
         per_key = (
             keyed_lines(join_lookup(batch, files, ["file_id"]), layout, key)
             .groupBy("key_value")
             .agg(F.max(F.struct(*ORIGIN, "line_text")).alias("line"), F.count("*").alias("line_count"))
             .select("line.*", "line_count")
         )
-        rows = sliced(cut_lines(per_key, layout, keep=BOOKKEEPING), hash_slice(column(key), buckets))
-        if batch_id == 0:
-            table.overwrite(balanced(rows))
-            return
-        rows = materialize(rows)
-        merged = (
-            table.scan(slices_of(rows))
-            .unionByName(rows)
-            .groupBy(column(key), SLICE)
-            .agg(latest, F.sum("line_count").alias("line_count"))
-            .select("latest.*", "line_count", SLICE)
-        )
-        table.rewrite(merged, batch_name(checkpoint, batch_id))
+        table.add(cut_lines(per_key, layout, keep=BOOKKEEPING), batch_id)
 
     return start_stream(lines, merge, checkpoint, interval)

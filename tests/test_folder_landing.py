@@ -1,6 +1,7 @@
 """Finding and reading real files."""
 
 import gzip
+import zlib
 
 import pytest
 
@@ -70,6 +71,36 @@ def test_lines_keep_their_numbers_across_splits_parts_and_the_archive(landing, b
     assert rows_of(landing.read_lines(files)) == expected
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        {"": "\ufeffa\r\n\r\nb\rc\r\n".encode() * 200},
+        {"": b""},
+        {"": b"caf\xe9\n" * 140 + b"open line"},
+        {"": b"\xef\xbb\xbf" + b"line\n" * 400 + b"x" * 2000},
+        {"/1": b"\xef\xbb\xbf\n", "/2": b"open", "/3.gz": gzip.compress(b"a\n"), "/4": b"z\n", "/_SUCCESS": b""},
+    ],
+    ids=["marked", "empty", "open at a split's edge", "open over several splits", "in parts"],
+)
+def test_the_archive_keeps_every_byte(landing, bucket, small_splits, parts):
+    for name, content in parts.items():
+        deliver(bucket, f"{JOB.folder}a.txt{name}", content)
+    for _ in range(2):
+        landing.archive(*landing.candidates(JOB), "archive/copy")
+    original = b"".join(parts.values())
+    pieces = sorted(str(path) for path in (bucket / "archive").rglob("[!.]*") if path.is_file())
+    assert b"".join((bucket / piece).read_bytes() for piece in pieces) == original
+    assert landing.measure(["archive/copy", f"{JOB.folder}a.txt"]) == [(len(original), zlib.crc32(original))] * 2
+
+
+def test_lines_are_not_numbered_by_splits_that_have_changed(landing, bucket, configure):
+    deliver(bucket, JOB.folder + "one.txt", ["line"] * 400)
+    lines = landing.read_lines(landing.candidates(JOB))
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    with pytest.raises(Exception, match="split settings changed"):
+        lines.collect()
+
+
 def test_only_the_first_header_is_dropped_wherever_it_lies(landing, bucket, small_splits):
     for part, lines in enumerate([["", " "], [" \t"] * 500 + ["A, B ,"] * 300, ["A, B ,"] * 5]):
         deliver(bucket, f"{JOB.folder}parts.txt/{part}", lines)

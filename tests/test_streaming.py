@@ -11,11 +11,12 @@ from loadbay import FIXED_WIDTH, MONTHLY_EXTRACT, Dataset
 from loadbay.plans.expected import expected_sql
 from loadbay.plans.feeds import BACKLOG, BILLING
 from loadbay.plans.sandbox import Sandbox
+from loadbay.sinks.layered_table import LayeredTable
 from loadbay.sinks.sliced_table import SlicedTable
 from loadbay.streaming import aggregates, arrivals, latest_state, runner
 from tests.compare import assert_matches_sql
 from tests.edge_data import BROKE, EDGE_TABLES, log, write_dataset, write_table
-from tests.helpers import values_of
+from tests.helpers import rows_of, values_of
 
 
 @dataclass
@@ -86,9 +87,35 @@ def test_the_newest_snapshot_wins_whenever_it_is_seen(spark, datasets, feed, new
     assert_matches_sql(target, expected_sql()["stream_fixed_width_refresh"], datasets["edge"])
 
 
+def accounts_table(box: Sandbox) -> LayeredTable:
+    return latest_state.latest_state_table(box.spark, box.warehouse.name("accounts"), "account_no")
+
+
+def files_of(table: SlicedTable) -> set[str]:
+    return set(values_of(table.scan().select("_metadata.file_path"), "file_path"))
+
+
+def test_a_small_batch_leaves_older_files_alone_and_large_ones_are_merged(spark, datasets):
+    table = accounts_table(Sandbox(spark, datasets["edge"], FIXED_WIDTH))
+
+    def add(batch_id: int, accounts: int) -> None:
+        origin = [f"{batch_id}L AS {name}" for name in latest_state.ORIGIN]
+        table.add(spark.range(0, accounts, 1, 2).selectExpr(*origin, "1L line_count", "id account_no"), batch_id)
+
+    add(0, 1000)
+    first_files = files_of(table.storage)
+    for batch_id in (1, 1, 2, 1):
+        add(batch_id, 50)
+    assert first_files < files_of(table.storage) and table.storage.sizes() == {"0-0": 1000, "1-2": 50}
+    assert rows_of(table.read().select("file_id", "line_count")) == {(0, 1): 950, (2, 3): 50}
+    add(3, 500)
+    assert table.storage.sizes() == {"0-3": 1000}
+    assert rows_of(table.read().select("file_id", "line_count")) == {(0, 1): 500, (3, 2): 450, (3, 4): 50}
+
+
 def test_latest_state_counts_each_line_once(spark, datasets, feed):
     box = Sandbox(spark, datasets["edge"], FIXED_WIDTH)
-    table, job = SlicedTable(spark, box.warehouse.name("accounts")), BILLING.job(box.data)
+    table, job = accounts_table(box), BILLING.job(box.data)
     feed(
         "fixed_lines",
         lambda lines: latest_state.upsert_latest(lines, job, box.site.landing, "account_no", table, box.checkpoint),
@@ -113,3 +140,22 @@ def test_a_late_log_merges_two_bursts_into_one(spark, tmp_path, feed):
     feed("run_logs", lambda logs: aggregates.keep_failure_alerts(logs, table, box.checkpoint), [early, late])
     assert values_of(table.read(), "failures") == [5]
     assert_matches_sql(table.read(), expected_sql()["stream_failure_alerts"], data_dir)
+
+
+def test_a_batch_redoes_only_the_bursts_next_to_it(spark, tmp_path, feed):
+    chance = random.Random(4)
+    ancient = [log("t", second, BROKE) for second in (0, 10)]
+    recent = [log(name, second, BROKE) for name in "tu" for second in chance.sample(range(40_000, 130_000), 40)]
+    chance.shuffle(recent)
+    data_dir = write_dataset(tmp_path / "all", {"run_logs": ancient + recent})
+    box = Sandbox(spark, data_dir)
+    table, ancient_files = SlicedTable(spark, box.warehouse.name("alerts")), []
+
+    def start(logs):
+        if table.exists():
+            ancient_files.append(min(files_of(table)))
+        return aggregates.keep_failure_alerts(logs, table, box.checkpoint, slots_per_slice=3)
+
+    feed("run_logs", start, [ancient + recent[:60], recent[60:]])
+    assert_matches_sql(table.read(), expected_sql()["stream_failure_alerts"], data_dir)
+    assert set(ancient_files) == {min(files_of(table))}
