@@ -59,6 +59,8 @@ def monthly_extract(spark: SparkSession, options: Namespace) -> list[Run]:
     load, job = EXTRACT_MODES[options.mode], _job(spark, options, MONTHLY_EXTRACT)
     if options.merge_by:
         load = partial(load, apply=partial(maintenance.merge_by_key, key=options.merge_by))
+    if options.by_position:
+        load = partial(load, insert_by="position")
     return [load(job, _site(spark, options), mapping=options.mapping, on_missing=options.on_missing, at=options.at)]
 
 
@@ -138,6 +140,7 @@ def add_commands(commands) -> None:
     monthly = add_command(commands, monthly_extract, sole_file, mapped).add_mutually_exclusive_group()
     monthly.add_argument("--mode", choices=EXTRACT_MODES, default="replace")
     monthly.add_argument("--merge-by", nargs="+", metavar="COLUMN", help="replace the rows with these keys, not months")
+    monthly.add_argument("--by-position", action="store_true", help="ignore the names of the base table's columns")
     catch_up = add_command(commands, backfill, job, mapped)
     catch_up.add_argument("--strict", action="store_true", help="refuse files that have unreadable values")
     add_command(commands, follow_extracts, stream, mapped)

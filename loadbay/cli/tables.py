@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from loadbay.cli.commands import add_command
 from loadbay.jobs import maintenance
 from loadbay.jobs.audit import update_audit_table
+from loadbay.sinks.compaction import TARGET_BYTES
 from loadbay.sinks.month_table import MonthTable
 from loadbay.sinks.run_log import RunLog
 from loadbay.sources.storage import Bucket
@@ -33,6 +34,11 @@ def clean_undated(spark: SparkSession, options: Namespace) -> None:
     maintenance.drop_undated_copies(_base(spark, options))
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that repeated loads leave in a base table."""
+    _base(spark, options).compact(options.target_bytes)
+
+
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Add the runs that were logged since the last time to an audit table."""
     update_audit_table(RunLog(Bucket(spark, options.log_root)).read(), options.table)
@@ -50,6 +56,7 @@ def add_commands(commands) -> None:
     undoing.add_argument("load_id", help="as printed by the load, and kept in the ledger")
     undoing.add_argument("--force", action="store_true", help="even if that wipes later changes to the same months")
     add_command(commands, clean_undated, table)
+    add_command(commands, compact, table).add_argument("--target-bytes", type=int, default=TARGET_BYTES)
     auditing = add_command(commands, audit)
     auditing.add_argument("table", help="the audit table's name, as in SQL")
     auditing.add_argument("--log-root", required=True, help="folder that holds the run log")

@@ -21,9 +21,11 @@ from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, sliced
 from loadbay.sinks.warehouse import companion
 
 
-def replace_staged(base: MonthTable, staged: DataFrame, load_id: str, undated: UndatedPolicy = "append") -> Change:
+def replace_staged(
+    base: MonthTable, staged: DataFrame, load_id: str, undated: UndatedPolicy = "append", count_deleted: bool = False
+) -> Change:
     """The plain month replace; see :meth:`MonthTable.replace_months`."""
-    return base.replace_months(staged, load_id, undated)
+    return base.replace_months(staged, load_id, undated, count_deleted)
 
 
 def replace_guarded(base: MonthTable, staged: DataFrame, load_id: str, min_share: float = 0.5) -> Change:
@@ -111,6 +113,7 @@ def _prepare(base: MonthTable, staged: DataFrame) -> None:
     if not isinstance(base, MonthTable):
         raise LoadError(f"{base.name} is not partitioned by {SLICE}, so it allows only the plain month replace")
     base.storage.ensure(staged.schema)
+    base.settle()
 
 
 def _saved_rows(base: MonthTable, load_id: str) -> SlicedTable:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from loadbay.operators.conform import conform, match_header, unreadable_names
 from loadbay.operators.extracts import check_headers, header_error, text_records
 from loadbay.sinks.month_table import Change, MonthTable
 from loadbay.sinks.sliced_table import SlicedTable, balanced, sliced
+from loadbay.sinks.unsliced_table import by_position
 from loadbay.sinks.whole_table import rebuild
 from loadbay.sources.landing import LandingFile
 from loadbay.specs.job import Job
@@ -29,6 +31,7 @@ def load_monthly_extract(
     *,
     mapping: Mapping = SALES,
     strict: bool = False,
+    insert_by: Literal["name", "position"] = "name",
     apply: Callable[[MonthTable, DataFrame, str], Change] = replace_staged,
     on_missing: str | None = None,
     at: datetime | None = None,
@@ -36,13 +39,17 @@ def load_monthly_extract(
     """Stage the one waiting extract, then replace in the job's base table every month that it mentions.
 
     The first load creates the base table. Unreadable dates and fees become null, or fail the run if it is ``strict``.
+    With ``insert_by="position"`` the base table may call its columns anything, but must have as many as the mapping.
     ``apply`` may be another step of :mod:`loadbay.jobs.maintenance`; its load id is the file's ``delivery_id``. See
     :func:`loadbay.jobs.runs.run_sole_file` for the other options.
     """
 
     def load(file: LandingFile) -> Change:
         staged = stage_extract(job, site, file, mapping, strict)
-        return apply(site.base_table(job, mapping), staged, file.delivery_id)
+        base = site.base_table(job, mapping)
+        if insert_by == "position":
+            base, staged = by_position(base, staged)
+        return apply(base, staged, file.delivery_id)
 
     return run_sole_file(job, site, load, on_missing, at)
 

@@ -6,8 +6,9 @@ from datetime import datetime
 from loadbay.errors import FileCountError
 from loadbay.functions.object_keys import archive_key
 from loadbay.sinks.ledger import Ledger
-from loadbay.sinks.month_table import MonthTable, UnslicedMonthTable, open_base_table
+from loadbay.sinks.month_table import MonthTable
 from loadbay.sinks.run_log import RunLog
+from loadbay.sinks.unsliced_table import UnslicedMonthTable, open_base_table
 from loadbay.sinks.warehouse import Warehouse, companion
 from loadbay.sources.landing import Landing, LandingFile
 from loadbay.sources.storage import Bucket
@@ -42,8 +43,8 @@ class Site:
     def waiting(self, job: Job, files: Iterable[LandingFile] | None = None) -> list[LandingFile]:
         """The job's candidates that were not loaded yet, in arrival order: all in its folder, or among ``files``."""
         files = self.landing.list_files(job) if files is None else files
-        candidates = (file for file in files if job.takes(file.object_key))
-        return sorted(file for file in candidates if not self.ledger.has(job.table_name, file))
+        settled = self.ledger.settled(job.table_name)
+        return sorted(file for file in files if job.takes(file.object_key) and file.delivery_id not in settled)
 
     def sole_file(self, job: Job) -> LandingFile:
         """The one file that waits for a job. Raises :class:`FileCountError` if there are none or several."""
@@ -56,8 +57,12 @@ class Site:
         return files[0]
 
     def archive(self, job: Job, file: LandingFile, at: datetime, months: Sequence[str] = ()) -> str:
-        """Archive a loaded file under the table's name and the UTC time, after which it no longer waits."""
-        key = archive_key(job.root, job.table_name, at, file.name)
+        """Archive a loaded file under the table's name and the UTC time, after which it no longer waits.
+
+        The key is reserved before the copy is made, so that a restart finishes that copy and makes no second one.
+        """
+        proposed = archive_key(job.root, job.table_name, at, file.name)
+        key = self.ledger.reserve_archive_key(job.table_name, file, proposed)
         self.landing.archive(file, key)
         self.ledger.record(job.table_name, file, key, at, months)
         return key

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
-from loadbay.functions.text import quoted
+from loadbay.functions.text import column, quoted
 from loadbay.functions.values import TOTAL
 
 
@@ -42,3 +43,21 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         )
         .drop("column_no")
     )
+
+
+def column_fill(rows: DataFrame) -> DataFrame:
+    """Per column, in one pass, the table's rows, its values that are not null, and for text their total length."""
+
+    def describe(number: int, field: StructField) -> Column:
+        value = column(field.name)
+        length = F.coalesce(F.sum(F.length(value)), F.lit(0)) if isinstance(field.dataType, StringType) else F.lit(None)
+        return F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(value).alias("value_count"),
+            length.cast("bigint").alias("text_length"),
+        )
+
+    described = F.array(*(describe(number, field) for number, field in enumerate(rows.schema, start=1)))
+    return rows.agg(described.alias("columns")).select(F.inline("columns"))

@@ -2,10 +2,12 @@
 
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import ColumnCountError, ColumnNameError, FileCountError, HeaderError, ParameterError
+from loadbay.jobs.maintenance import replace_staged
 from loadbay.jobs.monthly_extract import load_monthly_extract, load_with_quarantine, stage_extract
 from loadbay.operators.conform import cast_rejects
 from loadbay.operators.extract_quality import broken_records, quality_report, repair_values
@@ -62,7 +64,7 @@ def monthly_extract_load_all_jobs(spark: SparkSession, data_dir: str, at: dateti
     jobs = box.data.jobs(MONTHLY_EXTRACT)
     seeded = {job: box.base_table(job) for job in jobs if job.table_name == MEMBER_TRANS.table_name}
     report = []
-    for run in box.run_all(load_monthly_extract, jobs, at=at):
+    for run in box.run_all(load_monthly_extract, jobs, apply=partial(replace_staged, count_deleted=True), at=at):
         outcome = OUTCOMES[type(run.error)] if run.error else "loaded"
         change = run.change or Change([], 0, 0)
         base = seeded.get(run.job) if run.error else box.site.base_table(run.job)

@@ -69,6 +69,18 @@ def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.read()
 
 
+def base_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's figures and files after staging was appended to the stored base table and small files merged."""
+    base, staged = _stored(spark, data_dir)
+    base.append(staged)
+    before = pin(base.files().selectExpr("month", "bytes AS bytes_before", "files AS files_before"))
+    base.compact()
+    report = monthly_totals(base.read()).drop("stamped_rows")
+    for files in (before, base.files().selectExpr("month", "files AS files_after")):
+        report = report.join(files.withColumnRenamed("month", "stored"), F.expr("month <=> stored")).drop("stored")
+    return report
+
+
 def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored base table after the staging table was merged in by member, date and transaction type."""
     base, staged = _stored(spark, data_dir)

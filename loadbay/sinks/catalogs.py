@@ -2,15 +2,20 @@
 
 Spark's own catalog keeps plain Parquet tables, which can neither delete rows nor be replaced in one step. A catalog
 that is plugged in under ``spark.sql.catalog.<name>``, such as Apache Iceberg's, is taken to be *transactional*: it
-chooses the table format, and each replace, overwrite or delete is one commit.
+chooses the table format, and each replace, overwrite or delete is one commit. A table format may also be plugged in
+under the name of Spark's own catalog. Then its tables are transactional, and the plain ones beside them are not.
 """
 
 import re
+from itertools import dropwhile
 
 from pyspark.sql import SparkSession
 
 SESSION_CATALOG = "spark_catalog"
 
+# The providers of tables that are nothing but folders of files.
+PLAIN_PROVIDERS = ("avro", "csv", "hive", "json", "orc", "parquet", "text", "xml")
+
 
 def is_plugged_in(spark: SparkSession, catalog: str) -> bool:
     """Whether the session has a catalog of this name beside its own."""
@@ -23,11 +28,23 @@ def outlives_session(spark: SparkSession, catalog: str) -> bool:
 
 
 def is_transactional(spark: SparkSession, name: str) -> bool:
-    """Whether a table lies in a plugged-in catalog. A name without a catalog belongs to the current one."""
-    first_part = re.match(r"`?([^`.]*)`?\.|", name)[1]
-    if first_part == SESSION_CATALOG:
-        return False
-    return is_plugged_in(spark, first_part or "") or is_plugged_in(spark, spark.catalog.currentCatalog())
+    """Whether a plugged-in catalog keeps a table. A name without a catalog belongs to the current one."""
+    first_part = re.match(r"`?([^`.]*)`?\.|", name)[1] or ""
+    catalogs = () if first_part == SESSION_CATALOG else (first_part, spark.catalog.currentCatalog())
+    return any(is_plugged_in(spark, catalog) for catalog in catalogs) or session_table_format(spark, name) is not None
+
+
+def session_table_format(spark: SparkSession, name: str) -> str | None:
+    """The format of an existing table that is not a plain one, if a format extends Spark's own catalog."""
+    extended = spark.conf.get(f"spark.sql.catalog.{SESSION_CATALOG}", None) not in (None, "builtin")
+    provider = table_details(spark, name).get("Provider") if extended and spark.catalog.tableExists(name) else None
+    return provider if provider and provider.lower() not in PLAIN_PROVIDERS else None
+
+
+def table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says about a table or view, such as its ``Provider``, ``Comment`` or ``View Text``."""
+    lines = [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
+    return dict(dropwhile(lambda line: line[0] != "# Detailed Table Information", lines))
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import BadValuesError, ColumnCountError
-from loadbay.functions.dates import in_months, month_key
-from loadbay.functions.text import column, quoted
-from loadbay.operators.months import month_sizes
+from loadbay.functions.dates import month_key
+from loadbay.functions.text import column
+from loadbay.sinks import compaction
 from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, plan_write, sliced
 
 UNDATED = "undated-"
@@ -66,7 +66,11 @@ class MonthTable:
         return self.storage.scan().where(F.col(SLICE).startswith(UNDATED)).drop(SLICE)
 
     def replace_months(
-        self, staged: DataFrame, load_id: str | None = None, undated: UndatedPolicy = "append"
+        self,
+        staged: DataFrame,
+        load_id: str | None = None,
+        undated: UndatedPolicy = "append",
+        count_deleted: bool = False,
     ) -> Change:
         """Replace every month that occurs in ``staged`` by its staged rows. A missing table is created.
 
@@ -76,12 +80,13 @@ class MonthTable:
         load_id = load_id or uuid.uuid4().hex
         own_slice = undated_slice(load_id)
         write = plan_write(self._sliced(staged, F.lit(own_slice)))
-        replaces_undated = _replaces_undated(undated, own_slice in write.sizes)
+        drops_older_undated = replaces_undated(undated, own_slice in write.sizes)
         months = sorted(write.sizes.keys() - {own_slice})
         self.storage.ensure(staged.schema)
-        deleted_rows = self.read(months).count()
+        self.settle()
+        deleted_rows = self.read(months).count() if count_deleted else None
         self.storage.overwrite(write.rows)
-        if replaces_undated:
+        if drops_older_undated:
             self.delete_undated(except_load=load_id)
         return Change(months, sum(write.sizes.values()), deleted_rows)
 
@@ -92,10 +97,12 @@ class MonthTable:
         computed only once.
         """
         rows = self._sliced(rows, F.concat(F.lit(UNDATED), LOAD_ID)).drop(LOAD_ID)
+        self.settle()
         self.storage.overwrite(plan_write(rows).rows if stored else balanced(rows))
 
     def rewrite_months(self, rows: DataFrame, load_id: str) -> None:
         """Replace months with rows that are computed from these months. Repeating a load changes nothing."""
+        self.settle()
         self.storage.rewrite(self._sliced(rows, F.lit(undated_slice(load_id))), load_id)
 
     def append(self, rows: DataFrame, by: Literal["name", "position"] = "name") -> None:
@@ -104,66 +111,42 @@ class MonthTable:
         if len(rows.columns) != len(columns):
             raise ColumnCountError(f"{len(rows.columns)} columns cannot go into the {len(columns)} of {self.name}")
         rows = rows.toDF(*columns) if by == "position" else rows
+        self.settle()
         self.storage.append(plan_write(self._sliced(rows, F.lit(undated_slice("appended")))).rows)
 
     def delete_months(self, months: Iterable[str]) -> None:
         """Delete ``yyyyMM`` months; those that the table lacks are ignored."""
+        self.settle()
         self.storage.drop(set(months).intersection(self.storage.slices()))
 
     def delete_undated(self, except_load: str) -> None:
         """Delete the undated rows of all loads but one."""
         kept = undated_slice(except_load)
+        self.settle()
         self.storage.drop(name for name in self.storage.slices() if name.startswith(UNDATED) and name != kept)
 
-    def _sliced(self, rows: DataFrame, slice_if_undated: Column) -> DataFrame:
-        return sliced(rows, F.coalesce(month_key(column(self.date_column)), slice_if_undated))
-
+    def files(self) -> DataFrame:
+        """Per ``month``, which is null for the undated rows, the number of data ``files`` and their ``bytes``."""
+        sizes = compaction.file_sizes(self.storage, _month_of_slice())
+        return sizes.select(F.nullif("group", F.lit(UNDATED)).alias("month"), "files", "bytes")
 
-class UnslicedMonthTable:
-    """A base table that other tools made, in a catalog that can delete rows. Loads use it as it is.
-
-    Months are deleted by date ranges, which the table format can skip files by, and the new rows are then appended.
-    These are two commits: readers can see the gap between them, and a run that is retried after the second adds its
-    undated rows again. A :class:`MonthTable` has neither weakness.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, date_column: str):
-        self.spark = spark
-        self.name = name
-        self.date_column = date_column
+    def compact(self, target_bytes: int = compaction.TARGET_BYTES) -> None:
+        """Merge the files of the months that have too many small ones. All undated rows count as one month.
 
-    def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or some of its ``yyyyMM`` months."""
-        rows = self.spark.table(self.name)
-        return rows if months is None else rows.where(in_months(self.date_column, months))
+        Merged undated rows no longer belong to a load, so do this when no load is left to be retried or undone.
+        """
+        compaction.compact(self.storage, _month_of_slice(), target_bytes)
 
-    def replace_months(
-        self, staged: DataFrame, load_id: str | None = None, undated: UndatedPolicy = "append"
-    ) -> Change:
-        """Like :meth:`MonthTable.replace_months`, but there is no place to keep the ``load_id``."""
-        if sorted(map(str.lower, staged.columns)) != sorted(map(str.lower, self.read().columns)):
-            raise ColumnCountError(f"the staged columns are not those of {self.name}")
-        sizes = month_sizes(staged, self.date_column)
-        months = sorted(filter(None, sizes))
-        outdated = in_months(self.date_column, months)
-        if _replaces_undated(undated, None in sizes):
-            outdated += f" OR {quoted(self.date_column)} IS NULL"
-        deleted_rows = self.read(months).count()
-        self.spark.sql(f"DELETE FROM {self.name} WHERE {outdated}")
-        staged.writeTo(self.name).append()
-        return Change(months, sum(sizes.values()), deleted_rows)
+    def settle(self) -> None:
+        """Finish a compaction that stopped half-way. Every change of the table does this first."""
+        compaction.finish(self.storage)
 
-    def replace_from_loads(self, rows: DataFrame, stored: bool = False) -> None:
-        """Like :meth:`MonthTable.replace_from_loads`. All rows are computed before anything is deleted."""
-        rows = rows.drop(LOAD_ID)
-        self.replace_months(rows if stored else materialize(rows))
+    def _sliced(self, rows: DataFrame, slice_if_undated: Column) -> DataFrame:
+        return sliced(rows, F.coalesce(month_key(column(self.date_column)), slice_if_undated))
 
 
-def open_base_table(spark: SparkSession, name: str, date_column: str) -> MonthTable | UnslicedMonthTable:
-    """The base table of a name, in the form that fits what the catalog holds. A new table is always sliced."""
-    table = MonthTable(spark, name, date_column)
-    made_elsewhere = table.storage.transactional and table.storage.exists() and not table.storage.is_sliced()
-    return UnslicedMonthTable(spark, name, date_column) if made_elsewhere else table
+def _month_of_slice() -> Column:
+    return F.when(F.col(SLICE).startswith(UNDATED), UNDATED).otherwise(F.col(SLICE))
 
 
 def undated_slice(load_id: str) -> str:
@@ -173,7 +156,7 @@ def undated_slice(load_id: str) -> str:
     return UNDATED + load_id
 
 
-def _replaces_undated(policy: UndatedPolicy, has_undated: bool) -> bool:
+def replaces_undated(policy: UndatedPolicy, has_undated: bool) -> bool:
     """Whether a load deletes the older undated rows. Raises if the policy rejects the load."""
     if policy not in get_args(UndatedPolicy):
         raise ValueError(f"undated must be one of {get_args(UndatedPolicy)}")

@@ -1,11 +1,12 @@
 """Tables that are replaced whole, rows and columns alike."""
 
-import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import LoadError
-from loadbay.sinks.catalogs import is_transactional
+from loadbay.functions.text import literal
+from loadbay.sinks.catalogs import SESSION_CATALOG, is_transactional, session_table_format, table_details
 from loadbay.sinks.warehouse import companion
 
 # The comment by which a later run knows that a table is its own to discard.
@@ -19,10 +20,7 @@ def rebuild(rows: DataFrame, name: str) -> DataFrame:
     run left behind. A table that no rebuild made is refused. Use :func:`full_refresh` for tables that have readers.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description != WORKING_TABLE:
-            raise LoadError(f"{name} is not a working table of a load; rename it")
-        spark.sql(f"DROP TABLE {name} PURGE")
+    discard(spark, name)
     if is_transactional(spark, name):
         rows.writeTo(name).tableProperty("comment", WORKING_TABLE).create()
     else:
@@ -34,25 +32,58 @@ def rebuild(rows: DataFrame, name: str) -> DataFrame:
 def full_refresh(rows: DataFrame, name: str) -> DataFrame:
     """Replace what readers see under ``name`` in one step, and return it as stored.
 
-    A transactional catalog does that itself. Parquet tables cannot be replaced atomically, so there ``name`` is a view
-    of one of two tables: the idle one is rebuilt, and only then is the view pointed at it. A run that stops earlier
-    changes nothing for readers, and a query that began before the switch can finish on the old rows.
+    A transactional catalog does that itself. Parquet tables cannot be replaced atomically, so there a new ``name`` is
+    a view of one of two tables: the idle one is rebuilt, and only then is the view pointed at it. A run that stops
+    earlier changes nothing for readers, and a query that began before the switch can finish on the old rows.
+
+    A plain table that someone else made stays a table. Its successor is written first and then takes its name, so
+    readers miss it between two renames. The old rows stay in ``<name>__previous`` until the next refresh.
     """
     spark = rows.sparkSession
     if is_transactional(spark, name):
-        rows.writeTo(name).createOrReplace()
+        table_format = session_table_format(spark, name)
+        (rows.writeTo(name).using(table_format) if table_format else rows.writeTo(name)).createOrReplace()
+        return spark.table(name)
+    exists = spark.catalog.tableExists(name) or _restore_previous(spark, name)
+    details = table_details(spark, name) if exists else {}
+    if exists and "View Text" not in details:
+        _swap_in(rows, name, details.get("Comment", ""))
     else:
-        current = _view_text(spark, name)
-        idle = companion(name, "b" if current and current.rstrip("`").endswith("__a") else "a")
+        idle = companion(name, "b" if details.get("View Text", "").rstrip("`").endswith("__a") else "a")
         rebuild(rows, idle)
-        spark.sql(f"{'ALTER' if current else 'CREATE'} VIEW {name} AS SELECT * FROM {idle}")
+        spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {name} AS SELECT * FROM {idle}")
     return spark.table(name)
 
 
-def _view_text(spark: SparkSession, name: str) -> str | None:
-    if not spark.catalog.tableExists(name):
-        return None
-    description = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
-    if "view_text" not in description:
-        raise LoadError(f"{name} is a table that no full refresh made; rename it before the first load")
-    return description["view_text"]
+def discard(spark: SparkSession, name: str) -> None:
+    """Drop a working table with its data, if it exists. Any other table is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).description != WORKING_TABLE:
+            raise LoadError(f"{name} is not a working table of a load; rename it")
+        spark.sql(f"DROP TABLE {name} PURGE")
+
+
+def _swap_in(rows: DataFrame, name: str, comment: str) -> None:
+    spark, successor, previous = rows.sparkSession, companion(name, "next"), companion(name, "previous")
+    rebuild(rows, successor)
+    discard(spark, previous)
+    _comment_on(spark, name, WORKING_TABLE)
+    _rename(spark, name, previous)
+    _rename(spark, successor, name)
+    _comment_on(spark, name, "" if comment == WORKING_TABLE else comment)
+
+
+def _restore_previous(spark: SparkSession, name: str) -> bool:
+    """Give a missing table its name back if a refresh stopped between the renames, and tell whether it had."""
+    if stopped := spark.catalog.tableExists(companion(name, "previous")):
+        _rename(spark, companion(name, "previous"), name)
+    return stopped
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    without_catalog = re.sub(rf"^`?{SESSION_CATALOG}`?\.", "", new_name)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {without_catalog}")
+
+
+def _comment_on(spark: SparkSession, name: str, comment: str) -> None:
+    spark.sql(f"COMMENT ON TABLE {name} IS {literal(comment)}")

@@ -63,6 +63,7 @@ def test_a_load_is_undone_by_the_id_that_it_printed(spark, bucket, orders_job, d
     load_id = capsys.readouterr().out.splitlines()[-1].split("\t")[2].removeprefix("load ")
     for command in (["undo", table, load_id], ["delete-months", table, "202602"], ["clean-undated", table]):
         assert main(command) == 0
+    assert main(["compact", table]) == 0
     assert values_of(spark.table(table)) == ["jan", "x"]
 
 
@@ -89,9 +90,39 @@ def test_following_snapshots_never_falls_back(spark, bucket, cards_job, database
         assert values_of(spark.table(f"{database}.cards")) == [shown]
 
 
+def test_following_a_folder_loads_a_reused_name_and_a_delivery_in_parts(spark, bucket, orders_job, database, tmp_path):
+    command = ["follow-extracts", *orders_job, "--checkpoint", str(tmp_path / "progress")]
+    deliver(bucket, "raw/orders/x.G0875V00", [ORDERS_HEADER, "old jan,2026-01-05,1"], day=1)
+    assert main(command) == 0
+    deliver(bucket, "raw/orders/x.G0875V00", [ORDERS_HEADER, "new jan,2026-01-05,1"], day=2)
+    for name, lines in {"1": [ORDERS_HEADER], "2": ["feb,2026-02-05,1"], "_SUCCESS": []}.items():
+        deliver(bucket, f"raw/orders/big.G0875V00/{name}", lines, day=3)
+    assert main(command) == 0
+    assert values_of(spark.table(f"{database}.orders")) == ["feb", "new jan"]
+
+
+def test_an_empty_snapshot_counts_and_a_superseded_one_never_comes_back(spark, bucket, cards_job, database, tmp_path):
+    command = ["follow-snapshots", *cards_job, "--checkpoint", str(tmp_path / "progress")]
+    deliver(bucket, "raw/cards/old.txt", ["ol"], day=1)
+    deliver(bucket, "raw/cards/new.txt", ["ne"], day=2)
+    assert main(command) == main(["fixed-width", *cards_job]) == 0
+    assert values_of(spark.table(f"{database}.cards")) == ["ne"]
+    deliver(bucket, "raw/cards/empty.txt", [], day=3)
+    assert main(command) == 0
+    assert values_of(spark.table(f"{database}.cards")) == []
+
+
+def test_an_extract_can_be_inserted_by_position(spark, bucket, orders_job, database):
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.sql(f"CREATE TABLE {database}.orders (a string, b date, c decimal(18,2), d timestamp_ntz) USING parquet")
+    deliver(bucket, "raw/orders/a.G0875V00", [ORDERS_HEADER, "jan,2026-01-05,1"])
+    assert main(["monthly-extract", *orders_job, "--by-position"]) == 0
+    assert values_of(spark.table(f"{database}.orders"), "a") == ["jan"]
+
+
 def test_a_real_site_can_be_audited_and_captured_for_the_plans(spark, bucket, folders, cards_job, database, tmp_path):
     deliver(bucket, "raw/cards/loaded.txt", ["ab"])
-    assert main(["fixed-width", *cards_job]) == 0
+    assert main(["fixed-width", *cards_job, "--archive-copy"]) == 0
     assert main(["audit", f"{database}.runs", "--log-root", str(tmp_path / "logs")]) == 0
     assert values_of(spark.table(f"{database}.runs"), "status") == ["SUCCESS"]
     deliver(bucket, "raw/cards/waiting.txt", ["cd", "too long"], day=2)
@@ -102,6 +133,8 @@ def test_a_real_site_can_be_audited_and_captured_for_the_plans(spark, bucket, fo
     lines = fixed_width.fixed_width_line_audit(spark, captured)
     assert rows_of(lines.select("line_count", "long_lines")) == {(2, 1): 1}
     assert values_of(operations.table_freshness(spark, captured), "succeeded") == [1]
+    ledger = operations.archive_ledger(spark, captured)
+    assert rows_of(ledger.select("file_name", "size_bytes")) == {("loaded.txt", 3): 1}
 
 
 def test_run_all_reports_each_job(bucket, folders, database, capsys):

@@ -2,12 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from loadbay import MONTHLY_EXTRACT, Job, JobFailed, backfill, load_monthly_extract, load_strictly, load_with_quarantine
 from loadbay.errors import ColumnCountError, ColumnNameError, FileCountError
 from loadbay.functions.csv_fields import MAX_FIELDS
+from loadbay.jobs.maintenance import replace_staged
 from loadbay.sinks.month_table import Change
 from tests.helpers import ORDERS, ORDERS_HEADER, deliver, logged_statuses, rows_of, values_of
 
@@ -39,7 +41,7 @@ def test_loads_create_the_base_and_then_replace_the_months_they_mention(spark, s
     send(bucket, "first", ["jan,2026-01-05,1", "feb,2026-02-05,2", "last feb,2025-02-05,3", "undated,,4"])
     load_monthly_extract(JOB, site, mapping=ORDERS)
     deliver(bucket, "raw/orders/second.csv", ['fee , "ORDER.DAY",order #,', "1.005,2026-2-9,new", "$5,9/2/2026,bad"], 2)
-    run = load_monthly_extract(JOB, site, mapping=ORDERS)
+    run = load_monthly_extract(JOB, site, mapping=ORDERS, apply=partial(replace_staged, count_deleted=True))
     assert run.change == Change(["202602"], staged_rows=2, deleted_rows=1)
     assert values_of(base(site)) == ["bad", "jan", "last feb", "new", "undated"]
     assert rows_of(spark.table(site.table_name(JOB, "staging"))) == {
@@ -150,3 +152,13 @@ def test_a_hidden_file_does_not_hold_up_the_backlog(site, bucket, load):
     send(bucket, "plain", ["plain,2026-02-05,1"], day=2)
     assert [run.status for run in load(JOB, site, mapping=ORDERS)] == ["FAILED", "SUCCESS"]
     assert values_of(base(site)) == ["plain"]
+
+
+@pytest.mark.parametrize("load", [backfill, load_strictly])
+def test_a_backlog_stores_no_copy_of_its_raw_lines(spark, site, bucket, monkeypatch, load):
+    send(bucket, "a", ["jan,2026-01-05,1"])
+    frames, stored = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: stored.extend(rows.columns) or checkpoint(rows))
+    load(JOB, site, mapping=ORDERS)
+    assert values_of(base(site)) == ["jan"] and "line_text" not in stored

@@ -7,6 +7,8 @@ import pytest
 
 from loadbay import FIXED_WIDTH, Job, JobFailed, attempt_all, load_fixed_width, load_fixed_width_typed
 from loadbay.errors import FileCountError, LayoutError, ParameterError
+from loadbay.operators.archive import parse_entries
+from loadbay.sinks import whole_table
 from tests.helpers import deliver, logged_statuses, rows_of
 
 JOB = Job("card-list", FIXED_WIDTH, "lake", "club", " raw/ ", "feeds/cards", "cards.csv")
@@ -88,12 +90,68 @@ def test_readers_keep_the_old_table_while_runs_fail(site, bucket, monkeypatch):
     assert site.ledger.read().count() == 2
 
 
-def test_a_table_made_by_someone_else_is_not_replaced(spark, site, bucket):
+def test_a_table_that_a_user_made_is_replaced_under_its_name_and_kept_once(spark, site, bucket):
+    name, previous = site.table_name(JOB), site.table_name(JOB, "previous")
+    spark.sql(f"CREATE TABLE {name} USING parquet COMMENT 'Our cards' AS SELECT * FROM range(3)")
+    for day, earlier_rows in enumerate([3, 1], start=1):
+        deliver(bucket, "raw/card-list/new.txt", [f"new{day}"], day)
+        load_fixed_width(JOB, site)
+        assert rows_of(target(site)) == {(f"new{day}", ""): 1} and spark.table(previous).count() == earlier_rows
+    table = spark.catalog.getTable(name)
+    assert (table.tableType, table.description) == ("MANAGED", "Our cards")
+
+
+def test_a_refresh_that_stops_between_its_renames_can_be_restarted(spark, site, bucket, monkeypatch):
     spark.range(3).write.saveAsTable(site.table_name(JOB))
     deliver(bucket, "raw/card-list/new.txt", ["new"])
-    with pytest.raises(JobFailed, match="rename it"):
+    renames = iter([whole_table._rename])
+    with monkeypatch.context() as patch, pytest.raises(JobFailed):
+        patch.setattr(whole_table, "_rename", lambda *names: next(renames)(*names))
         load_fixed_width(JOB, site)
-    assert target(site).count() == 3
+    load_fixed_width(JOB, site)
+    assert rows_of(target(site)) == {("new", ""): 1} and spark.table(site.table_name(JOB, "previous")).count() == 3
+
+
+def test_a_stop_between_copy_and_receipt_leaves_one_copy(site, bucket, monkeypatch):
+    deliver(bucket, "raw/card-list/new.txt", ["new"])
+    with monkeypatch.context() as patch, pytest.raises(JobFailed):
+        patch.setattr(site.ledger, "record", None)
+        load_fixed_width(JOB, site, at=AT)
+    run = load_fixed_width(JOB, site, at=AT.replace(hour=7))
+    assert run.archive_key.endswith("_06-00-00_new.txt")
+    entries = parse_entries(site.landing.archive_entries([JOB]).selectExpr("*", "'' AS content_tag"))
+    assert rows_of(entries.select("archive_key", "file_name", "size_bytes")) == {(run.archive_key, "new.txt", 4): 1}
+
+
+def test_a_reservation_that_was_cut_off_is_made_anew(site, bucket, tmp_path):
+    deliver(bucket, "raw/card-list/new.txt", ["new"])
+    (file,) = site.waiting(JOB)
+    deliver(tmp_path / "logs", f"archive_keys/cards/{file.delivery_id}-0", "raw_arch")
+    assert [site.ledger.reserve_archive_key("cards", file, key) for key in ("first", "second")] == ["first", "first"]
+
+
+def test_discovery_makes_no_file_system_call_per_loaded_file(site, bucket):
+    class Counting:
+        def __init__(self, files):
+            self.files = files
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(self.files, name)
+
+    calls, counts = [], []
+    for store in (site.landing.bucket, site.ledger.bucket):
+        store._files = Counting(store._files)
+    for deliveries in (1, 15):
+        for number in range(deliveries):
+            for name in (f"{number}.txt", f"parts{number}.txt/a", f"parts{number}.txt/_SUCCESS"):
+                deliver(bucket, JOB.folder + name, "")
+        for file in site.waiting(JOB):
+            site.ledger.record(JOB.table_name, file, "key", AT)
+        calls.clear()
+        assert site.waiting(JOB) == []
+        counts.append(len(calls))
+    assert counts[0] == counts[1]
 
 
 def test_latin_1_is_cut_by_bytes(site, bucket):

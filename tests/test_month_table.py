@@ -133,7 +133,7 @@ def test_undo_does_not_wipe_a_later_load_unless_forced(spark, base, history, sta
 def test_guard_holds_months_below_half_and_passes_exactly_half(spark, base):
     base.append(frame(spark, {5: 1, 6: 2, 7: 2}))
     change = maintenance.replace_guarded(base, frame(spark, {10: 1, 20: 2, 40: None, 50: 5}), "load")
-    assert change == Change(["202401", "202405"], staged_rows=3, deleted_rows=2, held_months=["202402"])
+    assert change == Change(["202401", "202405"], staged_rows=3, held_months=["202402"])
     assert values_of(base.read()) == [2, 3, 4, 6, 7, 10, 40, 50]
     assert values_of(maintenance.holding_table(base).read()) == [20]
 
@@ -168,3 +168,38 @@ def test_summary_renews_only_touched_months(spark, warehouse, history, staged, t
     summary.renew(touched_rows(history, staged, "day"))
     assert rows_of(summary.read()) == rows_of(month_overview(replace_months(history, staged, "day"), "day"))
     assert january and files_of(tmp_path, "202401") == january
+
+
+def test_compaction_merges_only_the_months_with_too_many_files(base, staged, tmp_path):
+    for _ in range(2):
+        base.append(staged)
+    rows, january = rows_of(base.read()), files_of(tmp_path, "202401")
+    crowded = {row.month: row.files for row in base.files().collect() if row.files > 1}
+    assert crowded == {"202402": 3, "202405": 2, None: 3}
+    base.compact()
+    assert rows_of(base.read()) == rows and files_of(tmp_path, "202401") == january
+    assert values_of(base.files(), "files") == [1] * 5
+
+
+def test_compaction_fills_files_up_to_the_target(spark, base):
+    many = spark.range(0, 200_000, 1, 40).selectExpr("hash(id) AS id", "date'2024-06-01' AS day")
+    base.append(many)
+    base.compact(target_bytes=200_000)
+    sizes = [size for size, in base.storage.scan(["202406"]).select("_metadata.file_size").distinct().collect()]
+    assert len(sizes) <= 5 and all(100_000 < size < 250_000 for size in sizes)
+    assert base.read(["202406"]).count() == 200_000 and base.read(["202406"]).exceptAll(many).isEmpty()
+
+
+def test_a_compaction_that_is_killed_is_finished_before_the_next_change(spark, base, staged, monkeypatch):
+    base.append(staged)
+
+    def lose_february(rows):
+        base.storage.drop(["202402"])
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(base.storage, "overwrite", lose_february)
+        base.compact()
+    base.append(frame(spark, {21: 2, 41: None}))
+    base.compact()
+    assert values_of(base.read()) == [1, 2, 3, 4, 20, 21, 40, 41, 50]

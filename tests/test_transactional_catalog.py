@@ -1,4 +1,4 @@
-"""Loads into a plugged-in catalog, played by the stand-in in the folder ``java``."""
+"""Loads into tables that others made, and into a plugged-in catalog, played by the stand-ins in the folder ``java``."""
 
 import shutil
 import subprocess
@@ -10,23 +10,28 @@ from pathlib import Path
 import pyspark
 import pytest
 
-from loadbay import FIXED_WIDTH, MONTHLY_EXTRACT, Job, JobFailed, Warehouse, backfill
+from loadbay import FIXED_WIDTH, MONTHLY_EXTRACT, FolderLanding, Job, JobFailed, MonthTable, Site, Warehouse
 from loadbay.jobs import maintenance
+from loadbay.jobs.backlog import backfill, load_strictly
 from loadbay.jobs.fixed_width import load_fixed_width
-from loadbay.jobs.monthly_extract import load_monthly_extract
+from loadbay.jobs.monthly_extract import load_monthly_extract, load_with_quarantine
 from loadbay.session import local_frame
+from loadbay.sinks.catalogs import table_details
+from loadbay.sinks.unsliced_table import UnslicedMonthTable
 from tests.helpers import ORDERS, ORDERS_HEADER, deliver, rows_of, values_of
 
 pytestmark = pytest.mark.skipif(shutil.which("javac") is None, reason="the stand-in catalog needs a Java compiler")
 
 CATALOG = "plugged_in"
 
+in_both_catalogs = pytest.mark.parametrize("catalog_name", [CATALOG, "spark_catalog"])
+
 
 @pytest.fixture(scope="module", autouse=True)
 def catalog(spark, class_folder):
-    source = Path(__file__).parent / "java" / "MemoryCatalog.java"
+    sources = (Path(__file__).parent / "java").glob("*.java")
     spark_jars = Path(pyspark.__file__).parent / "jars" / "*"
-    subprocess.run(["javac", "-proc:none", "-cp", spark_jars, "-d", class_folder, source], check=True)
+    subprocess.run(["javac", "-proc:none", "-cp", spark_jars, "-d", class_folder, *sources], check=True)
     spark.conf.set(f"spark.sql.catalog.{CATALOG}", "MemoryCatalog")
 
 
@@ -36,13 +41,18 @@ def warehouse(spark) -> Warehouse:
 
 
 @pytest.fixture
-def job() -> Job:
-    return Job("orders", MONTHLY_EXTRACT, CATALOG, f"club_{uuid.uuid4().hex}", suffix_pattern=r"\.csv")
+def catalog_name() -> str:
+    return CATALOG
+
+
+@pytest.fixture
+def job(catalog_name) -> Job:
+    return Job("orders", MONTHLY_EXTRACT, catalog_name, f"club_{uuid.uuid4().hex}", suffix_pattern=r"\.csv")
 
 
 @pytest.fixture
-def table(job) -> str:
-    return f"{CATALOG}.{job.database_name}.orders"
+def table(job, warehouse) -> str:
+    return warehouse.target(job)
 
 
 @pytest.fixture
@@ -76,9 +86,11 @@ def test_a_new_base_table_is_sliced_and_a_load_can_be_undone(spark, site, bucket
     assert rows_of(spark.table(table)) == before
 
 
+@in_both_catalogs
 def test_a_base_table_made_elsewhere_is_loaded_as_it_is(spark, site, bucket, job, table, unsliced):
     send(bucket, ["new feb,2026-02-09,1", "new undated,,1"], day=1)
-    assert load_monthly_extract(job, site, mapping=ORDERS).change.deleted_rows == 1
+    counting = partial(maintenance.replace_staged, count_deleted=True)
+    assert load_monthly_extract(job, site, mapping=ORDERS, apply=counting).change.deleted_rows == 1
     assert values_of(spark.table(table), "Id") == ["jan", "mar", "new feb", "new undated", "undated"]
     send(bucket, ["last undated,,1"], day=2)
     load_monthly_extract(job, site, mapping=ORDERS, apply=partial(maintenance.replace_staged, undated="replace"))
@@ -90,11 +102,74 @@ def test_a_base_table_made_elsewhere_is_loaded_as_it_is(spark, site, bucket, job
     assert values_of(spark.table(table), "Id") == ["jan", "last undated", "new feb", "new mar"]
 
 
+@in_both_catalogs
+def test_strict_and_quarantine_loads_work_on_a_table_made_elsewhere(spark, site, bucket, job, table, unsliced):
+    send(bucket, ["strict feb,2026-02-09,1", "strict undated,,1"], day=1)
+    assert [run.status for run in load_strictly(job, site, mapping=ORDERS)] == ["SUCCESS"]
+    send(bucket, ["good mar,2026-03-09,1", "held,2026-01-01,$1"], day=2)
+    load_with_quarantine(job, site, mapping=ORDERS)
+    assert values_of(spark.table(table), "Id") == ["good mar", "jan", "strict feb", "strict undated", "undated"]
+
+
+@in_both_catalogs
+@pytest.mark.parametrize("stop", ["before the change", "before the journal", "before the archive"])
+def test_a_retry_doubles_no_row_of_a_table_made_elsewhere(spark, site, bucket, job, table, unsliced, monkeypatch, stop):
+    send(bucket, ["new feb,2026-02-09,1", "new undated,,1"], day=1)
+    note, settles = UnslicedMonthTable._note, iter([UnslicedMonthTable._settle])
+    faults = {
+        "before the change": (UnslicedMonthTable, "_note", lambda *entry: note(*entry) or next(iter([]))),
+        "before the journal": (UnslicedMonthTable, "_settle", lambda base: next(settles)(base)),
+        "before the archive": (site.landing, "archive", None),
+    }
+    with monkeypatch.context() as patch, pytest.raises(JobFailed):
+        patch.setattr(*faults[stop])
+        load_monthly_extract(job, site, mapping=ORDERS)
+    send(bucket, ["next undated,,1"], day=2)
+    backfill(job, site, mapping=ORDERS)
+    assert values_of(spark.table(table), "Id") == ["jan", "mar", "new feb", "new undated", "next undated", "undated"]
+
+
+@in_both_catalogs
+@pytest.mark.parametrize("is_sliced", [True, False])
+def test_a_base_with_other_column_names_is_loaded_by_position(spark, site, bucket, job, table, is_sliced):
+    rows = [("jan", date(2026, 1, 31), None, None), ("feb", date(2026, 2, 1), None, None)]
+    history = local_frame(spark, rows, "day string, `when` date, c3 decimal(18,2), c4 timestamp_ntz")
+    if is_sliced:
+        MonthTable(spark, table, "when").create(history)
+    else:
+        history.writeTo(table).create()
+    send(bucket, ["new feb,2026-02-09,1"], day=1)
+    load_monthly_extract(job, site, mapping=ORDERS, insert_by="position")
+    assert spark.table(table).columns[:4] == history.columns
+    assert values_of(spark.table(table), "day") == ["jan", "new feb"]
+
+
+def test_a_table_format_may_extend_the_sessions_own_catalog(spark, bucket, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.catalog.spark_catalog", "SessionMemoryCatalog")
+    site = Site(FolderLanding(session, str(bucket)), Warehouse(session), str(tmp_path / "logs"))
+    orders = Job("orders", MONTHLY_EXTRACT, "spark_catalog", "extended", suffix_pattern=r"\.csv")
+    cards = Job("cards", FIXED_WIDTH, "spark_catalog", "extended", "raw", "feeds/cards", "cards.csv")
+    for name in map(site.table_name, (orders, cards)):
+        session.sql(f"CREATE TABLE {name} (id string, day date, fee decimal(18,2), loaded_at timestamp_ntz) USING noop")
+        session.sql(f"INSERT INTO {name} VALUES ('jan', date'2026-01-01', 1, NULL), ('feb', date'2026-02-01', 1, NULL)")
+    send(bucket, ["new feb,2026-02-09,1", "undated,,1"], day=1)
+    deliver(bucket, "cards.csv", ["Start,End,Field_Name", "1,1,card"])
+    deliver(bucket, "raw/cards/cards.txt", ["a"])
+    load_monthly_extract(orders, site, mapping=ORDERS)
+    load_fixed_width(cards, site)
+    assert values_of(session.table("extended.orders")) == ["jan", "new feb", "undated"]
+    assert values_of(session.table("extended.cards"), "card") == ["a"]
+    assert {table_details(session, f"extended.{name}")["Provider"] for name in ("orders", "cards")} == {"noop"}
+
+
+@in_both_catalogs
 def test_nothing_is_deleted_from_a_table_that_cannot_take_the_rows(spark, site, bucket, job, table):
     local_frame(spark, [("feb", date(2026, 2, 1))], "id string, day date").writeTo(table).create()
     send(bucket, ["new feb,2026-02-09,1"], day=1)
-    with pytest.raises(JobFailed, match="columns"):
-        load_monthly_extract(job, site, mapping=ORDERS)
+    for insert_by in ("name", "position"):
+        with pytest.raises(JobFailed, match="columns"):
+            load_monthly_extract(job, site, mapping=ORDERS, insert_by=insert_by)
     with pytest.raises(JobFailed, match="only the plain month replace"):
         load_monthly_extract(job, site, mapping=ORDERS, apply=maintenance.replace_with_undo)
     assert values_of(spark.table(table)) == ["feb"]
