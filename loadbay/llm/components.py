@@ -1,5 +1,6 @@
 """Connected components of a graph that no task and no driver could hold."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,13 +30,15 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
 
     # Which stars a task forms depends on the order of its rows, so they are stored before anything shuffles them.
     pairs = materialize(stars_of(links.select("node", "neighbours")))
+    tasks = max(1, math.ceil(pairs.count() / block_links))
     while True:
-        gathered = pairs.repartition("node").sortWithinPartitions("node", "root")
+        gathered = pairs.repartition("node").coalesce(tasks).sortWithinPartitions("node", "root")
         stars = materialize(stars_of(gathered.select("node", F.array("root").alias("neighbours"))))
         known = materialize(
             stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
             .groupBy("node")
             .agg(F.min("root").alias("smallest"), F.max("root").alias("largest"))
+            .coalesce(tasks)
         )
         if not known.where(F.col("smallest") != F.col("largest")).count():
             return known.select("node", F.col("smallest").alias("root"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.runtime import ship_package
+from loadbay.llm.runtime import ship_package, task_count
 from loadbay.operators.joins import join_lookup
 from loadbay.session import pin
 
@@ -87,7 +87,8 @@ def hamming_links(
 
     usual_size = count / 2 ** min(map(len, groups))
     least_crowded = min(slice_members, 2 * usual_size + CROWDED_MARGIN)
-    crowded = pin(entries.groupBy("key").count().where(F.col("count") > least_crowded))
+    tasks = task_count(fingerprints.sparkSession, count)
+    crowded = pin(entries.groupBy("key").count().where(F.col("count") > least_crowded).coalesce(tasks))
     histogram = crowded.orderBy(F.desc("count"), "key").limit(HISTOGRAM_KEYS).collect()
     crowded_keys, crowded_sizes = np.array(histogram, np.int64).reshape(-1, 2).T.copy()
     plan = ProbePlan(groups, distance, count, crowded_keys.view(np.uint64), crowded_sizes)
@@ -108,7 +109,7 @@ def hamming_links(
     probes = probes.select("node", "key", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
     node = F.col("node")
     verified = F.filter("members", lambda other: (other < node) & (F.bit_count(other.bitwiseXOR(node)) <= distance))
-    met = probes.join(buckets, ["key", "slice"])
+    met = probes.join(buckets, ["key", "slice"]).coalesce(tasks)
     return met.select("node", verified.alias("neighbours")).where(F.size("neighbours") > 0)
 
 

@@ -14,6 +14,8 @@ from loadbay.functions.text import column
 from loadbay.session import scratch_folder
 from loadbay.sources.storage import Bucket
 
+ROWS_PER_TASK = 100_000
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -53,3 +55,11 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def count_blocks(rows: DataFrame, size: Column, block_size: int) -> int:
     """How many blocks of about ``block_size`` the rows fill; one at least."""
     return max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_size))
+
+
+def task_count(spark: SparkSession, narrow_rows: int) -> int:
+    """How many tasks so many rows of a few numbers are worth, but no fewer than keep all cores busy.
+
+    Such a table is hundreds of times smaller than the texts for which a session's shuffles are sized.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(narrow_rows / ROWS_PER_TASK))

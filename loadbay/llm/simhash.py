@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from loadbay.functions.text import column
 from loadbay.llm.components import connected_components
 from loadbay.llm.pigeonhole import BITS, hamming_links
-from loadbay.llm.runtime import ship_package
+from loadbay.llm.runtime import ship_package, task_count
 from loadbay.operators.joins import salted_join
 from loadbay.session import materialize
 
@@ -57,15 +57,16 @@ def near_duplicate_groups(
 
     text = column(text_column).cast("string").cast("binary")
     marked = materialize(docs.select(column(id_column).alias("doc_id"), fingerprint(text).alias("fingerprint")))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    tasks = task_count(docs.sparkSession, marked.count())
+    marked = marked.coalesce(tasks)
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).coalesce(tasks))
     roots = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    linked = materialize(distinct.join(roots, "fingerprint"))
-    names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = salted_join(linked, names, ["root"]).select("fingerprint", "component_id")
-    components = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return salted_join(marked, components, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = materialize(rooted.coalesce(tasks))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).coalesce(tasks)
+    components = salted_join(rooted, names, ["root"]).select("fingerprint", "component_id").coalesce(tasks)
+    groups = salted_join(marked, components, ["fingerprint"]).coalesce(tasks)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
