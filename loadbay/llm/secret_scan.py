@@ -142,9 +142,9 @@ def redact(
 
     def updated(name: str) -> Column:
         old = F.col("row")[name]
-        return (F.when(F.size("findings") > 0, changes[name]).otherwise(old) if name in changes else old).alias(name)
+        return F.when(F.size("findings") > 0, changes[name]).otherwise(old) if name in changes else old
 
-    return with_findings(docs, findings, id_column, text_column).select(*map(updated, docs.columns))
+    return with_findings(docs, findings, id_column, text_column).select(*map(updated, docs.columns)).toDF(*docs.columns)
 
 
 def _document(id_column: str, text_column: str) -> list[Column]:
