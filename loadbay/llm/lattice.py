@@ -3,6 +3,10 @@
 A list of ids travels as a text with one character per id, which Spark can append to, and shuffle, compactly.
 """
 
+import math
+from collections import defaultdict
+from functools import lru_cache
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +36,7 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     a vocabulary has a fixed size. Words that are partitioned by bucket stay where they are, so the lattice itself is
     never shuffled.
     """
-    rows = [(piece, id_character(number), score) for piece, (number, score) in vocabulary.pieces.items()]
-    pieces = local_frame(words.sparkSession, rows, "piece string, ids string, score double")
+    pieces = local_frame(words.sparkSession, _usable_pieces(vocabulary), "piece string, ids string, score double")
     end, length = F.col("end"), F.col("length")
     reach = F.least(end, F.lit(vocabulary.longest_piece))
     substrings = (
@@ -52,9 +55,26 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     lattices = (
         edges.select("word_no", "bucket", edge.alias("edge"), F.when(end == 1, F.col("payload")).alias("payload"))
         .groupBy("word_no", "bucket")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.first("payload", True).alias("payload"))
+        .agg(
+            F.sort_array(F.collect_list("edge")).alias("edges"),
+            (F.max("edge.length") - 1).alias("look_back"),
+            F.first("payload", True).alias("payload"),
+        )
     )
-    return lattices.select("bucket", "payload", _best_ids("edges", vocabulary.longest_piece).alias("ids"))
+    return lattices.select("bucket", "payload", _best_ids("edges", F.col("look_back")).alias("ids"))
+
+
+@lru_cache(maxsize=2)
+def _usable_pieces(vocabulary: PieceVocabulary) -> list[tuple[str, str, float]]:
+    """The piece table, less the pieces that lie on no best path because two others spell them with a better score."""
+    best: dict[str, float] = defaultdict(lambda: -math.inf)
+    rows = []
+    for piece in sorted(vocabulary.pieces, key=len):
+        number, score = vocabulary.pieces[piece]
+        best[piece] = max([score, *(best[piece[:cut]] + best[piece[cut:]] for cut in range(1, len(piece)))])
+        if best[piece] == score:
+            rows.append((piece, id_character(number), score))
+    return rows
 
 
 def _unknown_ids(character: Column, vocabulary: PieceVocabulary) -> Column:
@@ -64,11 +84,12 @@ def _unknown_ids(character: Column, vocabulary: PieceVocabulary) -> Column:
     return F.translate(one_per_byte, LATIN_1, "".join(map(id_character, vocabulary.byte_ids)))
 
 
-def _best_ids(edges: str, longest_piece: int) -> Column:
+def _best_ids(edges: str, look_back: Column) -> Column:
     """Fold edges, sorted by end and then length, into the best path to the latest end and the paths before it.
 
     Every end has an edge of length one, which comes first and moves on by a character. A longer edge takes over even
-    on an equal score, since SentencePiece breaks ties for the longer last piece.
+    on an equal score, since SentencePiece breaks ties for the longer last piece. Spark copies the state at every
+    step, so it keeps no more paths than the word's longest edge can ``look_back`` to.
     """
 
     def state(best: Column, earlier: Column) -> Column:
@@ -81,7 +102,7 @@ def _best_ids(edges: str, longest_piece: int) -> Column:
         return path(before.score + edge.score, F.concat(before.ids, edge.ids))
 
     def step(paths: Column, edge: Column) -> Column:
-        moved_on = F.array_prepend(F.slice(paths.earlier, 1, longest_piece - 1), paths.best)
+        moved_on = F.array_prepend(F.slice(paths.earlier, 1, look_back), paths.best)
         before = F.get(paths.earlier, edge.length - 1)
         return (
             F.when(edge.length == 1, state(extended(paths.best, edge), moved_on))

@@ -6,7 +6,6 @@ the answers go back to the blocks. A frequent word thus costs one request per bl
 """
 
 import zlib
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,18 +15,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.arrays import offsets_of, row_ranges, run_starts
+from loadbay.llm.arrays import row_ranges, run_starts
 from loadbay.llm.lattice import ids_of, segment_words
-from loadbay.llm.piece_vocabulary import SPACE_MARK, PieceVocabulary, shared_vocabulary
+from loadbay.llm.piece_vocabulary import PieceVocabulary, shared_vocabulary
 from loadbay.llm.runtime import count_blocks, id_and_text, ship_package
 
 BLOCK_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 64
-LONGEST_WORD = 1 << 16
+LONGEST_WORD = 256
 IDS_PER_STEP = 1 << 19
 
 # So many blocks share their words, which bounds the requests for any one word.
 BLOCKS_PER_REGION = 1024
+TASKS_PER_BLOCK = 2
 BUCKETS_PER_TASK = 4
 
 
@@ -38,11 +38,11 @@ def encode_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For each row its ``doc_id``, the ``text_hash`` (XXH64) of its text, and the ``ids`` of its best segmentation.
+    """For each row its ``doc_id``, the ``ids`` of its best segmentation, and whether they make the ``round_trip``.
 
-    The model's pieces and scores are read as a unigram vocabulary, under the rules that ``count_tokens`` lists. Only
-    a stretch of over 65,536 characters that pieces could span without any break is cut at that length, to bound a
-    lattice; its ids still decode to the same text.
+    That is checked by decoding them, and fails for texts that the model normalises or has no pieces for. The model's
+    pieces and scores are read as a unigram vocabulary, under the rules that ``count_tokens`` lists. An endless word is
+    divided into lattices of bounded size, at places that do not change its segmentation.
 
     A null or empty text has no ids. Repeated rows and null ids are encoded like any other.
     """
@@ -52,26 +52,31 @@ def encode_pieces(
     model = spark.sparkContext.broadcast(content)
     texts = id_and_text(docs, id_column, text_column)
     blocks = count_blocks(texts, F.octet_length("text") + ROW_OVERHEAD_BYTES, block_bytes)
-    tasks = max(blocks, spark.sparkContext.defaultParallelism)
+    tasks = max(TASKS_PER_BLOCK * blocks, spark.sparkContext.defaultParallelism)
     buckets = BUCKETS_PER_TASK * min(tasks, BLOCKS_PER_REGION)
 
     def ask(rows: pa.Table) -> pa.Table:
-        return _Block(rows, shared_vocabulary(model.value), buckets).requests()
+        requests = _Block(rows, shared_vocabulary(model.value), buckets).requests()
+        # This worker idles while the lattice runs, which needs the executor's memory.
+        pa.default_memory_pool().release_unused()
+        return requests
 
     def assemble(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = _Block(rows, shared_vocabulary(model.value), buckets).ids(answers)
-        return rows.select(["doc_id", "text_hash"]).append_column("ids", ids)
+        vocabulary = shared_vocabulary(model.value)
+        block = _Block(rows, vocabulary, buckets)
+        ids = block.ids(answers)
+        decoded = pa.chunked_array(map(vocabulary.decode, ids.chunks))
+        return pa.table({"doc_id": rows["doc_id"], "ids": ids, "round_trip": pc.equal(decoded, block.texts)})
 
     dealt = texts.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
         "doc_id",
-        F.xxhash64("text").alias("text_hash"),
         F.arrow_udf(_compress, "binary")(F.col("text").cast("binary")).alias("packed"),
     )
     requests = dealt.groupBy("block").applyInArrow(ask, "block bigint, bucket bigint, words string")
     answers = _answer(requests.repartition(tasks, "bucket"), shared_vocabulary(content))
     both = dealt.groupBy("block").cogroup(answers.groupBy("block"))
-    return both.applyInArrow(assemble, "doc_id bigint, text_hash bigint, ids array<int>")
+    return both.applyInArrow(assemble, "doc_id bigint, ids array<int>, round_trip boolean")
 
 
 def decoded_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
@@ -81,17 +86,14 @@ def decoded_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
     U+FFFD. A null array gives null.
     """
     ship_package(spark)
-    content = Path(model_path).read_bytes()
-    model = spark.sparkContext.broadcast(content)
+    model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 
-    @F.arrow_udf("binary")
-    def join_surfaces(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(_surfaces(lists, shared_vocabulary(model.value))))
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        steps = row_ranges(lists.offsets.to_numpy(), IDS_PER_STEP)
+        return pa.concat_arrays([shared_vocabulary(model.value).decode(lists[first:end]) for first, end in steps])
 
-    text = F.make_valid_utf8(join_surfaces(ids).cast("string"))
-    if shared_vocabulary(content).leads_with_space:
-        text = F.when(text.startswith(SPACE_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
+    return decode(ids)
 
 
 def _answer(requests: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -113,8 +115,8 @@ class _Block:
     def __init__(self, rows: pa.Table, vocabulary: PieceVocabulary, buckets: int):
         self._number = rows["block"][0].as_py()
         unpack = zstandard.ZstdDecompressor().decompress
-        texts = pa.array([unpack(packed) for packed in rows["packed"].to_pylist()], pa.binary()).view(pa.string())
-        self._words = vocabulary.words(texts, LONGEST_WORD)
+        self.texts = pa.array(map(unpack, rows["packed"].to_pylist()), pa.binary()).view(pa.string())
+        self._words = vocabulary.words(self.texts, LONGEST_WORD)
         spellings = self._words.distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(zlib.crc32, spellings), np.int64)
         bucket = self._number // BLOCKS_PER_REGION * buckets + hashes % buckets
@@ -146,13 +148,3 @@ class _Block:
 def _compress(texts: pa.Array) -> pa.Array:
     """The shuffle's own codec is built for speed, and leaves prose half as large again as this does."""
     return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
-
-
-def _surfaces(lists: pa.ListArray, vocabulary: PieceVocabulary) -> Iterator[pa.Array]:
-    surfaces = pa.array(vocabulary.surfaces, pa.binary())
-    for first, end in row_ranges(lists.offsets.to_numpy(), IDS_PER_STEP):
-        rows = lists[first:end]
-        ids = rows.flatten().fill_null(-1).to_numpy()
-        known = np.where((ids >= 0) & (ids < len(surfaces)), ids, vocabulary.unknown_id)
-        offsets = pa.array(offsets_of(rows.value_lengths().fill_null(0).to_numpy()), pa.int32())
-        yield pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces.take(known), mask=rows.is_null()), b"")

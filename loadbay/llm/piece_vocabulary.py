@@ -1,13 +1,15 @@
 """The pieces and scores of a SentencePiece model, read as a unigram vocabulary."""
 
+import math
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from loadbay.llm.arrays import offsets_of, text_slices
+from loadbay.llm.arrays import offsets_of, run_starts, text_slices
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -37,7 +39,7 @@ class PieceVocabulary:
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         self.pieces: dict[str, tuple[int, float]] = {}
         self.unknown_id = processor.unk_id()
-        self.surfaces: list[bytes] = []
+        surfaces = []
         bytes_by_value = {}
         for number in range(processor.get_piece_size()):
             piece = processor.id_to_piece(number)
@@ -51,11 +53,15 @@ class PieceVocabulary:
                 surface = b""
             elif not processor.is_unused(number):
                 self.pieces[piece] = (number, processor.get_score(number))
-            self.surfaces.append(surface)
+            surfaces.append(surface)
+        self._surfaces = pa.array(surfaces, pa.binary())
         self.byte_ids = [number for _, number in sorted(bytes_by_value.items())]
         self.unknown_score = min(score for _, score in self.pieces.values()) - UNKNOWN_PENALTY
         self.longest_piece = max(map(len, self.pieces))
-        self.leads_with_space = processor.normalize("a").startswith(SPACE_MARK)
+        self._lead = SPACE_MARK if processor.normalize("a").startswith(SPACE_MARK) else ""
+        every_character = "  " + np.arange(CODE_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "ignore") + "  "
+        only_marks_spaces = processor.normalize(every_character) == self._mark_spaces(every_character)
+        self._normalise = self._mark_spaces if only_marks_spaces else processor.normalize
         self.letters = sorted(set("".join(self.pieces)))
 
         # Letters may share a number. That can only make a pair look joinable, which costs time and changes no result.
@@ -69,17 +75,43 @@ class PieceVocabulary:
         """Normalise texts as the model says, and cut them wherever no piece holds the two characters side by side.
 
         Every segmentation breaks there, so the best one of a text is made of the best ones of its words, in any
-        script. Words are also cut after every ``longest`` characters, if that is given.
+        script. A word of over ``longest`` characters is also cut, at places where its best segmentation breaks.
         """
         parts, counts = zip(*(self._cut(part, longest) for part in text_slices(texts, SLICE_BYTES)))
         coded = pa.concat_arrays(parts).dictionary_encode()
         return Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        surfaces = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.unknown_id))
+        data = memoryview(surfaces.buffers()[2])
+        cuts = np.frombuffer(surfaces.buffers()[1], np.int32)[offsets_of(lists.value_lengths().fill_null(0))].tolist()
+        marked = (str(data[start:end], "utf-8", "replace") for start, end in pairwise(cuts))
+        texts = [text.removeprefix(self._lead).replace(SPACE_MARK, " ") for text in marked]
+        return pa.array(texts, pa.string(), mask=lists.is_null())
+
+    def _mark_spaces(self, text: str) -> str:
+        return text and (self._lead + text).replace(" ", SPACE_MARK)
+
+    def _best_breaks(self, word: str) -> np.ndarray:
+        """Where the pieces of a word's best segmentation start, in time linear in its length."""
+        scores, starts = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - self.longest_piece), end):
+                _, score = self.pieces.get(word[start:end], (0, self.unknown_score if end - start == 1 else -math.inf))
+                if scores[start] + score > scores[end]:
+                    scores[end], starts[end] = scores[start] + score, start
+        breaks = [starts[-1]]
+        while breaks[-1]:
+            breaks.append(starts[breaks[-1]])
+        return np.array(breaks[::-1])
+
     def _numbered(self, text: str) -> np.ndarray:
         return self._letter_numbers.take(np.frombuffer(text.encode("utf-32-le"), "<i4"))
 
     def _cut(self, texts: pa.Array, longest: int | None) -> tuple[pa.Array, np.ndarray]:
-        normalised = [self._processor.normalize(text) for text in texts.to_pylist()]
+        normalised = list(map(self._normalise, texts.to_pylist()))
         text_offsets, joined = offsets_of(list(map(len, normalised))), "".join(normalised)
         letters = self._numbered(joined)
         cuts = np.ones(len(letters) + 1, bool)
@@ -88,7 +120,8 @@ class PieceVocabulary:
         starts = np.flatnonzero(cuts)
         if longest and (overlong := np.flatnonzero(np.diff(starts) > longest)).size:
             for word in overlong:
-                cuts[starts[word] : starts[word + 1] : longest] = True
+                breaks = self._best_breaks(joined[starts[word] : starts[word + 1]])
+                cuts[starts[word] + breaks[run_starts(breaks // longest)]] = True
             starts = np.flatnonzero(cuts)
 
         data = np.frombuffer(joined.encode() + b"\0", np.uint8)

@@ -9,7 +9,7 @@ from loadbay.llm.language import LanguageModel, fit_language_model, predicted_la
 from loadbay.llm.main_text import extract_main_text
 from loadbay.llm.neighbours import nearest_neighbours
 from loadbay.llm.packing import pack_documents
-from loadbay.llm.piece_codec import decoded_pieces, encode_pieces
+from loadbay.llm.piece_codec import encode_pieces
 from loadbay.llm.runtime import tokenizer_file
 from loadbay.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, find_secrets, with_findings
 from loadbay.llm.simhash import near_duplicate_groups
@@ -112,11 +112,8 @@ def bm25_top_documents(spark: SparkSession, corpus: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, corpus: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode every document to piece ids, decode these, and tell whether that gives the text back."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_folder)
-    round_trip = F.xxhash64(decoded_pieces(spark, F.col("ids"), model)) == F.col("text_hash")
-    return encode_pieces(corpus_table(spark, corpus, "documents"), model).select(
-        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip")
-    )
+    encoded = encode_pieces(corpus_table(spark, corpus, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_folder))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
 def document_token_counts(spark: SparkSession, corpus: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -60,6 +60,7 @@ def assert_like_encoder(spark, rows, model, encoder, **options):
 
 def test_odd_rows_are_encoded_counted_and_decoded_exactly(spark, model, unigram_encoder):
     rows = [*ODD_ROWS, *((number, prose(number, 20, "cc")) for number in range(20)), (50, " " * 40 + "𝔘\x7f\x80")]
+    rows.append((51, "ab" * 40_000))
     found = assert_like_encoder(spark, rows, model, unigram_encoder, block_bytes=50_000)
     assert Counter((doc_id, text) for doc_id, _, text in found) == Counter((n, text or "") for n, text in rows)
 
@@ -67,16 +68,10 @@ def test_odd_rows_are_encoded_counted_and_decoded_exactly(spark, model, unigram_
 def test_ties_and_unknown_runs_follow_the_tokenizers_rules(spark, tied_model):
     chance = random.Random(1)
     rows = [(number, "".join(chance.choices("aaaabbb x森", k=number % 40))) for number in range(400)]
+    rows += [(400, "".join(chance.choices("ab", k=20_000))), (401, "a" * 1001)]
     assert_like_encoder(spark, rows, tied_model, SentencePieceProcessor(model_file=tied_model))
 
 
-def test_an_endless_word_still_decodes_to_itself(spark, model, unigram_encoder):
-    text = "ab" * 40_000
-    docs = documents(spark, [(1, text)])
-    assert unigram_encoder.decode(encode_pieces(docs, model).first().ids) == text
-    assert count_tokens(docs, model).first().n_tokens == len(unigram_encoder.encode(text))
-
-
 def test_odd_ids_decode_to_something_defined(spark, model):
     cases = [(None, None), ([], ""), ([1, 2], ""), ([0, None, -5, 10**6], " ⁇ " * 4), ([3 + 0xC3], "\ufffd")]
     table = local_frame(spark, cases, "ids array<int>, text string")
