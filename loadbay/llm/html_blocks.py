@@ -35,10 +35,12 @@ SELF_ENDING = frozenset("dd dt li td th tr".split())
 FURNITURE_ELEMENTS = frozenset("aside button dialog footer label menu nav select template".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "complementary consent contentinfo cookie cookies crumbs dialog foot footer gdpr login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply responses "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 WRAPPERS = frozenset({"form", "header"})
+STORY_WORDS = frozenset("article entry post story".split())
 STATE_WORDS = frozenset("category has is no tag with without".split())
 
 
@@ -183,4 +185,4 @@ def _describe(name: str, attributes: str) -> tuple[bytes, int, bool, bool]:
     kinds = (name, values.get("role"))
     zone = ARTICLE if "article" in kinds else MAIN if "main" in kinds else PAGE
     step = ".".join([name, *NAME_WORD.findall(values.get("class", ""))]).encode()
-    return step, zone, furniture, not WRAPPERS.isdisjoint({name, *words})
+    return step, zone, furniture, STORY_WORDS.isdisjoint(words) and not WRAPPERS.isdisjoint({name, *words})

@@ -7,7 +7,7 @@ hardly ever holds anything new. Of the unique runs, those go too that the markup
 no repeat can expose a reader's comment, or the menu of a host with a single page.
 """
 
-from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from loadbay.operators.joins import join_lookup
 SHARD_BYTES = 2 << 20
 PAGE_OVERHEAD_BYTES = 200
 
-MOSTLY = 0.8
+MOSTLY, NEARLY_ALL = 0.8, 0.95
 # On how many of a host's own pages, and on what share of them, a run must stand to be boilerplate wherever it lies.
 # Text that a page declares to be its article needs stronger evidence.
 EVIDENCE = (3, 0.6)
@@ -104,9 +104,9 @@ def repeated_blocks(pages: list[list[Block]], min_run: int) -> list[list[bool]]:
     spread = stream.spread(np.where(own, page, -1))
     shared_words = np.where(own, stream.count(spread >= 2), stream.count(spread >= 1))
     slot_pages = np.bincount(np.unique((slot * len(pages) + page)[own]) // len(pages), minlength=slot.max() + 1)
-    is_template = np.bincount(slot, shared_words * own) >= MOSTLY * np.bincount(slot, words * own)
-    needed = np.where(in_article, TEMPLATE_PAGES_IN_ARTICLE, TEMPLATE_PAGES)
-    fills_template = is_template[slot] & (slot_pages[slot] >= needed) & (2 * shared_words >= words)
+    slot_share = (np.bincount(slot, shared_words * own) / np.maximum(np.bincount(slot, words * own), 1))[slot]
+    fills_template = (slot_share >= MOSTLY) & (2 * shared_words >= words) | (slot_share >= NEARLY_ALL) & ~story
+    fills_template &= slot_pages[slot] >= np.where(in_article, TEMPLATE_PAGES_IN_ARTICLE, TEMPLATE_PAGES)
 
     def widespread(least_pages: int, least_share: float) -> np.ndarray:
         return stream.count(spread >= max(least_pages, least_share * is_own_page.sum())) >= MOSTLY * words
@@ -135,22 +135,25 @@ def article_blocks(blocks: list[Block], repeated: list[bool]) -> list[Block]:
 
 
 def _around_story(blocks: list[Block], kept: list[int]) -> list[int]:
-    """The kept blocks in the smallest element around the fullest slot and the headline above it, if there is one."""
-    weights = Counter()
-    for number in kept:
-        weights[blocks[number].slot] += len(blocks[number].text)
-    fullest = max(weights, key=weights.get, default=None)
-    story = [number for number in kept if blocks[number].slot == fullest]
-    above = [number for number in kept if number < story[0] and blocks[number].headline]
-    if not above:
+    """The kept blocks in the smallest element around the story and the headline above it, if there is one.
+
+    The story is all blocks in the slot of the longest unbroken run below a headline. Comments may hold more text, but
+    in short runs.
+    """
+    headlines = [number for number in kept if blocks[number].headline]
+    below = [number for number in kept if headlines and number > headlines[0] and not blocks[number].headline]
+    if not below:
         return kept
-    first, last = above[-1], story[-1]
+    runs = groupby(enumerate(below), lambda entry: (entry[1] - entry[0], blocks[entry[1]].slot))
+    _, fullest = max((sum(len(blocks[number].text) for _, number in run), slot) for (_, slot), run in runs)
+    story = [number for number in below if blocks[number].slot == fullest]
+    first, last = max(number for number in headlines if number < story[0]), story[-1]
     depth = min(block.shared_depth for block in blocks[first + 1 : last + 1])
     while first > 0 and blocks[first].shared_depth >= depth:
         first -= 1
     while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
         last += 1
-    return [number for number in kept if first <= number <= last]
+    return [number for number in kept if first <= number <= last or blocks[number].slot == fullest]
 
 
 class _TokenStream:

@@ -69,6 +69,8 @@ def test_repeats_are_counted_by_distinct_pages(stream, run):
         ("<form><p>a<main><p>b<form>c</form><p hidden>d<p style='display: none'>e</main></form>", "b"),
         ("<p>a</p><article><header><h1>b</h1>c</header><ul><li>d<li><a href=x>e</a></ul></article>", "b\nd"),
         ("<div>a</div><div><h1>b</h1><div><p>long story<p>c</div></div><div><p>d</div>", "b\nlong story\nc"),
+        ("<div><h1>a</h1><p>story</div>" + "<div class=x><h4>Ann</h4><p>nice</div>" * 9, "a\nstory"),
+        ("<div class=header><h1>a</h1></div><div class=post-header><h1>b</h1></div><p>story", "b\nstory"),
         ("<nav><a href=x>Home</a></nav>", ""),
     ],
 )
