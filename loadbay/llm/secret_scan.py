@@ -155,7 +155,7 @@ def _matches(texts: DataFrame) -> DataFrame:
     """Every match in order, with how far it ``advance``s the text. One that is too short has no ``secret_hash``."""
     value = F.col("value")
     looks_random = (
-        value.rlike("[0-9]|[a-z].*[A-Z]|^AKIA")
+        value.rlike("[0-9]|[a-z][A-Z]|^AKIA")
         & (F.size(F.array_distinct(F.split(value, ""))) >= MIN_RANDOM_CHARACTERS)
         & ~value.rlike(PLACEHOLDER)
     )
