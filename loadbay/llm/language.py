@@ -105,7 +105,7 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text_column: s
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose likeliest language reaches ``min_score``. Undetermined texts are always rejected.
 
