@@ -15,7 +15,7 @@ from loadbay.session import scratch_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that are clearly in none of the corpus's languages."""
+    """Drop the documents that have no letter, or in which no language of the corpus is more likely than not."""
     return keep_identified(docs, queries.language_model_of(docs))
 
 
