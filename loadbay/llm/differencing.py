@@ -1,24 +1,26 @@
 """Karmarkar and Karp's largest differencing method, for any number of subsets."""
 
 import heapq
+import math
 from collections.abc import Sequence
 
 Subset = tuple[int, list[int]]
 
 
-def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
+def fill_windows(sizes: Sequence[int], capacity: int, most: float = math.inf) -> list[list[int]] | None:
     """Deal items, none larger than ``capacity``, to near-equal windows. Returns each window's item numbers.
 
     The first try takes the fewest windows that could hold everything. Whenever some overflow, their count rises by as
-    many as the overflow fills. This ends at one window per item at the latest.
+    many as the overflow fills. This ends at one window per item at the latest, or with nothing beyond ``most``.
     """
     count = -(-sum(sizes) // capacity)
-    while True:
+    while count <= most:
         windows = balance(sizes, count)
         overflow = sum(total - capacity for total, _ in windows if total > capacity)
         if not overflow:
             return [items for _, items in windows]
         count += -(-overflow // capacity)
+    return None
 
 
 def balance(sizes: Sequence[int], count: int) -> list[Subset]:

@@ -18,7 +18,7 @@ PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
 SEQUENCES_PER_PARTITION = 1 << 32
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 5 << 20
 POOL_WINDOWS = 512
 MAX_TRIMS = 4
 
@@ -98,10 +98,10 @@ def pack_pool(pool: list[Piece], capacity: int, max_padding: float) -> list[list
     full = [[piece] for piece in pool if piece.length == capacity]
     pieces = [piece for piece in pool if piece.length < capacity]
     fewest = math.ceil(sum(piece.length for piece in pieces) / capacity)
+    most = (len(full) + fewest) / (1 - max_padding) - len(full) if max_padding < 1 else math.inf
     for trims in range(MAX_TRIMS + 1):
         sizes = [piece.length for piece in pieces]
-        windows = fill_windows(sizes, capacity)
-        if trims == MAX_TRIMS or len(windows) - fewest <= max_padding * (len(full) + len(windows)):
+        if (windows := fill_windows(sizes, capacity, most if trims < MAX_TRIMS else math.inf)) is not None:
             break
         for total, items in balance(sizes, fewest):
             excess = total - capacity

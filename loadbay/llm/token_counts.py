@@ -23,7 +23,7 @@ class TokenCounter:
 
     def __init__(self, vocabulary: PieceVocabulary):
         self._vocabulary = vocabulary
-        self._words = WordMemo(lambda words: map(self._count_word, words))
+        self._words = WordMemo(lambda words: list(map(self._count_word, words)), pa.int32())
         self._automaton = ahocorasick.Automaton()
         for letter in vocabulary.letters:
             self._automaton.add_word(letter, (1, vocabulary.unknown_score, self._count_unknown(letter)))
@@ -33,7 +33,7 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         words = self._vocabulary.words(texts)
-        return row_sums(np.array(self._words.of(words.distinct), np.int32)[words.numbers], words.offsets)
+        return row_sums(self._words.of(words.distinct).to_numpy()[words.numbers], words.offsets)
 
     def _count_word(self, word: str) -> int:
         """Matches come by their end and then longest first, and only a better score replaces an earlier one.

@@ -1,26 +1,34 @@
 """Remembering a result per word in bounded memory."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordMemo:
-    """Calls ``compute`` only for new words. When full, it forgets those that turned up last, which are the rarest."""
+    """Calls ``compute`` only for new words. Words and results are held as arrays, a fifth the size of a dictionary.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = REMEMBERED_WORDS):
+    When full, it keeps the half that turned up first, which holds the common words, and those in use just now.
+    """
+
+    def __init__(
+        self, compute: Callable[[list[str]], list], result_type: pa.DataType, capacity: int = REMEMBERED_WORDS
+    ):
         self._compute = compute
         self._capacity = capacity
-        self._known = {}
-
-    def of(self, distinct_words: pa.Array) -> list:
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, words))
-        new = [place for place, result in enumerate(results) if result is None]
-        for _ in range(min(len(self._known), len(self._known) + len(new) - self._capacity)):
-            self._known.popitem()
-        for place, result in zip(new, self._compute([words[place] for place in new])):
-            results[place] = self._known[words[place]] = result
-        return results
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+
+    def of(self, words: pa.Array) -> pa.Array:
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = self._compute(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
+        results, places = pa.concat_arrays([self._results, pa.array(new, self._results.type)]), coded.indices[known:]
+        self._words, self._results = coded.dictionary, results
+        if len(results) > self._capacity:
+            kept = np.arange(len(results)) < self._capacity // 2
+            kept[places.to_numpy()] = True
+            self._words, self._results = self._words.filter(kept), results.filter(kept)
+        return results.take(places)

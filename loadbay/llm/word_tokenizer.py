@@ -1,7 +1,9 @@
 """A ``tokenizers`` vocabulary, applied once per distinct word wherever that gives the same ids."""
 
+import os
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,30 +15,38 @@ from loadbay.llm.word_memo import WordMemo
 
 ID_BYTES = 4
 TEXTS_PER_CALL = 4096
-SPACING_PROBE = "  New York,\tit's\n\n12 34 . . a\x0bb\x0cc\r\nd  "
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+PROBE = "  New YORK,\tit's\n\n12 34 . . Été!! a\x0bb\x0cc\r\nd  " + " ".join(f"Up{mark}" for mark in punctuation)
 
 
 class WordTokenizer:
     """Turns texts into ids, stored as little-endian unsigned 32-bit numbers. No special token is added.
 
-    A tokenizer that splits at white space and drops it gives a text the ids of its words, so that these can be
-    remembered. Any other tokenizer gets whole texts.
+    A tokenizer that drops white space, ignores case and splits punctuation off gives ``Word,`` the ids of ``word``
+    and of ``,`` wherever it stands, so that these can be remembered. One that fails a probe of this gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordMemo(self._encode)
-        self._by_word = self._encode([SPACING_PROBE]) == [b"".join(self._encode(SPACING_PROBE.split()))]
+        self._parts = WordMemo(self._encode, pa.binary())
+        probes = [PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
+        self._by_word = self._encode(probes) == self._encode_by_word(pa.array(probes))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return self._encode(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        ids = pa.array(self._words.of(coded.dictionary), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
+        return self._encode_by_word(texts) if self._by_word else self._encode(texts.to_pylist())
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary
+        endings = pc.utf8_ltrim(words, LATIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, punctuation), "")
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, punctuation)), words)
+        parts = self._parts.of(pa.concat_arrays([stems, pc.if_else(is_plain, endings, "")]))
+        ids = pc.binary_join_element_wise(parts[: len(words)], parts[len(words) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"").to_pylist()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = []
@@ -51,5 +61,6 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def shared_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this process, whose remembered words outlast a task."""
+    """The tokenizer of this process, whose remembered words outlast a task. A task has one core, so one thread."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(definition)

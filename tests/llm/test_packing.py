@@ -75,10 +75,11 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
     check()
 
 
-def test_a_full_memo_forgets_the_newest_words():
+def test_a_full_memo_keeps_the_oldest_words_and_those_in_use():
     asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or map(len, words), capacity=2)
-    assert [memo.of(pa.array(words)) for words in (["a", "bb"], ["ccc"], ["a", "bb"])] == [[1, 2], [3], [1, 2]]
+    memo = WordMemo(lambda words: asked.extend(words) or list(map(len, words)), pa.int32(), capacity=2)
+    batches = (["a", "bb", "a"], ["ccc"], ["a", "bb", "ccc"])
+    assert [memo.of(pa.array(words)).to_pylist() for words in batches] == [[1, 2, 1], [3], [1, 2, 3]]
     assert asked == ["a", "bb", "ccc", "bb"]
 
 
