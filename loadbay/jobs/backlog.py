@@ -14,7 +14,8 @@ from loadbay.operators.conform import conform, unreadable_names
 from loadbay.operators.extracts import check_headers, header_error, text_records
 from loadbay.operators.joins import join_lookup
 from loadbay.session import local_frame
-from loadbay.sinks.month_table import LOAD_ID, Change
+from loadbay.sinks.month_table import LOAD_ID, Change, undated_slice
+from loadbay.sinks.sliced_table import spread_over_tasks
 from loadbay.sinks.whole_table import rebuild
 from loadbay.sources.landing import Landing, LandingFile
 from loadbay.specs.job import Job
@@ -108,9 +109,18 @@ class _Extracts:
 def _apply_latest(
     job: Job, site: Site, mapping: Mapping, files: Sequence[LandingFile], staged: DataFrame
 ) -> dict[LandingFile, Change]:
-    """Write each month from the last file that has it, and every file's undated rows."""
-    contents = _per_file(staged, mapping)
-    changes = {file: _change(contents.get(file.file_id)) for file in files}
+    """Write each month from the last file that has it, and every file's undated rows.
+
+    One look at the staged dates tells both which months each file has and how they lie across the tasks.
+    """
+    with_month = staged.withColumn("_month", F.coalesce(month_key(column(mapping.date_column)), F.lit(NO_MONTH)))
+    contents = {file.file_id: {} for file in files}
+    for spread in spread_over_tasks(with_month, "file_id", "_month"):
+        contents[spread.file_id][spread["_month"]] = spread
+    changes = {
+        file: Change(sorted(filter(None, content)), sum(spread.rows for spread in content.values()))
+        for file, content in zip(files, contents.values(), strict=True)
+    }
     supplied = site.ledger.month_suppliers(job.table_name)
     winners = {
         month: file
@@ -121,9 +131,13 @@ def _apply_latest(
     parts = [(file.file_id, month, file.delivery_id) for month, file in winners.items()]
     parts += [(file.file_id, NO_MONTH, file.delivery_id) for file in files]
     wanted = local_frame(site.spark, parts, f"file_id bigint, _month string, {LOAD_ID} string")
-    with_month = staged.withColumn("_month", F.coalesce(month_key(column(mapping.date_column)), F.lit(NO_MONTH)))
+    spreads = {
+        month or undated_slice(load_id): contents[file_id][month]
+        for file_id, month, load_id in parts
+        if month in contents[file_id]
+    }
     latest = join_lookup(with_month, wanted, ["file_id", "_month"]).drop("file_id", "_month")
-    site.base_table(job, mapping).replace_from_loads(latest, stored=True)
+    site.base_table(job, mapping).replace_from_loads(latest, spreads)
     return changes
 
 

@@ -16,7 +16,7 @@ from loadbay.functions.dates import month_key
 from loadbay.functions.text import column, fingerprint
 from loadbay.operators.months import month_sizes, replace_keys
 from loadbay.session import local_frame
-from loadbay.sinks.month_table import Change, MonthTable, UndatedPolicy, undated_slice
+from loadbay.sinks.month_table import UNDATED, Change, MonthTable, UndatedPolicy, undated_slice
 from loadbay.sinks.sliced_table import SLICE, SlicedTable, balanced, sliced
 from loadbay.sinks.warehouse import companion
 
@@ -68,13 +68,18 @@ def undo(base: MonthTable, load_id: str, force: bool = False) -> None:
 
     A month whose number of rows is neither that before the load nor that after it has been changed since. Undoing
     would wipe that change, so it is refused without ``force``. A change that kept the number goes unnoticed.
+    It is also refused once a compaction has merged the load's undated rows with the others.
     """
     written = _journalled_sizes(base, load_id)
     if not written:
         raise LoadError(f"nothing was saved to undo load {load_id!r} of {base.name}")
+    base.settle()
     saved = _saved_rows(base, load_id)
     before, now = saved.sizes(), base.storage.sizes(written)
     changed = sorted(name for name, size in now.items() if size not in (before.get(name), written[name]))
+    own_slice = undated_slice(load_id)
+    if written[own_slice] and own_slice not in now and UNDATED in base.storage.slices():
+        changed.append("the undated rows")
     if changed and not force:
         raise LoadError(f"{', '.join(changed)} of {base.name} changed after load {load_id!r}")
     base.storage.overwrite(saved.scan())
@@ -103,6 +108,7 @@ def withdraw_months(base: MonthTable, staged: DataFrame) -> None:
 
 def drop_undated_copies(base: MonthTable) -> None:
     """Keep one of each set of equal undated rows. The distinct rows are stored before the old ones are dropped."""
+    base.settle()
     load_id = uuid.uuid4().hex
     base.storage.overwrite(sliced(base.read_undated().distinct(), F.lit(undated_slice(load_id))))
     base.delete_undated(except_load=load_id)

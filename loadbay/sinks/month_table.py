@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import BadValuesError, ColumnCountError
@@ -90,15 +90,15 @@ class MonthTable:
             self.delete_undated(except_load=load_id)
         return Change(months, sum(write.sizes.values()), deleted_rows)
 
-    def replace_from_loads(self, rows: DataFrame, stored: bool = False) -> None:
+    def replace_from_loads(self, rows: DataFrame, spreads: dict[str, Row] | None = None) -> None:
         """Replace months with rows that each name their load in the column ``LOAD_ID``, which is not kept.
 
-        Rows that come from a ``stored`` table are looked at first, which may spare them the shuffle. Others are
-        computed only once.
+        The rows are computed only once. If they come from a stored table, the ``spreads`` of their slices over its
+        tasks may spare them the shuffle.
         """
         rows = self._sliced(rows, F.concat(F.lit(UNDATED), LOAD_ID)).drop(LOAD_ID)
         self.settle()
-        self.storage.overwrite(plan_write(rows).rows if stored else balanced(rows))
+        self.storage.overwrite(balanced(rows) if spreads is None else plan_write(rows, spreads).rows)
 
     def rewrite_months(self, rows: DataFrame, load_id: str) -> None:
         """Replace months with rows that are computed from these months. Repeating a load changes nothing."""

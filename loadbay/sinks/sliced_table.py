@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,7 +41,8 @@ class SlicedTable:
 
     def is_sliced(self) -> bool:
         """Whether the existing table is partitioned as this class needs it."""
-        return partition_columns(self.spark, self.name) == [SLICE]
+        self._known_sliced = self._known_sliced or partition_columns(self.spark, self.name) == [SLICE]
+        return self._known_sliced
 
     def create(self, schema: StructType) -> None:
         """Create the empty table, or fail if it exists.
@@ -58,9 +59,8 @@ class SlicedTable:
         """Create the table if it is missing, and refuse one that a write would replace whole."""
         if not self.exists():
             self.create(schema)
-        elif not (self._known_sliced or self.is_sliced()):
+        elif not self.is_sliced():
             raise LoadError(f"{self.name} is not partitioned by {SLICE}, so a write would replace all of it")
-        self._known_sliced = True
 
     def slices(self) -> list[str]:
         """The names of all slices."""
@@ -162,26 +162,32 @@ class PlannedWrite:
     sizes: dict[str, int]
 
 
-def plan_write(stored: DataFrame) -> PlannedWrite:
+def spread_over_tasks(stored: DataFrame, *keys: str) -> list[Row]:
+    """Per key, its ``rows``, about how many ``files`` they would make if written as read, and its ``last_task``."""
+    by_key = stored.select(*keys, F.spark_partition_id().alias("task")).groupBy(*keys)
+    return by_key.agg(
+        F.count("*").alias("rows"),
+        F.approx_count_distinct("task", rsd=0.1).alias("files"),
+        F.max("task").alias("last_task"),
+    ).collect()
+
+
+def plan_write(stored: DataFrame, spreads: dict[str, Row] | None = None) -> PlannedWrite:
     """Decide which sliced rows from a stored table need a shuffle, by a look at their slice column alone.
 
     In a large load each task holds mainly one or two slices, so it writes what it reads: these rows never cross the
     network, and a huge slice is written by many tasks. A slice that is thinly spread, such as a stray month, would get
     a small file from every task, so it is :func:`balanced`. So are all rows if too few tasks read them to keep the
-    cluster busy.
+    cluster busy. A caller that knows each slice's :func:`spread_over_tasks` saves that look.
     """
-    by_slice = stored.select(SLICE, F.spark_partition_id().alias("task")).groupBy(SLICE)
-    slices = by_slice.agg(
-        F.count("*").alias("rows"),
-        F.approx_count_distinct("task", rsd=0.1).alias("files"),
-        F.max("task").alias("last_task"),
-    ).collect()
-    tasks = max((row.last_task + 1 for row in slices), default=0)
-    sizes = {row[SLICE]: row.rows for row in slices}
+    if spreads is None:
+        spreads = {row[SLICE]: row for row in spread_over_tasks(stored, SLICE)}
+    tasks = max((row.last_task + 1 for row in spreads.values()), default=0)
+    sizes = {name: row.rows for name, row in spreads.items()}
     if 2 * tasks <= stored.sparkSession.sparkContext.defaultParallelism:
         return PlannedWrite(balanced(stored), sizes)
     small_size = sum(sizes.values()) / tasks / FILES_PER_TASK
-    small_files = {row[SLICE]: row.files for row in slices if row.rows < row.files * small_size}
+    small_files = {name: row.files for name, row in spreads.items() if row.rows < row.files * small_size}
     if sum(small_files.values()) <= min(FILES_PER_TASK * tasks, MAX_SMALL_FILES):
         return PlannedWrite(stored, sizes)
     is_thin = F.col(SLICE).isin(list(small_files)) if len(small_files) < len(sizes) else F.lit(True)

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import ColumnCountError
@@ -54,9 +54,9 @@ class UnslicedMonthTable:
         """Like :meth:`MonthTable.replace_months`."""
         return self._replace(staged.withColumn(LOAD_ID, F.lit(load_id or uuid.uuid4().hex)), undated, count_deleted)
 
-    def replace_from_loads(self, rows: DataFrame, stored: bool = False) -> None:
+    def replace_from_loads(self, rows: DataFrame, spreads: dict[str, Row] | None = None) -> None:
         """Like :meth:`MonthTable.replace_from_loads`. All rows are computed before anything is deleted."""
-        self._replace(rows if stored else materialize(rows), "append", count_deleted=False)
+        self._replace(materialize(rows) if spreads is None else rows, "append", count_deleted=False)
 
     def _replace(self, rows: DataFrame, undated: UndatedPolicy, count_deleted: bool) -> Change:
         if sorted(map(str.lower, rows.drop(LOAD_ID).columns)) != sorted(map(str.lower, self.read().columns)):

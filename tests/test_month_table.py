@@ -203,3 +203,10 @@ def test_a_compaction_that_is_killed_is_finished_before_the_next_change(spark, b
     base.append(frame(spark, {21: 2, 41: None}))
     base.compact()
     assert values_of(base.read()) == [1, 2, 3, 4, 20, 21, 40, 41, 50]
+
+
+def test_a_load_whose_undated_rows_were_merged_is_not_undone_by_half(base, staged):
+    maintenance.replace_with_undo(base, staged, "load")
+    base.compact()
+    with pytest.raises(LoadError, match="undated rows"):
+        maintenance.undo(base, "load")
