@@ -15,6 +15,7 @@ from loadbay.session import scratch_folder
 from loadbay.sources.storage import Bucket
 
 ROWS_PER_TASK = 100_000
+TEXT_BYTES_PER_TASK = 16 << 20
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -63,3 +64,8 @@ def task_count(spark: SparkSession, narrow_rows: int) -> int:
     Such a table is hundreds of times smaller than the texts for which a session's shuffles are sized.
     """
     return max(spark.sparkContext.defaultParallelism, math.ceil(narrow_rows / ROWS_PER_TASK))
+
+
+def text_task_count(rows: DataFrame, text_bytes: Column) -> int:
+    """Like :func:`task_count` for rows of text. More tasks than that would only leave tiny files."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, count_blocks(rows, text_bytes, TEXT_BYTES_PER_TASK))

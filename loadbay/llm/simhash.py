@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from loadbay.functions.text import column
 from loadbay.llm.components import connected_components
 from loadbay.llm.pigeonhole import BITS, hamming_links
-from loadbay.llm.runtime import ship_package, task_count
+from loadbay.llm.runtime import ship_package, task_count, text_task_count
 from loadbay.operators.joins import salted_join
 from loadbay.session import materialize
 
@@ -90,4 +90,5 @@ def drop_near_duplicates(
     winners = groups.select(F.col("component_id").alias("doc_id")).distinct()
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string"))))
     once = keyed.select("doc_id", "row", copy_no.alias("copy_no")).where(F.col("copy_no") == 1)
-    return once.join(winners, "doc_id", "left_semi").select("row.*")
+    kept = once.join(winners, "doc_id", "left_semi").select("row.*")
+    return kept.coalesce(text_task_count(keyed, F.octet_length("text")))
