@@ -14,8 +14,7 @@ from loadbay.functions.text import column
 from loadbay.session import scratch_folder
 from loadbay.sources.storage import Bucket
 
-ROWS_PER_TASK = 100_000
-TEXT_BYTES_PER_TASK = 16 << 20
+NARROW_ROWS_PER_TASK = 100_000
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -58,14 +57,9 @@ def count_blocks(rows: DataFrame, size: Column, block_size: int) -> int:
     return max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_size))
 
 
-def task_count(spark: SparkSession, narrow_rows: int) -> int:
-    """How many tasks so many rows of a few numbers are worth, but no fewer than keep all cores busy.
+def task_count(spark: SparkSession, amount: int, per_task: int = NARROW_ROWS_PER_TASK) -> int:
+    """How many tasks so many rows, or bytes, are worth, but no fewer than keep all cores busy.
 
-    Such a table is hundreds of times smaller than the texts for which a session's shuffles are sized.
+    A session's shuffles are sized for its largest table. On a small one, that many tasks only leave tiny files.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(narrow_rows / ROWS_PER_TASK))
-
-
-def text_task_count(rows: DataFrame, text_bytes: Column) -> int:
-    """Like :func:`task_count` for rows of text. More tasks than that would only leave tiny files."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, count_blocks(rows, text_bytes, TEXT_BYTES_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))

@@ -9,11 +9,12 @@ from xxhash import xxh64_intdigest
 from loadbay.functions.text import column
 from loadbay.llm.components import connected_components
 from loadbay.llm.pigeonhole import BITS, hamming_links
-from loadbay.llm.runtime import ship_package, task_count, text_task_count
+from loadbay.llm.runtime import ship_package, task_count
 from loadbay.operators.joins import salted_join
 from loadbay.session import materialize
 
 HASH_SEED = 42
+DOCUMENTS_PER_TASK = 4000
 SHINGLES_PER_STEP = (1 << 16) - 1
 
 
@@ -91,4 +92,4 @@ def drop_near_duplicates(
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string"))))
     once = keyed.select("doc_id", "row", copy_no.alias("copy_no")).where(F.col("copy_no") == 1)
     kept = once.join(winners, "doc_id", "left_semi").select("row.*")
-    return kept.coalesce(text_task_count(keyed, F.octet_length("text")))
+    return kept.coalesce(task_count(docs.sparkSession, docs.count(), DOCUMENTS_PER_TASK))
