@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import column
-from loadbay.llm.runtime import text_or_empty
+from loadbay.llm.runtime import task_count, text_or_empty
 from loadbay.operators.joins import join_lookup
 from loadbay.session import materialize
 
 EXAMPLE, LIVE, WEAK = "example", "live", "weak"
+FINDINGS = "doc_id text_hash kind start value_start end secret_hash owners repositories verdict".split()
 REDACTED = "[REDACTED]"
 MIN_RANDOM_CHARACTERS = 8
 
@@ -73,6 +74,7 @@ def find_secrets(
         text_or_empty(text_column).alias("text"),
     )
     matches = materialize(_matches(texts))
+    tasks = task_count(docs.sparkSession, matches.count())
     ownership = (
         matches.where(F.col("secret_hash").isNotNull())
         .select("secret_hash", "owner", "repository")
@@ -83,16 +85,15 @@ def find_secrets(
         .agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
     )
     # Most values lie in a single repository, and need not be looked up.
-    counted = join_lookup(_located(matches), ownership.where(F.col("repositories") > 1), ["secret_hash"], "left")
+    shared = ownership.where(F.col("repositories") > 1).coalesce(tasks)
+    counted = join_lookup(_located(matches), shared, ["secret_hash"], "left")
     copied = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
-    return (
+    return materialize(
         counted.fillna(1, ["owners", "repositories"])
         .withColumn("verdict", F.when(copied, EXAMPLE).when(F.col("looks_random"), LIVE).otherwise(WEAK))
         .where(F.col("kind").isin(BASE_KINDS) | (F.col("verdict") == LIVE))
-        .select(
-            "doc_id", "text_hash", "kind", "start", "value_start", "end",
-            "secret_hash", "owners", "repositories", "verdict",
-        )
+        .select(FINDINGS)
+        .coalesce(tasks)
     )
 
 
@@ -106,7 +107,8 @@ def with_findings(
         F.sort_array(F.collect_list(finding)).alias("findings")
     )
     rows = docs.select(F.struct(*_document(id_column, text_column)).alias("document"), F.struct("*").alias("row"))
-    joined = join_lookup(rows, by_document, ["document"], "left")
+    tasks = task_count(docs.sparkSession, findings.count())
+    joined = join_lookup(rows, by_document.coalesce(tasks), ["document"], "left")
     return joined.select("row", F.coalesce("findings", F.array()).alias("findings"))
 
 
