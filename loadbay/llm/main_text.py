@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import column
 from loadbay.llm.arrays import offsets_of, ranges, row_sums
 from loadbay.llm.html_blocks import ARTICLE, MAIN, Block, html_blocks
-from loadbay.llm.runtime import ship_package, text_or_empty
+from loadbay.llm.runtime import ship_package, task_count, text_or_empty
 from loadbay.llm.suffix_array import Repeats
 from loadbay.llm.url_rules import url_host
 from loadbay.operators.joins import join_lookup
+from loadbay.session import materialize
 
+MAIN_TEXTS = "page_id bigint, url string, text string, repeated_chars bigint"
 SHARD_BYTES = 2 << 20
+BYTES_PER_TASK = 16 << 20
 PAGE_OVERHEAD_BYTES = 200
 
 MOSTLY, NEARLY_ALL = 0.8, 0.95
@@ -53,15 +56,17 @@ def extract_main_text(
     """
     if min_run < 1:
         raise ValueError("a run needs at least one token")
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
     rows = pages.select(
         column(id_column).cast("bigint").alias("page_id"),
         column(url_column).cast("string").alias("url"),
         text_or_empty(html_column).alias("html"),
         url_host(text_or_empty(url_column)).alias("host"),
     )
-    shards = F.ceil(F.sum(F.octet_length("html") + PAGE_OVERHEAD_BYTES) / shard_bytes)
-    large_hosts = rows.groupBy("host").agg(shards.alias("shards")).where(F.col("shards") > 1)
+    hosts = rows.groupBy("host").agg(F.sum(F.octet_length("html") + PAGE_OVERHEAD_BYTES).alias("bytes"))
+    hosts = materialize(hosts.coalesce(spark.sparkContext.defaultParallelism))
+    large_hosts = hosts.select("host", F.ceil(F.col("bytes") / shard_bytes).alias("shards")).where("shards > 1")
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
     dealt = join_lookup(rows, large_hosts, ["host"], "left").select(*rows.columns, shard.alias("shard"))
 
@@ -75,9 +80,8 @@ def extract_main_text(
         removed = [sum(len(block.text) for block, gone in zip(*page) if gone) for page in zip(parsed, repeated)]
         return pa.table({"page_id": group["page_id"], "url": group["url"], "text": texts, "repeated_chars": removed})
 
-    return dealt.groupBy("host", "shard").applyInArrow(
-        extract, "page_id bigint, url string, text string, repeated_chars bigint"
-    )
+    texts = dealt.groupBy("host", "shard").applyInArrow(extract, MAIN_TEXTS)
+    return texts.coalesce(task_count(spark, hosts.agg(F.sum("bytes")).first()[0] or 0, BYTES_PER_TASK))
 
 
 def repeated_blocks(pages: list[list[Block]], min_run: int) -> list[list[bool]]:
