@@ -1,4 +1,4 @@
-"""Connected components of a graph that no task and no driver could hold."""
+"""Connected components of a graph that no single machine could hold."""
 
 import math
 from collections.abc import Iterable, Iterator

@@ -78,7 +78,7 @@ class _Element(NamedTuple):
 def html_blocks(html: str) -> list[Block]:
     """The visible text of a whole page in order, with character references decoded. ``<br>`` ends a block too."""
     reader = _Reader()
-    parts = MARKUP.split(html.removeprefix("﻿"))
+    parts = MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.text(parts[0])
     for closing, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -105,7 +105,7 @@ class _Reader:
         element = self._stack[-1]
         if element.muted:
             return
-        text = unescape(ENDLESS_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        text = unescape(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
         self._texts.append(text)
         self._owner = element
         if not (self._in_link or self._has_plain_words):
