@@ -30,7 +30,7 @@ def ids_of(code_points: np.ndarray) -> np.ndarray:
 
 
 def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """From rows of ``bucket``, ``word_no``, ``word`` and ``payload``, the ``ids`` of each word's best segmentation.
+    """From rows of ``bucket``, ``word_no`` and ``word``, the ``ids`` of each word's best segmentation.
 
     The first two tell the words apart, so that an edge need not carry its word's text. The piece table is broadcast:
     a vocabulary has a fixed size. Words that are partitioned by bucket stay where they are, so the lattice itself is
@@ -53,15 +53,11 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         F.coalesce("ids", _unknown_ids(F.col("piece"), vocabulary)).alias("ids"),
     )
     lattices = (
-        edges.select("word_no", "bucket", edge.alias("edge"), F.when(end == 1, F.col("payload")).alias("payload"))
+        edges.select("word_no", "bucket", edge.alias("edge"))
         .groupBy("word_no", "bucket")
-        .agg(
-            F.sort_array(F.collect_list("edge")).alias("edges"),
-            (F.max("edge.length") - 1).alias("look_back"),
-            F.first("payload", True).alias("payload"),
-        )
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), (F.max("edge.length") - 1).alias("look_back"))
     )
-    return lattices.select("bucket", "payload", _best_ids("edges", F.col("look_back")).alias("ids"))
+    return lattices.select("bucket", "word_no", _best_ids("edges", F.col("look_back")).alias("ids"))
 
 
 @lru_cache(maxsize=2)

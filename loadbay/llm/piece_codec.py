@@ -6,6 +6,7 @@ the answers go back to the blocks. A frequent word thus costs one request per bl
 """
 
 import zlib
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.arrays import row_ranges, run_starts
+from loadbay.llm.arrays import offsets_of, row_ranges, run_starts
 from loadbay.llm.lattice import ids_of, segment_words
 from loadbay.llm.piece_vocabulary import PieceVocabulary, shared_vocabulary
 from loadbay.llm.runtime import count_blocks, id_and_text, ship_package
@@ -24,6 +25,7 @@ BLOCK_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 64
 LONGEST_WORD = 256
 IDS_PER_STEP = 1 << 19
+PACKED_BYTES_PER_STEP = 2 << 20
 
 # So many blocks share their words, which bounds the requests for any one word.
 BLOCKS_PER_REGION = 1024
@@ -56,10 +58,7 @@ def encode_pieces(
     buckets = BUCKETS_PER_TASK * min(tasks, BLOCKS_PER_REGION)
 
     def ask(rows: pa.Table) -> pa.Table:
-        requests = _Block(rows, shared_vocabulary(model.value), buckets).requests()
-        # This worker idles while the lattice runs, which needs the executor's memory.
-        pa.default_memory_pool().release_unused()
-        return requests
+        return _Block(rows, shared_vocabulary(model.value), buckets).requests()
 
     def assemble(rows: pa.Table, answers: pa.Table) -> pa.Table:
         vocabulary = shared_vocabulary(model.value)
@@ -68,15 +67,15 @@ def encode_pieces(
         decoded = pa.chunked_array(map(vocabulary.decode, ids.chunks))
         return pa.table({"doc_id": rows["doc_id"], "ids": ids, "round_trip": pc.equal(decoded, block.texts)})
 
-    dealt = texts.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-        "doc_id",
-        F.arrow_udf(_compress, "binary")(F.col("text").cast("binary")).alias("packed"),
-    )
+    numbered = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    dealt = numbered.mapInArrow(_compress, "doc_id bigint, block bigint, packed binary")
     requests = dealt.groupBy("block").applyInArrow(ask, "block bigint, bucket bigint, words string")
-    answers = _answer(requests.repartition(tasks, "bucket"), shared_vocabulary(content))
+    requests = requests.repartition(tasks, "bucket")
+    solved = _segment_buckets(requests, shared_vocabulary(content))
+    answers = requests.groupBy("bucket").cogroup(solved.groupBy("solved_bucket"))
+    answers = answers.applyInArrow(_answer, "block bigint, bucket bigint, ids string")
     both = dealt.groupBy("block").cogroup(answers.groupBy("block"))
-    return both.applyInArrow(assemble, "doc_id bigint, ids array<int>, round_trip boolean")
+    return both.applyInArrow(assemble, "doc_id bigint, ids array<int>, round_trip boolean").coalesce(tasks)
 
 
 def decoded_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
@@ -96,17 +95,27 @@ def decoded_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
     return decode(ids)
 
 
-def _answer(requests: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """For each request's words, which spaces separate, their ids in the same order and form."""
-    asked = requests.select("block", "bucket", F.posexplode(F.split("words", " ")).alias("place", "word"))
-    askers = F.collect_list(F.shiftleft("block", 32) + F.col("place"))
-    # The hash leads the key because Spark sorts groups by its first eight bytes, in which words hardly differ.
-    words = asked.groupBy(F.xxhash64("word"), "bucket", "word").agg(askers.alias("payload"))
-    words = words.withColumn("word_no", F.array_min("payload"))
-    answered = segment_words(words, vocabulary).select("bucket", "ids", F.explode_outer("payload").alias("asker"))
-    in_order = F.sort_array(F.collect_list(F.struct("asker", "ids")))["ids"]
-    by_request = answered.groupBy(F.shiftright("asker", 32).alias("block"), "bucket")
-    return by_request.agg(F.array_join(in_order, " ").alias("ids"))
+def _segment_buckets(requests: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
+    """For each bucket, the ids of its distinct words in order of spelling. Spaces separate words, and lists of ids.
+
+    Whole requests are gathered, so that their one shuffle serves both this and the answers.
+    """
+    gathered = requests.groupBy("bucket").agg(F.collect_list(F.struct("block", "words")).alias("requests"))
+    distinct = F.sort_array(F.array_distinct(F.split(F.array_join("requests.words", " "), " ")))
+    words = gathered.select("bucket", F.posexplode(distinct).alias("word_no", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("word_no", "ids")))["ids"]
+    solved = segment_words(words, vocabulary).groupBy("bucket").agg(F.array_join(in_order, " "))
+    return solved.toDF("solved_bucket", "ids")
+
+
+def _answer(requests: pa.Table, solved: pa.Table) -> pa.Table:
+    """For each request of a bucket, the ids of its words in their order."""
+    asked = pc.split_pattern(requests["words"].combine_chunks(), " ")
+    coded = asked.values.dictionary_encode()
+    by_spelling = pc.split_pattern(solved["ids"].combine_chunks(), " ").values
+    ids = by_spelling.take(np.argsort(pc.sort_indices(coded.dictionary))).take(coded.indices)
+    joined = pc.binary_join(pa.ListArray.from_arrays(asked.offsets, ids), " ")
+    return requests.select(["block", "bucket"]).append_column("ids", joined)
 
 
 class _Block:
@@ -145,6 +154,10 @@ class _Block:
         return pa.chunked_array(chunks)
 
 
-def _compress(texts: pa.Array) -> pa.Array:
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shuffle's own codec is built for speed, and leaves prose half as large again as this does."""
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        for first, end in row_ranges(offsets_of(pc.binary_length(batch["text"])), PACKED_BYTES_PER_STEP):
+            packed = pa.array(map(pack, batch["text"][first:end].cast(pa.binary()).to_pylist()), pa.binary())
+            yield batch[first:end].drop_columns("text").append_column("packed", packed)
