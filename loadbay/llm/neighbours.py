@@ -66,7 +66,8 @@ def nearest_neighbours(
     right = asked.withColumn("shard", every(shards)).withColumn("block", own(blocks)).groupBy(*cell)
     found = left.cogroup(right).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    nearest = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return nearest.coalesce(max(shards * blocks, vectors.sparkSession.sparkContext.defaultParallelism))
 
 
 class _Shard:
