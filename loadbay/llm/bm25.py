@@ -45,11 +45,12 @@ def search_bm25(
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(index.sparkSession)
-    lanes = index.coalesce(TASKS_PER_CORE * index.sparkSession.sparkContext.defaultParallelism)
+    tasks = TASKS_PER_CORE * index.sparkSession.sparkContext.defaultParallelism
+    lanes = index.coalesce(tasks)
     doc_count, term_total = index.agg(F.sum("doc_count"), F.sum("term_total")).first()
     mean_length = term_total / doc_count if term_total else 1.0
 
-    texts = id_and_text(queries, id_column, text_column).distinct()
+    texts = id_and_text(queries, id_column, text_column).distinct().coalesce(tasks)
     terms = F.arrow_udf(_distinct_terms, "array<string>")("text")
     asked = materialize(texts.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), terms.alias("terms")))
     blocks = count_blocks(asked, F.octet_length(F.array_join("terms", " ")) + k * HIT_BYTES, block_bytes)
@@ -64,7 +65,7 @@ def search_bm25(
         numbers = np.argsort(commonest_first).astype(np.int32)[coded.indices.to_numpy()]
         cuts = offsets_of(pc.list_value_length(block["terms"]).to_numpy())
         query_terms = [np.sort(numbers[first:end]) for first, end in zip(cuts, cuts[1:])]
-        answers.append(_answer(lanes, scoring, block["doc_id"].combine_chunks(), query_terms, k))
+        answers.append(_answer(lanes, scoring, block["doc_id"].combine_chunks(), query_terms, k, tasks))
     return reduce(DataFrame.union, answers)
 
 
@@ -100,14 +101,17 @@ def _document_frequencies(index: DataFrame, terms: pa.Array) -> np.ndarray:
     return frequencies
 
 
-def _answer(index: DataFrame, scoring: Scoring, query_ids: pa.Array, query_terms: list, k: int) -> DataFrame:
+def _answer(
+    index: DataFrame, scoring: Scoring, query_ids: pa.Array, query_terms: list, k: int, tasks: int
+) -> DataFrame:
     shared = index.sparkSession.sparkContext.broadcast((scoring, query_ids, query_terms))
     hits = index.mapInArrow(
         lambda batches: _search_shards(batches, *shared.value, k),
         "query_no bigint, query_id bigint, doc_id bigint, score double",
     )
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "doc_id"))
-    answer = materialize(hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k))
+    merged = hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+    answer = materialize(merged.coalesce(tasks))
     shared.unpersist()
     return answer
 
