@@ -21,7 +21,7 @@ from loadbay.llm.lattice import ids_of, segment_words
 from loadbay.llm.piece_vocabulary import PieceVocabulary, shared_vocabulary
 from loadbay.llm.runtime import count_blocks, id_and_text, ship_package
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 ROW_OVERHEAD_BYTES = 64
 LONGEST_WORD = 256
 IDS_PER_STEP = 1 << 19
@@ -29,7 +29,6 @@ PACKED_BYTES_PER_STEP = 2 << 20
 
 # So many blocks share their words, which bounds the requests for any one word.
 BLOCKS_PER_REGION = 1024
-TASKS_PER_BLOCK = 2
 BUCKETS_PER_TASK = 4
 
 
@@ -54,7 +53,7 @@ def encode_pieces(
     model = spark.sparkContext.broadcast(content)
     texts = id_and_text(docs, id_column, text_column)
     blocks = count_blocks(texts, F.octet_length("text") + ROW_OVERHEAD_BYTES, block_bytes)
-    tasks = max(TASKS_PER_BLOCK * blocks, spark.sparkContext.defaultParallelism)
+    tasks = max(blocks, spark.sparkContext.defaultParallelism)
     buckets = BUCKETS_PER_TASK * min(tasks, BLOCKS_PER_REGION)
 
     def ask(rows: pa.Table) -> pa.Table:
