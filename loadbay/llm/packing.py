@@ -21,6 +21,8 @@ SEQUENCES_PER_PARTITION = 1 << 32
 SLICE_BYTES = 5 << 20
 POOL_WINDOWS = 512
 MAX_TRIMS = 4
+FEW_DOCUMENTS = 100
+MEASURED_ROWS = 100_000
 
 
 class Piece(NamedTuple):
@@ -75,7 +77,7 @@ def pack_documents(
             packed += len(sequences)
 
     texts = id_and_text(docs, id_column, text_column)
-    merged = texts.coalesce(count_blocks(texts, F.octet_length("text") + 1, SLICE_BYTES))
+    merged = texts.coalesce(_most_partitions(texts))
     ordered = merged.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
     return ordered.mapInArrow(pack_partition, PIECES)
 
@@ -112,6 +114,12 @@ def pack_pool(pool: list[Piece], capacity: int, max_padding: float) -> list[list
     return full + [[pieces[item] for item in sorted(items)] for items in windows]
 
 
+def _most_partitions(texts: DataFrame) -> int:
+    """Each partition may waste a sequence, so none should be tiny. Only a small table is read to tell its size."""
+    rows = texts.count()
+    return rows // FEW_DOCUMENTS if rows > MEASURED_ROWS else count_blocks(texts, F.octet_length("text"), SLICE_BYTES)
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: WordTokenizer, end_id: int, capacity: int) -> Iterator[Piece]:
     ending = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
