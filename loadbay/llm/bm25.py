@@ -41,6 +41,7 @@ def search_bm25(
 
     Documents that share no term with a query are not returned, so a null or empty query has no rows. A repeated
     query row is answered once, and a null query id is passed on.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -94,6 +94,7 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text_column: s
     """A struct of the likeliest language of the whole text, ``lang_pred``, and its pooled probability, ``score``.
 
     A text that is null or has no letter gets ``und`` and 0. Of equally likely languages the first by name wins.
+    Nothing but the text is read, at any length, so repeated rows and nulls in other columns make no difference.
     """
     ship_package(spark)
 
@@ -110,6 +111,7 @@ def keep_identified(
     """The rows, unchanged, whose likeliest language reaches ``min_score``. Undetermined texts are always rejected.
 
     A model that has learned no language cannot judge, so it rejects only the texts without a letter.
+    Repeated rows are judged one by one. All columns stay, whatever their names, and an empty table gives no rows.
     """
     if not model.languages:
         return docs.where(text_or_empty(text_column).rlike(LETTER))

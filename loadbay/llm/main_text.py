@@ -53,6 +53,7 @@ def extract_main_text(
 
     Null or empty HTML gives an empty text. Pages without a host are never compared with each other. Copies of a page
     count as one page and each keep their text; repeated rows and null ids are passed on.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_run < 1:
         raise ValueError("a run needs at least one token")

@@ -36,6 +36,7 @@ def nearest_neighbours(
     Rows take no part if their id is null, or their vector is null, empty, zero, or holds a null or non-finite
     component. A query meets only vectors of its own length. A repeated row counts once; rows that share just their
     id count as one item, as near as the nearest of them. With fewer than ``k`` candidates, all are returned.
+    Other columns are ignored, and an empty table of either kind gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

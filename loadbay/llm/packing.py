@@ -62,6 +62,7 @@ def pack_documents(
     merged first. Documents are taken in a fixed order, so a task that runs again builds the same sequences.
 
     A null or empty text is just ``end_id``. A repeated row is packed each time it comes, and a null id is passed on.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")

@@ -46,6 +46,7 @@ def encode_pieces(
     divided into lattices of bounded size, at places that do not change its segmentation.
 
     A null or empty text has no ids. Repeated rows and null ids are encoded like any other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)

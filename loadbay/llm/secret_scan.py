@@ -66,6 +66,7 @@ def find_secrets(
 
     A document is told by ``doc_id`` and ``text_hash``, so a repeated row is reported once and a null id is an id
     like any other. A null text is empty. All null owners count as one owner, and so do an owner's null repositories.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(
         *_document(id_column, text_column),

@@ -47,6 +47,7 @@ def near_duplicate_groups(
     shuffled, and equal fingerprints are merged before the search. Null and blank texts have the fingerprint zero and
     link like any other. A repeated row is returned as often as it comes. Rows with a null id link too, and a group
     that has no other rows has a null ``component_id``.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -80,6 +81,7 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each group of :func:`near_duplicate_groups`: that with the smallest id.
 
     A null id ranks last, and a hash of the row decides between equal ids. A repeated row stays once.
+    Null and blank texts form one group. All columns stay, whatever their names, and an empty table gives no rows.
     """
     identity = F.struct(
         column(id_column).isNull().alias("unnamed"),

@@ -59,6 +59,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     are added in double precision. Nothing is shuffled.
 
     A null or empty text has no tokens. Repeated rows and null ids are counted like any other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())

@@ -111,6 +111,7 @@ def judge_urls(
     Where no rule fits, ``rule`` is null and the verdict is ``default``. That includes a URL that is null or lacks
     ``://``, whose host and path are empty. URLs are taken as written: a port belongs to the host, and an empty path
     does not start with ``/``. Repeated rows and null ids are judged like any other.
+    URLs of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")

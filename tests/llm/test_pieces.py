@@ -18,7 +18,7 @@ from loadbay.llm.runtime import tokenizer_file
 from loadbay.llm.token_counts import count_tokens
 from loadbay.session import local_frame
 from tests.helpers import physical_plan, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, lose_all_shuffle_output, prose
 
 
 @pytest.fixture(scope="module")
@@ -93,8 +93,11 @@ def test_ids_of_the_largest_vocabularies_travel_as_valid_text():
 def test_a_corpus_makes_the_round_trip_and_is_counted_without_a_shuffle(spark, data_root, unigram_encoder):
     table = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pydict()
     expected = dict(zip(table["doc_id"], unigram_encoder.encode(table["text"])))
-    encoded = queries.piece_encodings(spark, str(data_root / "sf0.001")).collect()
-    assert {row.doc_id: row.ids for row in encoded} == expected and all(row.round_trip for row in encoded)
+    encodings = queries.piece_encodings(spark, str(data_root / "sf0.001"))
+    for _ in range(2):
+        encoded = encodings.collect()
+        assert {row.doc_id: row.ids for row in encoded} == expected and all(row.round_trip for row in encoded)
+        lose_all_shuffle_output(spark)
     counts = queries.document_token_counts(spark, str(data_root / "sf0.001"))
     assert dict(counts.collect()) == {doc_id: len(ids) for doc_id, ids in expected.items()}
     assert "Exchange" not in physical_plan(counts)
