@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: identify languages, drop near duplicates, mask secrets, pack.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns of ``documents``.
+columns of ``documents``, and any others as they came. Texts of any length are read whole, and an empty table stays
+empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +16,35 @@ from loadbay.session import scratch_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no language of the corpus is more likely than not."""
+    """Drop the documents that have no letter, or in which no language of the corpus is more likely than not.
+
+    A null or empty text has no letter. A null ``lang`` teaches the model nothing, but its document is judged like any
+    other, and so is each of two repeated rows.
+    """
     return keep_identified(docs, queries.language_model_of(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A repeated row stays once, a null id ranks last, and null and blank texts form one group.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all secrets but the widely copied examples. Every document stays."""
+    """Mask all secrets but the widely copied examples. Every document stays, repeated ones included.
+
+    ``n_chars`` follows a text that changes. Null and empty texts are left alone, and null sources count as one owner.
+    """
     return redact(docs, find_secrets(docs).where(F.col("verdict") != EXAMPLE), length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences; one row per piece."""
+    """Pack the documents into sequences; one row per piece.
+
+    A null or empty text is just the end-of-document id. A repeated row is packed each time, and a null id passed on.
+    """
     return queries.packing_manifest(docs)
 
 
