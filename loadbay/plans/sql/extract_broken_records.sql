@@ -17,5 +17,5 @@ WITH neighbours AS (
 )
 SELECT file_id, line_no, next_line_no, (column_count - len(fields[1]))::INT AS lost_fields, record_text
 FROM tokens
-WHERE len(fields[3]) = column_count
+WHERE len(fields[2]) = column_count
     AND [regexp_full_match(part[-1], '(?s)"(?:[^"\\]|\\.)*\\?') FOR part IN fields] = [true, false]
