@@ -58,11 +58,15 @@ def full_refresh(rows: DataFrame, name: str) -> DataFrame:
 def discard(spark: SparkSession, name: str) -> None:
     """Drop a working table with its data, if it exists. Any other table is refused."""
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description != WORKING_TABLE:
+        if not _is_working_table(spark, name):
             raise LoadError(f"{name} is not a working table of a load; rename it")
         spark.sql(f"DROP TABLE {name} PURGE")
 
 
+def _is_working_table(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.getTable(name).description == WORKING_TABLE
+
+
 def _swap_in(rows: DataFrame, name: str, comment: str) -> None:
     spark, successor, previous = rows.sparkSession, companion(name, "next"), companion(name, "previous")
     rebuild(rows, successor)
@@ -75,8 +79,9 @@ def _swap_in(rows: DataFrame, name: str, comment: str) -> None:
 
 def _restore_previous(spark: SparkSession, name: str) -> bool:
     """Give a missing table its name back if a refresh stopped between the renames, and tell whether it had."""
-    if stopped := spark.catalog.tableExists(companion(name, "previous")):
-        _rename(spark, companion(name, "previous"), name)
+    previous = companion(name, "previous")
+    if stopped := spark.catalog.tableExists(previous) and _is_working_table(spark, previous):
+        _rename(spark, previous, name)
     return stopped
 
 

@@ -112,6 +112,14 @@ def test_a_refresh_that_stops_between_its_renames_can_be_restarted(spark, site,
     assert rows_of(target(site)) == {("new", ""): 1} and spark.table(site.table_name(JOB, "previous")).count() == 3
 
 
+def test_someone_elses_table_is_not_taken_for_the_previous_version(spark, site, bucket):
+    spark.range(3).write.saveAsTable(site.table_name(JOB, "previous"))
+    for day in (1, 2):
+        deliver(bucket, "raw/card-list/new.txt", ["new"], day)
+        load_fixed_width(JOB, site)
+    assert spark.table(site.table_name(JOB, "previous")).count() == 3
+
+
 def test_a_stop_between_copy_and_receipt_leaves_one_copy(site, bucket, monkeypatch):
     deliver(bucket, "raw/card-list/new.txt", ["new"])
     with monkeypatch.context() as patch, pytest.raises(JobFailed):
