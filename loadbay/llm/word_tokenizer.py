@@ -15,7 +15,9 @@ from loadbay.llm.word_memo import WordMemo
 
 ID_BYTES = 4
 TEXTS_PER_CALL = 4096
-LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+
+# The dotted capital I is left out: its lower case ends in a combining mark, which clings to punctuation after it.
+LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
 PROBE = "  New YORK,\tit's\n\n12 34 . . Été!! a\x0bb\x0cc\r\nd  " + " ".join(f"Up{mark}" for mark in punctuation)
 
 

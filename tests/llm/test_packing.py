@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -68,6 +68,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(parts).map("".join) | st.text() | st.sampled_from(ODD_TEXTS[1:-1]), min_size=1))
+    @example([f"a{chr(code)}." for code in range(0x250)])
     def check(texts):
         encoded = [np.frombuffer(ids, "<u4").tolist() for ids in remembering.encode(pa.array(texts))]
         assert encoded == [plain.encode(text, add_special_tokens=False).ids for text in texts]
