@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.llm.merge_order import NO_STANDING
 from loadbay.llm.piece_vocabulary import PieceVocabulary
 from loadbay.session import local_frame
 
@@ -29,6 +30,50 @@ def ids_of(code_points: np.ndarray) -> np.ndarray:
     return (code_points - FIRST_ID_CODE - len(SURROGATES) * (code_points >= SURROGATES.stop)).astype(np.int32)
 
 
+class _BySums:
+    """A unigram model ranks paths by the sum of their scores, and breaks ties for the longer last piece.
+
+    Its table leaves out the pieces that lie on no best path because two others spell them with a better score.
+    """
+
+    schema = "piece string, ids string, score double"
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        self.unknown_score = vocabulary.unknown_score
+        self.rows = []
+        best: dict[str, float] = defaultdict(lambda: -math.inf)
+        for piece in sorted(vocabulary.pieces, key=len):
+            number, score = vocabulary.pieces[piece]
+            best[piece] = max([score, *(best[piece[:cut]] + best[piece[cut:]] for cut in range(1, len(piece)))])
+            if best[piece] == score:
+                self.rows.append((piece, id_character(number), score))
+
+    def score(self, before: Column, edge: Column) -> Column:
+        return before.score + edge.score
+
+    def improves(self, paths: Column, edge: Column) -> Column:
+        return self.score(F.get(paths.earlier, edge.length - 1), edge) >= paths.best.score
+
+
+class _ByMerges:
+    """A BPE model ranks paths by their earliest merges, as :mod:`loadbay.llm.merge_order` explains."""
+
+    schema = "piece string, ids string, score int, right int, low int, high int"
+    unknown_score = NO_STANDING
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        self.rows = [
+            (piece, "".join(map(id_character, vocabulary.ids_of_piece(piece))), *rule)
+            for piece, rule in vocabulary.merge_rules.items()
+        ]
+
+    def score(self, before: Column, edge: Column) -> Column:
+        return edge.score
+
+    def improves(self, paths: Column, edge: Column) -> Column:
+        return F.get(paths.earlier, edge.right - 1).score.between(edge.low, edge.high)
+
+
 def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """From rows of ``bucket``, ``word_no`` and ``word``, the ``ids`` of each word's best segmentation.
 
@@ -36,7 +81,8 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     a vocabulary has a fixed size. Words that are partitioned by bucket stay where they are, so the lattice itself is
     never shuffled.
     """
-    pieces = local_frame(words.sparkSession, _usable_pieces(vocabulary), "piece string, ids string, score double")
+    ranking = _ranking(vocabulary)
+    pieces = local_frame(words.sparkSession, ranking.rows, ranking.schema)
     end, length = F.col("end"), F.col("length")
     reach = F.least(end, F.lit(vocabulary.longest_piece))
     substrings = (
@@ -49,28 +95,21 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     edge = F.struct(
         end,
         length,
-        F.coalesce("score", F.lit(vocabulary.unknown_score)).alias("score"),
+        F.coalesce("score", F.lit(ranking.unknown_score)).alias("score"),
         F.coalesce("ids", _unknown_ids(F.col("piece"), vocabulary)).alias("ids"),
+        *pieces.drop("piece", "ids", "score").columns,
     )
     lattices = (
         edges.select("word_no", "bucket", edge.alias("edge"))
         .groupBy("word_no", "bucket")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"), (F.max("edge.length") - 1).alias("look_back"))
     )
-    return lattices.select("bucket", "word_no", _best_ids("edges", F.col("look_back")).alias("ids"))
+    return lattices.select("bucket", "word_no", _best_ids("edges", F.col("look_back"), ranking).alias("ids"))
 
 
 @lru_cache(maxsize=2)
-def _usable_pieces(vocabulary: PieceVocabulary) -> list[tuple[str, str, float]]:
-    """The piece table, less the pieces that lie on no best path because two others spell them with a better score."""
-    best: dict[str, float] = defaultdict(lambda: -math.inf)
-    rows = []
-    for piece in sorted(vocabulary.pieces, key=len):
-        number, score = vocabulary.pieces[piece]
-        best[piece] = max([score, *(best[piece[:cut]] + best[piece[cut:]] for cut in range(1, len(piece)))])
-        if best[piece] == score:
-            rows.append((piece, id_character(number), score))
-    return rows
+def _ranking(vocabulary: PieceVocabulary) -> _BySums | _ByMerges:
+    return _ByMerges(vocabulary) if vocabulary.merge_rules else _BySums(vocabulary)
 
 
 def _unknown_ids(character: Column, vocabulary: PieceVocabulary) -> Column:
@@ -80,12 +119,12 @@ def _unknown_ids(character: Column, vocabulary: PieceVocabulary) -> Column:
     return F.translate(one_per_byte, LATIN_1, "".join(map(id_character, vocabulary.byte_ids)))
 
 
-def _best_ids(edges: str, look_back: Column) -> Column:
+def _best_ids(edges: str, look_back: Column, ranking: _BySums | _ByMerges) -> Column:
     """Fold edges, sorted by end and then length, into the best path to the latest end and the paths before it.
 
-    Every end has an edge of length one, which comes first and moves on by a character. A longer edge takes over even
-    on an equal score, since SentencePiece breaks ties for the longer last piece. Spark copies the state at every
-    step, so it keeps no more paths than the word's longest edge can ``look_back`` to.
+    Every end has an edge of length one, which comes first and moves on by a character. A longer edge takes over if
+    the model's ``ranking`` prefers its path. Spark copies the state at every step, so it keeps no more paths than the
+    word's longest edge can ``look_back`` to.
     """
 
     def state(best: Column, earlier: Column) -> Column:
@@ -95,14 +134,14 @@ def _best_ids(edges: str, look_back: Column) -> Column:
         return F.struct(score.alias("score"), ids.alias("ids"))
 
     def extended(before: Column, edge: Column) -> Column:
-        return path(before.score + edge.score, F.concat(before.ids, edge.ids))
+        return path(ranking.score(before, edge), F.concat(before.ids, edge.ids))
 
     def step(paths: Column, edge: Column) -> Column:
         moved_on = F.array_prepend(F.slice(paths.earlier, 1, look_back), paths.best)
         before = F.get(paths.earlier, edge.length - 1)
         return (
             F.when(edge.length == 1, state(extended(paths.best, edge), moved_on))
-            .when(before.score + edge.score >= paths.best.score, state(extended(before, edge), paths.earlier))
+            .when(ranking.improves(paths, edge), state(extended(before, edge), paths.earlier))
             .otherwise(paths)
         )
 

@@ -41,8 +41,8 @@ def encode_pieces(
 ) -> DataFrame:
     """For each row its ``doc_id``, the ``ids`` of its best segmentation, and whether they make the ``round_trip``.
 
-    That is checked by decoding them, and fails for texts that the model normalises or has no pieces for. The model's
-    pieces and scores are read as a unigram vocabulary, under the rules that ``count_tokens`` lists. An endless word is
+    That is checked by decoding them, and fails for texts that the model normalises or has no pieces for. The ids are
+    those of the model's own encoder, unigram or BPE, under the rules that ``count_tokens`` lists. An endless word is
     divided into lattices of bounded size, at places that do not change its segmentation.
 
     A null or empty text has no ids. Repeated rows and null ids are encoded like any other.

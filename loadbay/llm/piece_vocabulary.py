@@ -1,7 +1,7 @@
-"""The pieces and scores of a SentencePiece model, read as a unigram vocabulary."""
+"""The pieces and scores of a SentencePiece model of the unigram or the BPE kind."""
 
 import math
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from loadbay.llm.arrays import offsets_of, run_starts, text_slices
+from loadbay.llm.merge_order import NO_STANDING, MergeRule, merge_rules
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -71,6 +72,21 @@ class PieceVocabulary:
         pairs = "".join({piece[at : at + 2] for piece in self.pieces for at in range(len(piece) - 1)})
         self._joinable[_pair_codes(self._numbered(pairs))[::2]] = True
 
+    @cached_property
+    def merge_rules(self) -> dict[str, MergeRule] | None:
+        """How a BPE model ranks paths. None for a unigram model: it adds scores, and only it can list runners-up."""
+        try:
+            adds_scores = bool(self._processor.nbest_encode_as_ids("a", 2))
+        except RuntimeError:
+            adds_scores = False
+        return None if adds_scores else merge_rules({piece: score for piece, (_, score) in self.pieces.items()})
+
+    def ids_of_piece(self, piece: str) -> list[int]:
+        """The id of a piece, or the ids that stand in for a character that is none."""
+        if piece in self.pieces:
+            return [self.pieces[piece][0]]
+        return [self.byte_ids[value] for value in piece.encode()] if self.byte_ids else [self.unknown_id]
+
     def words(self, texts: pa.Array, longest: int | None = None) -> Words:
         """Normalise texts as the model says, and cut them wherever no piece holds the two characters side by side.
 
@@ -96,16 +112,31 @@ class PieceVocabulary:
 
     def _best_breaks(self, word: str) -> np.ndarray:
         """Where the pieces of a word's best segmentation start, in time linear in its length."""
+        starts = self._starts_by_merges(word) if self.merge_rules else self._starts_by_sums(word)
+        breaks = [starts[-1]]
+        while breaks[-1]:
+            breaks.append(starts[breaks[-1]])
+        return np.array(breaks[::-1])
+
+    def _starts_by_sums(self, word: str) -> list[int]:
+        """For each prefix, where the last piece of its best segmentation starts."""
         scores, starts = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
         for end in range(1, len(word) + 1):
             for start in range(max(0, end - self.longest_piece), end):
                 _, score = self.pieces.get(word[start:end], (0, self.unknown_score if end - start == 1 else -math.inf))
                 if scores[start] + score > scores[end]:
                     scores[end], starts[end] = scores[start] + score, start
-        breaks = [starts[-1]]
-        while breaks[-1]:
-            breaks.append(starts[breaks[-1]])
-        return np.array(breaks[::-1])
+        return starts
+
+    def _starts_by_merges(self, word: str) -> list[int]:
+        scores, starts = [NO_STANDING] * (len(word) + 1), [0, *range(len(word))]
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - self.longest_piece), end):
+                rule = self.merge_rules.get(word[start:end])
+                if rule and (not rule.right or rule.low <= scores[end - rule.right] <= rule.high):
+                    scores[end], starts[end] = rule.standing, start
+                    break
+        return starts
 
     def _numbered(self, text: str) -> np.ndarray:
         return self._letter_numbers.take(np.frombuffer(text.encode("utf-32-le"), "<i4"))

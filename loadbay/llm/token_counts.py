@@ -1,4 +1,4 @@
-"""Counting the tokens of a unigram vocabulary without producing them."""
+"""Counting the tokens of a SentencePiece model without producing them."""
 
 from functools import lru_cache
 from pathlib import Path
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import column
 from loadbay.llm.arrays import row_sums, text_slices
+from loadbay.llm.merge_order import NO_STANDING
 from loadbay.llm.piece_vocabulary import PieceVocabulary, shared_vocabulary
 from loadbay.llm.runtime import ship_package, text_or_empty
 from loadbay.llm.word_memo import WordMemo
@@ -23,40 +24,50 @@ class TokenCounter:
 
     def __init__(self, vocabulary: PieceVocabulary):
         self._vocabulary = vocabulary
-        self._words = WordMemo(lambda words: list(map(self._count_word, words)), pa.int32())
+        if rules := vocabulary.merge_rules:
+            count_word, scores = self._count_by_merges, {piece: tuple(rule) for piece, rule in rules.items()}
+        else:
+            count_word, scores = self._count_by_sums, dict.fromkeys(vocabulary.letters, vocabulary.unknown_score)
+            scores |= {piece: score for piece, (_, score) in vocabulary.pieces.items()}
+        self._words = WordMemo(lambda words: list(map(count_word, words)), pa.int32())
         self._automaton = ahocorasick.Automaton()
-        for letter in vocabulary.letters:
-            self._automaton.add_word(letter, (1, vocabulary.unknown_score, self._count_unknown(letter)))
-        for piece, (_, score) in vocabulary.pieces.items():
-            self._automaton.add_word(piece, (len(piece), score, 1))
+        for piece, score in scores.items():
+            self._automaton.add_word(piece, (len(piece), score, len(vocabulary.ids_of_piece(piece))))
         self._automaton.make_automaton()
 
     def count(self, texts: pa.Array) -> np.ndarray:
         words = self._vocabulary.words(texts)
         return row_sums(self._words.of(words.distinct).to_numpy()[words.numbers], words.offsets)
 
-    def _count_word(self, word: str) -> int:
+    def _count_by_sums(self, word: str) -> int:
         """Matches come by their end and then longest first, and only a better score replaces an earlier one.
 
-        The lists are indexed by a prefix's last character; their spare last place, at -1, is the empty prefix.
+        The lists are indexed by a prefix's last character; their spare last place, at -1, is the empty prefix. A word
+        without a match is one unknown character.
         """
         scores, counts = [0.0] * (len(word) + 1), [0] * (len(word) + 1)
         for last, (length, score, pieces) in self._automaton.iter(word):
             score += scores[last - length]
             if score > scores[last] or not counts[last]:
                 scores[last], counts[last] = score, counts[last - length] + pieces
-        return counts[-2] or self._count_unknown(word)
+        return counts[-2] or len(self._vocabulary.ids_of_piece(word))
 
-    def _count_unknown(self, character: str) -> int:
-        return len(character.encode()) if self._vocabulary.byte_ids else 1
+    def _count_by_merges(self, word: str) -> int:
+        """The same pass under a BPE model's ranking, in which the longest match whose merge takes place is best."""
+        scores, counts = [NO_STANDING] * (len(word) + 1), [0] * (len(word) + 1)
+        for last, (length, (standing, right, low, high), pieces) in self._automaton.iter(word):
+            if not counts[last] and (not right or low <= scores[last - right] <= high):
+                scores[last], counts[last] = standing, counts[last - length] + pieces
+        return counts[-2] or len(self._vocabulary.ids_of_piece(word))
 
 
 def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """For each row its ``doc_id`` and ``n_tokens``: the pieces in the best-scoring segmentation of its whole text.
+    """For each row its ``doc_id`` and ``n_tokens``: as many as the model's own encoder makes of its whole text.
 
-    The rules are those of SentencePiece's unigram encoder: of equal scores the longer last piece wins, and an unknown
-    character scores ten below the worst piece and counts as its bytes, or once per run without byte pieces. Scores
-    are added in double precision. Nothing is shuffled.
+    Under a unigram model scores are added in double precision, of equal sums the longer last piece wins, and an
+    unknown character scores ten below the worst piece. Under a BPE model the best-scoring merge wins, and of equal
+    ones the leftmost. An unknown character counts as its bytes, or once per run without byte pieces. Nothing is
+    shuffled.
 
     A null or empty text has no tokens. Repeated rows and null ids are counted like any other.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.

@@ -1,10 +1,11 @@
-"""Piece encoding and token counts, against SentencePiece's own unigram encoder and by round trips."""
+"""Piece encoding and token counts, against SentencePiece's own BPE and unigram encoders and by round trips."""
 
 import random
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from loadbay.llm import queries
 from loadbay.llm.lattice import id_character, ids_of
 from loadbay.llm.piece_codec import decoded_pieces, encode_pieces
+from loadbay.llm.piece_vocabulary import PieceVocabulary
 from loadbay.llm.runtime import tokenizer_file
-from loadbay.llm.token_counts import count_tokens
+from loadbay.llm.token_counts import TokenCounter, count_tokens
 from loadbay.session import local_frame
 from tests.helpers import physical_plan, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, lose_all_shuffle_output, prose
@@ -27,28 +29,40 @@ def model() -> str:
 
 
 @pytest.fixture(scope="module")
-def unigram_encoder(model) -> SentencePieceProcessor:
+def unigram_model(model, tmp_path_factory) -> str:
     """The same pieces as a unigram model. Scores of minus a billion are raised, as single precision drowns in them."""
     content = ModelProto.FromString(Path(model).read_bytes())
     content.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece in content.pieces:
         piece.score = max(piece.score, -500_000)
-    return SentencePieceProcessor(model_proto=content.SerializeToString())
+    return stored(content, tmp_path_factory.mktemp("unigram"))
 
 
-@pytest.fixture(scope="module")
-def tied_model(tmp_path_factory) -> str:
-    """A hand-written vocabulary without byte pieces, in which most texts have several best segmentations."""
-    content = ModelProto()
+def stored(content: ModelProto, folder: Path) -> str:
+    (folder / "pieces.model").write_bytes(content.SerializeToString())
+    return str(folder / "pieces.model")
+
+
+def made_up_model(kind: int, scores: dict[str, float]) -> ModelProto:
+    """A vocabulary without byte pieces."""
+    content = ModelProto(trainer_spec=TrainerSpec(model_type=kind))
     content.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
-    for piece in ["▁", "a", "b", "aa", "ab", "ba", "aab", "bab", "abba", "▁a", "▁bb", "a▁b"]:
-        content.pieces.add(piece=piece, score=-len(piece))
-    path = tmp_path_factory.mktemp("pieces") / "tied.model"
-    path.write_bytes(content.SerializeToString())
-    return str(path)
+    for piece, score in scores.items():
+        content.pieces.add(piece=piece, score=score)
+    return content
+
 
+def random_merges(chance: random.Random) -> ModelProto:
+    """A BPE vocabulary with tied scores, pieces that outrank their halves, and pieces that no merge can build."""
+    pieces = ["▁", "a", "b"]
+    for _ in range(chance.randint(3, 80)):
+        pieces.append((chance.choice(pieces) + chance.choice(pieces))[: chance.randint(2, 7)])
+    levels = chance.choice([1, 3, 1000])
+    return made_up_model(TrainerSpec.BPE, {piece: -chance.randrange(levels) for piece in pieces})
 
-def assert_like_encoder(spark, rows, model, encoder, **options):
+
+def assert_like_encoder(spark, rows, model, **options):
+    encoder = SentencePieceProcessor(model_file=model)
     expected = [(doc_id, tuple(encoder.encode(text or ""))) for doc_id, text in rows]
     encoded = encode_pieces(documents(spark, rows), model, **options)
     found = encoded.select("doc_id", "ids", decoded_pieces(spark, F.col("ids"), model)).collect()
@@ -58,18 +72,34 @@ def assert_like_encoder(spark, rows, model, encoder, **options):
     return found
 
 
-def test_odd_rows_are_encoded_counted_and_decoded_exactly(spark, model, unigram_encoder):
+@pytest.mark.parametrize("name", ["model", "unigram_model"])
+def test_odd_rows_are_encoded_counted_and_decoded_exactly(spark, request, name):
     rows = [*ODD_ROWS, *((number, prose(number, 20, "cc")) for number in range(20)), (50, " " * 40 + "𝔘\x7f\x80")]
     rows.append((51, "ab" * 40_000))
-    found = assert_like_encoder(spark, rows, model, unigram_encoder, block_bytes=50_000)
+    found = assert_like_encoder(spark, rows, request.getfixturevalue(name), block_bytes=50_000)
     assert Counter((doc_id, text) for doc_id, _, text in found) == Counter((n, text or "") for n, text in rows)
 
 
-def test_ties_and_unknown_runs_follow_the_tokenizers_rules(spark, tied_model):
+@pytest.mark.parametrize("kind", [TrainerSpec.UNIGRAM, TrainerSpec.BPE])
+def test_ties_and_unknown_runs_follow_the_tokenizers_rules(spark, tmp_path, kind):
+    pieces = ["▁", "a", "b", "aa", "ab", "ba", "aab", "bab", "abba", "▁a", "▁bb", "a▁b"]
+    tied_model = stored(made_up_model(kind, {piece: -len(piece) for piece in pieces}), tmp_path)
     chance = random.Random(1)
     rows = [(number, "".join(chance.choices("aaaabbb x森", k=number % 40))) for number in range(400)]
     rows += [(400, "".join(chance.choices("ab", k=20_000))), (401, "a" * 1001)]
-    assert_like_encoder(spark, rows, tied_model, SentencePieceProcessor(model_file=tied_model))
+    assert_like_encoder(spark, rows, tied_model)
+
+
+def test_any_order_of_merges_is_followed_exactly():
+    chance = random.Random(2)
+    for _ in range(30):
+        content = random_merges(chance).SerializeToString()
+        vocabulary, encoder = PieceVocabulary(content), SentencePieceProcessor(model_proto=content)
+        texts = ["".join(chance.choices("aaabb ", k=chance.randint(1, 40))) for _ in range(300)]
+        expected = encoder.encode(texts, out_type=str)
+        assert TokenCounter(vocabulary).count(pa.array(texts)).tolist() == list(map(len, expected))
+        pieces = vocabulary.words(pa.array(texts), longest=1)
+        assert pieces.distinct.take(pieces.numbers).to_pylist() == [piece for text in expected for piece in text]
 
 
 def test_odd_ids_decode_to_something_defined(spark, model):
@@ -80,8 +110,8 @@ def test_odd_ids_decode_to_something_defined(spark, model):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
-def test_tables_without_any_text(spark, model, unigram_encoder, rows):
-    assert_like_encoder(spark, rows, model, unigram_encoder)
+def test_tables_without_any_text(spark, model, rows):
+    assert_like_encoder(spark, rows, model)
 
 
 def test_ids_of_the_largest_vocabularies_travel_as_valid_text():
@@ -90,9 +120,9 @@ def test_ids_of_the_largest_vocabularies_travel_as_valid_text():
     assert ids_of(np.frombuffer(text.encode("utf-32-le"), "<i4")).tolist() == list(range(300_000))
 
 
-def test_a_corpus_makes_the_round_trip_and_is_counted_without_a_shuffle(spark, data_root, unigram_encoder):
+def test_a_corpus_makes_the_round_trip_and_is_counted_without_a_shuffle(spark, data_root, model):
     table = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pydict()
-    expected = dict(zip(table["doc_id"], unigram_encoder.encode(table["text"])))
+    expected = dict(zip(table["doc_id"], SentencePieceProcessor(model_file=model).encode(table["text"])))
     encodings = queries.piece_encodings(spark, str(data_root / "sf0.001"))
     for _ in range(2):
         encoded = encodings.collect()
