@@ -37,6 +37,7 @@ class _BySums:
     """
 
     schema = "piece string, ids string, score double"
+    empty_score = 0.0
 
     def __init__(self, vocabulary: PieceVocabulary):
         self.unknown_score = vocabulary.unknown_score
@@ -48,18 +49,18 @@ class _BySums:
             if best[piece] == score:
                 self.rows.append((piece, id_character(number), score))
 
-    def score(self, before: Column, edge: Column) -> Column:
-        return before.score + edge.score
+    def score(self, scores: Column, edge: Column) -> Column:
+        return scores[edge.end - edge.length] + edge.score
 
-    def improves(self, paths: Column, edge: Column) -> Column:
-        return self.score(F.get(paths.earlier, edge.length - 1), edge) >= paths.best.score
+    def wins(self, scores: Column, edge: Column) -> Column:
+        return self.score(scores, edge) >= scores[edge.end]
 
 
 class _ByMerges:
     """A BPE model ranks paths by their earliest merges, as :mod:`loadbay.llm.merge_order` explains."""
 
     schema = "piece string, ids string, score int, right int, low int, high int"
-    unknown_score = NO_STANDING
+    empty_score = unknown_score = NO_STANDING
 
     def __init__(self, vocabulary: PieceVocabulary):
         self.rows = [
@@ -67,11 +68,11 @@ class _ByMerges:
             for piece, rule in vocabulary.merge_rules.items()
         ]
 
-    def score(self, before: Column, edge: Column) -> Column:
+    def score(self, scores: Column, edge: Column) -> Column:
         return edge.score
 
-    def improves(self, paths: Column, edge: Column) -> Column:
-        return F.get(paths.earlier, edge.right - 1).score.between(edge.low, edge.high)
+    def wins(self, scores: Column, edge: Column) -> Column:
+        return scores[edge.end - edge.right].between(edge.low, edge.high)
 
 
 def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -102,9 +103,9 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     lattices = (
         edges.select("word_no", "bucket", edge.alias("edge"))
         .groupBy("word_no", "bucket")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), (F.max("edge.length") - 1).alias("look_back"))
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    return lattices.select("bucket", "word_no", _best_ids("edges", F.col("look_back"), ranking).alias("ids"))
+    return lattices.select("bucket", "word_no", _best_ids("edges", ranking).alias("ids"))
 
 
 @lru_cache(maxsize=2)
@@ -119,31 +120,29 @@ def _unknown_ids(character: Column, vocabulary: PieceVocabulary) -> Column:
     return F.translate(one_per_byte, LATIN_1, "".join(map(id_character, vocabulary.byte_ids)))
 
 
-def _best_ids(edges: str, look_back: Column, ranking: _BySums | _ByMerges) -> Column:
-    """Fold edges, sorted by end and then length, into the best path to the latest end and the paths before it.
+def _best_ids(edges: str, ranking: _BySums | _ByMerges) -> Column:
+    """Fold edges, sorted by end and then length, into the best score of each prefix, and back into the best path.
 
-    Every end has an edge of length one, which comes first and moves on by a character. A longer edge takes over if
-    the model's ``ranking`` prefers its path. Spark copies the state at every step, so it keeps no more paths than the
-    word's longest edge can ``look_back`` to.
+    Every end has an edge of length one, which comes first, and the longest edge that wins takes over. Spark copies a
+    fold's state at every step, so the way forward carries nothing but numbers.
     """
 
-    def state(best: Column, earlier: Column) -> Column:
-        return F.struct(best.alias("best"), earlier.alias("earlier"))
+    def forward(scores: Column, edge: Column) -> Column:
+        score = ranking.score(scores, edge)
+        return (
+            F.when(edge.length == 1, F.array_append(scores, score))
+            .when(ranking.wins(scores, edge), F.array_append(F.slice(scores, 1, edge.end), score))
+            .otherwise(scores)
+        )
 
-    def path(score: Column, ids: Column) -> Column:
-        return F.struct(score.alias("score"), ids.alias("ids"))
+    def path(start: Column, ids: Column) -> Column:
+        return F.struct(start.alias("start"), ids.alias("ids"))
 
-    def extended(before: Column, edge: Column) -> Column:
-        return path(ranking.score(before, edge), F.concat(before.ids, edge.ids))
+    def trace_back(scores: Column) -> Column:
+        def backward(rest: Column, edge: Column) -> Column:
+            on_path = (edge.end == rest.start) & ((edge.length == 1) | ranking.wins(scores, edge))
+            return F.when(on_path, path(edge.end - edge.length, F.concat(edge.ids, rest.ids))).otherwise(rest)
 
-    def step(paths: Column, edge: Column) -> Column:
-        moved_on = F.array_prepend(F.slice(paths.earlier, 1, look_back), paths.best)
-        before = F.get(paths.earlier, edge.length - 1)
-        return (
-            F.when(edge.length == 1, state(extended(paths.best, edge), moved_on))
-            .when(ranking.improves(paths, edge), state(extended(before, edge), paths.earlier))
-            .otherwise(paths)
-        )
+        return F.aggregate(F.reverse(edges), path(F.size(scores) - 1, F.lit("")), backward, lambda whole: whole.ids)
 
-    empty = path(F.lit(0.0), F.lit(""))
-    return F.aggregate(edges, state(empty, F.array(empty)), step, lambda paths: paths.best.ids)
+    return F.aggregate(edges, F.array(F.lit(ranking.empty_score)), forward, trace_back)
