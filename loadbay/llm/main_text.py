@@ -7,6 +7,7 @@ hardly ever holds anything new. Of the unique runs, those go too that the markup
 no repeat can expose a reader's comment, or the menu of a host with a single page.
 """
 
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -14,8 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from loadbay.functions.text import column
+from loadbay.llm import shard_counts as counts
 from loadbay.llm.arrays import offsets_of, ranges, row_sums
 from loadbay.llm.html_blocks import ARTICLE, MAIN, Block, html_blocks
 from loadbay.llm.runtime import ship_package, task_count, text_or_empty
@@ -28,6 +31,9 @@ MAIN_TEXTS = "page_id bigint, url string, text string, repeated_chars bigint"
 SHARD_BYTES = 2 << 20
 BYTES_PER_TASK = 16 << 20
 PAGE_OVERHEAD_BYTES = 200
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# The key that every page carries, beside those of its runs and slots.
+ANY_PAGE = np.zeros(1, np.uint64)
 
 MOSTLY, NEARLY_ALL = 0.8, 0.95
 # On how many of a host's own pages, and on what share of them, a run must stand to be boilerplate wherever it lies.
@@ -48,8 +54,8 @@ def extract_main_text(
     """For each row its ``page_id``, ``url``, main ``text``, and the ``repeated_chars`` removed as repeats.
 
     The text is the kept blocks in page order, one per line. Repeats have ``min_run`` tokens or more, or are a whole
-    shorter block. Pages are shuffled once, by host. A host of more than ``shard_bytes`` is dealt at random to shards
-    of that size, each of which still shows its template many times over.
+    shorter block. A host of more than ``shard_bytes`` is dealt to shards of that size, whose counts are merged before
+    any block is judged: every page is compared with its whole host, and the result does not depend on ``shard_bytes``.
 
     Null or empty HTML gives an empty text. Pages without a host are never compared with each other. Copies of a page
     count as one page and each keep their text; repeated rows and null ids are passed on.
@@ -69,7 +75,9 @@ def extract_main_text(
     hosts = materialize(hosts.coalesce(spark.sparkContext.defaultParallelism))
     large_hosts = hosts.select("host", F.ceil(F.col("bytes") / shard_bytes).alias("shards")).where("shards > 1")
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    dealt = join_lookup(rows, large_hosts, ["host"], "left").select(*rows.columns, shard.alias("shard"))
+    dealt = join_lookup(rows, large_hosts, ["host"], "left").withColumn("shard", shard)
+    is_split = F.col("shards").isNotNull() & (F.col("host") != "")
+    tasks = task_count(spark, hosts.agg(F.sum("bytes")).first()[0] or 0, BYTES_PER_TASK)
 
     def extract(group: pa.Table) -> pa.Table:
         parsed = [html_blocks(html.as_py()) for html in group["html"]]
@@ -77,12 +85,73 @@ def extract_main_text(
             repeated = repeated_blocks(parsed, min_run)
         else:
             repeated = [[False] * len(blocks) for blocks in parsed]
-        texts = ["\n".join(block.text for block in article_blocks(*page)) for page in zip(parsed, repeated)]
-        removed = [sum(len(block.text) for block, gone in zip(*page) if gone) for page in zip(parsed, repeated)]
-        return pa.table({"page_id": group["page_id"], "url": group["url"], "text": texts, "repeated_chars": removed})
+        return _main_texts(group, zip(parsed, repeated))
 
-    texts = dealt.groupBy("host", "shard").applyInArrow(extract, MAIN_TEXTS)
-    return texts.coalesce(task_count(spark, hosts.agg(F.sum("bytes")).first()[0] or 0, BYTES_PER_TASK))
+    def extract_judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = (html_blocks(html.as_py()) for html in batch["html"])
+            yield from _main_texts(batch, zip(parsed, batch["repeated"].fill_null(b"").to_pylist())).to_batches()
+
+    texts = dealt.where(~is_split).groupBy("host", "shard").applyInArrow(extract, MAIN_TEXTS).coalesce(tasks)
+    if large_hosts.where(is_split).isEmpty():
+        return texts
+    split = dealt.where(is_split).withColumn("digest", F.unhex(F.md5("html")))
+    judged = join_lookup(split, _repeated_across_shards(split, min_run, tasks), ["host", "digest"], "left")
+    judged = judged.select("page_id", "url", "html", "repeated").coalesce(tasks)
+    return texts.union(judged.mapInArrow(extract_judged, MAIN_TEXTS))
+
+
+def _main_texts(rows: pa.Table | pa.RecordBatch, pages: Iterator[tuple[list[Block], list[bool] | bytes]]) -> pa.Table:
+    texts, removed = [], []
+    for blocks, repeated in pages:
+        texts.append("\n".join(block.text for block in article_blocks(blocks, repeated)))
+        removed.append(sum(len(block.text) for block, gone in zip(blocks, repeated, strict=True) if gone))
+    found = {"text": pa.array(texts, pa.string()), "repeated_chars": pa.array(removed, pa.int64())}
+    return pa.table({"page_id": rows["page_id"], "url": rows["url"], **found})
+
+
+def _repeated_across_shards(pages: DataFrame, min_run: int, tasks: int) -> DataFrame:
+    """What :func:`repeated_blocks` finds in whole hosts, as a byte per block for each ``host`` and ``digest``."""
+
+    @F.arrow_udf("binary")
+    def parse(html: pa.Array, digest: pa.Array, shard: pa.Array, shards: pa.Array) -> pa.Array:
+        rows = zip(html, digest.to_pylist(), shard.to_pylist(), shards.to_pylist())
+        return pa.array([counts.pack((html_blocks(page.as_py()), *rest)) for page, *rest in rows], pa.binary())
+
+    def send_anchors(parsed: list[tuple]) -> counts.Messages:
+        return _Shard(parsed, min_run).send_anchors()
+
+    def keep_candidates(parsed: list[tuple], anchors: list[np.ndarray]) -> counts.Messages:
+        return _Shard(parsed, min_run).keep_candidates(anchors)
+
+    def step(method: Callable, shards: DataFrame, *answers: DataFrame) -> DataFrame:
+        return counts.receive(lambda held, *inboxes: method(held[0], *inboxes), tasks, shards, *answers)
+
+    def merge(work: Callable, messages: DataFrame) -> DataFrame:
+        return counts.receive(work, tasks, messages)
+
+    def by_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for host, (digests, flags) in zip(batch["host"], map(counts.unpack, batch["content"])):
+                yield pa.record_batch({"host": pa.repeat(host, len(flags)), "digest": digests, "repeated": flags})
+
+    content = parse("html", "digest", "shard", "shards").alias("content")
+    parsed = pages.coalesce(tasks).select("host", "shard", content)
+    anchors = merge(counts.answer_shared, merge(send_anchors, parsed))
+    shards = counts.settle(counts.receive(keep_candidates, tasks, parsed, anchors))
+
+    shared_runs = merge(counts.answer_shared, step(_Shard.send_runs, shards))
+    shards = counts.settle(step(_Shard.keep_shared, shards, shared_runs))
+
+    story_slots = merge(counts.answer_largest, step(_Shard.send_unique_words, shards))
+    stories = merge(counts.answer_sums, step(_Shard.send_stories, shards, story_slots))
+    shards = counts.settle(step(_Shard.find_own_pages, shards, story_slots, stories))
+
+    sightings = merge(counts.count_owners, step(_Shard.send_sightings, shards))
+    spreads = merge(counts.answer_sums, sightings.union(step(_Shard.ask_for_spreads, shards)))
+    slots = merge(counts.answer_sums, step(_Shard.send_shared_words, shards, spreads))
+    verdicts = step(_Shard.judge, shards, spreads, slots)
+    return verdicts.mapInArrow(by_page, "host string, digest binary, repeated binary").distinct().coalesce(tasks)
 
 
 def repeated_blocks(pages: list[list[Block]], min_run: int) -> list[list[bool]]:
@@ -110,17 +179,35 @@ def repeated_blocks(pages: list[list[Block]], min_run: int) -> list[list[bool]]:
     shared_words = np.where(own, stream.count(spread >= 2), stream.count(spread >= 1))
     slot_pages = np.bincount(np.unique((slot * len(pages) + page)[own]) // len(pages), minlength=slot.max() + 1)
     slot_share = (np.bincount(slot, shared_words * own) / np.maximum(np.bincount(slot, words * own), 1))[slot]
-    fills_template = (slot_share >= MOSTLY) & (2 * shared_words >= words) | (slot_share >= NEARLY_ALL) & ~story
-    fills_template &= slot_pages[slot] >= np.where(in_article, TEMPLATE_PAGES_IN_ARTICLE, TEMPLATE_PAGES)
 
-    def widespread(least_pages: int, least_share: float) -> np.ndarray:
-        return stream.count(spread >= max(least_pages, least_share * is_own_page.sum())) >= MOSTLY * words
+    def words_on(least_pages: float) -> np.ndarray:
+        return stream.count(spread >= least_pages)
 
-    covered = fills_template | np.where(in_article, widespread(*EVIDENCE_IN_ARTICLE), widespread(*EVIDENCE))
+    covered = _fills_template(words, shared_words, slot_share, slot_pages[slot], story, in_article)
+    covered |= _is_widespread(words, words_on, is_own_page.sum(), in_article)
     covered &= ~(in_article & np.array(headlines))
     return [flags.tolist() for flags in np.split(covered, offsets_of(sizes)[1:-1])]
 
 
+def _fills_template(
+    words: np.ndarray,
+    shared_words: np.ndarray,
+    slot_share: np.ndarray,
+    slot_pages: np.ndarray,
+    story: np.ndarray,
+    in_article: np.ndarray,
+) -> np.ndarray:
+    fills = (slot_share >= MOSTLY) & (2 * shared_words >= words) | (slot_share >= NEARLY_ALL) & ~story
+    return fills & (slot_pages >= np.where(in_article, TEMPLATE_PAGES_IN_ARTICLE, TEMPLATE_PAGES))
+
+
+def _is_widespread(words: np.ndarray, words_on: Callable, own_pages: int, in_article: np.ndarray) -> np.ndarray:
+    def widespread(least_pages: int, least_share: float) -> np.ndarray:
+        return words_on(max(least_pages, least_share * own_pages)) >= MOSTLY * words
+
+    return np.where(in_article, widespread(*EVIDENCE_IN_ARTICLE), widespread(*EVIDENCE))
+
+
 def article_blocks(blocks: list[Block], repeated: list[bool]) -> list[Block]:
     """Of a page's unique runs, those in its declared article, or else in the element that holds headline and story."""
     kept = [number for number, block in enumerate(blocks) if not (repeated[number] or block.furniture)]
@@ -187,3 +274,145 @@ class _TokenStream:
     def count(self, word_flags: np.ndarray) -> np.ndarray:
         """For each block, how many of its words are flagged."""
         return row_sums(word_flags, self._word_offsets)
+
+
+class _Shard:
+    """Some pages of a host without their text: the sizes of their blocks, and the places and hashes of their runs.
+
+    The methods are the steps of :func:`repeated_blocks`, in order, parted wherever it counts over the whole host.
+    A page is known by a hash of its prose, so that copies count once in whichever shards they lie.
+    """
+
+    def __init__(self, parsed: list[tuple], min_run: int):
+        pages, self.digests, (self.number, *_), (self.shards, *_) = zip(*parsed)
+        blocks = [block for page in pages for block in page]
+        self.min_run, self.sizes = min_run, [len(page) for page in pages]
+        contents = ("\n".join(block.text for block in page if not block.furniture).encode() for page in pages)
+        self.page = np.repeat(np.fromiter(map(xxh64_intdigest, contents), np.uint64), self.sizes)
+        self.slot = np.array([block.slot for block in blocks], np.uint64)
+        self.prose = np.array([not block.furniture for block in blocks], bool)
+        self.in_article = np.array([block.zone == ARTICLE for block in blocks], bool)
+        self.headline = np.array([block.headline for block in blocks], bool)
+        self._hash_runs([block.text for block in blocks])
+
+    def send_anchors(self) -> counts.Messages:
+        anchors = pc.unique(pa.array(self.anchors)).to_numpy()
+        return self._deal(anchors, anchors.astype(np.uint32), np.full(len(anchors), self.number, np.uint32))
+
+    def keep_candidates(self, anchors: list[np.ndarray]) -> counts.Messages:
+        """A run is unique in the host if it stands here once and no other shard has its anchor."""
+        ordered = np.sort(self.runs)
+        repeated_here = counts.is_among(self.runs, [ordered[1:][ordered[1:] == ordered[:-1]]])
+        self._keep(repeated_here | counts.is_among(self.anchors.astype(np.uint32), anchors))
+        del self.anchors
+        if len(self.words):
+            yield self.number, self
+
+    def send_runs(self) -> counts.Messages:
+        pages = self.page[self._run_blocks()]
+        rows = np.sort(np.concatenate(counts.two_owners(self.runs, pages)))
+        return self._deal(self.runs[rows], self.runs[rows], pages[rows])
+
+    def keep_shared(self, runs: list[np.ndarray]) -> counts.Messages:
+        shared = counts.is_among(self.runs, runs)
+        self.unique_words = self.words - self._count(shared)
+        self._keep(shared)
+        yield self.number, self
+
+    def send_unique_words(self) -> counts.Messages:
+        return self._deal_sums(self.slot, self.unique_words * self.prose)
+
+    def send_stories(self, story_slots: list[tuple]) -> counts.Messages:
+        parts = self._in_story_slot(story_slots), self.prose
+        return self._deal_sums(self.page, *(n * part for part in parts for n in (self.words, self.unique_words)))
+
+    def find_own_pages(self, story_slots: list[tuple], stories: list[tuple]) -> counts.Messages:
+        words, unique, prose_words, prose_unique = counts.sums_of(self.page, stories)
+        self.story = np.where(words > 0, self._in_story_slot(story_slots), self.prose)
+        self.own = np.where(words > 0, unique, prose_unique) > (1 - MOSTLY) * np.where(words > 0, words, prose_words)
+        yield self.number, self
+
+    def send_sightings(self) -> counts.Messages:
+        every_block = np.arange(len(self.words))
+        blocks = np.concatenate([self._run_blocks(), every_block, every_block])
+        keys = np.concatenate([self.runs, self._marks(), ANY_PAGE.repeat(len(self.words))])
+        keys, pages = counts.distinct_pairs(keys[self.own[blocks]], self.page[blocks][self.own[blocks]])
+        return self._deal(pages, keys, pages)
+
+    def ask_for_spreads(self) -> counts.Messages:
+        keys = np.concatenate([self.runs, self._marks(), ANY_PAGE])
+        return self._deal_sums(keys, np.zeros(len(keys)))
+
+    def send_shared_words(self, spreads: list[tuple]) -> counts.Messages:
+        [spread] = counts.sums_of(self.runs, spreads)
+        return self._deal_sums(self.slot, self._count(spread >= 2) * self.own, self.words * self.own)
+
+    def judge(self, spreads: list[tuple], slots: list[tuple]) -> counts.Messages:
+        spread, slot_pages, [own_pages] = (counts.sums_of(k, spreads)[0] for k in (self.runs, self._marks(), ANY_PAGE))
+        slot_shared, slot_words = counts.sums_of(self.slot, slots)
+
+        def words_on(least_pages: float) -> np.ndarray:
+            return self._count(spread >= least_pages)
+
+        shared_words, slot_share = np.where(self.own, words_on(2), words_on(1)), slot_shared / np.maximum(slot_words, 1)
+        covered = _fills_template(self.words, shared_words, slot_share, slot_pages, self.story, self.in_article)
+        covered |= _is_widespread(self.words, words_on, own_pages, self.in_article)
+        covered &= ~(self.in_article & self.headline)
+        flags = [page.tobytes() for page in np.split(covered, offsets_of(self.sizes)[1:-1])]
+        yield self.number, (list(self.digests), flags)
+
+    def _hash_runs(self, texts: list[str]) -> None:
+        """Hash every run of the tokens that a :class:`_TokenStream` has, but for those that reach a page's end.
+
+        A run's anchor is the least hash among its parts of just over half its length. Equal runs have equal anchors,
+        and so have most neighbours, which leaves far fewer anchors to send than runs.
+        """
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = split.values.dictionary_encode()
+        vocabulary = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        word_hashes = np.fromiter(map(xxh64_intdigest, vocabulary), np.uint64)
+        self.words = np.diff(split.offsets.to_numpy())
+        offsets = self._token_offsets()
+        tokens = np.repeat(self._marks(), np.diff(offsets))
+        tokens[ranges(offsets[:-1] + 1, self.words)] = word_hashes[coded.indices.to_numpy()]
+        page_offsets = offsets[offsets_of(self.sizes)]
+        starts = ranges(page_offsets[:-1], np.maximum(np.diff(page_offsets) - self.min_run, 0))
+        hashes = anchors = tokens
+        for depth in range(1, self.min_run):
+            hashes = hashes[:-1] * HASH_FACTOR
+            hashes ^= hashes >> 32
+            hashes += tokens[depth:]
+            anchors = hashes if 2 * depth <= self.min_run else np.minimum(anchors[:-1], anchors[1:])
+        self.runs, self.anchors, self._gaps = hashes[starts], anchors[starts], np.diff(starts, prepend=0)
+
+    def _marks(self) -> np.ndarray:
+        """The slots as keys, inverted because text outside all elements has slot 0."""
+        return ~self.slot
+
+    def _token_offsets(self) -> np.ndarray:
+        return offsets_of(np.maximum(self.words + 2, self.min_run + 1))
+
+    def _run_blocks(self) -> np.ndarray:
+        return np.searchsorted(self._token_offsets(), self._gaps.cumsum(), "right") - 1
+
+    def _in_story_slot(self, story_slots: list[tuple]) -> np.ndarray:
+        return self.prose & (self.slot == np.uint64(min(story_slots)[1]))
+
+    def _keep(self, run_flags: np.ndarray) -> None:
+        self.runs, self._gaps = self.runs[run_flags], np.diff(self._gaps.cumsum()[run_flags], prepend=0)
+
+    def _count(self, run_flags: np.ndarray) -> np.ndarray:
+        """For each block, how many of its words lie in a flagged run."""
+        offsets, starts = self._token_offsets(), self._gaps.cumsum()[run_flags]
+        opened = np.zeros(offsets[-1], np.int32)
+        opened[starts] += 1
+        opened[starts + self.min_run] -= 1
+        before = offsets_of(opened.cumsum() > 0)
+        return before[offsets[:-1] + 1 + self.words] - before[offsets[:-1] + 1]
+
+    def _deal(self, hashes: np.ndarray, *columns: np.ndarray) -> counts.Messages:
+        return counts.deal(self.number, self.shards, hashes, *columns)
+
+    def _deal_sums(self, keys: np.ndarray, *columns: np.ndarray) -> counts.Messages:
+        keys, *sums = counts.sum_by_key(keys, *columns)
+        return self._deal(keys, keys, *sums)

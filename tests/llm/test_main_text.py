@@ -1,6 +1,7 @@
 """Main text: the suffix array against brute force, and pages whose article is known."""
 
 import html
+import random
 import re
 from collections import defaultdict
 
@@ -115,6 +116,39 @@ def test_odd_rows_and_a_host_that_is_split(spark, no_broadcasts):
     assert extract_main_text(pages_frame(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("shard_bytes", [400_000, 2 << 20, 1 << 30])
+def test_heavy_pages_and_a_minority_template_are_compared_with_the_whole_host(spark, shard_bytes):
+    script, notice = f"<script>{'x' * 500_000}</script>", prose(-5, 15)
+    pages = [f"<article><p>{story(n)[0]}<p>{notice}<p>{'<p>'.join(story(n)[1:])}</article>" for n in range(1, 19)]
+    pages += [f"<div class=a>{prose(-1, 25)}</div><div class=b><p>{'<p>'.join(story(n))}</div>" for n in (19, 20)]
+    rows = [(n, f"http://heavy.example/{n}", script + page) for n, page in enumerate(pages, 1)]
+    result = extract_main_text(pages_frame(spark, rows), shard_bytes=shard_bytes).collect()
+    assert {row.page_id: row.text for row in result} == {n: "\n".join(story(n)) for n in range(1, 21)}
+
+
+@pytest.mark.parametrize(("min_run", "shard_bytes"), [(8, 300), (3, 2500)])
+def test_shards_agree_with_one_suffix_array_over_the_host(spark, min_run, shard_bytes):
+    chance, rows, expected = random.Random(min_run), [], {}
+
+    def block() -> str:
+        tag = chance.choice(["p", "p", "h1", "nav", "article", "div class=a", "b"])
+        seeds = [chance.randrange(chance.choice([2, 6, 10**6])) for _ in range(chance.randint(1, 2))]
+        return f"<{tag}>{' '.join(prose(seed, chance.choice([2, 9, 20])) for seed in seeds)}</{tag.split()[0]}>"
+
+    for host in range(40):
+        top, end = block(), block()
+        pages = [top + "".join(block() for _ in range(chance.randrange(5))) + end for _ in range(chance.randint(1, 25))]
+        pages += [chance.choice(pages) + chance.choice(["", f"<nav>{prose(n, 9)}</nav>"]) for n in range(host % 9)]
+        pages += [""] * (host % 3)
+        parsed = list(map(html_blocks, pages))
+        for page, blocks, repeated in zip(pages, parsed, repeated_blocks(parsed, min_run)):
+            text = "\n".join(kept.text for kept in article_blocks(blocks, repeated))
+            expected[len(rows)] = text, sum(len(found.text) for found, gone in zip(blocks, repeated) if gone)
+            rows.append((len(rows), f"http://h{host}.example/", page))
+    result = extract_main_text(pages_frame(spark, rows), min_run, shard_bytes).collect()
+    assert sorted((row.page_id, (row.text, row.repeated_chars)) for row in result) == list(expected.items())
+
+
 def marked_article(page: str) -> str:
     blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
     return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
