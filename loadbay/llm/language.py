@@ -120,8 +120,12 @@ def keep_identified(
 
 
 def _sample(examples: DataFrame, rows: int, chars: int) -> DataFrame:
-    """A row's turn is about its place in a random order of its language; the earliest turns are taken."""
-    sizes = examples.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()
+    """A text's turn is about its place in a random order of its language; the earliest turns are taken.
+
+    Copies share one turn and texts without a letter get none, so neither adds to the size of a language.
+    """
+    usable = examples.where(F.col("text").rlike(LETTER))
+    sizes = usable.groupBy("label").agg(F.count_distinct(F.xxhash64("text"))).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     sized = examples.join(F.broadcast(local_frame(examples.sparkSession, sizes, "label string, size bigint")), "label")

@@ -90,6 +90,15 @@ def test_a_rare_language_has_its_share_of_a_small_sample(spark):
     assert fit(spark, rows, sample_rows=40, updates=1).languages == ("aa", "cc")
 
 
+@pytest.mark.parametrize("filler", [[prose(1, 5, "cc")] * 5000, list(map(str, range(5000)))], ids=["copies", "numbers"])
+def test_copies_and_texts_without_a_letter_take_nothing_from_a_rare_language(spark, filler):
+    rows = [(prose(number, 5), "aa") for number in range(200)] + [(prose(number, 5, "cc"), "cc") for number in range(5)]
+    plain = fit(spark, rows, sample_rows=40, updates=3)
+    filled = fit(spark, rows + [(text, "cc") for text in filler], sample_rows=40, updates=3)
+    assert filled.languages == ("aa", "cc")
+    assert all(map(np.array_equal, plain.network, filled.network))
+
+
 def test_one_language_or_none_to_learn_from(spark):
     assert predict(spark, fit(spark, LABELLED[:1]), ["verein"]) == [("aa", 1.0)]
     nothing = fit(spark, [])
