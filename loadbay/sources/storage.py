@@ -94,16 +94,6 @@ class Bucket:
         finally:
             stream.close()
 
-    def copy_rest(self, key: str, start: int, new_key: str) -> None:
-        """Stream an object's bytes from ``start`` on into a new object. This runs in one thread."""
-        source = self._files.open(self._hadoop_path(self.path(key)))
-        try:
-            source.seek(start)
-            target = self._files.create(self._hadoop_path(self.path(new_key)), False)
-            self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, READ_BYTES, True)
-        finally:
-            source.close()
-
     def publish(self, draft: str, key: str) -> None:
         """Give a folder that the caller has just written its final key, which must be free."""
         if self.exists(key) or not self._files.rename(*(self._hadoop_path(self.path(k)) for k in (draft, key))):

@@ -93,6 +93,35 @@ def test_the_archive_keeps_every_byte(landing, bucket, small_splits, parts):
     assert landing.measure(["archive/copy", f"{JOB.folder}a.txt"]) == [(len(original), zlib.crc32(original))] * 2
 
 
+@pytest.mark.parametrize(("line_end", "last_line"), [("\r", ""), ("\r\n", "x" * 70_000)], ids=["CR", "long open line"])
+def test_tasks_copy_a_file_with_no_line_feed_near_its_end(landing, bucket, configure, monkeypatch, line_end, last_line):
+    configure("spark.sql.files.maxPartitionBytes", 10_001)
+    content = "".join(f"{number:05d}{line_end}" for number in range(30_000)) + last_line
+    deliver(bucket, JOB.folder + "a.txt", content)
+    read, seen = landing.bucket.read, []
+    monkeypatch.setattr(landing.bucket, "read", lambda *where: seen.append(read(*where)) or seen[-1])
+    landing.archive(*landing.candidates(JOB), JOB.folder + "copy.txt")
+    assert sum(map(len, seen)) < len(content) / 2
+    pieces = sorted((bucket / JOB.folder / "copy.txt").rglob("part-*"))
+    assert len(pieces) > 10
+    assert b"".join(piece.read_bytes() for piece in pieces) == content.encode()
+    original, copy = landing.candidates(JOB)
+    assert rows_of(landing.read_text(copy)) == rows_of(landing.read_text(original))
+
+
+def test_tasks_copy_compressed_parts_so_that_they_still_unpack(spark, landing, bucket):
+    for number in range(2):
+        deliver(bucket, f"{JOB.folder}a.txt/{number}.gz", gzip.compress(b"line %d\n" % number))
+    deliver(bucket, JOB.folder + "a.txt/_SUCCESS", "")
+    (file,) = landing.candidates(JOB)
+    scheduler = spark._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    landing.archive(file, JOB.folder + "copy.txt")
+    assert scheduler.numTotalJobs() > jobs_before
+    texts = [rows_of(landing.read_text(file)) for file in landing.candidates(JOB)]
+    assert texts == [{("line 0",): 1, ("line 1",): 1}] * 2
+
+
 def test_lines_are_not_numbered_by_splits_that_have_changed(landing, bucket, configure):
     deliver(bucket, JOB.folder + "one.txt", ["line"] * 400)
     lines = landing.read_lines(landing.candidates(JOB))
