@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from types import SimpleNamespace
 
 import pytest
@@ -129,6 +130,47 @@ def test_only_thinly_spread_slices_are_gathered_before_the_write(spark, warehous
     assert files == {"main": tasks, **{f"stray{number}": 1 for number in range(40)}}
 
 
+def test_slices_that_fill_ample_files_are_not_shuffled_however_many_a_task_holds(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    write = plan_write(spark.range(0, 36 * 20_000 * tasks, 1, tasks).selectExpr("id", f"string(id % 36) AS {SLICE}"))
+    assert write.sizes == {str(number): 20_000 * tasks for number in range(36)}
+    assert "Exchange" not in physical_plan(write.rows)
+
+
+@pytest.mark.parametrize("slices", [5, 70])
+def test_mixed_slices_are_written_without_sorting_all_rows_first(spark, warehouse, monkeypatch, slices):
+    plans, run_sql = [], spark.sql
+
+    def recorded(statement, **arguments):
+        result = run_sql(statement, **arguments)
+        plans.append(physical_plan(result))
+        return result
+
+    monkeypatch.setattr(spark, "sql", recorded)
+    rows = spark.range(0, ROWS, 1, 2).selectExpr("id", f"string(id % {slices}) AS {SLICE}")
+    table = SlicedTable(spark, warehouse.name("mixed"))
+    table.overwrite(rows)
+    (write,) = [plan for plan in plans if "WriteFiles" in plan]
+    assert "Sort " not in write
+    assert rows_of(table.scan()) == rows_of(rows) and len(table.scan().inputFiles()) == 2 * slices
+    assert spark.conf.get(session.OPEN_FILES, None) is None
+
+
+def test_a_held_setting_is_shared_by_threads_and_put_back_even_after_a_failure(spark, configure):
+    def seen(value: int) -> str:
+        with session.held_setting(spark, session.OPEN_FILES, value):
+            return spark.conf.get(session.OPEN_FILES)
+
+    configure(session.OPEN_FILES, 3)
+    with ThreadPoolExecutor() as pool, pytest.raises(InterruptedError):
+        with session.held_setting(spark, session.OPEN_FILES, 8):
+            other = pool.submit(seen, 0)
+            assert pool.submit(seen, 8).result(timeout=60) == "8"
+            assert wait([other], timeout=0.2).not_done and spark.conf.get(session.OPEN_FILES) == "8"
+            raise InterruptedError
+    assert other.result() == "0" and spark.conf.get(session.OPEN_FILES) == "3"
+
+
 def test_a_strict_load_of_one_file_does_not_parse_the_others(spark, datasets, monkeypatch):
     writes = []
     monkeypatch.setattr(SlicedTable, "overwrite", lambda _, rows: writes.append(physical_plan(rows)))
