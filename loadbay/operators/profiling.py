@@ -1,5 +1,6 @@
 """Checks of a table's contents: repeated rows and column profiles."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,26 @@ from pyspark.sql.types import StringType, StructField
 
 from loadbay.functions.text import column, quoted
 from loadbay.functions.values import TOTAL
+from loadbay.operators.joins import join_lookup
+
+# Equal values of these types have no common hash: Spark refuses to hash maps, and hashes collated text by its bytes.
+UNHASHABLE = re.compile(r"\bmap<| collate ")
 
 
 def duplicates(rows: DataFrame, content: Sequence[str], fee_column: str) -> DataFrame:
-    """One row per content that occurs more than once, with its ``copies`` and the fee that the extra ones add."""
+    """One row per content that occurs more than once, with its ``copies`` and the fee that the extra ones add.
+
+    Most rows are unique, so only their 64-bit digests are counted at first. The rows whose digest repeats are then
+    grouped by their values, so that a collision changes nothing. ``rows`` are read more than once, and should come
+    from a stored table.
+    """
+    contents = rows.select(*content)
+    hashed = [column(field.name) for field in contents.schema if not UNHASHABLE.search(field.dataType.simpleString())]
+    digested = contents.withColumn("_digest", F.xxhash64(*hashed))
+    shared = digested.groupBy("_digest").count().where(F.col("count") > 1).select("_digest")
+    candidates = join_lookup(digested, shared, ["_digest"], "left_semi")
     excess = F.col(fee_column) * (F.col("copies") - 1).cast("decimal(19,0)")
-    repeated = rows.groupBy(*content).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    repeated = candidates.groupBy(*content).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     return repeated.withColumn("excess_fee", excess.cast(TOTAL))
 
 

@@ -13,6 +13,7 @@ from loadbay import FIXED_WIDTH, Dataset, session
 from loadbay.jobs.backlog import load_strictly
 from loadbay.operators.fixed_width import cut_lines
 from loadbay.operators.joins import BROADCAST_BYTES, join_lookup
+from loadbay.operators.profiling import duplicates
 from loadbay.operators.ranking import number_within
 from loadbay.plans import extracts, fixed_width, months, sales, streams
 from loadbay.plans.feeds import BACKLOG, BILLING
@@ -192,5 +193,39 @@ def test_replaced_months_reach_the_scan_as_date_ranges(spark, datasets):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(transactiondate", plan)
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that the exchanges of a finished plan have written."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_only_repeated_rows_are_grouped_by_their_whole_content(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, ROWS, 1, 4).selectExpr("string(if(id % 2 = 0, 0, id)) AS member", "1.50 AS fee")
+    found = duplicates(rows, rows.columns, "fee")
+    assert rows_of(found) == {("0", 1.5, ROWS // 2, 1.5 * (ROWS // 2 - 1)): 1}
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10_000, -1])
+def test_rows_that_share_only_their_digest_are_not_duplicates(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    values = [("a", None, 2), (None, "a", 2), (None, "b", 2), *[("b", None, 2)] * 3, *[(None, None, None)] * 2]
+    rows = session.local_frame(spark, values, "club string, agent string, fee int")
+    assert rows.select(F.xxhash64(*rows.columns)).distinct().count() == 3
+    assert rows_of(duplicates(rows, rows.columns, "fee")) == {("b", None, 2, 3, 4): 1, (None, None, None, 2, None): 1}
+
+
+def test_duplicates_are_found_among_equal_values_whose_bytes_differ(spark):
+    rows = spark.range(2).selectExpr(
+        "if(id = 0, 'a', 'A') COLLATE UTF8_LCASE AS club",
+        "if(id = 0, map(1, 1, 2, 2), map(2, 2, 1, 1)) AS options",
+        "double(if(id = 0, '0.0', '-0.0')) AS share",
+        "2 AS fee",
+    )
+    assert rows_of(duplicates(rows, rows.columns, "fee").select("copies", "excess_fee")) == {(2, 2): 1}
+
+
 def test_top_agents_are_limited_before_the_ranking_shuffle(spark, datasets):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(sales.top_agents(spark, datasets["generated"])))
