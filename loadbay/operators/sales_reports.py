office_sales_rollup: shuffle each sale once, without its measures

Symptom: The report shuffled more than three times the bytes of the sales table.
Evidence: Grouping by member and office merged only 1,791,161 sales to 1,729,881 rows, which were shuffled for that grouping (54 MB) and again for the window by member (54 MB).
Fix: Counts and fees are summed by office at the scan. Only member, month and office go to the window, in one shuffle whose task count grows with the table. Hot members still have their repeats merged first, and nothing is broadcast.
Effect: at 1 GB of input CPU 330 -> 255 s, shuffle 1.14 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.49 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 336 -> 72 MB; at 6 GB of input CPU 1138 -> 745 s, shuffle 6.80 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 2.96 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 339 -> 298 s, shuffle 1.14 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.49 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 336 -> 72 MB.

@@ -1,14 +1,16 @@
-"""Reports on the sales table. Each aggregates before it shuffles, so a hot club, agent or member does no harm."""
+"""Reports on the sales table. A hot club, agent or member does no harm: its rows merge before they are shuffled."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import month_key
 from loadbay.functions.values import total
+from loadbay.operators.joins import HOT_BUCKET_FACTOR, KEY_BUCKETS
 from loadbay.specs.sales import FLAGS
 
 OFFICE_LEVELS = ("month", "clubno", "salesregion", "officeno")
 LATEST_COLUMNS = ("transtype", "clubno", "agentid", "arindicator")
+SORTED_ROWS_PER_TASK = 500_000
 
 
 def monthly_totals(sales: DataFrame, *group: str) -> DataFrame:
@@ -31,31 +33,31 @@ def office_rollup(sales: DataFrame) -> DataFrame:
 
     A plain rollup with a distinct count would shuffle every sale once per depth. Here each member's offices are put in
     order instead, and the member counts for a group in the first office of that group. Then members add up like the
-    other measures. A member's window has at most one row per office and month, however many sales there are. The grand
-    total is there even without any sales.
+    other measures, which are summed by office where they are read. The grand total is there even without any sales.
     """
+    totals = sales.groupBy(_month(), *OFFICE_LEVELS[1:]).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("transtype").rlike(r"(?i)\ANEW\z")).alias("new_rows"),
+        F.sum("adminfee").alias("fee"),
+    )
     depths = range(len(OFFICE_LEVELS) + 1)
     in_order = Window.partitionBy("memberno").orderBy(*OFFICE_LEVELS)
     first_from = F.when(F.row_number().over(in_order) == 1, 0)
     for depth, level in enumerate(OFFICE_LEVELS, start=1):
         first_from = first_from.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), depth)
-    sums = [F.sum(name).alias(name) for name in ("row_count", "new_rows")]
-    offices = (
-        sales.groupBy("memberno", _month(), *OFFICE_LEVELS[1:])
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("transtype").rlike(r"(?i)\ANEW\z")).alias("new_rows"),
-            F.sum("adminfee").alias("fee"),
-        )
-        .withColumn("first_from", F.when(F.col("memberno").isNotNull(), first_from).otherwise(len(depths)))
-        .groupBy(*OFFICE_LEVELS, "first_from")
-        .agg(*sums, F.count("*").alias("members"), F.sum("fee").alias("fee"))
+    first_visits = (
+        _offices_by_member(sales)
+        .withColumn("first_from", first_from)
+        .groupBy(*OFFICE_LEVELS)
+        .agg(*(F.count_if(F.col("first_from") <= depth).alias(f"members_{depth}") for depth in depths))
     )
-    members = F.array(*[F.sum(F.when(F.col("first_from") <= depth, F.col("members")).otherwise(0)) for depth in depths])
+    sums = [F.sum(name).alias(name) for name in ("row_count", "new_rows")]
+    members = F.array(*[F.coalesce(F.sum(f"members_{depth}"), F.lit(0)) for depth in depths])
     own_depth = (len(OFFICE_LEVELS) - F.bit_count(F.grouping_id())).cast("int")
     zeros = sales.sparkSession.range(0, 1, 1, 1).selectExpr("0L AS row_count", "0L AS new_rows")
     return (
-        offices.unionByName(zeros, allowMissingColumns=True)
+        totals.unionByName(first_visits, allowMissingColumns=True)
+        .unionByName(zeros, allowMissingColumns=True)
         .rollup(*OFFICE_LEVELS)
         .agg(own_depth.alias("depth"), *sums, members[own_depth].alias("members"), total("fee").alias("fee_total"))
         .where((F.col("row_count") > 0) | (F.col("depth") == 0))
@@ -63,6 +65,22 @@ def office_rollup(sales: DataFrame) -> DataFrame:
     )
 
 
+def _offices_by_member(sales: DataFrame) -> DataFrame:
+    """The months and offices in which each member has sales, some of them repeated, partitioned by member.
+
+    Dropping the repeats takes a shuffle of its own, which pays only for hot members, such as a placeholder number.
+    These are found by counting the sales in a fixed number of hash buckets, and keep one row per office and month.
+    """
+    visits = _with_values(sales, "memberno").select(_month(), *OFFICE_LEVELS[1:], "memberno")
+    bucket = F.pmod(F.xxhash64("memberno"), F.lit(KEY_BUCKETS)).cast("int")
+    sizes = dict(visits.groupBy(bucket).count().collect())
+    rows = sum(sizes.values())
+    fair_size = min(HOT_BUCKET_FACTOR * rows / KEY_BUCKETS, rows / KEY_BUCKETS + SORTED_ROWS_PER_TASK)
+    crowded = bucket.isin([number for number, size in sizes.items() if size > fair_size])
+    tasks = max(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // SORTED_ROWS_PER_TASK + 1)
+    return visits.where(~crowded).union(visits.where(crowded).distinct()).repartition(tasks, "memberno")
+
+
 def flag_mix(sales: DataFrame) -> DataFrame:
     """How often each flag was set per campaign and channel. Rows merge by their flag pattern before the unpivot."""
     group = ["campaigncode", "agenttype"]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadbay import FIXED_WIDTH, Dataset, session
 from loadbay.jobs.backlog import load_strictly
+from loadbay.operators import sales_reports
 from loadbay.operators.fixed_width import cut_lines
 from loadbay.operators.joins import BROADCAST_BYTES, join_lookup
 from loadbay.operators.profiling import duplicates
@@ -229,3 +230,47 @@ def test_duplicates_are_found_among_equal_values_whose_bytes_differ(spark):
 
 def test_top_agents_are_limited_before_the_ranking_shuffle(spark, datasets):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(sales.top_agents(spark, datasets["generated"])))
+
+
+def office_sales(spark, member: str, rows: int = ROWS):
+    """Sales in a few months and offices, with nulls in every column but the given member number."""
+    return spark.range(0, rows, 1, 4).selectExpr(
+        f"string({member}) AS memberno",
+        "make_date(2025, nullif(id % 3, 0), 1 + id % 28) AS transactiondate",
+        "if(id % 5 = 0, NULL, '004') AS clubno",
+        "if(id % 7 = 0, NULL, '') AS salesregion",
+        "if(id % 11 = 0, NULL, '01') AS officeno",
+        "get(array('NEW', 'new', 'RENEW'), int(id % 4)) AS transtype",
+        "CAST(nullif(id % 13, 0) / 4 AS decimal(18,2)) AS adminfee",
+    )
+
+
+@pytest.mark.parametrize(("member", "share"), [("id", 1), ("if(id % 2 = 0, 0, id)", 0.5), ("NULL", 0)])
+def test_the_office_rollup_shuffles_a_sale_once_unless_its_member_is_hot_or_null(spark, configure, member, share):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = 10 * ROWS
+    report = sales_reports.office_rollup(office_sales(spark, member, rows))
+    assert [row.row_count for row in report.collect() if row.depth == 0] == [rows]
+    assert shuffled_rows(report._jdf.queryExecution().executedPlan()) < (share + 0.05) * rows
+
+
+def test_the_office_rollup_takes_more_tasks_for_more_sales(spark, monkeypatch):
+    monkeypatch.setattr(sales_reports, "SORTED_ROWS_PER_TASK", ROWS // 20)
+    plan = physical_plan(sales_reports.office_rollup(office_sales(spark, "id")))
+    assert re.findall(r"hashpartitioning\(memberno#\d+, (\d+)\)", plan) == ["21"]
+
+
+@pytest.mark.parametrize("member", ["CASE id % 8 WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id % 1900) END", "NULL"])
+def test_the_office_rollup_equals_a_plain_rollup_on_nulls_repeated_rows_and_a_hot_member(spark, member):
+    rows = office_sales(spark, member).union(office_sales(spark, member, ROWS // 2))
+    levels = sales_reports.OFFICE_LEVELS
+    measures = ["count(*)", "count_if(upper(transtype) = 'NEW')", "count(DISTINCT memberno)", "nvl(sum(adminfee), 0)"]
+    plain = rows.withColumn("month", F.date_format("transactiondate", "yyyyMM")).rollup(*levels)
+    expected = plain.agg(len(levels) - F.bit_count(F.grouping_id()), *map(F.expr, measures))
+    report = sales_reports.office_rollup(rows).select(*levels, "depth", "row_count", "new_rows", "members", "fee_total")
+    assert rows_of(report) == rows_of(expected)
+
+
+def test_the_office_rollup_of_no_sales_is_a_grand_total_of_zeros(spark):
+    report = sales_reports.office_rollup(office_sales(spark, "id", 0))
+    assert rows_of(report) == {(0, None, None, None, None, 0, 0, 0, 0): 1}
