@@ -36,13 +36,10 @@ def receive(work: Callable[..., Messages], tasks: int, first: DataFrame, *others
     """The messages that ``work`` sends when it is given, for one receiver in ``first``, a list from each frame."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        sent = []
-        if left.num_rows:
-            inboxes = [left, *(right.filter(pc.field("inbox") == number) for number in range(count))]
-            sent = [(to, pack(value)) for to, value in work(*(list(map(unpack, box["content"])) for box in inboxes))]
-        hosts = pa.array(left["host"][:1].to_pylist() * len(sent), pa.string())
-        shards, contents = pa.array([m[0] for m in sent], pa.int64()), pa.array([m[1] for m in sent], pa.binary())
-        return pa.table({"host": hosts, "shard": shards, "content": contents})
+        if not left.num_rows:
+            return _message_rows("", iter([]))
+        inboxes = [left, *(right.filter(pc.field("inbox") == number) for number in range(count))]
+        return _message_rows(left["host"][0].as_py(), work(*(list(map(unpack, box["content"])) for box in inboxes)))
 
     count, groups = len(others), first.groupBy("host", "shard")
     if not others:
@@ -52,6 +49,17 @@ def receive(work: Callable[..., Messages], tasks: int, first: DataFrame, *others
     return groups.cogroup(rest).applyInArrow(run, MESSAGES).coalesce(tasks)
 
 
+def visit(work: Callable[..., Messages], messages: DataFrame) -> DataFrame:
+    """The messages that ``work`` sends when it is given each message alone, which takes no shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for host, content in zip(batch["host"].to_pylist(), batch["content"]):
+                yield from _message_rows(host, work(unpack(content))).to_batches()
+
+    return messages.mapInArrow(run, MESSAGES)
+
+
 def settle(messages: DataFrame) -> DataFrame:
     """Store messages, and free the shuffles that were made for them, which would else wait for a garbage collection."""
     stored = materialize(messages)
@@ -62,9 +70,13 @@ def settle(messages: DataFrame) -> DataFrame:
     return stored
 
 
+def bucket_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> 32) % -(-shards // SHARDS_PER_BUCKET)).astype(np.min_scalar_type(shards))
+
+
 def deal(sender: int | None, shards: int, hashes: np.ndarray, *columns: np.ndarray) -> Messages:
     """Send each row of the columns to the bucket of its hash. Without a sender, no answer comes."""
-    buckets = (hashes >> 32) % -(-shards // SHARDS_PER_BUCKET)
+    buckets = bucket_of(hashes, shards)
     order = np.argsort(buckets, kind="stable")
     for rows in np.split(order, np.flatnonzero(run_starts(buckets[order])))[1:]:
         yield int(buckets[rows[0]]), (sender, shards, *(values[rows] for values in columns))
@@ -93,6 +105,13 @@ def distinct_pairs(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     return keys[kept], owners[kept]
 
 
+def fingerprints(numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each number from 0 on, one hash for all of its hashes: their sum, which no order or grouping changes."""
+    sums = np.zeros(numbers.max(initial=-1) + 1, np.uint64)
+    np.add.at(sums, numbers, hashes)
+    return sums
+
+
 def answer_shared(messages: list[tuple]) -> Messages:
     """From keys and their owners, tell each sender which of its keys have several owners."""
     keys, owners = _columns(messages)
@@ -102,6 +121,20 @@ def answer_shared(messages: list[tuple]) -> Messages:
         shared = shared[len(asked) :]
 
 
+def answer_owners(messages: list[tuple]) -> Messages:
+    """Tell each sender, in the order of its keys, a fingerprint of all their owners, or 0 where there is just one.
+
+    With each key come the fingerprint of the owners that its sender knows, and whether these are several.
+    """
+    keys, owners, several = _columns(messages)
+    shared = is_among(keys, [keys[several], keys[two_owners(keys, owners)[1]]])
+    numbers = np.unique(keys, return_inverse=True)[1]
+    answers = np.where(shared, fingerprints(numbers, owners)[numbers] | 1, 0)
+    for sender, shards, asked, *_ in messages:
+        yield sender, (int(bucket_of(asked[0], shards)), answers[: len(asked)])
+        answers = answers[len(asked) :]
+
+
 def answer_sums(messages: list[tuple]) -> Messages:
     """From keys and columns of numbers, tell each sender the sums for its keys."""
     keys, *sums = sum_by_key(*_columns(messages))
@@ -132,5 +165,18 @@ def sums_of(keys: np.ndarray, answers: list[tuple]) -> list[np.ndarray]:
     return [values[rows] for values in sums]
 
 
+def owners_of(buckets: np.ndarray, answers: list[tuple]) -> np.ndarray:
+    """What :func:`answer_owners` has sent, for keys that were dealt to these buckets."""
+    owners = np.zeros(len(buckets), np.uint64)
+    owners[np.argsort(buckets, kind="stable")] = np.concatenate([owners[:0], *(found for _, found in sorted(answers))])
+    return owners
+
+
+def _message_rows(host: str, messages: Messages) -> pa.Table:
+    sent = [(to, pack(value)) for to, value in messages]
+    shards, contents = pa.array([m[0] for m in sent], pa.int64()), pa.array([m[1] for m in sent], pa.binary())
+    return pa.table({"host": pa.array([host] * len(sent), pa.string()), "shard": shards, "content": contents})
+
+
 def _columns(messages: list[tuple]) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*(message[2:] for message in messages))]

@@ -149,6 +149,50 @@ def test_shards_agree_with_one_suffix_array_over_the_host(spark, min_run, shard_
     assert sorted((row.page_id, (row.text, row.repeated_chars)) for row in result) == list(expected.items())
 
 
+@pytest.mark.parametrize("shard_bytes", [700, 6000])
+def test_shards_change_nothing_for_nulls_repeated_rows_and_scattered_copies(spark, shard_bytes):
+    rows = [(n, f"http://a.example/{n}", unlabelled_page(n, story(n))) for n in range(1, 16)]
+    rows += [(n, f"http://a.example/{n}", rows[0][2] + f"<nav>{prose(n, 9)}</nav>") for n in range(20, 36)]
+    rows += [*rows[:4], (None, *rows[4][1:]), (5, None, rows[5][2]), (None, None, None)]
+    rows += [(n, f"http://{host}.example/", page) for n in range(6) for host in "ab" for page in (None, "")]
+    rows += [(n, "http://c.example/", f"<p>{prose(n, 200)}") for n in range(6)]
+    pages = pages_frame(spark, rows)
+    whole = rows_of(extract_main_text(pages))
+    assert whole.total() == len(rows) and rows_of(extract_main_text(pages, shard_bytes=shard_bytes)) == whole
+
+
+@pytest.fixture
+def shuffled_bytes(spark, configure, monkeypatch):
+    """Extract the pages of one host, and tell what all exchanges wrote, those before a checkpoint included."""
+    configure("spark.sql.adaptive.enabled", "false")
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recorded(rows):
+        stored.append(rows)
+        return checkpoint(rows)
+
+    def written(plan) -> int:
+        own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(written(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    def measure(pages: list[str], shard_bytes: int) -> int:
+        stored.clear()
+        rows = pages_frame(spark, [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)])
+        result = extract_main_text(rows.coalesce(2), shard_bytes=shard_bytes)
+        assert len(result.collect()) == len(pages)
+        return sum(written(frame._jdf.queryExecution().executedPlan()) for frame in [*stored, result])
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return measure
+
+
+def test_shared_passages_are_not_shuffled_run_by_run_in_every_step(shuffled_bytes):
+    words, hash_bytes = 3000, 8
+    pages = [f"<p>{prose(n // 2, words)}<p>edition {n}" for n in range(60)]
+    assert shuffled_bytes(pages, 150_000) < 3 * hash_bytes * words * len(pages)
+
+
 def marked_article(page: str) -> str:
     blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
     return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
