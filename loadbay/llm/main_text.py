@@ -7,13 +7,14 @@ hardly ever holds anything new. Of the unique runs, those go too that the markup
 no repeat can expose a reader's comment, or the menu of a host with a single page.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -80,19 +81,22 @@ def extract_main_text(
     tasks = task_count(spark, hosts.agg(F.sum("bytes")).first()[0] or 0, BYTES_PER_TASK)
 
     def extract(group: pa.Table) -> pa.Table:
-        parsed = [html_blocks(html.as_py()) for html in group["html"]]
+        parsed, ids, urls = zip(*chain.from_iterable(map(counts.unpack, group["content"])))
         if group["host"][0].as_py():
-            repeated = repeated_blocks(parsed, min_run)
+            repeated = repeated_blocks(list(parsed), min_run)
         else:
             repeated = [[False] * len(blocks) for blocks in parsed]
-        return _main_texts(group, zip(parsed, repeated))
+        names = pa.table({"page_id": pa.array(ids, pa.int64()), "url": pa.array(urls, pa.binary()).view(pa.string())})
+        return _main_texts(names, zip(parsed, repeated))
 
     def extract_judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parsed = (html_blocks(html.as_py()) for html in batch["html"])
             yield from _main_texts(batch, zip(parsed, batch["repeated"].fill_null(b"").to_pylist())).to_batches()
 
-    texts = dealt.where(~is_split).groupBy("host", "shard").applyInArrow(extract, MAIN_TEXTS).coalesce(tasks)
+    # A URL travels as bytes, so that it comes back unchanged even if it is not valid UTF-8.
+    whole = _send_pages(dealt.where(~is_split), tasks, "page_id", F.col("url").cast("binary"))
+    texts = whole.groupBy("host", "shard").applyInArrow(extract, MAIN_TEXTS).coalesce(tasks)
     if large_hosts.where(is_split).isEmpty():
         return texts
     split = dealt.where(is_split).withColumn("digest", F.unhex(F.md5("html")))
@@ -110,18 +114,32 @@ def _main_texts(rows: pa.Table | pa.RecordBatch, pages: Iterator[tuple[list[Bloc
     return pa.table({"page_id": rows["page_id"], "url": rows["url"], **found})
 
 
+def _send_pages(pages: DataFrame, tasks: int, *columns: Column | str) -> DataFrame:
+    """Messages that bring each shard lists of its pages, every page as its blocks and its values in ``columns``.
+
+    Markup and scripts are not shuffled, and the pages that a batch has for one shard are compressed together.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_shard = defaultdict(list)
+            for html, host, shard, *values in zip(batch["html"], *batch.drop_columns("html").to_pydict().values()):
+                by_shard[host, shard].append((html, values))
+            parsed = ([(html_blocks(html.as_py()), *values) for html, values in rows] for rows in by_shard.values())
+            if by_shard:
+                hosts, shards = zip(*by_shard)
+                yield pa.record_batch({"host": hosts, "shard": shards, "content": list(map(counts.pack, parsed))})
+
+    return pages.select("html", "host", "shard", *columns).coalesce(tasks).mapInArrow(parse, counts.MESSAGES)
+
+
 def _repeated_across_shards(pages: DataFrame, min_run: int, tasks: int) -> DataFrame:
     """What :func:`repeated_blocks` finds in whole hosts, as a byte per block for each ``host`` and ``digest``."""
 
-    @F.arrow_udf("binary")
-    def parse(html: pa.Array, digest: pa.Array, shard: pa.Array, shards: pa.Array) -> pa.Array:
-        rows = zip(html, digest.to_pylist(), shard.to_pylist(), shards.to_pylist())
-        return pa.array([counts.pack((html_blocks(page.as_py()), *rest)) for page, *rest in rows], pa.binary())
-
-    def send_anchors(parsed: list[tuple]) -> counts.Messages:
+    def send_anchors(parsed: list[list[tuple]]) -> counts.Messages:
         return _Shard(parsed, min_run).send_anchors()
 
-    def keep_candidates(parsed: list[tuple], anchors: list[np.ndarray]) -> counts.Messages:
+    def keep_candidates(parsed: list[list[tuple]], anchors: list[np.ndarray]) -> counts.Messages:
         return _Shard(parsed, min_run).keep_candidates(anchors)
 
     def step(method: Callable, shards: DataFrame, *answers: DataFrame) -> DataFrame:
@@ -137,8 +155,7 @@ def _repeated_across_shards(pages: DataFrame, min_run: int, tasks: int) -> DataF
             for host, (digests, flags) in zip(batch["host"], map(counts.unpack, batch["content"])):
                 yield pa.record_batch({"host": pa.repeat(host, len(flags)), "digest": digests, "repeated": flags})
 
-    content = parse("html", "digest", "shard", "shards").alias("content")
-    parsed = pages.coalesce(tasks).select("host", "shard", content)
+    parsed = _send_pages(pages, tasks, "digest", F.col("shard").alias("number"), "shards")
     anchors = merge(counts.answer_shared, merge(send_anchors, parsed))
     shards = counts.settle(counts.receive(keep_candidates, tasks, parsed, anchors))
 
@@ -285,8 +302,8 @@ class _Shard:
     A page is known by a hash of its prose, so that copies count once in whichever shards they lie.
     """
 
-    def __init__(self, parsed: list[tuple], min_run: int):
-        pages, self.digests, (self.number, *_), (self.shards, *_) = zip(*parsed)
+    def __init__(self, parsed: list[list[tuple]], min_run: int):
+        pages, self.digests, (self.number, *_), (self.shards, *_) = zip(*chain.from_iterable(parsed))
         blocks = [block for page in pages for block in page]
         self.min_run, self.sizes = min_run, [len(page) for page in pages]
         contents = ("\n".join(block.text for block in page if not block.furniture).encode() for page in pages)

@@ -25,7 +25,7 @@ Messages = Iterator[tuple[int, object]]
 
 
 def pack(value: object) -> bytes:
-    return zstandard.compress(pickle.dumps(value), 1)
+    return zstandard.compress(pickle.dumps(value))
 
 
 def unpack(content: pa.Scalar) -> object:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loadbay.llm import queries
 from loadbay.llm.html_blocks import html_blocks
@@ -161,6 +162,14 @@ def test_shards_change_nothing_for_nulls_repeated_rows_and_scattered_copies(spar
     assert whole.total() == len(rows) and rows_of(extract_main_text(pages, shard_bytes=shard_bytes)) == whole
 
 
+def test_bytes_that_are_not_utf8_stay_in_urls_and_are_replaced_in_texts(spark):
+    # The corrupted bytes are made up for this test.
+    rows = [(1, b"http://a.example/\xff", b"<p>a\xff"), (2, b"http://\xfe/", b"<p>b"), (None, None, None)]
+    pages = local_frame(spark, rows, "page_id bigint, url binary, html binary")
+    result = extract_main_text(pages).select("page_id", F.col("url").cast("binary"), "text")
+    assert rows_of(result) == {(*row[:2], text): 1 for row, text in zip(rows, ["a\N{REPLACEMENT CHARACTER}", "b", ""])}
+
+
 @pytest.fixture
 def shuffled_bytes(spark, configure, monkeypatch):
     """Extract the pages of one host, and tell what all exchanges wrote, those before a checkpoint included."""
@@ -193,6 +202,12 @@ def test_shared_passages_are_not_shuffled_run_by_run_in_every_step(shuffled_byte
     assert shuffled_bytes(pages, 150_000) < 3 * hash_bytes * words * len(pages)
 
 
+def test_a_small_host_shuffles_neither_its_scripts_nor_its_template_for_every_page(shuffled_bytes):
+    scripts, template = [prose(n, 500) for n in range(1, 61)], prose(0, 500)
+    pages = [f"<script>{script}</script><div>{template}</div><p>{n}" for n, script in enumerate(scripts)]
+    assert shuffled_bytes(pages, 2 << 20) < 3 * len(template)
+
+
 def marked_article(page: str) -> str:
     blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
     return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
