@@ -315,14 +315,13 @@ class _Shard:
         self._hash_runs([block.text for block in blocks])
 
     def send_anchors(self) -> counts.Messages:
-        anchors = pc.unique(pa.array(self.anchors)).to_numpy()
-        return self._deal(anchors, anchors.astype(np.uint32), np.full(len(anchors), self.number, np.uint32))
+        return counts.deal_set(self.number, self.shards, pc.unique(pa.array(self.anchors)).to_numpy())
 
     def keep_candidates(self, anchors: list[np.ndarray]) -> counts.Messages:
         """A run is unique in the host if it stands here once and no other shard has its anchor."""
         ordered = np.sort(self.runs)
         repeated_here = counts.is_among(self.runs, [ordered[1:][ordered[1:] == ordered[:-1]]])
-        self._keep(repeated_here | counts.is_among(self.anchors.astype(np.uint32), anchors))
+        self._keep(repeated_here | counts.is_among(counts.short_keys(self.anchors), list(map(counts.keys_of, anchors))))
         del self.anchors
         if len(self.words):
             yield self.number, self
@@ -393,8 +392,9 @@ class _Shard:
     def _hash_runs(self, texts: list[str]) -> None:
         """Hash every run of the tokens that a :class:`_TokenStream` has, but for those that reach a page's end.
 
-        A run's anchor is the least hash among its parts of just over half its length. Equal runs have equal anchors,
-        and so have most neighbours, which leaves far fewer anchors to send than runs.
+        A run's anchor is the hash of one of its parts of just over half its length: the place of its least token,
+        modulo the number of parts, says which (a mod-minimizer). Equal runs have equal anchors, and so have most
+        neighbours, which leaves far fewer anchors to send than runs.
         """
         split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         coded = split.values.dictionary_encode()
@@ -411,8 +411,17 @@ class _Shard:
             hashes = hashes[:-1] * HASH_FACTOR
             hashes ^= hashes >> 32
             hashes += tokens[depth:]
-            anchors = hashes if 2 * depth <= self.min_run else np.minimum(anchors[:-1], anchors[1:])
-        self.runs, self.anchors, self._gaps = hashes[starts], anchors[starts], np.diff(starts, prepend=0)
+            anchors = hashes if 2 * depth <= self.min_run else anchors
+        anchors = anchors[starts + self._least_places(tokens)[starts] % (self.min_run - self.min_run // 2)]
+        self.runs, self.anchors, self._gaps = hashes[starts], anchors, np.diff(starts, prepend=0)
+
+    def _least_places(self, tokens: np.ndarray) -> np.ndarray:
+        """For each run of the tokens, where in it the least one first stands."""
+        least, places = tokens, np.zeros(len(tokens), np.min_scalar_type(self.min_run))
+        for depth in range(1, self.min_run):
+            places = np.where(tokens[depth:] < least[:-1], depth, places[:-1])
+            least = np.minimum(least[:-1], tokens[depth:])
+        return places
 
     def _marks(self) -> np.ndarray:
         """The slots as keys, inverted because text outside all elements has slot 0."""

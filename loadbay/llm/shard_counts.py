@@ -20,6 +20,8 @@ from loadbay.session import materialize
 
 MESSAGES = "host string, shard bigint, content binary"
 SHARDS_PER_BUCKET = 4
+# Even if a bucket gets two million hashes, under 1% of them share their short key by chance.
+SHORT_KEYS = 1 << 28
 
 Messages = Iterator[tuple[int, object]]
 
@@ -82,6 +84,21 @@ def deal(sender: int | None, shards: int, hashes: np.ndarray, *columns: np.ndarr
         yield int(buckets[rows[0]]), (sender, shards, *(values[rows] for values in columns))
 
 
+def deal_set(sender: int, shards: int, hashes: np.ndarray) -> Messages:
+    """Send each bucket the set of its hashes' short keys, where mistaking a few for shared ones does no harm."""
+    for bucket, (*_, keys) in deal(sender, shards, hashes, short_keys(hashes)):
+        yield bucket, (sender, _gaps(keys))
+
+
+def short_keys(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % SHORT_KEYS).astype(np.uint32)
+
+
+def keys_of(gaps: np.ndarray) -> np.ndarray:
+    """The keys of a set that :func:`deal_set` or :func:`answer_shared` has sent."""
+    return gaps.cumsum(dtype=np.uint32)
+
+
 def is_among(keys: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     return pc.is_in(pa.array(keys), pa.array(np.concatenate([keys[:0], *sets]))).to_numpy(zero_copy_only=False)
 
@@ -113,11 +130,12 @@ def fingerprints(numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def answer_shared(messages: list[tuple]) -> Messages:
-    """From keys and their owners, tell each sender which of its keys have several owners."""
-    keys, owners = _columns(messages)
+    """From sets of keys, tell each sender which of its keys another one has too."""
+    senders, sets = zip(*((sender, keys_of(gaps)) for sender, gaps in messages))
+    keys, owners = np.concatenate(sets), np.array(senders, np.uint32).repeat(list(map(len, sets)))
     shared = is_among(keys, [keys[two_owners(keys, owners)[1]]])
-    for sender, _, asked, _ in messages:
-        yield sender, np.unique(asked[shared[: len(asked)]])
+    for sender, asked in zip(senders, sets):
+        yield sender, _gaps(asked[shared[: len(asked)]])
         shared = shared[len(asked) :]
 
 
@@ -172,6 +190,11 @@ def owners_of(buckets: np.ndarray, answers: list[tuple]) -> np.ndarray:
     return owners
 
 
+def _gaps(keys: np.ndarray) -> np.ndarray:
+    """The steps between the sorted keys, which compress where the keys would not."""
+    return np.diff(np.sort(keys), prepend=np.uint32(0))
+
+
 def _message_rows(host: str, messages: Messages) -> pa.Table:
     sent = [(to, pack(value)) for to, value in messages]
     shards, contents = pa.array([m[0] for m in sent], pa.int64()), pa.array([m[1] for m in sent], pa.binary())

@@ -127,7 +127,7 @@ def test_heavy_pages_and_a_minority_template_are_compared_with_the_whole_host(sp
     assert {row.page_id: row.text for row in result} == {n: "\n".join(story(n)) for n in range(1, 21)}
 
 
-@pytest.mark.parametrize(("min_run", "shard_bytes"), [(8, 300), (3, 2500)])
+@pytest.mark.parametrize(("min_run", "shard_bytes"), [(8, 300), (3, 2500), (1, 2500)])
 def test_shards_agree_with_one_suffix_array_over_the_host(spark, min_run, shard_bytes):
     chance, rows, expected = random.Random(min_run), [], {}
 
@@ -208,6 +208,12 @@ def test_a_small_host_shuffles_neither_its_scripts_nor_its_template_for_every_pa
     assert shuffled_bytes(pages, 2 << 20) < 3 * len(template)
 
 
+def test_a_large_host_shuffles_under_a_byte_per_word_to_learn_that_its_text_is_unique(shuffled_bytes):
+    words = 10_000
+    pages = [f"<p>{' '.join(map(str, random.Random(n).choices(range(1000), k=words)))}" for n in range(60)]
+    assert shuffled_bytes(pages, 700_000) - shuffled_bytes(pages, 1 << 30) < words * len(pages)
+
+
 def marked_article(page: str) -> str:
     blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
     return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
